@@ -36,12 +36,7 @@ def failed_organizations_report(
     )
 
 
-def serve_listed_organizations(workspace: Workspace, tag: str, api: ApiConfig) -> DataFrame:
-    """Write daily payloads for the organizations that earlier payloads list as failed and ``api`` now serves.
-
-    The ids come from those payload files alone, which must stem from runs of just this flow. Returns the
-    new payloads' manifest. Other files stay as they are, and repeating the pass writes the same again.
-    """
+def _serve_listed(workspace: Workspace, tag: str, api: ApiConfig) -> DataFrame:
     (flow,) = api.select(tag)
     source = FileSource("payload_files", (f"{PAYLOADS}/*/{escape_glob(tag)}",))
     files = with_document(Landing(workspace.spark, workspace.output_dir).files(source), _PAYLOAD)
@@ -57,6 +52,18 @@ def serve_listed_organizations(workspace: Workspace, tag: str, api: ApiConfig) -
     return deliver(workspace, payload_documents(for_flows(ids, [flow]), api), Delivery.BY_DAY, "rerun_manifest")
 
 
+def serve_failed_organizations(
+    spark: SparkSession, data_dir: str, output_dir: str, tag: str = "conversations"
+) -> DataFrame:
+    """Serve the organizations that the daily payloads in ``output_dir`` list as failed and that now have a server.
+
+    The ids come from those payload files alone, which must stem from runs of just this flow. Returns the
+    new payloads' manifest. Other files stay as they are, and repeating the job writes the same again.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    return _serve_listed(workspace, tag, workspace.api)
+
+
 def failed_organizations_rerun(
     spark: SparkSession,
     data_dir: str,
@@ -74,7 +81,7 @@ def failed_organizations_rerun(
     ids, skipped = daily_ids(workspace, CONVERSATIONS, "conversations")
     first = publish(workspace, ids, Delivery.BY_DAY, skipped_files=skipped)
     extended = workspace.api.with_servers({server_key: {"region_id": region_id, "relative_path": relative_path}})
-    second = serve_listed_organizations(workspace, "conversations", extended)
+    second = _serve_listed(workspace, "conversations", extended)
     written = union_all(
         manifest.selectExpr(*_DAY, "id_count as written_ids", f"'{name}' as written_in")
         for name, manifest in (("first_pass", first), ("second_pass", second))
