@@ -40,7 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the tables or the landed files")
-        command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing its start")
+        command.add_argument(
+            "--save", metavar="FOLDER", help="write the result as Parquet instead of showing its start"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser

@@ -104,6 +104,21 @@ def json_type(value: Column) -> Column:
     )
 
 
+def json_list(elements: Column) -> Column:
+    """The JSON text of a list, from an array of its elements' JSON texts."""
+    return F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
+
+
+def _unclosed(json_object: Column) -> Column:
+    return F.regexp_replace(json_object, r"\}\z", "")
+
+
 def merge_objects(left: Column, right: Column) -> Column:
     """The JSON text of one object with the members of two non-empty ones."""
-    return F.concat(F.left(left, F.length(left) - 1), F.lit(","), F.substr(right, F.lit(2)))
+    return F.concat(_unclosed(left), F.lit(","), F.substr(right, F.lit(2)))
+
+
+def with_members(json_object: Column, **members: Column | str) -> Column:
+    """Add members to the JSON text of a non-empty object. Their values are JSON text, and are not parsed again."""
+    added = (part for name, value in members.items() for part in (F.lit(f',"{name}":'), value))
+    return F.concat(_unclosed(json_object), *added, F.lit("}"))

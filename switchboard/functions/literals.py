@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 def literal(value: object, data_type: str) -> Column:
     """A nested Python value as one constant of ``data_type``."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    # Neither a quote nor a dollar sign may reach the SQL parser, and JSON can spell both as escapes.
+    text = json.dumps(value).replace("'", r"\u0027").replace("$", r"\u0024")
+    return F.expr(f"from_json(r'{text}', '{data_type}')")
 
 
 def lookup(table: Mapping[str, object], key: Column, value_type: str = "string") -> Column:

@@ -14,11 +14,8 @@ from pyspark.sql.types import StringType
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# Unicode white space, with the four information separators U+001C to U+001F.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
-    "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
+# Unicode white space and the information separators U+001C to U+001F, as ranges of a character class.
+WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Unicode assigns non-zero combining classes only in its first two planes.
 _END_OF_COMBINING_PLANES = 0x20000
@@ -34,7 +31,7 @@ def without_bom(text: Column) -> Column:
 
 def trim(text: Column | str) -> Column:
     """Strip all white space from both ends; Spark's own ``trim`` strips plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?", 0)
 
 
 def non_empty(text: Column) -> Column:
@@ -46,18 +43,16 @@ def _accent_remover() -> Callable[[Column], Column]:
     marks = "".join(filter(unicodedata.combining, map(chr, range(_END_OF_COMBINING_PLANES))))
 
     def decompose_and_drop_marks(texts: pa.Array) -> pa.Array:
+        if pc.all(pc.string_is_ascii(texts), min_count=0).as_py():
+            return texts
         return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), f"[{marks}]+", "")
 
     return F.arrow_udf(decompose_and_drop_marks, StringType())
 
 
 def remove_accents(text: Column) -> Column:
-    """Decompose by NFKD and drop the combining marks.
-
-    Spark has no Unicode normalization, so this is a vectorized Arrow call. ASCII text cannot change
-    and is not sent to it.
-    """
-    return F.coalesce(_accent_remover()(F.when(F.octet_length(text) > F.length(text), text)), text)
+    """Decompose by NFKD and drop the combining marks. Spark has no normalization, so Arrow does this."""
+    return _accent_remover()(text)
 
 
 # The transformations that a data contract can name.

@@ -83,7 +83,9 @@ def _attributes(contracts: ContractSet) -> Column:
     """A struct per business column: name, type, position and value. Without a position it is not the contract's."""
 
     def describe(name: str, column_type: str) -> Column:
-        position = per_contract(contracts, lambda each: each.columns[name].position if name in each.columns else None, F.lit)
+        position = per_contract(
+            contracts, lambda each: each.columns[name].position if name in each.columns else None, F.lit
+        )
         return F.struct(F.lit(name), F.lit(column_type), position.cast("bigint"), text_of(contracts, name))
 
     shape = "struct<{}:string, {}:string, {}:bigint, {}:string>".format(*ATTRIBUTE_COLUMNS)
@@ -116,8 +118,9 @@ def output_rows(stamped: DataFrame, contracts: ContractSet, output: str, *kept:
 def widen(attributes: DataFrame, contracts: ContractSet) -> DataFrame:
     """Rebuild each record's typed business columns from its attribute rows alone, and count those rows."""
     value = F.col("atributo_valor")
+    # A group is one record, and so has no more rows than its contract has columns.
     gathered = attributes.groupBy(*LINEAGE).agg(
-        F.map_from_entries(F.collect_set(F.struct("atributo_nombre", value))).alias("values"),
+        F.map_from_entries(F.collect_list(F.struct("atributo_nombre", value))).alias("values"),
         F.count("*").cast("int").alias("attributes"),
         F.count_if(value.isNull()).cast("int").alias("null_attributes"),
     )

@@ -29,7 +29,11 @@ def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     for end, other in (("left", "right"), ("right", "left")):
         renamed = edges.join(representatives.toDF(end, "merged"), end)
         edges = renamed.selectExpr(f"merged as {end}", other)
-    return edges.where("left != right").selectExpr("least(left, right) as left", "greatest(left, right) as right").distinct()
+    return (
+        edges.where("left != right")
+        .selectExpr("least(left, right) as left", "greatest(left, right) as right")
+        .distinct()
+    )
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,11 +6,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from switchboard.functions.literals import literal
 from switchboard.session import stage
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -23,8 +24,9 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def constant_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
-    """Configuration-sized ``rows`` as a DataFrame that needs no Python worker to be read."""
-    return spark.range(1, numPartitions=1).select(F.inline(literal(list(rows), f"array<struct<{schema}>>")))
+    """Configuration-sized ``rows`` as a local relation, which is read without a Python worker."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,18 +34,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def fits_broadcast(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure whether a staged frame of keys is small enough to send to every executor."""
-    size = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_HASHED_ROW)
-    return (keys.agg(size).first()[0] or 0) <= max_bytes
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether a frame that is cheap to compute is small enough to send to every executor."""
+    size = F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_HASHED_ROW)
+    return (rows.agg(size).first()[0] or 0) <= max_bytes
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a join side for broadcast if it is measured to fit. Else the join shuffles, and splits hot keys."""
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
 def only_keys(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The rows whose key is in ``keys``, a staged frame of just the key columns.
+    """The rows that match ``keys`` in all its columns. Given few keys, wide rows are dropped where they are read."""
+    return rows.join(broadcast_if_small(keys, max_bytes), keys.columns, "left_semi")
 
-    Few keys are broadcast, so that wide rows are dropped where they are read. Many are joined by shuffle.
-    """
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys, max_bytes) else keys, keys.columns, "left_semi")
+
+def narrowed_if_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that a later join with ``keys`` would drop, provided that this needs no shuffle."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:

@@ -11,7 +11,7 @@ Every id source ends in the same long frame, with one row per id:
 
 The optional columns are listed in ``_DEFAULTS``.
 
-A payload holds the sorted ids of one run, flow, organization and use case. No task ever holds more than
+A payload holds the sorted ids of one run, flow, organization and use case. No row ever holds more than
 a page of them: a longer payload names its further pages, each a complete request, under ``continued_in``.
 """
 
@@ -20,11 +20,11 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.config.api import ApiConfig, Flow
-from switchboard.functions.json_values import merge_objects
+from switchboard.functions.json_values import json_list, merge_objects, with_members
 from switchboard.functions.keys import server_key
 from switchboard.functions.literals import lookup
 from switchboard.operators.frames import MAX_BROADCAST_BYTES, constant_frame, union_all
@@ -46,17 +46,12 @@ _DEFAULTS = {
     "folder": "cast(null as string)",
 }
 _USE_CASE = ("caso_uso_nombre", "bucket_nombre", "prefix_nombre")
-
-_ITEMS_AS_JSON = """transform({items}, item -> case
-    when item.second_id is null then cast(item.first_id as variant)
-    when item.unit_pair
-        then to_variant_object(named_struct('managementUnitId', item.first_id, 'businessUnitId', item.second_id))
-    else to_variant_object(named_struct('conversationId', item.first_id, 'communicationId', item.second_id))
-end)"""
-_FAILURES_AS_JSON = f"""transform(sort_array(failures), failure -> named_struct(
-    'organization_id', failure.organization_id,
-    'ids', {_ITEMS_AS_JSON.format(items="failure.items")},
-    'error', failure.error))"""
+_ITEM_AS_JSON = """case
+    when item.second_id is null then btrim(to_json(array(item.first_id)), '[]')
+    when item.unit_pair then to_json(named_struct('managementUnitId', item.first_id, 'businessUnitId', item.second_id))
+    else to_json(named_struct('conversationId', item.first_id, 'communicationId', item.second_id))
+end"""
+_FAILURES_LOCATION = "concat(tag, '/failed-', left(sha2(run_key, 256), 16), '.json')"
 
 
 def for_flows(ids: DataFrame, flows: Iterable[Flow]) -> DataFrame:
@@ -80,23 +75,20 @@ def payload_location(tag: Column | str, name: Column | str, *folders: Column | s
     return F.concat(F.concat_ws("/", tag, *folders, name), F.lit(".json"))
 
 
-def _page_location(location: Column, page: Column) -> Column:
-    further = F.format_string("%s.part-%05d.json", F.left(location, F.length(location) - len(".json")), page)
-    return F.when(page == 1, location).otherwise(further)
+def _page_location(location: str, page: str = "page") -> str:
+    return f"format_string('%s.part-%05d.json', left({location}, length({location}) - length('.json')), {page})"
 
 
-def _further_pages(location: Column, id_count: str, page_size: int) -> Column:
+def _further_pages(location: str, id_count: str, page_size: int) -> Column:
     """On a first page, the locations of the other pages that so many ids need; else null."""
-    pages = F.expr(f"if(page = 1 and {id_count} > {page_size}, sequence(2, ({id_count} - 1) div {page_size} + 1), null)")
-    return F.transform(pages, lambda page: _page_location(location, page))
-
-
-def _failures_location() -> Column:
-    return payload_location("tag", F.expr("concat('failed-', left(sha2(run_key, 256), 16))"))
+    pages = f"sequence(2, ({id_count} - 1) div {page_size} + 1)"
+    return F.expr(
+        f"if(page = 1 and {id_count} > {page_size}, transform({pages}, n -> {_page_location(location, 'n')}), null)"
+    )
 
 
 def _pages(ids: DataFrame, api: ApiConfig, page_size: int) -> DataFrame:
-    """The sorted ``items`` of each page. All unserved ids of a run are paged as one group, without ``payload``."""
+    """Each page's ``size`` and sorted ``ids`` as JSON. A run's unserved ids are one group, without ``payload``."""
     payload = F.struct("organization_id", "id_kind", "tags", "folder", *_USE_CASE)
     items = with_defaults(ids).select(
         "run_key",
@@ -105,30 +97,87 @@ def _pages(ids: DataFrame, api: ApiConfig, page_size: int) -> DataFrame:
         F.when(api.is_served(), payload).alias("payload"),
         F.expr("struct(id_kind, if(second_first, second_id, null) as lead, first_id, second_id, unit_pair) as item"),
     )
+    in_order = F.expr(f"transform(sort_array(collect_list(item)), item -> {_ITEM_AS_JSON})")
     return (
         paginate(items, ["run_key", "payload"], ["organization_id", "item"], page_size)
         .groupBy("run_key", "run_date", "organization_id", "payload", "page", "group_rows")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(F.count("*").alias("size"), json_list(in_order).alias("ids"))
     )
 
 
-def _templates(ids: DataFrame, api: ApiConfig) -> DataFrame:
+def _templates(spark: SparkSession, api: ApiConfig) -> DataFrame:
     """Every runnable flow's request templates for every server, broadcast if their size allows."""
     rows = [
         {
             "tag": flow.tag,
             "server_key": key,
             "stages": ",".join(flow.stages),
-            "templates": json.dumps(api.request_templates(flow, server), ensure_ascii=False),
+            "templates": json.dumps(api.request_templates(flow, server), separators=(",", ":")),
         }
         for flow in api.runnable
         for key, server in api.servers.items()
     ]
-    templates = constant_frame(ids.sparkSession, rows, "tag:string, server_key:string, stages:string, templates:string")
+    templates = constant_frame(spark, rows, "tag string, server_key string, stages string, templates string")
     small = sum(len(row["templates"]) for row in rows) <= MAX_BROADCAST_BYTES
     return templates.hint("broadcast" if small else "merge")
 
 
+def _served_pages(pages: DataFrame) -> DataFrame:
+    """One row per flow and page of a payload, with the payload's ``location`` and whole ``id_count``."""
+    by_flow = pages.where("payload is not null").selectExpr(
+        "*", "payload.folder", *(f"payload.{name}" for name in _USE_CASE), "explode(payload.tags) as tag"
+    )
+    return by_flow.withColumns(
+        {
+            "id_count": F.coalesce("group_rows", "size"),
+            "server_key": server_key("organization_id"),
+            "location": payload_location("tag", "organization_id", "folder"),
+        }
+    )
+
+
+def _unserved_pages(pages: DataFrame) -> DataFrame:
+    """One row per page of a run's failures and organization on it, with that ``failure`` as JSON text."""
+    heading = F.to_json(F.struct("organization_id", unserved_error().alias("error")))
+    failure = F.struct("organization_id", with_members(heading, ids="ids").alias("text"))
+    return pages.where("payload is null").withColumn("failure", failure)
+
+
+def _first_failures(unserved: DataFrame) -> DataFrame:
+    """The first page of each run's failures, and the counts over all its pages."""
+    return unserved.groupBy("run_key").agg(
+        F.min("page").alias("page"),
+        json_list(F.expr("sort_array(collect_list(if(page = 1, failure, null))).text")).alias("failures"),
+        F.count_distinct("organization_id").alias("failed_organizations"),
+        F.sum("size").alias("failed_id_count"),
+    )
+
+
+def _further_failures(unserved: DataFrame, served: DataFrame) -> DataFrame:
+    """The later pages of each run's failures as documents, beside every flow that has a payload."""
+    failures = json_list(F.expr("sort_array(collect_list(failure)).text"))
+    pages = unserved.where("page > 1").groupBy("run_key", "run_date", "page").agg(failures.alias("failures"))
+    heading = F.expr("to_json(struct(tag, cast(run_date as string) as date))")
+    return pages.join(served.select("run_key", "tag").distinct(), "run_key").select(
+        "run_key",
+        "run_date",
+        "tag",
+        F.expr(f"{_page_location(_FAILURES_LOCATION)} as payload_location"),
+        "page",
+        with_members(heading, failed_organizations="failures").alias("document"),
+    )
+
+
+def _document() -> Column:
+    """The flat payload object. The use case and the links to further pages are left out where null."""
+    heading = F.expr(
+        f"""struct(tag, cast(run_date as string) as date, organization_id, {", ".join(_USE_CASE)},
+                   continued_in, failed_organizations_continued_in)"""
+    )
+    request = merge_objects(F.to_json(heading, {"ignoreNullFields": "true"}), F.col("templates"))
+    return with_members(request, ids="ids", failed_organizations=F.expr("coalesce(failures, '[]')"))
+
+
 def payload_documents(ids: DataFrame, api: ApiConfig) -> DataFrame:
     """One row per JSON ``document`` to be written for the staged ``ids``, with its manifest columns.
 
@@ -137,72 +186,40 @@ def payload_documents(ids: DataFrame, api: ApiConfig) -> DataFrame:
     """
     page_size = int(ids.sparkSession.conf.get(PAGE_SIZE_SETTING, str(PAGE_SIZE)))
     pages = _pages(ids, api, page_size)
-    served = pages.where("payload is not null").selectExpr(
-        "run_key",
-        "run_date",
-        "page",
-        "payload.*",
-        "items",
-        "coalesce(group_rows, size(items)) as id_count",
-        "explode(payload.tags) as tag",
-    )
-    unserved = pages.where("payload is null").withColumn(
-        "failure", F.struct("organization_id", "items", unserved_error().alias("error"))
-    )
-    failures = unserved.groupBy("run_key").agg(
-        F.expr("min(page) as page"),
-        F.expr("collect_list(if(page = 1, failure, null)) as failures"),
-        F.expr("count(distinct organization_id) as failed_organizations"),
-        F.expr("sum(size(items)) as failed_id_count"),
-    )
-    location = payload_location("tag", "organization_id", "folder")
-    body = F.struct(
-        "tag",
-        F.expr("cast(run_date as string) as date"),
-        "organization_id",
-        *_USE_CASE,
-        F.expr(_ITEMS_AS_JSON.format(items="items")).alias("ids"),
-        "continued_in",
-        F.expr(f"coalesce({_FAILURES_AS_JSON}, array()) as failed_organizations"),
-        _further_pages(_failures_location(), "failed_id_count", page_size).alias("failed_organizations_continued_in"),
-    )
+    served, unserved = _served_pages(pages), _unserved_pages(pages)
+    links = {
+        "continued_in": _further_pages("location", "id_count", page_size),
+        "failed_organizations_continued_in": _further_pages(_FAILURES_LOCATION, "failed_id_count", page_size),
+    }
     payloads = (
-        served.join(failures, ["run_key", "page"], "left")
-        .withColumns(
-            {"server_key": server_key("organization_id"), "continued_in": _further_pages(location, "id_count", page_size)}
-        )
-        .join(_templates(ids, api), ["tag", "server_key"])
-        .select(
+        # With the page in the key, the many pages of one large run do not meet in one task.
+        served.join(_first_failures(unserved), ["run_key", "page"], "left")
+        .join(_templates(ids.sparkSession, api), ["tag", "server_key"])
+        .withColumns(links)
+        .withColumn("document", _document())
+        .selectExpr(
             "run_key",
             "run_date",
             "tag",
             "organization_id",
             *_USE_CASE,
-            _page_location(location, F.col("page")).alias("payload_location"),
+            f"if(page = 1, location, {_page_location('location')}) as payload_location",
             "page",
             "continued_in",
             "stages",
             "id_count",
-            F.expr("coalesce(failed_organizations, 0) as failed_organizations"),
-            F.expr("coalesce(failed_id_count, 0) as failed_id_count"),
-            merge_objects(F.to_json(body, {"ignoreNullFields": "true"}), F.col("templates")).alias("document"),
+            "coalesce(failed_organizations, 0) as failed_organizations",
+            "coalesce(failed_id_count, 0) as failed_id_count",
+            "document",
         )
     )
-    return union_all([payloads, _further_failures(unserved, ids.where(api.is_served()))])
+    return union_all([payloads, _further_failures(unserved, served)])
 
 
-def _further_failures(unserved: DataFrame, served_ids: DataFrame) -> DataFrame:
-    """The later pages of each run's list of unserved organizations, beside every flow that has a payload."""
-    flows = served_ids.select("run_key", F.explode("tags").alias("tag")).distinct()
-    pages = unserved.where("page > 1").groupBy("run_key", "run_date", "page").agg(F.collect_list("failure").alias("failures"))
-    return pages.join(flows, "run_key").select(
-        "run_key",
-        "run_date",
-        "tag",
-        _page_location(_failures_location(), F.col("page")).alias("payload_location"),
-        "page",
-        F.expr(f"to_json(struct(tag, cast(run_date as string) as date, {_FAILURES_AS_JSON} as failed_organizations)) as document"),
-    )
+def id_counts(ids: DataFrame, api: ApiConfig) -> DataFrame:
+    """The number of ids per run, kind and organization, with the ``error`` of one that is not served."""
+    counts = ids.groupBy("run_key", "run_date", "id_kind", "organization_id").agg(F.count("*").alias("id_count"))
+    return counts.withColumn("error", F.when(~api.is_served(), unserved_error()))
 
 
 def manifest_of(documents: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from switchboard.errors import ParameterError
 from switchboard.functions.keys import catalog_organization
 from switchboard.functions.text import trim
-from switchboard.operators.frames import fits_broadcast
+from switchboard.operators.frames import broadcast_if_small, narrowed_if_few
 from switchboard.operators.ranking import best_rows
 from switchboard.operators.use_cases import DESTINATION, place_ids, use_case_name
+from switchboard.session import stage
 
 SEGMENT_START = "conversaciones_fecha_inicio"
 # What the catalog says of a queue, in the order that breaks ties between simultaneous segments.
@@ -42,13 +43,20 @@ def recorded_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _ranked_queues(catalog: DataFrame) -> DataFrame:
+    """The catalog rows with recordings on, and a ``rank`` that sorts like all their ``QUEUE_COLUMNS``."""
+    queues = catalog.where(records_calls()).select(F.lower("cola_id").alias("queue"), *QUEUE_COLUMNS)
+    in_order = queues.orderBy(*map(F.asc_nulls_last, QUEUE_COLUMNS))
+    return stage(in_order.withColumn("rank", F.monotonically_increasing_id()))
+
+
 def first_queues(
     segments: DataFrame, catalog: DataFrame, order_column: str = SEGMENT_START, wanted: DataFrame | None = None
 ) -> DataFrame:
     """Each conversation's first queue with recordings on, with the local ``organization_id``.
 
-    This is an aggregation rather than a window, so a conversation with very many segments sends one
-    row per task. Spark broadcasts the catalog while its measured size allows, and else splits hot queues.
+    This is an aggregation rather than a window, so a conversation with very many segments sends one row
+    per task, and that row holds the queue's rank rather than its five texts.
 
     ``wanted`` is a staged frame with the only ``conversacion_id`` values of interest. If they are few,
     other conversations' segments are dropped before the shuffle.
@@ -60,12 +68,16 @@ def first_queues(
         F.lower("cola_atencion_id").alias("queue"),
         F.col(order_column).alias("segment_start"),
     )
-    if wanted is not None and fits_broadcast(wanted.select("conversacion_id")):
-        visits = visits.join(F.broadcast(wanted.select("conversacion_id")), "conversacion_id", "left_semi")
-    queues = catalog.where(records_calls()).select(F.lower("cola_id").alias("queue"), *QUEUE_COLUMNS)
-    order = [(name, False) for name in ("segment_start", *QUEUE_COLUMNS)]
-    first = best_rows(visits.join(queues, "queue").drop("queue"), ["conversacion_id"], order)
-    return first.withColumn("organization_id", catalog_organization(F.col("organizacion_id"))).drop("organizacion_id")
+    if wanted is not None:
+        visits = narrowed_if_few(visits, wanted.select("conversacion_id"))
+    queues = broadcast_if_small(_ranked_queues(catalog))
+    matches = visits.join(queues, "queue").select("conversacion_id", "segment_start", "rank")
+    return (
+        best_rows(matches, ["conversacion_id"], [("segment_start", False), ("rank", False)])
+        .join(queues, "rank")
+        .withColumn("organization_id", catalog_organization(F.col("organizacion_id")))
+        .drop("organizacion_id", "queue", "rank")
+    )
 
 
 def place_conversations(queued: DataFrame) -> DataFrame:

@@ -27,7 +27,9 @@ _FILE_PROBLEM = """array(named_struct(
 _STATUS = "case when not readable then 'unreadable' when size(problems) > 0 then 'unsound' else 'sound' end"
 
 
-def per_contract(contracts: ContractSet, case_of: Callable[[Contract], Hashable], build: Callable[..., Column]) -> Column:
+def per_contract(
+    contracts: ContractSet, case_of: Callable[[Contract], Hashable], build: Callable[..., Column]
+) -> Column:
     """``build(case_of(contract))`` for each row's contract, or null where that case is None."""
     cases = {each.key: case for each in contracts if (case := case_of(each)) is not None}
     if len(cases) == len(contracts.valid) and len(set(cases.values())) == 1:
@@ -104,7 +106,9 @@ def business_records(files: DataFrame, contracts: ContractSet) -> DataFrame:
         .select("*", *(_raw_value(contracts, name).alias(f"raw_{name}") for name in types))
         .select("*", *(_cast(F.col(f"raw_{name}"), kind).alias(f"typed_{name}") for name, kind in types.items()))
         .withColumn("problems", problems)
-        .select("contract_key", "file_key", "landed_at", F.expr(f"{_STATUS} as status"), "problems", record.alias("record"))
+        .select(
+            "contract_key", "file_key", "landed_at", F.expr(f"{_STATUS} as status"), "problems", record.alias("record")
+        )
     )
 
 
@@ -132,11 +136,15 @@ def version_rank(contracts: ContractSet) -> Column:
     types = {name: STORED_TYPES.get(kind, "string") for name, kind in contracts.column_types.items()}
 
     def rank(order: tuple[tuple[str, bool], ...]) -> Column:
-        return rank_key((value_of(contracts, name), types.get(name, "string"), descending) for name, descending in order)
+        return rank_key(
+            (value_of(contracts, name), types.get(name, "string"), descending) for name, descending in order
+        )
 
     # Orders differ in type, so each has its own field, which is null for the other contracts.
     fields = [
-        by_case(F.col("contract_key"), {each.key: order for each in contracts if each.deduplication.order == order}, rank)
+        by_case(
+            F.col("contract_key"), {each.key: order for each in contracts if each.deduplication.order == order}, rank
+        )
         for order in sorted({each.deduplication.order for each in contracts} - {()})
     ]
     return F.struct(*fields, "file_key")

@@ -49,7 +49,9 @@ def _merged_endpoints(workspace: Workspace, groups: Sequence[str] | None) -> Dat
     merged = files.selectExpr("explode(document) as (endpoint_name, definition)").groupBy("endpoint_name").agg(
         F.count("*").alias("files"), F.collect_set(F.to_json("definition")).alias("texts")
     )
-    return merged.withColumn("endpoint", F.when(F.size("texts") == 1, reshape(F.parse_json(F.get("texts", 0)), _ENDPOINT)))
+    return merged.withColumn(
+        "endpoint", F.when(F.size("texts") == 1, reshape(F.parse_json(F.get("texts", 0)), _ENDPOINT))
+    )
 
 
 def endpoint_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +125,12 @@ def stage_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     workspace.api.require("servers", "connection")
     settings = {
-        "servers": _document(workspace, "api/servers.json", "map<string, struct<region_id:string, relative_path:string>>"),
-        "connection": _document(workspace, "api/connection.json", "struct<base_url:string, header_template:map<string,string>>"),
+        "servers": _document(
+            workspace, "api/servers.json", "map<string, struct<region_id:string, relative_path:string>>"
+        ),
+        "connection": _document(
+            workspace, "api/connection.json", "struct<base_url:string, header_template:map<string,string>>"
+        ),
     }
     stages = (
         _flows(workspace)
@@ -135,7 +141,9 @@ def stage_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     headers = F.transform(
         F.array_sort(F.map_entries("connection.header_template")),
-        lambda header: F.concat_ws(": ", header["key"], render_column(header["value"], "access_token", F.lit(ACCESS_TOKEN_PLACEHOLDER))),
+        lambda header: F.concat_ws(
+            ": ", header["key"], render_column(header["value"], "access_token", F.lit(ACCESS_TOKEN_PLACEHOLDER))
+        ),
     )
     return stages.select(
         "tag",
@@ -155,7 +163,9 @@ def stage_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _describe_contracts(workspace: Workspace, describe: Callable[[str, str], Iterator[dict]], columns: str) -> DataFrame:
+def _describe_contracts(
+    workspace: Workspace, describe: Callable[[str, str], Iterator[dict]], columns: str
+) -> DataFrame:
     """The rows that ``describe`` yields for each contract file's key and text, using the loads' own rules."""
     schema = StructType.fromDDL(f"contract_key string, {columns}")
     arrow_schema = to_arrow_schema(schema)
@@ -201,7 +211,9 @@ def _dependencies(key: str, text: str) -> Iterator[dict]:
         contract = parse_object(text, key)
         declared = contract["columns"] if isinstance(contract.get("columns"), list) else []
         business = [str(column.get("name")) for column in declared if isinstance(column, dict)]
-        columns = parse_technical_columns(member(contract, "technical_columns", dict), business, contract_values(contract))
+        columns = parse_technical_columns(
+            member(contract, "technical_columns", dict), business, contract_values(contract)
+        )
     except ConfigError:
         return
     depths = {column.name: depth for depth, level in enumerate(evaluation_levels(columns)) for column in level}

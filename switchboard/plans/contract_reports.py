@@ -40,7 +40,9 @@ def _suspects(contracts: ContractSet) -> Column:
         if rule != _UNIQUE and rule not in _VALUE_RULES:
             continue
         text = text_of(contracts, name)
-        applies = is_among(F.col("contract_key"), (each.key for each in contracts if (rule, name) in each.quality_checks))
+        applies = is_among(
+            F.col("contract_key"), (each.key for each in contracts if (rule, name) in each.quality_checks)
+        )
         suspect, value = (text.isNotNull(), text) if rule == _UNIQUE else (_VALUE_RULES[rule](text), F.lit(""))
         suspects.append(F.when(applies & suspect, F.array(F.lit(rule), F.lit(name), value)))
     return F.array_compact(F.array(*suspects)).cast("array<array<string>>")
@@ -59,21 +61,31 @@ def transcripts_quality_report(spark: SparkSession, data_dir: str, output_dir: s
     )
     values = suspects.where(F.col("rule_type") == _UNIQUE)
     repeated = values.groupBy(*_CHECK, "value").count().where("count > 1")
-    violations = suspects.where(F.col("rule_type") != _UNIQUE).unionByName(values.join(repeated, [*_CHECK, "value"], "left_semi"))
+    violations = suspects.where(F.col("rule_type") != _UNIQUE).unionByName(
+        values.join(repeated, [*_CHECK, "value"], "left_semi")
+    )
     tallies = workspace.report("quality_violations", violations.drop("value")).groupBy(*_CHECK).agg(
         F.count("*").alias("violations"), F.min("file_key").alias("first_file_key")
     )
     declared = [
-        {"contract_key": each.key, "rule_type": rule, "column_name": name, "known": rule == _UNIQUE or rule in _VALUE_RULES}
+        {
+            "contract_key": each.key,
+            "rule_type": rule,
+            "column_name": name,
+            "known": rule == _UNIQUE or rule in _VALUE_RULES,
+        }
         for each in contracts
         for rule, name in each.quality_checks
     ]
     return (
-        constant_frame(spark, declared, "contract_key:string, rule_type:string, column_name:string, known:boolean")
+        constant_frame(spark, declared, "contract_key string, rule_type string, column_name string, known boolean")
         .join(checked.groupBy("contract_key").count(), "contract_key", "left")
         .join(tallies, _CHECK, "left")
         .selectExpr(
-            *_CHECK, "coalesce(count, 0) as rows_checked", "if(known, coalesce(violations, 0), null) as violations", "first_file_key"
+            *_CHECK,
+            "coalesce(count, 0) as rows_checked",
+            "if(known, coalesce(violations, 0), null) as violations",
+            "first_file_key",
         )
     )
 
@@ -112,7 +124,10 @@ def source_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the fields that providers send with those their contracts map, to find new, absent and retyped ones."""
     workspace = Workspace(spark, data_dir)
     contracts = workspace.contracts()
-    mapped = {each.key: [column.source_column for column in each.columns.values() if column.source_column] for each in contracts}
+    mapped = {
+        each.key: [column.source_column for column in each.columns.values() if column.source_column]
+        for each in contracts
+    }
     fields = (
         with_document(source_files(workspace.landing, contracts), "map<string,variant>")
         .where("document is not null")

@@ -125,7 +125,11 @@ def new_survey_ids(
         new = _sent(_merge_sightings(sightings)).join(_sent(ledger.read()), _SURVEY, "left_anti")
         # The lists come first: after a stop between the two writes, the retry finds its ids already listed.
         append_missing(
-            new.select(*_SURVEY, "sent_date"), workspace.path("new_surveys"), ["sent_date"], _SURVEY, F.col("sent_date") >= days[0]
+            new.select(*_SURVEY, "sent_date"),
+            workspace.path("new_surveys"),
+            ["sent_date"],
+            _SURVEY,
+            F.col("sent_date") >= days[0],
         )
         used = files.select("file_key").join(skipped, "file_key", "left_anti")
         workspace.write(lambda rows=sightings, used=used: ledger.upsert(rows, receipts=used), skipped_files=skipped)
@@ -150,7 +154,11 @@ def unit_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
         observations.withColumn("moved", moved)
         .withColumn("period", F.count_if("moved").over(by_day))
         .groupBy(*unit, "period", "business_unit_id")
-        .agg(F.min("file_date").alias("valid_from"), F.max("file_date").alias("last_seen"), F.count("*").alias("days_seen"))
+        .agg(
+            F.min("file_date").alias("valid_from"),
+            F.max("file_date").alias("last_seen"),
+            F.count("*").alias("days_seen"),
+        )
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy(*unit).orderBy("valid_from"))
     return periods.select(*unit, "valid_from", "business_unit_id", "last_seen", valid_to.alias("valid_to"), "days_seen")

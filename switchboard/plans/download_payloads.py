@@ -133,8 +133,7 @@ def all_flows_daily_payloads(
     """Run every enabled conversation flow from one pass over the downloads, and return the manifest."""
     workspace = Workspace(spark, data_dir, output_dir)
     ids, skipped = daily_ids(workspace, CONVERSATIONS, ALL_TAGS, day)
-    summary = ids.groupBy("run_date", "id_kind", "organization_id").agg(F.count("*").alias("id_count"))
-    manifest = publish(workspace, ids, Delivery.BY_DAY, skipped_files=skipped, ids_by_kind=summary)
+    manifest = publish(workspace, ids, Delivery.BY_DAY, skipped_files=skipped)
     return manifest.select(
         "run_date",
         "tag",
@@ -213,7 +212,9 @@ def unit_file_payloads(spark: SparkSession, data_dir: str, output_dir: str | Non
 def _call(flow: Flow, stage_name: str) -> Column:
     endpoint = flow.stages[stage_name]
     template = endpoint.get("url") or ""
-    url = render_per_row(template, dict(zip(PLACEHOLDERS[flow.id_kind], map(F.col, ("first_id", "second_id")), strict=False)))
+    url = render_per_row(
+        template, dict(zip(PLACEHOLDERS[flow.id_kind], map(F.col, ("first_id", "second_id")), strict=False))
+    )
     call = F.struct(
         F.lit(flow.tag).alias("tag"),
         F.lit(stage_name).alias("stage"),
@@ -234,7 +235,9 @@ def request_url_rendering(spark: SparkSession, data_dir: str, tags: Sequence[str
     ids = found.select("organization_id", "id_kind", "first_id", "second_id").distinct()
     base_urls = {key: render(api.connection[0], region_id=server["region_id"]) for key, server in api.servers.items()}
     calls = F.array_compact(F.array(*(_call(flow, name) for flow in flows for name in flow.stages)))
-    return ids.select("*", lookup(base_urls, server_key("organization_id")).alias("base_url"), F.inline(calls)).selectExpr(
+    return ids.select(
+        "*", lookup(base_urls, server_key("organization_id")).alias("base_url"), F.inline(calls)
+    ).selectExpr(
         "tag",
         "organization_id",
         "first_id as item_id",

@@ -7,29 +7,38 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.keys import has_suffix
 from switchboard.operators.frames import union_all
-from switchboard.sources.downloads import CONVERSATIONS, UNITS, with_entries
+from switchboard.session import stage
+from switchboard.sources.downloads import CONVERSATIONS, UNITS, Download, with_entries
 from switchboard.workspace import Workspace
 
 # Any one member is enough to tell an object from another entry.
 _ANY_MEMBER = ["id:boolean"]
 
 
-def download_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day and organization the files read and skipped, and the distinct ids of every kind."""
-    workspace = Workspace(spark, data_dir)
-    found = CONVERSATIONS.ids(CONVERSATIONS.day_files(workspace.landing), CONVERSATIONS.kinds)
+def _daily_summary(workspace: Workspace, download: Download) -> DataFrame:
+    found = download.ids(download.day_files(workspace.landing), download.kinds)
     # The file counts ride along with the distinct ids, so that the files are parsed once.
     distinct = found.groupBy("file_date", "organization_id", "id_kind", "first_id", "second_id").agg(
         F.expr("count_if(opens_file and problem is null) as files_read"),
-        F.expr("count(problem) as files_skipped"),
+        F.expr("count_if(opens_file and problem is not null) as files_skipped"),
     )
     return distinct.groupBy(F.col("file_date").alias("run_date"), "organization_id").agg(
         F.sum("files_read").alias("files_read"),
         F.sum("files_skipped").alias("files_skipped"),
-        *(F.expr(f"count_if(id_kind = '{kind}' and first_id is not null) as {kind}s") for kind in CONVERSATIONS.kinds),
+        *(F.expr(f"count_if(id_kind = '{kind}' and first_id is not null) as {kind}s") for kind in download.kinds),
     )
 
 
+def download_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day and organization the conversation files read and skipped, and the distinct ids of every kind."""
+    return _daily_summary(Workspace(spark, data_dir), CONVERSATIONS)
+
+
+def unit_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day and organization the management unit files read and skipped, and the distinct ids of every kind."""
+    return _daily_summary(Workspace(spark, data_dir), UNITS)
+
+
 def _all_downloads(workspace: Workspace) -> DataFrame:
     return union_all(
         download.locate(workspace.landing.files(download.source)).withColumn("source", F.lit(download.name))
@@ -61,31 +70,26 @@ def landing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A missing folder yields no payload and no error, so it shows only here.
     """
-    files = with_entries(_all_downloads(Workspace(spark, data_dir)).where("file_date is not null"), _ANY_MEMBER)
-    arrivals = files.groupBy("source", "organization_id", "file_date").agg(
-        F.expr(
-            "struct(count_if(problem is null) as usable, count(problem) as skipped, max(landed_at) as last) as arrival"
-        )
-    )
-    # From here on there is one row per organization, and its arrays are no longer than the calendar.
-    calendars = arrivals.groupBy("source", "organization_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("file_date", "arrival"))).alias("arrivals")
-    )
-    days = F.array_distinct(F.flatten(F.collect_set(F.array_sort(F.map_keys("arrivals"))).over(Window.partitionBy("source"))))
-    grid = calendars.withColumn("days", days).withColumn("file_date", F.explode("days")).selectExpr(
-        "source",
-        "organization_id",
-        "file_date",
-        "coalesce(arrivals[file_date].usable, 0) as usable_files",
-        "coalesce(arrivals[file_date].skipped, 0) as skipped_files",
-        "arrivals[file_date].last as last_landed_at",
+    files = _all_downloads(Workspace(spark, data_dir)).where("file_date is not null")
+    folder = ["source", "organization_id", "file_date"]
+    arrivals = with_entries(files, _ANY_MEMBER).groupBy(*folder).agg(
+        F.count_if(F.isnull("problem")).alias("usable_files"),
+        F.count("problem").alias("skipped_files"),
+        F.max("landed_at").alias("last_landed_at"),
     )
+    arrivals = stage(arrivals)
+    # One row per download, with a list that is no longer than the calendar.
+    calendars = F.broadcast(arrivals.groupBy("source").agg(F.collect_set("file_date").alias("days")))
+    organizations = arrivals.select("source", "organization_id").distinct()
+    expected = organizations.join(calendars, "source").withColumn("file_date", F.explode("days")).drop("days")
     status = F.expr(
         """case when usable_files + skipped_files = 0 then 'missing'
                 when usable_files = 0 then 'unusable'
                 when skipped_files > 0 then 'partial'
                 else 'complete' end"""
     )
-    earlier = Window.partitionBy("source", "organization_id").orderBy("file_date").rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.max(F.expr("if(usable_files > 0, file_date, null)")).over(earlier)
+    by_day = Window.partitionBy("source", "organization_id").orderBy("file_date")
+    usable_day = F.expr("if(usable_files > 0, file_date, null)")
+    previous = F.max(usable_day).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    grid = expected.join(arrivals, folder, "left").fillna(0, ["usable_files", "skipped_files"])
     return grid.withColumns({"status": status, "previous_usable_date": previous})

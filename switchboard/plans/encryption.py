@@ -43,7 +43,9 @@ def _convert(rows: DataFrame, contracts: ContractSet, key: bytes, cipher: Callab
         if owners := [each.key for each in contracts if name in each.encrypted and name not in LINEAGE]:
             text = F.col(name).cast("string")
             cell = F.to_json(F.array(*LINEAGE, F.lit(name)))
-            converted[name] = F.when(is_among(F.col("contract_key"), owners), cipher(text, secret, cell)).otherwise(text)
+            converted[name] = F.when(
+                is_among(F.col("contract_key"), owners), cipher(text, secret, cell)
+            ).otherwise(text)
     return rows.withColumns(converted)
 
 

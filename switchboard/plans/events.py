@@ -27,11 +27,15 @@ def _looked_up_events(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     """Each inline run's distinct event ids with their pair or problem, and the runs with an invalid list."""
     items = requested_events(read_runs(workspace.landing, workspace.api), workspace.api)
     requests, rejected = split_problems(items, ["run_id", "run_date", "tags", "organization_id", "first_id"], "run_id")
-    return look_up_events(requests.withColumnRenamed("first_id", "event_id"), workspace.landing.files(EVENT_FILES)), rejected
+    return look_up_events(
+        requests.withColumnRenamed("first_id", "event_id"), workspace.landing.files(EVENT_FILES)
+    ), rejected
 
 
 def _unresolved(events: DataFrame) -> DataFrame:
-    return events.where("problem is not null").selectExpr("run_id", "organization_id", "event_id", "file_key", "problem as reason")
+    return events.where("problem is not null").selectExpr(
+        "run_id", "organization_id", "event_id", "file_key", "problem as reason"
+    )
 
 
 def event_lookup_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,7 +49,11 @@ def event_lookup_payloads(spark: SparkSession, data_dir: str, output_dir: str |
     events = stage(events)
     resolved = events.where("problem is null")
     ids = resolved.selectExpr(
-        "*", "run_id as run_key", f"'{EVENT_KIND}' as id_kind", "conversation_id as first_id", "communication_id as second_id"
+        "*",
+        "run_id as run_key",
+        f"'{EVENT_KIND}' as id_kind",
+        "conversation_id as first_id",
+        "communication_id as second_id",
     )
     publish(workspace, ids, Delivery.TABLE, skipped_events=_unresolved(events), rejected_runs=rejected)
     served = workspace.api.is_served().alias("served")
@@ -58,17 +66,38 @@ def skipped_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _unresolved(events)
 
 
+def event_lookup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per run and organization the event ids requested, resolved and without a file, and their distinct pairs."""
+    events, _ = _looked_up_events(Workspace(spark, data_dir))
+    return events.groupBy("run_id", "organization_id").agg(
+        F.count("*").alias("requested"),
+        F.expr("count_if(problem is null) as resolved"),
+        F.expr("count_if(problem = 'no_file') as without_file"),
+        F.count_distinct("conversation_id", "communication_id").alias("pairs"),
+    )
+
+
 def event_batch_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Request the transcripts of each delivery file's pairs, under their local organizations."""
     workspace = Workspace(spark, data_dir, output_dir)
     flows = workspace.api.select(EVENT_FLOW, EVENT_KIND)
     delivered = known_pairs(workspace.landing.files(EVENT_BATCHES), workspace.api)
     pairs, problems = split_problems(delivered, ["file_key", "landed_at", "organization_id", "first_id", "second_id"])
-    run = {"run_key": F.col("file_key"), "run_date": run_date_of_file(), "id_kind": F.lit(EVENT_KIND), "second_first": F.lit(True)}
+    run = {
+        "run_key": F.col("file_key"),
+        "run_date": run_date_of_file(),
+        "id_kind": F.lit(EVENT_KIND),
+        "second_first": F.lit(True),
+    }
     publish(workspace, for_flows(pairs.withColumns(run), flows), Delivery.TABLE, delivery_problems=problems)
     numbered = number_rows(pairs, ["file_key", "organization_id"], ["second_id", "first_id"])
     return numbered.withColumn("served", workspace.api.is_served()).selectExpr(
-        "file_key", "organization_id", "first_id as conversation_id", "second_id as communication_id", "position", "served"
+        "file_key",
+        "organization_id",
+        "first_id as conversation_id",
+        "second_id as communication_id",
+        "position",
+        "served",
     )
 
 
@@ -90,7 +119,9 @@ def event_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell per delivery file whether it could be used, what it held, and which organizations were unknown."""
     workspace = Workspace(spark, data_dir)
     # A group is the content of one file, which was a single row to begin with.
-    files = delivered_pairs(workspace.landing.files(EVENT_BATCHES), workspace.api).groupBy("file_key", "problem", "records").agg(
+    files = delivered_pairs(workspace.landing.files(EVENT_BATCHES), workspace.api).groupBy(
+        "file_key", "problem", "records"
+    ).agg(
         F.expr(
             "collect_set(struct(organization_id, first_id, second_id))"
             " filter (where organization_id is not null and first_id is not null) as pairs"

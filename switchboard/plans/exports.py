@@ -58,7 +58,10 @@ def _summary(tally: DataFrame, **further_counts: str) -> DataFrame:
         *(F.expr(count).alias(name) for name, count in counts.items()),
     )
     return totals.selectExpr(
-        "run_key as file_key", "status", "total_rows", *(f"if(status = 'ok', {name}, null) as {name}" for name in counts)
+        "run_key as file_key",
+        "status",
+        "total_rows",
+        *(f"if(status = 'ok', {name}, null) as {name}" for name in counts),
     )
 
 
@@ -87,7 +90,12 @@ def csv_transcripts_payloads(spark: SparkSession, data_dir: str, output_dir: str
     publish(workspace, ids, Delivery.TABLE, export_summary=_summary(tally))
     numbered = number_rows(ids, ["run_key", "organization_id"], ["second_id", "first_id"])
     return numbered.withColumn("served", workspace.api.is_served()).selectExpr(
-        "run_key as file_key", "organization_id", "first_id as conversation_id", "second_id as communication_id", "position", "served"
+        "run_key as file_key",
+        "organization_id",
+        "first_id as conversation_id",
+        "second_id as communication_id",
+        "position",
+        "served",
     )
 
 
@@ -111,7 +119,9 @@ def csv_use_case_payloads(spark: SparkSession, data_dir: str, output_dir: str |
     (flow,) = workspace.api.select("recordings", "recording")
     placements = stage(place_ids(_use_case_rows(workspace), "row_no", "run_date", "problem"))
     conflicts = stage(destination_conflicts(placements))
-    ids = _requested(stage(settled_ids(placements, conflicts)), flow).withColumn("folder", use_case_folder("caso_uso_nombre"))
+    ids = _requested(settled_ids(placements, conflicts), flow).withColumn(
+        "folder", use_case_folder("caso_uso_nombre")
+    )
     summary = _summary(
         placements,
         ids="count_if(kept and first_id is not null)",
@@ -120,7 +130,12 @@ def csv_use_case_payloads(spark: SparkSession, data_dir: str, output_dir: str |
     publish(workspace, ids, Delivery.TABLE, use_case_export_summary=summary, export_conflicts=conflicts)
     location = F.when(workspace.api.is_served(), payload_location(F.lit(flow.tag), "organization_id", "folder"))
     return ids.withColumn("payload_location", location).selectExpr(
-        "run_key as file_key", "organization_id", "first_id as conversation_id", "caso_uso_nombre", *DESTINATION, "payload_location"
+        "run_key as file_key",
+        "organization_id",
+        "first_id as conversation_id",
+        "caso_uso_nombre",
+        *DESTINATION,
+        "payload_location",
     )
 
 
@@ -156,7 +171,9 @@ def export_use_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     first_rows = _first_rows(_use_case_rows(workspace).where("first_id is not null"))
     exported = stage(first_rows).withColumn("conversacion_id", F.lower("first_id"))
-    queues = first_queues(workspace.landing.table(CALL_SEGMENTS), workspace.landing.table(QUEUE_CATALOG), wanted=exported)
+    queues = first_queues(
+        workspace.landing.table(CALL_SEGMENTS), workspace.landing.table(QUEUE_CATALOG), wanted=exported
+    )
     catalogued = queues.select("conversacion_id", use_case_name("caso_uso_nombre").alias("catalog_use_case"))
     return exported.join(catalogued, "conversacion_id", "left").selectExpr(
         "run_key as file_key",

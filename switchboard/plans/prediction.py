@@ -38,7 +38,9 @@ def labelled_terms(landing: Landing) -> DataFrame:
     spoken = evaluated_once(files, spoken=F.filter(message_texts(), lambda message: message["content"].isNotNull()))
     label = non_empty(trim(as_string(F.col("interaction_result"))))
     held_out = F.sha2(F.coalesce(trim(as_string(F.col("trace_id"))), "file_key"), 256) < "4"
-    terms = F.concat(F.flatten(F.transform("spoken", lambda message: _terms(message))), _terms(F.element_at("spoken", -1), "last"))
+    terms = F.concat(
+        F.flatten(F.transform("spoken", lambda message: _terms(message))), _terms(F.element_at("spoken", -1), "last")
+    )
     return spoken.where("size(spoken) > 0").select(
         "file_key",
         F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train").alias("split"),
@@ -58,7 +60,9 @@ def train_model(examples: DataFrame) -> PipelineModel | None:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
     index = lookup({result: place for place, result in enumerate(results)}, F.col("label"), "double")
     classifier = NaiveBayes(labelCol="result_no").fit(hashing.transform(examples.withColumn("result_no", index)))
-    return PipelineModel([hashing, classifier, IndexToString(inputCol="prediction", outputCol="predicted", labels=results)])
+    return PipelineModel(
+        [hashing, classifier, IndexToString(inputCol="prediction", outputCol="predicted", labels=results)]
+    )
 
 
 def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:

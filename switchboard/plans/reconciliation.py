@@ -28,7 +28,9 @@ def realtime_download_reconciliation(spark: SparkSession, data_dir: str) -> Data
         entries(CONVERSATIONS.day_files(landing), [CONVERSATION_ID, SESSIONS])
         .withColumn("conversation_id", as_id(F.col("entry.conversationId")))
         .withColumn("session", F.explode(sessions_of(F.col("entry"))))
-        .withColumns({"communication_id": as_id(F.col("session.sessionId")), "eligible": has_transcript(F.col("session"))})
+        .withColumns(
+            {"communication_id": as_id(F.col("session.sessionId")), "eligible": has_transcript(F.col("session"))}
+        )
         .select(*PAIR, "eligible", "file_date")
     )
     pairs = (

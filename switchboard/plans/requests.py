@@ -41,7 +41,12 @@ def requested_conversations_payloads(
     ids = for_flows(stage(found).withColumns(run), flows)
     publish(workspace, ids, Delivery.TABLE, rejected_files=rejected, skipped_files=skipped)
     return ids.withColumn("served", workspace.api.is_served()).selectExpr(
-        "file_key", "explode(tags) as tag", "organization_id", "first_id as item_id", "second_id as communication_id", "served"
+        "file_key",
+        "explode(tags) as tag",
+        "organization_id",
+        "first_id as item_id",
+        "second_id as communication_id",
+        "served",
     )
 
 
@@ -49,7 +54,9 @@ def requested_conversations_missing(spark: SparkSession, data_dir: str) -> DataF
     """List the requested conversations that are not in the named day's download, and where they are instead."""
     workspace = Workspace(spark, data_dir)
     requests, _ = _requests(workspace)
-    found = CONVERSATIONS.ids(CONVERSATIONS.day_files(workspace.landing), ["conversation"]).where("first_id is not null")
+    found = CONVERSATIONS.ids(
+        CONVERSATIONS.day_files(workspace.landing), ["conversation"]
+    ).where("first_id is not null")
     places = stage(found.withColumnRenamed("first_id", "conversation_id").select(*PLACE).distinct())
     lower_id = F.lower("conversation_id")
     missing = requests.join(places, PLACE, "left_anti").withColumn("lower_id", lower_id)

@@ -14,7 +14,15 @@ from switchboard.sinks.payload_store import PayloadStore
 from switchboard.sinks.payloads import Delivery, publish
 from switchboard.sources.id_lists import ITEM, id_list_items, listed_items
 from switchboard.sources.landing import REQUEST_FILES
-from switchboard.sources.run_events import accepted, file_failures, read_runs, rejections, select_readers, with_direct_tags
+from switchboard.sources.run_events import (
+    accepted,
+    file_failures,
+    inline_runs,
+    read_runs,
+    rejections,
+    select_readers,
+    with_direct_tags,
+)
 from switchboard.workspace import Workspace
 
 _RUN = ["run_id", "run_date", "tags"]
@@ -26,7 +34,9 @@ def run_event_routing(spark: SparkSession, data_dir: str, output_dir: str | None
     decisions = {"tags": "array_join(tags, ',')", "source": "source", "run_date": "run_date"}
     routes = stage(
         read_runs(workspace.landing, workspace.api).selectExpr(
-            "run_id", "status", *(f"if(status = 'accepted', {value}, null) as {name}" for name, value in decisions.items())
+            "run_id",
+            "status",
+            *(f"if(status = 'accepted', {value}, null) as {name}" for name, value in decisions.items()),
         )
     )
     workspace.report("rejected_runs", rejections(routes))
@@ -46,8 +56,8 @@ def _as_requested(items: DataFrame) -> DataFrame:
     return items.selectExpr("*", "run_id as run_key", "'listed' as id_kind", "true as second_first")
 
 
-def _inline_ids(inline_runs: DataFrame, api: ApiConfig) -> tuple[DataFrame, DataFrame]:
-    lists = with_direct_tags(inline_runs, api).select(*_RUN, "organizations")
+def _inline_ids(runs: DataFrame, api: ApiConfig) -> tuple[DataFrame, DataFrame]:
+    lists = with_direct_tags(runs, api).select(*_RUN, "organizations")
     items, invalid = split_problems(listed_items(lists), [*_RUN, *ITEM], "run_id")
     return _as_requested(items), invalid
 
@@ -56,7 +66,7 @@ def inline_ids_payloads(spark: SparkSession, data_dir: str, output_dir: str | No
     """Build the payloads of the runs that carry their ids in the event itself."""
     workspace = Workspace(spark, data_dir, output_dir)
     runs = stage(read_runs(workspace.landing, workspace.api))
-    ids, invalid = _inline_ids(accepted(runs, "inline"), workspace.api)
+    ids, invalid = _inline_ids(inline_runs(runs), workspace.api)
     publish(workspace, ids, Delivery.TABLE, rejected_runs=rejections(runs).unionByName(invalid))
     items = ids.select(*_RUN, "organization_id", "first_id", "second_id").distinct()
     return items.withColumn("served", workspace.api.is_served()).selectExpr(
@@ -88,12 +98,20 @@ def payload_store_upsert(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     store = PayloadStore(workspace)
-    runs = accepted(read_runs(workspace.landing, workspace.api), "inline")
+    runs = inline_runs(read_runs(workspace.landing, workspace.api))
     if until is not None:
         runs = runs.where(F.col("received_at") < time_parameter(until))
-    runs = store.unapplied(stage(runs.selectExpr(*_RUN, "organizations", "run_id as run_key", "received_at as run_time")))
+    runs = store.unapplied(
+        stage(runs.selectExpr(*_RUN, "organizations", "run_id as run_key", "received_at as run_time"))
+    )
     ids, invalid = _inline_ids(runs, workspace.api)
     workspace.write(lambda: store.apply(payload_documents(ids, workspace.api), runs), rejected_runs=invalid)
     return store.payloads().selectExpr(
-        "tag", "organization_id", "payload_location", "run_key as run_id", "run_time as received_at", "id_count", "writes"
+        "tag",
+        "organization_id",
+        "payload_location",
+        "run_key as run_id",
+        "run_time as received_at",
+        "id_count",
+        "writes",
     )

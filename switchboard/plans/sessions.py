@@ -29,11 +29,15 @@ def sessions_best_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the best row per conversation and client by the rule of the data contracts, and count its rivals."""
     sessions = Workspace(spark, data_dir).landing.table(CALL_SESSIONS)
     key = ["conversacion_id", "cliente_prefijo"]
-    rows = sessions.select(*key, "interaccion_grabada", "conversacion_fecha_inicio", "operacion_prefijo", "cargue_fecha")
+    rows = sessions.select(
+        *key, "interaccion_grabada", "conversacion_fecha_inicio", "operacion_prefijo", "cargue_fecha"
+    )
     return best_rows(rows, key, BEST_ROW_ORDER, F.count("*").alias("row_count"))
 
 
-def session_audit_columns(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, run_time: str = RUN_TIME) -> DataFrame:
+def session_audit_columns(
+    spark: SparkSession, data_dir: str, run_id: str = RUN_ID, run_time: str = RUN_TIME
+) -> DataFrame:
     """Stamp every session with its run, a surrogate key, a fallback group and chained hashes.
 
     The surrogate comes from the row's place in its file. So it differs between identical rows, is the
@@ -80,7 +84,9 @@ def late_session_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_periods(sketches: DataFrame) -> DataFrame:
     """Combine stored daily sketches into estimates per client for each day, each month and 'all'."""
-    periods = F.expr("explode(array(cast(conversation_date as string), date_format(conversation_date, 'yyyy-MM'), 'all'))")
+    periods = F.expr(
+        "explode(array(cast(conversation_date as string), date_format(conversation_date, 'yyyy-MM'), 'all'))"
+    )
     return sketches.withColumn("period", periods).groupBy("cliente_prefijo", "period").agg(
         F.sum("session_rows").alias("session_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("conversations"),

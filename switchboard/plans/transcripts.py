@@ -45,7 +45,9 @@ def _text(field: str, position: Column, value: Column) -> Column:
 def transcript_text_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim the customers' names and every message and remove their accents; names also go to upper case."""
     names = ("client_name", "client_last_name")
-    files = interactions(Workspace(spark, data_dir).landing, f"client_name:variant, client_last_name:variant, {MESSAGES}")
+    files = interactions(
+        Workspace(spark, data_dir).landing, f"client_name:variant, client_last_name:variant, {MESSAGES}"
+    )
     of_names = F.array(*(_text(name, F.lit(0), F.col(name)) for name in names))
     of_messages = F.transform("messages", lambda message, index: _text("content", index + 1, message["content"]))
     texts = files.select("file_key", F.inline(F.flatten(F.array_compact(F.array(of_names, of_messages)))))
@@ -68,7 +70,9 @@ def transcript_message_turns(spark: SparkSession, data_dir: str) -> DataFrame:
         message_texts().alias("messages"),
     ).where("trace_id != ''")
     current = best_rows(exports, ["trace_id"], [("exported_at", True), ("file_key", False)])
-    turns = current.selectExpr("trace_id", "file_key", "posexplode(messages) as (index, message)").where("message is not null")
+    turns = current.selectExpr(
+        "trace_id", "file_key", "posexplode(messages) as (index, message)"
+    ).where("message is not null")
     return turns.selectExpr(
         "trace_id", "index + 1 as turn_no", "file_key", "message.*", "length(message.content) as content_length"
     )

@@ -19,7 +19,8 @@ from switchboard.storage import escape_glob
 from switchboard.workspace import Workspace
 
 _DAY = ["run_date", "organization_id"]
-_PAYLOAD = "struct<date:date, organization_id:string, failed_organizations:variant, failed_organizations_continued_in:array<string>>"
+_PAYLOAD = """struct<
+    date:date, organization_id:string, failed_organizations:variant, failed_organizations_continued_in:array<string>>"""
 
 
 def failed_organizations_report(
@@ -32,7 +33,9 @@ def failed_organizations_report(
     failed = ids.join(sizes, _DAY).withColumn("error", unserved_error())
     return workspace.report(
         "failed_ids",
-        failed.selectExpr(*_DAY, "id_kind", "first_id as item_id", "second_id as communication_id", "error", "id_count"),
+        failed.selectExpr(
+            *_DAY, "id_kind", "first_id as item_id", "second_id as communication_id", "error", "id_count"
+        ),
     )
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from switchboard.errors import ConfigError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 # Applied to whichever session a job is given.
 JOB_SETTINGS = {
@@ -48,6 +50,11 @@ def configure(spark: SparkSession) -> None:
     """Apply the settings that the jobs rely on."""
     for name, value in JOB_SETTINGS.items():
         spark.conf.set(name, value)
+    # Size estimates do not grow when a compressed file is exploded into rows, and can be far too low.
+    # So the session's broadcast limit is applied only to sizes that were measured at run time.
+    if spark.conf.get(_MEASURED_BROADCAST_LIMIT, None) is None:
+        spark.conf.set(_MEASURED_BROADCAST_LIMIT, spark.conf.get(_ESTIMATED_BROADCAST_LIMIT))
+    spark.conf.set(_ESTIMATED_BROADCAST_LIMIT, "-1")
 
 
 def shared_folder(spark: SparkSession) -> str:

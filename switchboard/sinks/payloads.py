@@ -7,7 +7,7 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.operators.payloads import manifest_of, payload_documents
+from switchboard.operators.payloads import id_counts, manifest_of, payload_documents
 from switchboard.sinks.named_files import writing_files
 from switchboard.sinks.tables import write_table
 from switchboard.workspace import Workspace
@@ -43,6 +43,9 @@ def deliver(workspace: Workspace, documents: DataFrame, delivery: Delivery, mani
 
 
 def publish(workspace: Workspace, ids: DataFrame, delivery: Delivery, **reports: DataFrame) -> DataFrame:
-    """Write the payloads for staged requested ``ids`` and store the ``reports``; return the manifest."""
-    manifest, *_ = workspace.write(lambda: deliver(workspace, payload_documents(ids, workspace.api), delivery), **reports)
+    """Write the payloads for staged requested ``ids``, their counts and the ``reports``; return the manifest."""
+    api = workspace.api
+    manifest, *_ = workspace.write(
+        lambda: deliver(workspace, payload_documents(ids, api), delivery), id_counts=id_counts(ids, api), **reports
+    )
     return manifest

@@ -151,7 +151,9 @@ class Download:
         ).drop("id", "id_no")
 
     def _labelled_ids(self, kind: str) -> Column:
-        return F.transform(self.kinds[kind].extract(F.col("entry")), lambda each: each.withField("id_kind", F.lit(kind)))
+        return F.transform(
+            self.kinds[kind].extract(F.col("entry")), lambda each: each.withField("id_kind", F.lit(kind))
+        )
 
 
 CONVERSATIONS = Download(
@@ -177,7 +179,9 @@ UNITS = Download(
 
 def single_unit_files(files: DataFrame) -> DataFrame:
     """Add ``organization_id`` and ``file_date`` to unit files that are handled one by one, at any path."""
-    return files.withColumns({"organization_id": organization_in_key(F.col("file_key")), "file_date": run_date_of_file()})
+    return files.withColumns(
+        {"organization_id": organization_in_key(F.col("file_key")), "file_date": run_date_of_file()}
+    )
 
 
 def unit_file_ids(files: DataFrame, kinds: Iterable[str]) -> DataFrame:

@@ -9,6 +9,7 @@ An input is looked for in this order:
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -23,11 +24,21 @@ from switchboard.functions.keys import day_folders
 from switchboard.operators.frames import empty_frame
 from switchboard.storage import Location, escape_glob, join_path
 
+_log = logging.getLogger(__name__)
+
 FILE_SCHEMA = "file_key string, landed_at timestamp, body string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FOLDER_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # Downloads are often named after a time, and Hadoop's local checksum layer refuses a colon in a name.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 # Beyond this many days a chain of pushed-down tests costs more than it saves.
 _MAX_PUSHED_DAYS = 31
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -52,6 +63,17 @@ CALL_SEGMENTS = "call_segments"
 QUEUE_CATALOG = "queue_catalog"
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Give every core some of a table that is too small on disk for Spark to split among them.
+
+    Bodies compress about tenfold and cost far more to parse than to read. A larger table is not shuffled.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = int(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, stored_bytes // _BYTES_WORTH_A_TASK)
+    return files.repartition(tasks, "file_key") if tasks > 2 * (stored_bytes // _SMALLEST_SPLIT_BYTES) + 1 else files
+
+
 class Landing:
     """Read-only access to the inputs under one data folder."""
 
@@ -69,7 +91,7 @@ class Landing:
         """The source's files. With ``days``, files outside those days' folders may be left unread."""
         if not self._is_table(source):
             return self._folder_files(source, days)
-        files = self.table(source.name, FILE_SCHEMA)
+        files = _spread(self.table(source.name, FILE_SCHEMA).select("file_key", "landed_at", "body"))
         if days is None or len(days) > _MAX_PUSHED_DAYS:
             return files
         tests = (F.col("file_key").contains(f"/{day_folders(day)}/") for day in days)
@@ -92,7 +114,7 @@ class Landing:
         if self._is_table(source):
             return self.table_stream(source.name, FILE_SCHEMA)
         reader = self._stream_reader().format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        return self._as_file_rows(reader.load(self._roots_pattern(source), recursiveFileLookup=True), source)
+        return self._as_file_rows(reader.load(self._roots_pattern(source), **_FOLDER_OPTIONS), source)
 
     def _setting(self, kind: str, name: str) -> str | None:
         return self._spark.conf.get(f"spark.switchboard.{kind}.{name}", None)
@@ -122,8 +144,9 @@ class Landing:
         patterns = [roots] if days is None else [join_path(roots, "org_id=*", day_folders(day)) for day in days]
         folders = [escape_glob(path) for pattern in patterns for path in Location(self._spark, pattern).matches()]
         if not folders:
+            _log.warning("no folder of %s matches %s", source.name, patterns)
             return empty_frame(self._spark, FILE_SCHEMA)
-        return self._as_file_rows(self._spark.read.load(folders, "binaryFile", recursiveFileLookup=True), source)
+        return self._as_file_rows(self._spark.read.load(folders, "binaryFile", **_FOLDER_OPTIONS), source)
 
     def _as_file_rows(self, binary_files: DataFrame, source: FileSource) -> DataFrame:
         # Key and time come from the file metadata, so filters on them skip files without opening them.

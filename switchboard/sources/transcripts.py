@@ -29,7 +29,9 @@ def message_texts() -> Column:
     """``messages`` with the role and content as text where they are strings. A non-object stays null."""
 
     def texts(message: Column) -> Column:
-        return F.when(message.isNotNull(), F.struct(*(as_string(message[name]).alias(name) for name in ("role", "content"))))
+        return F.when(
+            message.isNotNull(), F.struct(*(as_string(message[name]).alias(name) for name in ("role", "content")))
+        )
 
     return F.transform("messages", texts)
 

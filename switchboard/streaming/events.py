@@ -37,7 +37,11 @@ def stream_event_pairs(
     notices = organization_events(workspace.landing.file_stream(EVENT_FILES)).selectExpr(
         *PAIR, "if(problem is null, null, file_key) as file_key", "problem as reason"
     )
-    new = combined_in_tasks(notices).dropDuplicates().selectExpr("*", "if(reason is null, 'paired', 'quarantined') as outcome")
+    new = (
+        combined_in_tasks(notices)
+        .dropDuplicates()
+        .selectExpr("*", "if(reason is null, 'paired', 'quarantined') as outcome")
+    )
     return append_stream(workspace, "event_pairs", new, ["outcome"], every).where("outcome = 'paired'").select(*PAIR)
 
 
@@ -59,7 +63,9 @@ def stream_batch_pairs(
     set_aside = quarantine(workspace, "batch_pairs")
 
     def merge(delivered: DataFrame, batch_id: int) -> None:
-        pairs, problems = split_problems(delivered, ["file_key", "landed_at", "organization_id", "first_id", "second_id"])
+        pairs, problems = split_problems(
+            delivered, ["file_key", "landed_at", "organization_id", "first_id", "second_id"]
+        )
         deliveries = pairs.selectExpr(
             "organization_id",
             "first_id as conversation_id",
@@ -88,9 +94,13 @@ def stream_event_lookup(
     requests = requested_events(runs, workspace.api).where("first_id is not null").selectExpr(
         "organization_id", "first_id as event_id", "received_at as requested_at"
     )
-    keyed = combined_in_tasks(requests, "requested_at").withColumn("file_key", event_file_key(F.col("organization_id"), F.col("event_id")))
+    keyed = combined_in_tasks(requests, "requested_at").withColumn(
+        "file_key", event_file_key(F.col("organization_id"), F.col("event_id"))
+    )
     notices = parse_events(workspace.landing.file_stream(EVENT_FILES)).where("problem is null")
-    matches = keyed.join(notices.select("file_key", "landed_at", "conversation_id", "communication_id"), "file_key").drop("file_key")
+    matches = keyed.join(
+        notices.select("file_key", "landed_at", "conversation_id", "communication_id"), "file_key"
+    ).drop("file_key")
     resolved = MergeTable(spark, workspace.path("resolved_events"), matches.schema, _earliest_request)
     run_stream(workspace, "resolved_events", matches.writeStream.foreachBatch(resolved.upsert), every)
     return resolved.read().selectExpr(

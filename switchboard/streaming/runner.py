@@ -41,7 +41,9 @@ def append_stream(
 ) -> DataFrame:
     """Append a stream's rows exactly once to the Parquet table ``name``, and return that table."""
     path = workspace.path(name)
-    run_stream(workspace, name, rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), every)
+    run_stream(
+        workspace, name, rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), every
+    )
     return read_table(workspace.spark, path, rows.schema)
 
 

@@ -31,7 +31,9 @@ def stream_transcripts_ingest(
         "if(status = 'sound', record, null) as record",
     )
     folders = ["status", "cliente_prefijo", "operacion_prefijo", "landing_date"]
-    ingested = append_stream(workspace, "ingested_transcripts", rows.select("*", "record.*").drop("record"), folders, every)
+    ingested = append_stream(
+        workspace, "ingested_transcripts", rows.select("*", "record.*").drop("record"), folders, every
+    )
     return ingested.select(
         *LINEAGE,
         "status",

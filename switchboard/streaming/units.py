@@ -33,7 +33,9 @@ def stream_unit_payloads(
 
     def replace_payloads(batch: DataFrame, batch_id: int) -> None:
         runs = stage(batch)
-        newest = stage(best_rows(runs.where("status = 'written'"), ["organization_id"], [("landed_at", True), ("file_key", True)]))
+        newest = stage(
+            best_rows(runs.where("status = 'written'"), ["organization_id"], [("landed_at", True), ("file_key", True)])
+        )
         documents = payload_documents(unit_file_requests(newest, flows), workspace.api)
         rejected = runs.where("status != 'written'").selectExpr("file_key", "status as reason")
         workspace.write(
@@ -42,7 +44,12 @@ def stream_unit_payloads(
         )
 
     files = workspace.landing.file_stream(UNIT_FILES).where(F.col("file_key").rlike(TRIGGER_KEY))
-    run_stream(workspace, "unit_payloads", unit_file_runs(files, workspace.api).writeStream.foreachBatch(replace_payloads), every)
+    run_stream(
+        workspace,
+        "unit_payloads",
+        unit_file_runs(files, workspace.api).writeStream.foreachBatch(replace_payloads),
+        every,
+    )
     pages = store.pages().where(F.col("tag").isin(*BUSINESS_UNIT_FLOWS))
     return pages.groupBy("tag", "organization_id", F.col("run_key").alias("file_key"), "run_date").agg(
         F.expr("sort_array(flatten(collect_list(from_json(document, 'ids array<string>').ids))) as business_unit_ids")

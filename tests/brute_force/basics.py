@@ -60,7 +60,9 @@ def date_in(key):
 
 
 def as_time(value):
-    if not re.fullmatch(r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?", string(value) or "", re.ASCII):
+    if not re.fullmatch(
+        r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?", string(value) or "", re.ASCII
+    ):
         return None
     try:
         instant = datetime.fromisoformat(value)

@@ -19,7 +19,9 @@ def endpoint_catalog_merge(tables):
         for name, definitions in tables.definitions(groups).items():
             different = len(set(map(canonical, definitions)))
             agreed = definitions[0] if different == 1 else {}
-            yield selection, name, len(definitions), different, different > 1, *map(agreed.get, ("tag", "type", "method", "url"))
+            yield selection, name, len(definitions), different, different > 1, *map(
+                agreed.get, ("tag", "type", "method", "url")
+            )
 
 
 def stage_templates(tables):
@@ -34,7 +36,11 @@ def stage_templates(tables):
 
 
 def all_contracts(tables):
-    return {key: value for key, value in tables.config.items() if key.startswith("contracts/") and key.lower().endswith(".json")}
+    return {
+        key: value
+        for key, value in tables.config.items()
+        if key.startswith("contracts/") and key.lower().endswith(".json")
+    }
 
 
 def direct_dependencies(contract, name):
@@ -69,7 +75,9 @@ def technical_column_dependencies(tables):
 
 def valid_contracts(tables):
     broken = {row[0] for row in technical_column_dependencies(tables) if row[4] or row[2] not in CALCULUS_TYPES}
-    return {key: contract for key, contract in all_contracts(tables).items() if at(contract, "source") and key not in broken}
+    return {
+        key: contract for key, contract in all_contracts(tables).items() if at(contract, "source") and key not in broken
+    }
 
 
 def contract_output_schemas(tables):

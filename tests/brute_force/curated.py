@@ -53,16 +53,33 @@ def first_queue_per_conversation(tables):
     return [(key, queue.start, queue.name, queue.use_case, *queue[3:]) for key, queue in first_queues(tables).items()]
 
 
-def placed(conversations, queues):
-    """(organization, id, use case, bucket, prefix) for one run, or None if its destinations conflict."""
-    rows = set()
+def _kept(conversations, queues):
+    rows = []
     for conversation in conversations & queues.keys():
         queue = queues[conversation]
         texts = queue.organization, conversation, use_case(queue.use_case), queue.bucket, queue.prefix
-        rows.add(tuple((text or "").strip() for text in texts))
+        rows.append(tuple((text or "").strip() for text in texts))
     cases = grouped((row[:2], row[2]) for row in rows)
-    kept = [row for row in rows if all(row[:2]) and row[2] == min(cases[row[:2]])]
-    return kept if len({(row[0], row[2]) for row in kept}) == len({(row[0], *row[2:]) for row in kept}) else None
+    return [row for row in rows if all(row[:2]) and row[2] == min(cases[row[:2]])]
+
+
+def _rival_destinations(kept):
+    for group, destinations in grouped(((row[0], row[2]), row[3:]) for row in kept).items():
+        if len(set(destinations)) > 1:
+            yield from ((*group, *destination, count) for destination, count in Counter(destinations).items())
+
+
+def placed(conversations, queues):
+    """(organization, id, use case, bucket, prefix) for one run, or None if its destinations conflict."""
+    kept = _kept(conversations, queues)
+    return None if any(_rival_destinations(kept)) else set(kept)
+
+
+def recordings_day_conflicts(tables):
+    queues = first_queues(tables)
+    for day, sessions in sessions_by_day(tables).items():
+        kept = _kept({session.conversation for session in sessions}, queues)
+        yield from ((day, *rival) for rival in _rival_destinations(kept))
 
 
 def recordings_by_date_payloads(tables):
@@ -90,7 +107,9 @@ def recorded_without_queue(tables):
         queues = {queue.lower() for queue in visits[conversation] if queue is not None}
         listed = [state for queue in queues for state in states[queue]]
         if "1" not in listed:
-            reason = first_true(no_segments=not visits[conversation], no_queue=not queues, not_in_catalog=not listed, recording_off=True)
+            reason = first_true(
+                no_segments=not visits[conversation], no_queue=not queues, not_in_catalog=not listed, recording_off=True
+            )
             yield conversation, least(starts), len(queues), reason
 
 

@@ -50,18 +50,26 @@ def day_entries(tables, table="conversation_files"):
 
 
 def sessions(conversation):
-    return [(who, session) for who in objects(conversation.get("participants")) for session in objects(who.get("sessions"))]
+    return [
+        (who, session) for who in objects(conversation.get("participants")) for session in objects(who.get("sessions"))
+    ]
 
 
 def ids_of(entry, kind):
     """The entry's (first id, second id or None) of one kind."""
-    conversation, unit, business_unit = id_at(entry, "conversationId"), id_at(entry, "id"), id_at(entry, "businessUnit", "id")
+    conversation, unit, business_unit = id_at(entry, "conversationId"), id_at(entry, "id"), id_at(
+        entry, "businessUnit", "id"
+    )
     recorded = [session for _, session in sessions(entry) if session.get("recording") is True]
     candidates = {
         "conversation": [[conversation]],
-        "survey": [[id_at(s, "surveyId")] for s in objects(entry.get("surveys")) if s.get("surveyStatus") == "Finished"],
+        "survey": [
+            [id_at(s, "surveyId")] for s in objects(entry.get("surveys")) if s.get("surveyStatus") == "Finished"
+        ],
         "recording": [[conversation] for _ in recorded],
-        "transcript_session": [[conversation, id_at(s, "sessionId")] for s in recorded if s.get("mediaType") == "voice"],
+        "transcript_session": [
+            [conversation, id_at(s, "sessionId")] for s in recorded if s.get("mediaType") == "voice"
+        ],
         "management_unit": [[unit]],
         "management_unit_schedule": [[unit, business_unit]],
         "business_unit": [[business_unit]],
@@ -141,7 +149,10 @@ def conversations_one_day_payloads(tables):
 
 def _templates(tables, tag, server):
     for stage, _, endpoint in tables.stages(tag):
-        extras = {"payload": endpoint.get("body_templante", endpoint.get("body_template")), "params": endpoint.get("params_template")}
+        extras = {
+            "payload": endpoint.get("body_templante", endpoint.get("body_template")),
+            "params": endpoint.get("params_template"),
+        }
         template = {name: endpoint.get(name) for name in ("url", "method", "type", "path", "result_data")}
         template.update({name: value for name, value in extras.items() if value is not None})
         template.update(base_path=tables.base_path(tag), server_path=server["relative_path"])
@@ -170,7 +181,10 @@ def failed_organizations_rerun(tables):
     written = {day for day, organization in ids if tables.served(organization)}
     for (day, organization), items in ids.items():
         outcome = first_true(
-            first_pass=tables.served(organization), lost=day not in written, second_pass=organization == "org-4", waiting=True
+            first_pass=tables.served(organization),
+            lost=day not in written,
+            second_pass=organization == "org-4",
+            waiting=True,
         )
         yield day, organization, len(items), outcome
 
@@ -191,7 +205,9 @@ def unit_file_payloads(tables):
 def stream_unit_payloads(tables):
     landed = {key: landed_at for key, landed_at, _ in tables.rows("unit_files")}
     store = {}
-    for key, organization, day, status, units in sorted(unit_file_payloads(tables), key=lambda row: (landed[row[0]], row[0])):
+    for key, organization, day, status, units in sorted(
+        unit_file_payloads(tables), key=lambda row: (landed[row[0]], row[0])
+    ):
         if status == "written" and re.match("management_unit_list/org_id=[^/]+/", key) and key.endswith(".json"):
             store[organization] = key, day, units
     return [(tag, organization, *store[organization]) for tag, organization in product(UNIT_FLOWS, store)]
@@ -202,18 +218,28 @@ def request_url_rendering(tables):
         ids = {(place[1], *item) for place, items in daily(tables, tables.kind(tag)).items() for item in items}
         for (organization, first, second), (stage, _, endpoint) in product(ids, tables.stages(tag)):
             if tables.served(organization):
-                values = {"surveyId" if tag == "surveys" else "conversationId": first} | ({"communicationId": second} if second else {})
+                values = {"surveyId" if tag == "surveys" else "conversationId": first} | (
+                    {"communicationId": second} if second else {}
+                )
                 url = tables.base_url(tables.server(organization)) + fill(endpoint["url"], **values)
                 ready = all(name in values for name in re.findall(r"\{(\w+)\}", endpoint["url"]))
                 yield tag, organization, first, second, stage, endpoint["method"], url, ready
 
 
-def download_run_summary(tables):
-    ids = [daily(tables, kind) for kind in ("conversation", "survey", "recording", "transcript_session")]
-    for place, usable in grouped(((f.day, f.organization), f.entries is not None) for f in day_files(tables)).items():
+def _summary(tables, table, kinds):
+    ids, files = [daily(tables, kind) for kind in kinds], day_files(tables, table)
+    for place, usable in grouped(((file.day, file.organization), file.entries is not None) for file in files).items():
         yield *place, usable.count(True), usable.count(False), *(len(of_kind.get(place, [])) for of_kind in ids)
 
 
+def download_run_summary(tables):
+    return _summary(tables, "conversation_files", ("conversation", "survey", "recording", "transcript_session"))
+
+
+def unit_run_summary(tables):
+    return _summary(tables, "unit_files", UNIT_KINDS)
+
+
 def landing_file_triage(tables):
     for source, table in SOURCES.items():
         for file in all_files(tables, table):
@@ -299,12 +325,16 @@ def requested_places(body):
 
 
 def _requests(tables):
-    files = [(key, requested_places(body)) for key, _, body in tables.rows("request_files") if key.startswith("requests/")]
+    files = [
+        (key, requested_places(body)) for key, _, body in tables.rows("request_files") if key.startswith("requests/")
+    ]
     return [(key, place) for key, places in files for place in places or ()]
 
 
 def downloaded(tables):
-    places = (((file.organization, file.day, id_at(entry, "conversationId")), entry) for file, entry in day_entries(tables))
+    places = (
+        ((file.organization, file.day, id_at(entry, "conversationId")), entry) for file, entry in day_entries(tables)
+    )
     return dict(grouped((place, entry) for place, entry in places if all(place)))
 
 

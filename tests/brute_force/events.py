@@ -33,7 +33,9 @@ def all_notices(tables):
     for key, landed_at, text in tables.rows("event_files"):
         body = at(parse(text), "detail", "eventBody")
         pair = id_at(body, "conversationId"), id_at(body, "communicationId") or id_at(body, "sessionId")
-        problem = first_true(unreadable=parse(text) is UNREADABLE, no_conversation=not pair[0], no_communication=not pair[1])
+        problem = first_true(
+            unreadable=parse(text) is UNREADABLE, no_conversation=not pair[0], no_communication=not pair[1]
+        )
         folder, millis = re.fullmatch(r"events/org_id=([^/]+)/[^/]+\.json", key), at(body, "eventTime")
         time = EPOCH + millis * MILLISECOND if type(millis) is int and 0 <= millis <= 4102444800000 else None
         notices[key] = Notice(folder and f"org-{folder[1]}", landed_at, pair, problem, time)
@@ -52,7 +54,9 @@ def _requested(tables):
     notices = all_notices(tables)
     for run, tag, organization, event_id, second in inline_items(tables):
         if tag == EVENT_FLOW and second is None:
-            yield run, organization, event_id, notices.get(event_key(organization, event_id), Notice(*[None] * 3, "no_file", None))
+            yield run, organization, event_id, notices.get(
+                event_key(organization, event_id), Notice(*[None] * 3, "no_file", None)
+            )
 
 
 def event_lookup_payloads(tables):
@@ -62,7 +66,17 @@ def event_lookup_payloads(tables):
 
 
 def skipped_events(tables):
-    return [(run.id, *event, event_key(*event), notice.problem) for run, *event, notice in _requested(tables) if notice.problem]
+    return [
+        (run.id, *event, event_key(*event), notice.problem)
+        for run, *event, notice in _requested(tables)
+        if notice.problem
+    ]
+
+
+def event_lookup_summary(tables):
+    for group, notices in grouped(((run.id, owner), notice) for run, owner, _, notice in _requested(tables)).items():
+        pairs = [notice.pair for notice in notices if not notice.problem]
+        yield *group, len(notices), len(pairs), sum(notice.problem == "no_file" for notice in notices), len(set(pairs))
 
 
 def stream_event_lookup(tables):
@@ -116,12 +130,17 @@ def delivered(tables):
             for entry in objects(record.get("organizations")):
                 stated = string(entry.get("organization_id"))
                 alias = tables.api("aliases").get(stated, stated if (stated or "").startswith("org-") else None)
-                pairs = {(id_at(each, "conversationId"), id_at(each, "communicationId")) for each in objects(entry.get("ids"))}
+                pairs = {
+                    (id_at(each, "conversationId"), id_at(each, "communicationId"))
+                    for each in objects(entry.get("ids"))
+                }
                 yield Entry(key, landed_at, alias, str(stated), set(filter(all, pairs)))
 
 
 def batch_pairs(tables):
-    return {(e.key, e.landed_at, e.organization, *pair) for e in delivered(tables) if e.organization for pair in e.pairs}
+    return {
+        (e.key, e.landed_at, e.organization, *pair) for e in delivered(tables) if e.organization for pair in e.pairs
+    }
 
 
 def event_batch_records(tables):
@@ -133,7 +152,9 @@ def event_batch_records(tables):
 
 
 def event_batch_payloads(tables):
-    payloads = grouped(((key, organization), (second, first)) for key, _, organization, first, second in batch_pairs(tables))
+    payloads = grouped(
+        ((key, organization), (second, first)) for key, _, organization, first, second in batch_pairs(tables)
+    )
     for (key, organization), pairs in payloads.items():
         for position, (second, first) in enumerate(sorted(pairs), 1):
             yield key, organization, first, second, position, tables.served(organization)
@@ -150,7 +171,9 @@ def event_batch_summary(tables):
 
 
 def unknown_organizations(tables):
-    for stated, entries in grouped((entry.stated, entry) for entry in delivered(tables) if not entry.organization).items():
+    for stated, entries in grouped(
+        (entry.stated, entry) for entry in delivered(tables) if not entry.organization
+    ).items():
         times, lost = [entry.landed_at for entry in entries], {pair for entry in entries for pair in entry.pairs}
         yield stated, len(entries), len({entry.key for entry in entries}), len(lost), min(times), max(times)
 
@@ -167,7 +190,9 @@ def event_channel_reconciliation(tables):
         both = [pair for pair in pairs if files[pair] and batches[pair]]
         filed = sum(bool(files[pair]) for pair in pairs)
         sooner = sum(min(batches[pair]) < min(files[pair]) for pair in both)
-        yield organization, len(both), filed - len(both), len(pairs) - filed, sooner, len(both) / filed if filed else None
+        yield organization, len(both), filed - len(both), len(pairs) - filed, sooner, len(
+            both
+        ) / filed if filed else None
 
 
 def realtime_download_reconciliation(tables):
@@ -181,5 +206,7 @@ def realtime_download_reconciliation(tables):
     for pair in events.keys() | copies.keys():
         eligible = any(flag for _, flag in copies[pair])
         if eligible or events[pair]:
-            status = first_true(download_only=not events[pair], both=eligible, event_not_eligible=copies[pair], event_only=True)
+            status = first_true(
+                download_only=not events[pair], both=eligible, event_not_eligible=copies[pair], event_only=True
+            )
             yield *pair, status, events[pair], least(day for day, _ in copies[pair])

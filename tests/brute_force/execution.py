@@ -34,7 +34,9 @@ class Readers:
         return self.transcribed
 
     def unit_day(self, run, kind):
-        return [(place[1], *item) for place, items in self.daily(kind).items() if place[0] == run.date for item in items]
+        return [
+            (place[1], *item) for place, items in self.daily(kind).items() if place[0] == run.date for item in items
+        ]
 
     def download(self, run, kind):
         return self.unit_day(run, kind if kind in ("survey", "recording", "transcript_session") else "conversation")
@@ -47,10 +49,15 @@ class Readers:
 
     def csv(self, run, kind):
         lines, paired = self.exports.get(run.file), kind == "transcript_session"
-        if lines is None or any(None in exports.needed(line, paired) for line in lines) or any(exports.conflicts(lines, paired)):
+        if lines is None or any(None in exports.needed(line, paired) for line in lines) or any(
+            exports.conflicts(lines, paired)
+        ):
             return None
         if lines and lines[0].use_case is not None:
-            return {(*exports.needed(first, paired), None)[:3] + first[-3:] for _, first in exports.with_first_lines(lines, paired)}
+            return {
+                (*exports.needed(first, paired), None)[:3] + first[-3:]
+                for _, first in exports.with_first_lines(lines, paired)
+            }
         return {(*exports.needed(line, paired), None)[:3] for line in exports.complete(lines, paired)}
 
     def batch(self, run, kind):
@@ -59,7 +66,10 @@ class Readers:
     def lookup(self, run, kind):
         places = downloads.requested_places(self.request_files.get(run.file))
         return places and {
-            (place[0], *item) for place in places for entry in self.conversations.get(place, []) for item in downloads.ids_of(entry, kind)
+            (place[0], *item)
+            for place in places
+            for entry in self.conversations.get(place, [])
+            for item in downloads.ids_of(entry, kind)
         }
 
     def curated(self, run, kind):
@@ -70,7 +80,9 @@ class Readers:
             session.conversation
             for session in self.sessions[run.date]
             if (queue := self.queues.get(session.conversation))
-            and filters.items() <= set(zip(_FILTERS, (session.client, session.operation, queue.organization), strict=True))
+            and filters.items() <= set(
+                zip(_FILTERS, (session.client, session.operation, queue.organization), strict=True)
+            )
         }
         placed = curated.placed(conversations, self.queues)
         return placed and [(*row[:2], None, *row[2:]) for row in placed]
@@ -90,7 +102,9 @@ class Readers:
 def run_event_execution(tables):
     readers, stages = Readers(tables), cache(tables.stage_names)
     for run in runs.all_runs(tables):
-        ids = {kind: readers.ids(run, kind) for kind in set(map(tables.kind, run.tags))} if run.status == "accepted" else None
+        ids = {
+            kind: readers.ids(run, kind) for kind in set(map(tables.kind, run.tags))
+        } if run.status == "accepted" else None
         if ids is None or None in ids.values():
             continue
         failed = [item[0] for items in ids.values() for item in items if not tables.served(item[0])]

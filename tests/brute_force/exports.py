@@ -8,7 +8,15 @@ from tests.brute_force.basics import first_true, grouped
 from tests.brute_force.curated import first_queues, use_case
 
 Line = namedtuple("Line", "no conversation communication organization client queue use_case bucket prefix")
-_NAMES = ("communicationId", "Organizacion", "cliente_prefijo", "cola_nombre", "caso_uso_nombre", "bucket_nombre", "prefix_nombre")
+_NAMES = (
+    "communicationId",
+    "Organizacion",
+    "cliente_prefijo",
+    "cola_nombre",
+    "caso_uso_nombre",
+    "bucket_nombre",
+    "prefix_nombre",
+)
 
 
 def lines_of(body):
@@ -46,7 +54,9 @@ def conflicts(lines, paired=False):
     for group, members in grouped(((line.organization, line.use_case), line) for line in kept).items():
         destinations = grouped(((line.bucket, line.prefix), line.no) for line in members)
         if len(destinations) > 1:
-            yield from ((*group, *destination, len(numbers), numbers[0]) for destination, numbers in destinations.items())
+            yield from (
+                (*group, *destination, len(numbers), numbers[0]) for destination, numbers in destinations.items()
+            )
 
 
 def csv_export_rows(tables):
@@ -82,7 +92,9 @@ def csv_use_case_payloads(tables):
     for key, lines in exports(tables).items():
         for line in () if any(conflicts(lines)) else {first for _, first in with_first_lines(lines)}:
             location = f"recordings/{line.use_case.replace('/', '-')}/{line.organization}.json"
-            yield key, line.organization, line.conversation, *line[-3:], location if tables.served(line.organization) else None
+            yield key, line.organization, line.conversation, *line[-3:], location if tables.served(
+                line.organization
+            ) else None
 
 
 def use_case_conflicts(tables):

@@ -31,13 +31,17 @@ def all_runs(tables):
             unreadable=not isinstance(event, dict),
             bad_tags=tags is None,
             bad_flow=not set(tags or ()) <= tables.runnable,
-            unknown_source=source not in (None, "contracts", "conversations_details", "management_unit_list", "requests"),
+            unknown_source=source not in (
+                None, "contracts", "conversations_details", "management_unit_list", "requests"
+            ),
             bad_date=not day and (source == "conversations_details" or source not in (None, "contracts") and not file),
             no_ids=source is None and not listed and not file,
             accepted=True,
         )
         run_date = day or date_in(file) or received_at.date()
-        yield Run(run_id, received_at, event, status, tags, source or ("inline" if listed else "file"), day, file, run_date)
+        yield Run(
+            run_id, received_at, event, status, tags, source or ("inline" if listed else "file"), day, file, run_date
+        )
 
 
 def accepted_runs(tables, source):
@@ -46,7 +50,9 @@ def accepted_runs(tables, source):
 
 def run_event_routing(tables):
     for run in all_runs(tables):
-        yield run.id, run.status, *((",".join(run.tags), run.source, run.run_date) if run.status == "accepted" else [None] * 3)
+        yield run.id, run.status, *(
+            (",".join(run.tags), run.source, run.run_date) if run.status == "accepted" else [None] * 3
+        )
 
 
 def reader_of(run, kind):
@@ -62,7 +68,9 @@ def reader_of(run, kind):
         unit_day=units and run.date,
         csv=requests and is_csv and kind in ("conversation", "recording", "transcript_session"),
         batch=requests and run.file and not is_csv and kind == "transcript_event",
-        lookup=requests and run.file and not is_csv and kind in ("conversation", "survey", "recording", "transcript_session"),
+        lookup=requests and run.file and not is_csv and kind in (
+            "conversation", "survey", "recording", "transcript_session"
+        ),
         curated=requests and run.date and not run.file and kind == "recording",
         rejected=True,
     )
@@ -83,7 +91,9 @@ def _item(element):
 
 def items_of(entries):
     """The distinct (organization, first id, second id) of an organization list, or None if it is invalid."""
-    if not isinstance(entries, list) or not all(id_at(e, "organization_id") and isinstance(at(e, "ids"), list) for e in entries):
+    if not isinstance(entries, list) or not all(
+        id_at(e, "organization_id") and isinstance(at(e, "ids"), list) for e in entries
+    ):
         return None
     return {(entry["organization_id"], *item) for entry in entries for item in map(_item, entry["ids"]) if item}
 

@@ -62,7 +62,9 @@ def interactions(tables):
 
 
 def _value(contract, column, document):
-    value = CASTS[column["type"]](at(document, column["source_column"])) if "source_column" in column else column["default_value"]
+    value = CASTS[column["type"]](at(document, column["source_column"])) if "source_column" in column else column[
+        "default_value"
+    ]
     for rule in contract["transformations"]:
         if isinstance(value, str) and column["name"] in rule.get("columns", [column["name"]]):
             value = RULES[rule["type"]](value)
@@ -71,8 +73,12 @@ def _value(contract, column, document):
 
 def _record(contract, key, landed_at, document):
     values = {column["name"]: _value(contract, column, document) for column in contract["columns"]}
-    uncastable = [c for c in contract["columns"] if values[c["name"]] is None and at(document, c.get("source_column")) is not None]
-    status = first_true(unreadable=document is UNREADABLE, unsound=uncastable or not isinstance(document, dict), loaded=True)
+    uncastable = [
+        c for c in contract["columns"] if values[c["name"]] is None and at(document, c.get("source_column")) is not None
+    ]
+    status = first_true(
+        unreadable=document is UNREADABLE, unsound=uncastable or not isinstance(document, dict), loaded=True
+    )
     return Record(key, landed_at, document, status, values, uncastable)
 
 
@@ -80,7 +86,9 @@ def contract_records(tables):
     """(contract key, contract, its records in the order of their file keys)."""
     files = _json_files(tables)
     for key, contract in valid_contracts(tables).items():
-        yield key, contract, [_record(contract, *file) for file in files if file[0].startswith(contract["source"]["prefix_pattern"])]
+        yield key, contract, [
+            _record(contract, *file) for file in files if file[0].startswith(contract["source"]["prefix_pattern"])
+        ]
 
 
 def _sound(records):
@@ -102,7 +110,9 @@ def _versions(contract, records):
         return [[record] for record in records]
     directions = (elements(rule["order_type"]) or [rule["order_type"]]) + ["asc"] * len(rule["order_by"])
     for name, direction in reversed(list(zip(rule["order_by"], directions, strict=False))):
-        records = sorted(records, key=lambda record, by=name: nulls_last(record.values[by]), reverse=direction.lower() == "desc")
+        records = sorted(
+            records, key=lambda record, by=name: nulls_last(record.values[by]), reverse=direction.lower() == "desc"
+        )
     return list(grouped((tuple(map(record.values.get, rule["record_key"])), record) for record in records).values())
 
 
@@ -114,7 +124,9 @@ def _technical(contract, record, name):
     def read(source):
         if source in direct_dependencies(contract, name):
             return _technical(contract, record, source)
-        return as_text(record.values[source] if source in record.values else at(contract, *source.rstrip("]").split("[")))
+        return as_text(
+            record.values[source] if source in record.values else at(contract, *source.rstrip("]").split("["))
+        )
 
     definition = contract["technical_columns"].get(name, {})
     inputs = [read(source) for source in definition.get("columns", [])]
@@ -136,7 +148,9 @@ def _kept(contract, record, output):
 def transcripts_core_load(tables):
     for key, contract, records in contract_records(tables):
         for record in _winners(contract, _strictly(records)):
-            row = record.values | {"mensajes": canonical(record.values["mensajes"])} | _kept(contract, record, "output_core")
+            row = record.values | {"mensajes": canonical(record.values["mensajes"])} | _kept(
+                contract, record, "output_core"
+            )
             yield key, record.key, *row.values()
 
 
@@ -159,13 +173,17 @@ def contracts_run_summary(tables):
     for key, contract, records in contract_records(tables):
         if not _fails(records):
             read, written = len(_sound(records)), len(_winners(contract, _sound(records)))
-            counts = read, len(records) - read, written, written * len(contract["columns"]), len(_conversations(records))
+            counts = read, len(records) - read, written, written * len(contract["columns"]), len(
+                _conversations(records)
+            )
             rows[key] = "processed", contract["organization"], *counts
     return [(key, *row) for key, row in rows.items()]
 
 
 def contracts_hourly_payloads(tables):
-    ids = grouped((c["organization"], each) for _, c, records in contract_records(tables) for each in _conversations(records))
+    ids = grouped(
+        (c["organization"], each) for _, c, records in contract_records(tables) for each in _conversations(records)
+    )
     for organization, found in ids.items():
         for position, conversation in enumerate(sorted(set(found)), 1):
             yield organization, conversation, position, tables.served(organization)
@@ -174,7 +192,10 @@ def contracts_hourly_payloads(tables):
 def refined_tables_repeated_append(tables):
     partitions = grouped(
         (
-            (*(_technical(contract, record, name) for name in ("cliente_prefijo", "operacion_prefijo")), *f"{time:%Y %m %d}".split()),
+            (
+                *(_technical(contract, record, name) for name in ("cliente_prefijo", "operacion_prefijo")),
+                *f"{time:%Y %m %d}".split(),
+            ),
             len(contract["columns"]),
         )
         for _, contract, records in contract_records(tables)
@@ -190,7 +211,9 @@ def transcripts_incremental_load(tables):
     for key, contract, pending in contract_records(tables):
         for hour in sorted({hour_of(record.landed_at) for record in pending}):
             taken = _strictly([record for record in pending if hour_of(record.landed_at) <= hour])
-            yield from ((key, record.key, hour, *map(record.values.get, INTERACTION)) for record in _winners(contract, taken))
+            yield from (
+                (key, record.key, hour, *map(record.values.get, INTERACTION)) for record in _winners(contract, taken)
+            )
             consumed = {record.key for record in taken}
             pending = [record for record in pending if record.key not in consumed]
 
@@ -210,7 +233,9 @@ def transcripts_current_upsert(tables):
 def transcript_superseded_files(tables):
     for key, contract, (winner, *losers) in _deduplicated(tables):
         for place, loser in enumerate(losers, 2):
-            differing = (name for name in contract["deduplication"]["order_by"] if loser.values[name] != winner.values[name])
+            differing = (
+                name for name in contract["deduplication"]["order_by"] if loser.values[name] != winner.values[name]
+            )
             yield key, loser.key, winner.key, place, next(differing, "file_key")
 
 
@@ -226,7 +251,9 @@ def _breaks(rule, text, occurrences):
 def transcripts_quality_report(tables):
     for key, contract, records in contract_records(tables):
         required = [column["name"] for column in contract["columns"] if column["required"]]
-        for rule, name in {(r["rule_type"], name) for r in contract["quality"]["rules"] for name in r.get("columns", required)}:
+        for rule, name in {
+            (r["rule_type"], name) for r in contract["quality"]["rules"] for name in r.get("columns", required)
+        }:
             texts = {record.key: as_text(record.values[name]) for record in _sound(records)}
             occurrences = Counter(texts.values())
             violating = [file for file, text in texts.items() if _breaks(rule, text, occurrences)]
@@ -241,7 +268,9 @@ def transcript_cast_failures(tables):
                 yield key, record.key, "", "not_object" if readable else "unreadable", None, readable
             for column in record.uncastable:
                 raw = record.document[column["source_column"]]
-                yield key, record.key, column["name"], f"bad_{column['type']}", str(raw) if type(raw) in (str, int) else None, True
+                yield key, record.key, column["name"], f"bad_{column['type']}", str(raw) if type(raw) in (
+                    str, int
+                ) else None, True
 
 
 def attributes_to_wide(tables):
@@ -254,7 +283,15 @@ def attributes_to_wide(tables):
 
 
 def source_field_drift(tables):
-    types = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object", type(None): "null"}
+    types = {
+        str: "string",
+        int: "number",
+        float: "number",
+        bool: "boolean",
+        list: "array",
+        dict: "object",
+        type(None): "null",
+    }
     for key, contract, records in contract_records(tables):
         mapped = {column["source_column"] for column in contract["columns"] if "source_column" in column}
         seen = grouped(
@@ -263,7 +300,9 @@ def source_field_drift(tables):
             if isinstance(record.document, dict)
             for field in mapped | record.document.keys()
         )
-        yield from ((key, field, kind, field in mapped, len(times), min(times)) for (field, kind), times in seen.items())
+        yield from (
+            (key, field, kind, field in mapped, len(times), min(times)) for (field, kind), times in seen.items()
+        )
 
 
 def stream_transcripts_ingest(tables):
@@ -281,13 +320,17 @@ def transcript_typed_fields(tables):
         bad = sum(typed[name] is None and document.get(name) is not None for name in casts)
         _, start, end = typed.values()
         duration = int((end - start) / timedelta(milliseconds=1)) if start and end else None
-        yield key, *(as_text(document.get(name)) for name in ("trace_id", "cloud_id", "client_dni")), *typed.values(), bad, duration
+        yield key, *(
+            as_text(document.get(name)) for name in ("trace_id", "cloud_id", "client_dni")
+        ), *typed.values(), bad, duration
 
 
 def transcript_text_cleanup(tables):
     for key, _, document in interactions(tables):
         names = [(name, 0, document.get(name)) for name in ("client_name", "client_last_name")]
-        messages = [("content", n, at(message, "content")) for n, message in enumerate(elements(document.get("messages")), 1)]
+        messages = [
+            ("content", n, at(message, "content")) for n, message in enumerate(elements(document.get("messages")), 1)
+        ]
         for field, position, text in names + messages:
             if isinstance(text, str):
                 clean = unaccented(text.strip() if position else text.strip().upper())
@@ -305,21 +348,29 @@ def transcript_message_turns(tables):
         for number, message in enumerate(elements(document.get("messages")), 1):
             if isinstance(message, dict):
                 content = string(message.get("content"))
-                yield trace, number, key, string(message.get("role")), content, None if content is None else len(content)
+                yield trace, number, key, string(message.get("role")), content, None if content is None else len(
+                    content
+                )
 
 
 def transcript_session_coverage(tables):
-    files = grouped((trimmed(document, "cloud_id").lower(), landed_at) for _, landed_at, document in interactions(tables))
+    files = grouped(
+        (trimmed(document, "cloud_id").lower(), landed_at) for _, landed_at, document in interactions(tables)
+    )
     sessions = grouped(((session.conversation or "").strip().lower(), session) for session in all_sessions(tables))
     for conversation in files.keys() - {""}:
         rows = sessions[conversation]
         status = first_true(recorded=any(row.recorded for row in rows), not_recorded=rows, unknown=True)
-        yield conversation, len(files[conversation]), min(files[conversation]), len(rows), status, least(row.start for row in rows)
+        yield conversation, len(files[conversation]), min(files[conversation]), len(rows), status, least(
+            row.start for row in rows
+        )
 
 
 def linked_interactions(tables):
     links = {
-        key: set(filter(all, [("trace", trimmed(document, "trace_id")), ("cloud", trimmed(document, "cloud_id").lower())]))
+        key: set(
+            filter(all, [("trace", trimmed(document, "trace_id")), ("cloud", trimmed(document, "cloud_id").lower())])
+        )
         for key, _, document in interactions(tables)
     }
     holders = grouped((link, key) for key in links for link in links[key])

@@ -11,13 +11,23 @@ from datetime import timedelta
 from tests.samples import Area, contract, day_key, hashing, hours, mapping
 
 JUNK = [None, "", 0, 1, 7.5, True, False, "true", [], {}, ["x"], {"id": "x"}, " "]
-CONVERSATIONS = ["c1", "C1", "c2", " c2", "c3", "～", "😀", 'q"\\', "{surveyId}", "Ñ", "ñ", "0a89aa8f-074a-0de9-ECC2-1c2df6671258"]
+CONVERSATIONS = [
+    "c1", "C1", "c2", " c2", "c3", "～", "😀", 'q"\\', "{surveyId}", "Ñ", "ñ", "0a89aa8f-074a-0de9-ECC2-1c2df6671258"
+]
 SESSIONS = ["s1", "S1", "s2", "{conversationId}"]
 FOLDERS = ["1", "1", "1", "2", "4", "10", "x-y"]
 ORGANIZATIONS = ["org-1", "org-1", "org-2", "org-4", "org_10", "ORG-1", "1", "org-x-y"]
 DATES = ["2026-03-02", "2026-03-02", "2026-3-3", "2026-03-04", "2026-02-17", "2026-02-30", "2026-03-02\n"]
-TIMES = ["2026-03-02T10:00:00Z", "2026-03-02 05:00:00-05:00", "2026-03-02T10:00:00.0005", "2026-03-01T23:59:59.999999+01:30", None]
-BAD_TIMES = ["", " 2026-03-02T10:00:00Z", "2026-03-02", "2026-02-30T10:00:00Z", "2026-03-02T10:00:00.1234567Z", 1772, True, [1]]
+TIMES = [
+    "2026-03-02T10:00:00Z",
+    "2026-03-02 05:00:00-05:00",
+    "2026-03-02T10:00:00.0005",
+    "2026-03-01T23:59:59.999999+01:30",
+    None,
+]
+BAD_TIMES = [
+    "", " 2026-03-02T10:00:00Z", "2026-03-02", "2026-02-30T10:00:00Z", "2026-03-02T10:00:00.1234567Z", 1772, True, [1]
+]
 TURNS = [1, 2, -7.9, "+3", " 4 ", "007", 2**63 - 1, -(2**63), None]
 BAD_TURNS = ["7.9", "", "٣", True, 2**63, 1e30, "1\n2", {"n": 1}]
 NAMES = [" José　", "José", "straße", "ﬁn\x1f", "¨a", "ø Ｋ", "한", "", 12, None]
@@ -57,7 +67,15 @@ class Mischief(random.Random):
 
     def download_key(self, root, number):
         key = day_key(root, self.choice(FOLDERS), self.choice([1, 2, 2, 3, 4, 9]), f"p{number}.json")
-        changes = [(".json", ".JSON"), (".json", ".json.tmp"), ("=03", "=3"), ("=03/day=0", "=02/day=3"), ("/p", "/a b/p"), ("/org", "/_old/org"), ("org_id=", "")]
+        changes = [
+            (".json", ".JSON"),
+            (".json", ".json.tmp"),
+            ("=03", "=3"),
+            ("=03/day=0", "=02/day=3"),
+            ("/p", "/a b/p"),
+            ("/org", "/_old/org"),
+            ("org_id=", ""),
+        ]
         return self.rarely(key, *(key.replace(*change) for change in changes), chance=0.2)
 
     def session(self):
@@ -65,15 +83,21 @@ class Mischief(random.Random):
             "sessionId": self.choice(SESSIONS),
             "mediaType": self.rarely("voice", "Voice", "chat", chance=0.3),
             "recording": self.choice([True, False, "true", 1, None]),
-            "segments": self.some(lambda: {name: self.choice(TIMES + BAD_TIMES) for name in ("segmentStart", "segmentEnd")}),
+            "segments": self.some(
+                lambda: {name: self.choice(TIMES + BAD_TIMES) for name in ("segmentStart", "segmentEnd")}
+            ),
         }
 
     def conversation(self):
         return {
             "conversationId": self.rarely(self.choice(CONVERSATIONS), *(f"Rare{n}" for n in range(9))),
             "conversationStart": self.choice(TIMES + BAD_TIMES),
-            "surveys": self.some(lambda: {"surveyId": self.choice(CONVERSATIONS), "surveyStatus": self.choice(["Finished", "finished"])}),
-            "participants": self.some(lambda: {"purpose": self.choice(["agent", "customer"]), "sessions": self.some(self.session)}),
+            "surveys": self.some(
+                lambda: {"surveyId": self.choice(CONVERSATIONS), "surveyStatus": self.choice(["Finished", "finished"])}
+            ),
+            "participants": self.some(
+                lambda: {"purpose": self.choice(["agent", "customer"]), "sessions": self.some(self.session)}
+            ),
         }
 
     def unit(self):
@@ -83,7 +107,9 @@ class Mischief(random.Random):
         return {"communicationId": self.choice(SESSIONS), "conversationId": self.choice(CONVERSATIONS)}
 
     def transcript(self, number):
-        folder = self.choice(["ALB/atn", "ALB/atn", "ALB/atn_legal", "BAD/atn", "TEX/atn", "ZOL/atn", "CYC/atn", "NONE"])
+        folder = self.choice(
+            ["ALB/atn", "ALB/atn", "ALB/atn_legal", "BAD/atn", "TEX/atn", "ZOL/atn", "CYC/atn", "NONE"]
+        )
         bad = folder in ("BAD/atn", "NONE") and self.random() < 0.6
         loose = {
             **{name: self.choice(NAMES) for name in ("client_name", "client_last_name", "interaction_result", "Turns")},
@@ -101,13 +127,18 @@ class Mischief(random.Random):
     def event(self, number):
         millis = int(self.time().timestamp() * 1000)
         notice = {
-            "eventTime": self.rarely(millis, millis - 1, float(millis), str(millis), -1, 4102444800000, 4102444800001, chance=0.3),
+            "eventTime": self.rarely(
+                millis, millis - 1, float(millis), str(millis), -1, 4102444800000, 4102444800001, chance=0.3
+            ),
             "conversationId": self.rarely(self.choice(CONVERSATIONS), "never downloaded"),
             "sessionId": self.choice(SESSIONS),
             "communicationId": self.choice([None, "", "s2"]),
         }
-        key = f"events/org_id={FOLDERS[2 + number % 4]}/{self.rarely('', 'sub/')}e{number // 4}{self.rarely('.json', '.JSON')}"
-        return key, self.time() + timedelta(microseconds=self.choice([0, 1])), self.body({"detail": {"eventBody": notice}})
+        name = f"{self.rarely('', 'sub/')}e{number // 4}{self.rarely('.json', '.JSON')}"
+        key = f"events/org_id={FOLDERS[2 + number % 4]}/{name}"
+        return key, self.time() + timedelta(microseconds=self.choice([0, 1])), self.body(
+            {"detail": {"eventBody": notice}}
+        )
 
     def delivery(self):
         organizations = ["platform-a", "platform-b", "PLATFORM-A", "org-1", "org-7", "org-9", "None", "other"]
@@ -119,6 +150,10 @@ class Mischief(random.Random):
         joined = self.choice(["", "\n", " \r\n"]).join(self.some(lambda: self.text(record()), 4))
         return self.damaged(self.rarely(joined, self.text(self.some(record)), joined + "[]", chance=0.2))
 
+    def export_key(self, number):
+        folder = self.choice(["transcripts", "recordings", "other"])
+        return f"exports/{folder}/{number}{self.rarely('.csv', '.CSV', '.csv.txt')}"
+
     def export(self):
         values = {
             "conversationId": CONVERSATIONS[:5] + [""],
@@ -136,7 +171,9 @@ class Mischief(random.Random):
 
         def field(text):
             quoted = '"' + text.replace('"', '""') + '"'
-            return quoted if set(text) & set(",\n") else self.rarely(self.choice([text, quoted]), quoted + 'x"y', chance=0.02)
+            return quoted if set(text) & set(",\n") else self.rarely(
+                self.choice([text, quoted]), quoted + 'x"y', chance=0.02
+            )
 
         def line():
             fields = [field(self.choice(values[name])) for name in header]
@@ -155,7 +192,11 @@ class Mischief(random.Random):
 
     def organizations(self):
         def item():
-            unit = {"managementUnitId": "m1", "businessUnitId": self.choice(SESSIONS), "conversationId": self.rarely(None, "c1")}
+            unit = {
+                "managementUnitId": "m1",
+                "businessUnitId": self.choice(SESSIONS),
+                "conversationId": self.rarely(None, "c1"),
+            }
             return self.rarely(f"e{self.randrange(18)}", self.pair(), unit, "sub/e3", chance=0.3)
 
         return self.some(lambda: {"organization_id": self.choice(ORGANIZATIONS), "ids": self.some(item, 6)})
@@ -174,8 +215,15 @@ class Mischief(random.Random):
                 ("requests", None, TAGS[3:4]),
             ]
         )
-        tags = [self.rarely(self.choice(suited), "paused", "Surveys", "doubled", "adherence", chance=0.04) for _ in range(3)]
-        chosen = self.rarely(self.choice([{"tag": tags[0]}, {"tags": tags}]), {"tags": "all"}, {"tag": "all"}, {"tag": tags[0], "tags": tags})
+        tags = [
+            self.rarely(self.choice(suited), "paused", "Surveys", "doubled", "adherence", chance=0.04) for _ in range(3)
+        ]
+        chosen = self.rarely(
+            self.choice([{"tag": tags[0]}, {"tags": tags}]),
+            {"tags": "all"},
+            {"tag": "all"},
+            {"tag": tags[0], "tags": tags},
+        )
         event = {"ids_source": self.rarely(source, "warehouse", chance=0.03), "date": self.choice(DATES), "detail": {}}
         self.rarely(event, event["detail"]).update(chosen)
         if table:
@@ -183,6 +231,7 @@ class Mischief(random.Random):
             holder[name] = {"key": self.rarely(self.choice(keys[table]), "absent/year=2026/month=3/day=5/x")}
         elif source is None:
             event["organizations"] = self.organizations()
+            event["ids_location"] = self.rarely(None, {"key": "unread/year=2025/month=1/day=1/x"}, chance=0.3)
         filters = {"cliente_prefijo": "ALB", "operacion_prefijo": "ATN", "organization_id": "org-1"}
         return event | {name: value for name, value in filters.items() if self.random() < 0.3}
 
@@ -229,7 +278,9 @@ def odd_contracts():
         "order_type": ["DESC", "Desc"],
     }
     typed_hash = hashing("link0", "interaccion_turnos", "interaccion_fecha_fin", delimiter="|")
-    reordered = [{"type": "remove_accents", "columns": ["consumidor_nombre"]}, {"type": "trim", "selector": "all-string"}]
+    reordered = [
+        {"type": "remove_accents", "columns": ["consumidor_nombre"]}, {"type": "trim", "selector": "all-string"}
+    ]
     legal = contract(source={"prefix_pattern": "providers/ALB/atn_legal/"}, transformations=reordered)
     legal["columns"][2]["source_column"] = "client_last_name"
     return {
@@ -238,7 +289,9 @@ def odd_contracts():
         "contracts/tex.json": contract("TEX", "org-2", {"base_grupo": typed_hash, **chain}, deduplication=by_name),
         "contracts/zol.json": contract("ZOL", "org-4", deduplication={"enabled": False}, transformations=[]),
         "contracts/idle.json": contract("IDLE"),
-        "contracts/circle.json": contract("CYC", technical={"cargue_fecha_id": mapping("cargue_id"), "own": mapping("own")}),
+        "contracts/circle.json": contract(
+            "CYC", technical={"cargue_fecha_id": mapping("cargue_id"), "own": mapping("own")}
+        ),
         "contracts/unknown.json": contract("CYC", technical={"base_nombre": {"calculus_type": "guess"}}),
         "contracts/cut.json": '{"organization": "org-',
         "contracts/readme.txt": "Not a contract.",
@@ -247,7 +300,10 @@ def odd_contracts():
 
 def fill(area: Area, seed: int) -> None:
     make = Mischief(seed)
-    downloads = {"conversation_files": ("conversations_details", make.conversation), "unit_files": ("management_unit_list", make.unit)}
+    downloads = {
+        "conversation_files": ("conversations_details", make.conversation),
+        "unit_files": ("management_unit_list", make.unit),
+    }
     bodies = {
         table: {make.download_key(root, n): make.body({"endpoint": make.some(entry, 6)}) for n in range(70)}
         for table, (root, entry) in downloads.items()
@@ -255,12 +311,12 @@ def fill(area: Area, seed: int) -> None:
     # On this day only an unserved organization has conversations.
     bodies["conversation_files"][day_key("conversations_details", 4, 20)] = '{"endpoint": [{"conversationId": "c1"}]}'
     bodies["event_batches"] = {f"batches/year=2026/month=03/day=02/d{n}": make.delivery() for n in range(60)}
-    bodies["csv_exports"] = {
-        f"exports/{make.choice(['transcripts', 'recordings', 'other'])}/{n}{make.rarely('.csv', '.CSV', '.csv.txt')}": make.export()
-        for n in range(120)
-    }
+    bodies["csv_exports"] = {make.export_key(n): make.export() for n in range(120)}
     requests = {f"requests/{n}.json": make.body(make.request(), 0.02) for n in range(70)}
-    id_lists = {f"id_lists/{n}": make.body(make.choice([make.organizations(), {"organizations": make.organizations()}])) for n in range(20)}
+    id_lists = {
+        f"id_lists/{n}": make.body(make.choice([make.organizations(), {"organizations": make.organizations()}]))
+        for n in range(20)
+    }
     keys = {table: list(files) for table, files in {**bodies, "requests": requests, "id_lists": id_lists}.items()}
     bodies["request_files"] = requests | id_lists
     bodies["run_events"] = {f"run-{n}": make.body(make.run(keys), 0.02) for n in range(400)}

@@ -141,13 +141,19 @@ def api_files():
         "api/jobs.json": {"survey": survey | {"method": "POST"}},
         "api/stages.json": {
             "order": ["request_context", "request_init", "request_status", "request_url"],
-            "by_type": {"direct": "request_context", "init": "request_init", "status": "request_status", "url": "request_url"},
+            "by_type": {
+                "direct": "request_context", "init": "request_init", "status": "request_status", "url": "request_url"
+            },
             "by_name": {"roster": "request_status"},
         },
-        "api/servers.json": {f"org_{n}": {"region_id": f"zone{n}", "relative_path": f"org_id={n}/"} for n in (1, 2, 10)},
+        "api/servers.json": {
+            f"org_{n}": {"region_id": f"zone{n}", "relative_path": f"org_id={n}/"} for n in (1, 2, 10)
+        },
         "api/connection.json": {
             "base_url": "https://{region_id}.example.invalid",
-            "header_template": {"Authorization": "Bearer {access_token}", "X": "plain", "X-Trace": "{access_token}/{trace}"},
+            "header_template": {
+                "Authorization": "Bearer {access_token}", "X": "plain", "X-Trace": "{access_token}/{trace}"
+            },
         },
         "api/aliases.json": {"platform-a": "org-1", "platform-b": "org-4", "org-7": "org-2"},
     }
@@ -178,7 +184,12 @@ def contract(client="ALB", organization="org-1", technical=None, **overrides):
             {"type": "uppercase", "columns": ["consumidor_nombre", "cliente_prefijo"]},
             {"type": "remove_accents", "selector": "all-string"},
         ],
-        "deduplication": {"enabled": True, "record_key": ["interaccion_id"], "order_by": ["interaccion_fecha_fin"], "order_type": "desc"},
+        "deduplication": {
+            "enabled": True,
+            "record_key": ["interaccion_id"],
+            "order_by": ["interaccion_fecha_fin"],
+            "order_type": "desc",
+        },
         "quality": {
             "rules": [
                 {"rule_type": "not_null", "selector": "all-required"},
@@ -193,9 +204,13 @@ def contract(client="ALB", organization="org-1", technical=None, **overrides):
         "output_core": {
             "prefix_pattern": "refined/core",
             "output_name_file": "wide",
-            "technical_col_keep": [*shared, "base_nombre", "base_grupo", "cargue_fecha", "archivo_fecha", "never_defined"],
+            "technical_col_keep": [
+                *shared, "base_nombre", "base_grupo", "cargue_fecha", "archivo_fecha", "never_defined"
+            ],
+        },
+        "output_atts": {
+            "prefix_pattern": "refined/atts", "technical_col_keep": [*shared, "atributo_valor", "parquet_nombre"]
         },
-        "output_atts": {"prefix_pattern": "refined/atts", "technical_col_keep": [*shared, "atributo_valor", "parquet_nombre"]},
         "technical_columns": {
             "ejecucion_id": {"calculus_type": "execution_id"},
             "registro_id": {"calculus_type": "uniqe"},

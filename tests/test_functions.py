@@ -12,24 +12,35 @@ from pyspark.sql import functions as F
 from switchboard.errors import ParameterError
 from switchboard.functions.json_values import cast_integer, with_document
 from switchboard.functions.templates import render, render_column, render_per_row
-from switchboard.functions.text import WHITE_SPACE, apply_rules
+from switchboard.functions.text import apply_rules, trim
 from switchboard.functions.times import date_parameter, format_time, parse_date, parse_time
 from switchboard.sources.csv_exports import export_rows
 from switchboard.sources.event_batches import with_records
 from tests import odd_landing
 from tests.brute_force import basics, events, exports, transcripts
 
-JSON_FRAGMENTS = ["{}", "[]", '{"a":', "[", "]", "}", ",", " ", "\n", "1", "0", "-", ".5", "e3", "true", '"', '"}{"', "\\", "x"]
+JSON_FRAGMENTS = [
+    "{}", "[]", '{"a":', "[", "]", "}", ",", " ", "\n", "1", "0", "-", ".5", "e3", "true", '"', '"}{"', "\\", "x"
+]
 # An example is a whole batch of texts, and so one Spark job; shrinking would take hundreds of them.
-in_batches = settings(max_examples=6, deadline=None, derandomize=True, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+in_batches = settings(
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
 
 
 def texts_from(fragments, longest):
-    return st.lists(st.lists(st.sampled_from(fragments), max_size=longest).map("".join), min_size=200, max_size=200, unique=True)
+    return st.lists(
+        st.lists(st.sampled_from(fragments), max_size=longest).map("".join), min_size=200, max_size=200, unique=True
+    )
 
 
 def files(spark, texts):
-    keys = [f"{number:04}.csv" for number in range(len(texts))]
+    keys = [f"{number:05}.csv" for number in range(len(texts))]
     return spark.createDataFrame(pa.table({"file_key": keys, "body": pa.array(texts, pa.string())}))
 
 
@@ -55,7 +66,7 @@ def test_deliveries_split_where_a_json_decoder_does(spark, texts):
 @given(texts_from(["a", " ", ",", '"', '""', "\n", "\r\n", "é"], 12))
 def test_exports_split_like_the_csv_module(spark, texts):
     texts = ["conversationId,Organizacion\n" + text for text in texts]
-    expected = {f"{number:04}.csv": exports.lines_of(text) for number, text in enumerate(texts)}
+    expected = {f"{number:05}.csv": exports.lines_of(text) for number, text in enumerate(texts)}
     rows = sorted(export_rows(files(spark, texts)).collect())
     assert [row for row in rows if row.row_no] == [(key, *line) for key, lines in expected.items() for line in lines]
     assert [row.file_key for row in rows if row.row_no is None] == [key for key in expected if not expected[key]]
@@ -65,11 +76,16 @@ def test_long_texts_are_split_whole(spark):
     record = json.dumps({"tag": '\\"' * 200_000, "organizations": [{"ids": list(range(200_000))}]})
     assert values(with_records(files(spark, [record * 2, "{}" * 100_000])), F.size("records")) == [2, 100_000]
     export = 'conversationId\n"' + 'a""\n' * 200_000 + '"\n' + "b\n" * 50_000
-    assert tuple(export_rows(files(spark, [export])).agg(F.max("row_no"), F.max(F.length("conversation_id"))).first()) == (50_001, 600_000)
+    assert tuple(
+        export_rows(files(spark, [export])).agg(F.max("row_no"), F.max(F.length("conversation_id"))).first()
+    ) == (50_001, 600_000)
 
 
-def test_white_space_is_what_python_strips():
-    assert set(WHITE_SPACE) == {letter for letter in map(chr, range(0x110000)) if letter.isspace()}
+def test_trimming_strips_what_python_strips(spark):
+    texts = [f"{letter}a{letter}😀{letter}" for letter in map(chr, range(0x3100))] + [
+        "\ufeff", " " * 10**6, "a" + " " * 10**6 + "b "
+    ]
+    assert values(files(spark, texts), trim("body")) == [text.strip() for text in texts]
 
 
 def test_text_rules_follow_unicode(spark):
@@ -80,20 +96,33 @@ def test_text_rules_follow_unicode(spark):
 
 def test_accent_removal_covers_every_character(spark):
     text = "".join(chr(point) for point in range(0x30000) if not 0xD800 <= point < 0xE000 and chr(point).isprintable())
-    assert values(files(spark, [text]), apply_rules(F.col("body"), ["remove_accents"])) == [transcripts.unaccented(text)]
+    assert values(
+        files(spark, [text]), apply_rules(F.col("body"), ["remove_accents"])
+    ) == [transcripts.unaccented(text)]
 
 
 def test_times_and_dates_are_strict(spark):
     texts = [text for text in odd_landing.TIMES + odd_landing.BAD_TIMES + odd_landing.DATES if isinstance(text, str)]
-    texts += ["2026", "0000-01-01", "2026-03-02T24:00:00", "2026-03-02T23:59:60", "2026-03-02t10:00:00z", "1500-01-01T00:00:00"]
+    texts += [
+        "2026",
+        "0000-01-01",
+        "2026-03-02T24:00:00",
+        "2026-03-02T23:59:60",
+        "2026-03-02t10:00:00z",
+        "1500-01-01T00:00:00",
+    ]
     rows = files(spark, texts)
     assert values(rows, parse_date(F.col("body"))) == list(map(basics.as_date, texts))
-    assert values(rows, format_time(parse_time(F.col("body")))) == [transcripts.as_text(basics.as_time(text)) for text in texts]
+    assert values(rows, format_time(parse_time(F.col("body")))) == [
+        transcripts.as_text(basics.as_time(text)) for text in texts
+    ]
 
 
 def test_integers_are_cut_toward_zero_or_refused(spark):
     numbers = [*odd_landing.TURNS, *odd_landing.BAD_TURNS, 1e3, -0.5, str(2**63), "0" * 30 + "1"]
-    cast = values(with_document(files(spark, list(map(json.dumps, numbers))), "variant"), cast_integer(F.col("document")))
+    cast = values(
+        with_document(files(spark, list(map(json.dumps, numbers))), "variant"), cast_integer(F.col("document"))
+    )
     assert cast == list(map(transcripts.as_integer, numbers))
 
 

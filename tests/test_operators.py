@@ -5,11 +5,13 @@ from datetime import date
 from itertools import product
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from switchboard.operators.components import connected_components
 from switchboard.operators.frames import only_keys
 from switchboard.operators.ranking import best_rows, number_rows, paginate, rank_key
+from switchboard.sinks.named_files import writing_files
 from switchboard.streaming.runner import combined_in_tasks
 from tests.brute_force.basics import grouped, nulls_last
 from tests.samples import hours
@@ -50,7 +52,9 @@ def test_rank_key_makes_null_the_greatest_value(spark, data_type, choices, desce
 def test_best_rows_never_mixes_rows_and_is_idempotent(spark):
     rows = spark.createDataFrame([(None, 1, "x"), (None, 2, None), ("", 1, "y")], "key string, rank int, note string")
     best = best_rows(rows, ["key"], [("rank", True)])
-    assert set(best.collect()) == set(best_rows(best, ["key"], [("rank", True)]).collect()) == {(None, 2, None), ("", 1, "y")}
+    assert set(best.collect()) == set(best_rows(best, ["key"], [("rank", True)]).collect()) == {
+        (None, 2, None), ("", 1, "y")
+    }
 
 
 @pytest.mark.parametrize("max_group_rows", [100, 10_000])
@@ -83,7 +87,9 @@ def test_components_follow_long_chains_and_hubs(spark, max_remaining_edges):
     chain = [f"chain{n}" for n in range(300)]
     random.Random(1).shuffle(chain)
     spokes = [f"spoke{n}" for n in range(500)]
-    edges = [*zip(chain, chain[1:], strict=False), *product(["hub"], spokes), ("a", "b"), ("b", "a"), ("alone", "alone")]
+    edges = [
+        *zip(chain, chain[1:], strict=False), *product(["hub"], spokes), ("a", "b"), ("b", "a"), ("alone", "alone")
+    ]
     labels = connected_components(spark.createDataFrame(edges, "left string, right string"), max_remaining_edges)
     found = grouped((row.component, row.node) for row in labels.collect())
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, ["hub", *spokes], ["a", "b"], ["alone"]]))
@@ -92,3 +98,16 @@ def test_components_follow_long_chains_and_hubs(spark, max_remaining_edges):
 def test_a_repeated_key_leaves_each_task_once(spark):
     rows = spark.range(1000, numPartitions=2).selectExpr("id as time", "if(id = 7, null, 'hot') as key")
     assert sorted(combined_in_tasks(rows, "time").collect()) == [(0, "hot"), (7, None), (500, "hot")]
+
+
+def test_retried_tasks_write_each_file_once_and_whole(spark, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is lost")
+
+    rows = spark.range(20, numPartitions=2).selectExpr("id", "repeat(id, 1000) as text")
+    written = writing_files(rows, tmp_path / "a b", F.expr("concat('deep/', id)"), "text")
+    assert sorted(row.id for row in written.mapInArrow(fail_at_first, written.schema).collect()) == list(range(20))
+    texts = {path.name: path.read_text() for path in (tmp_path / "a b/deep").iterdir()}
+    assert texts == {str(number): str(number) * 1000 for number in range(20)}

@@ -18,12 +18,21 @@ def conversations(organization, day, *ids, name="page.json"):
 
 
 def stored_documents(area):
-    return {(row["run_key"], row["payload_location"]): json.loads(row["document"]) for row in area.stored("payload_documents")}
+    return {
+        (row["run_key"], row["payload_location"]): json.loads(row["document"])
+        for row in area.stored("payload_documents")
+    }
 
 
 def test_a_day_is_written_at_fixed_locations_with_its_failures(spark, area):
     broken = file(day_key("conversations_details", 1, 2, "cut.json"), '{"endpoint": [')
-    area.land("conversation_files", conversations(1, 2, "b", "a", "b"), conversations(4, 2, "z"), conversations(1, 3, "c"), broken)
+    area.land(
+        "conversation_files",
+        conversations(1, 2, "b", "a", "b"),
+        conversations(4, 2, "z"),
+        conversations(1, 3, "c"),
+        broken,
+    )
     area.run(spark, download_payloads.conversations_one_day_payloads, day="2026-03-02")
     assert area.payloads() == {
         "conversations/org-1.json": {
@@ -46,8 +55,14 @@ def test_a_day_is_written_at_fixed_locations_with_its_failures(spark, area):
             },
         }
     }
+    assert pick(area.stored("reports", "id_counts"), "organization_id", "id_count", "error") == [
+        ("org-1", 2, None),
+        ("org-4", 1, "no servers entry for org_4"),
+    ]
     assert area.stored("reports", "skipped_files") == [{"file_key": broken[0], "reason": "unreadable"}]
-    assert pick(area.stored("reports", "manifest"), "payload_location", "id_count", "ids") == [("conversations/org-1.json", 2, None)]
+    assert pick(
+        area.stored("reports", "manifest"), "payload_location", "id_count", "ids"
+    ) == [("conversations/org-1.json", 2, None)]
 
 
 def test_a_rerun_replaces_only_its_own_payloads(spark, area):
@@ -59,7 +74,9 @@ def test_a_rerun_replaces_only_its_own_payloads(spark, area):
 
 def test_long_payloads_and_failure_lists_go_on_in_pages_and_lose_nothing(spark, area, setting):
     setting(PAGE_SIZE_SETTING, "3")
-    area.land("conversation_files", conversations(1, 2, *"gfedcba"), conversations(4, 2, *"hijkl"), conversations(5, 2, *"mn"))
+    area.land(
+        "conversation_files", conversations(1, 2, *"gfedcba"), conversations(4, 2, *"hijkl"), conversations(5, 2, *"mn")
+    )
     outcomes = area.run(spark, unserved.failed_organizations_rerun)
     assert pick(outcomes, "organization_id", "id_count", "outcome") == [
         ("org-1", 7, "first_pass"),
@@ -112,15 +129,21 @@ def test_listed_pairs_sort_by_their_second_id_and_bad_runs_write_nothing(spark,
         inline_run("bad flow", "paused", org_1=["a"]),
     )
     area.run(spark, runs.inline_ids_payloads)
-    assert {key: document["ids"] for key, document in stored_documents(area).items()} == {("good", "schedules/org-1.json"): pairs}
-    assert pick(area.stored("reports", "rejected_runs"), "run_id", "reason") == [("bad entry", "invalid_list"), ("bad flow", "bad_flow")]
+    assert {
+        key: document["ids"] for key, document in stored_documents(area).items()
+    } == {("good", "schedules/org-1.json"): pairs}
+    assert pick(area.stored("reports", "rejected_runs"), "run_id", "reason") == [
+        ("bad entry", "invalid_list"), ("bad flow", "bad_flow")
+    ]
 
 
 def test_an_export_is_split_by_use_case_or_fails_whole(spark, area):
     header = "conversacion_id,Organizacion,caso_uso_nombre,bucket_nombre\n"
     area.land(
         "csv_exports",
-        file("exports/recordings/good.csv", header + "a,org-1,X/Y,n\na,org-1,Z,s\n,org-1,Z,s\nb,org-4,X,n\nc,org-4,Z,s"),
+        file(
+            "exports/recordings/good.csv", header + "a,org-1,X/Y,n\na,org-1,Z,s\n,org-1,Z,s\nb,org-4,X,n\nc,org-4,Z,s"
+        ),
         file("exports/recordings/torn.csv", header + "a,org-1,X,n\nb,org-1,X,s\nc,org-2,X,n"),
     )
     area.run(spark, exports.csv_use_case_payloads)
@@ -136,7 +159,10 @@ def test_an_export_is_split_by_use_case_or_fails_whole(spark, area):
 def land_recordings(area, *use_cases):
     area.land("call_sessions", *((f"c{n}", True, hours(1), "ALB", "ATN", hours(99)) for n, _ in enumerate(use_cases)))
     area.land("call_segments", *((f"C{n}", f"q{n}", hours(1)) for n, _ in enumerate(use_cases)))
-    area.land("queue_catalog", *((f"Q{n}", ' a,"b"\n', "1", name, "north", None, "ORG_01") for n, name in enumerate(use_cases)))
+    area.land(
+        "queue_catalog",
+        *((f"Q{n}", ' a,"b"\n', "1", name, "north", None, "ORG_01") for n, name in enumerate(use_cases)),
+    )
 
 
 def test_use_cases_never_share_or_escape_their_folder(spark, area):
@@ -146,7 +172,9 @@ def test_use_cases_never_share_or_escape_their_folder(spark, area):
     written = {location: document["caso_uso_nombre"] for location, document in area.payloads().items()}
     assert sorted(written.values()) == sorted(names)
     assert written["2026-03-02/recordings/A-B/org-1.json"] == "A-B"
-    assert {(*location.split("/")[:2], location.count("/")) for location in written} == {("2026-03-02", "recordings", 3)}
+    assert {
+        (*location.split("/")[:2], location.count("/")) for location in written
+    } == {("2026-03-02", "recordings", 3)}
 
 
 def test_the_filtered_export_reads_back_as_an_export(spark, area):
@@ -156,7 +184,9 @@ def test_the_filtered_export_reads_back_as_an_export(spark, area):
     assert lines_of(export.read_text()) == [(1, "c0", None, "org-1", "ALB", ' a,"b"\n', "CARE", "north", "")]
 
 
-@pytest.mark.parametrize("bad", [{"cliente_prefijo": "A' OR 1"}, {"operacion_prefijo": "ATN\n"}, {"organization_id": "1"}, {"day": None}])
+@pytest.mark.parametrize(
+    "bad", [{"cliente_prefijo": "A' OR 1"}, {"operacion_prefijo": "ATN\n"}, {"organization_id": "1"}, {"day": None}]
+)
 def test_bad_export_filters_are_refused(spark, area, bad):
     with pytest.raises(ParameterError):
         area.run(spark, recordings.recordings_filtered_export, **bad)
@@ -173,7 +203,11 @@ def test_the_store_keeps_the_newest_run_through_stops_repeats_and_late_runs(spar
     area.land("run_events", inline_run("newest", "surveys", hour=5, org_1=["new"]))
     with mock.patch("switchboard.sinks.payload_store.deliver", side_effect=Stopped), pytest.raises(Stopped):
         area.run(spark, runs.payload_store_upsert)
-    area.land("run_events", inline_run("older", "surveys", hour=1, org_1=["old"], org_2=["kept"]), inline_run("future", "surveys", 9, org_1=["x"]))
+    area.land(
+        "run_events",
+        inline_run("older", "surveys", hour=1, org_1=["old"], org_2=["kept"]),
+        inline_run("future", "surveys", 9, org_1=["x"]),
+    )
     for _ in range(2):
         store = area.run(spark, runs.payload_store_upsert, until=hours(6))
         assert pick(store, "organization_id", "run_id", "writes") == [("org-1", "newest", 2), ("org-2", "older", 1)]
