@@ -31,7 +31,12 @@ def without_bom(text: Column) -> Column:
 
 def trim(text: Column | str) -> Column:
     """Strip all white space from both ends; Spark's own ``trim`` strips plain spaces only."""
-    return F.regexp_extract(text, f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?", 0)
+    stripped = F.regexp_extract(text, f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?", 0)
+    if isinstance(text, Column):
+        return stripped
+    # A stored value is cheap to look at twice, and nearly always starts and ends in visible ASCII.
+    bare = F.expr(f"ascii(`{text}`) between 33 and 126 and ascii(substr(`{text}`, -1)) between 33 and 126")
+    return F.when(bare, F.col(text)).otherwise(stripped)
 
 
 def non_empty(text: Column) -> Column:

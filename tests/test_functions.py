@@ -85,7 +85,8 @@ def test_trimming_strips_what_python_strips(spark):
     texts = [f"{letter}a{letter}😀{letter}" for letter in map(chr, range(0x3100))] + [
         "\ufeff", " " * 10**6, "a" + " " * 10**6 + "b "
     ]
-    assert values(files(spark, texts), trim("body")) == [text.strip() for text in texts]
+    for body in ("body", F.col("body")):
+        assert values(files(spark, texts), trim(body)) == [text.strip() for text in texts]
 
 
 def test_text_rules_follow_unicode(spark):
