@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ TRANSFORMATIONS = ("trim", "uppercase", "remove_accents")
 # What an attribute row says of its business column: name, type, position and value.
 ATTRIBUTE_COLUMNS = ("atributo_nombre", "atributo_tipo", "atributo_posicion", "atributo_valor")
 OUTPUTS = ("core", "atts")
+# Columns that the loads add to the refined tables themselves.
+RESERVED_NAMES = ("contract_key", "file_key", "run_hour", "year", "month", "day")
 
 
 @dataclass(frozen=True)
@@ -98,6 +101,15 @@ class ContractSet:
         """The contract type of every business column that any of the contracts declares."""
         return {column.name: column.type for contract in self for column in contract.columns.values()}
 
+    def data_type(self, name: str) -> str:
+        return STORED_TYPES.get(self.column_types.get(name), "string")
+
+    def not_empty(self) -> ContractSet:
+        """For jobs whose result takes its columns from the contracts, and so needs at least one."""
+        if not self.valid:
+            raise ConfigError(f"no data contract can run: {dict(self.broken)}")
+        return self
+
     def deduplicating(self) -> ContractSet:
         return ContractSet(tuple(each for each in self if each.deduplication.record_key), self.broken)
 
@@ -114,10 +126,12 @@ def parse_contracts(files: Mapping[str, str | None]) -> ContractSet:
             valid.append(parse_contract(key, text))
         except ConfigError as error:
             broken[key] = str(error)
-    for name in ContractSet(tuple(valid), {}).column_types:
-        declared = {each.key: each.columns[name].type for each in valid if name in each.columns}
-        usual = max(declared.values(), key=list(declared.values()).count)
-        broken |= {key: f"other contracts declare {name} as {usual}" for key in declared if declared[key] != usual}
+    declarations = [(each.key, column.name, column.type) for each in valid for column in each.columns.values()]
+    rarest_first = reversed(Counter((name, kind) for _, name, kind in declarations).most_common())
+    usual = {name.lower(): (name, kind) for (name, kind), _ in rarest_first}
+    for key, name, kind in declarations:
+        if (name, kind) != usual[name.lower()]:
+            broken[key] = "other contracts declare {} as {}".format(*usual[name.lower()])
     return ContractSet(tuple(each for each in valid if each.key not in broken), broken)
 
 
@@ -162,6 +176,8 @@ def _objects(parent: dict, name: str) -> list[dict]:
 def _column_name(name: str) -> str:
     if not re.fullmatch(r"\w+", name):
         raise ConfigError(f"{name!r} is no plain column name")
+    if name.lower() in RESERVED_NAMES:
+        raise ConfigError(f"the column name {name} is reserved")
     return name
 
 
@@ -170,7 +186,7 @@ def _business_columns(document: dict) -> dict[str, BusinessColumn]:
     columns = {}
     for declared in _objects(document, "columns"):
         name = _column_name(member(declared, "name", str))
-        if name in columns:
+        if name.lower() in map(str.lower, columns):
             raise ConfigError(f"column {name} is declared twice")
         columns[name] = BusinessColumn(
             position=member(declared, "position", int),

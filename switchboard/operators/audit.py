@@ -8,7 +8,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.config.contracts import ATTRIBUTE_COLUMNS, STORED_TYPES, ContractSet, OutputColumn
+from switchboard.config.contracts import ATTRIBUTE_COLUMNS, ContractSet, OutputColumn
 from switchboard.config.technical import Input, TechnicalColumn, evaluation_levels
 from switchboard.functions.keys import file_name
 from switchboard.functions.literals import lookup
@@ -125,7 +125,7 @@ def widen(attributes: DataFrame, contracts: ContractSet) -> DataFrame:
         F.count_if(value.isNull()).cast("int").alias("null_attributes"),
     )
     typed = (
-        f"cast(try_element_at(values, '{name}') as {STORED_TYPES.get(kind, 'string')}) as `{name}`"
-        for name, kind in contracts.column_types.items()
+        f"cast(try_element_at(values, '{name}') as {contracts.data_type(name)}) as `{name}`"
+        for name in contracts.column_types
     )
     return gathered.selectExpr(*LINEAGE, *typed, "attributes", "null_attributes")

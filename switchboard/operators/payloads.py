@@ -101,7 +101,7 @@ def _pages(ids: DataFrame, api: ApiConfig, page_size: int) -> DataFrame:
     return (
         paginate(items, ["run_key", "payload"], ["organization_id", "item"], page_size)
         .groupBy("run_key", "run_date", "organization_id", "payload", "page", "group_rows")
-        .agg(F.count("*").alias("size"), json_list(in_order).alias("ids"))
+        .agg(F.count("*").alias("size"), json_list(in_order).alias("ids"), F.collect_set("item.id_kind").alias("kinds"))
     )
 
 
@@ -150,6 +150,7 @@ def _first_failures(unserved: DataFrame) -> DataFrame:
         json_list(F.expr("sort_array(collect_list(if(page = 1, failure, null))).text")).alias("failures"),
         F.count_distinct("organization_id").alias("failed_organizations"),
         F.sum("size").alias("failed_id_count"),
+        F.expr("sort_array(array_distinct(flatten(collect_set(kinds)))) as failed_kinds"),
     )
 
 
@@ -169,10 +170,14 @@ def _further_failures(unserved: DataFrame, served: DataFrame) -> DataFrame:
 
 
 def _document() -> Column:
-    """The flat payload object. The use case and the links to further pages are left out where null."""
+    """The flat payload object. The use case and the links to further pages are left out where null.
+
+    ``failed_id_kinds`` appears only where the failed ids are not all of the payload's own kind.
+    """
     heading = F.expr(
         f"""struct(tag, cast(run_date as string) as date, organization_id, {", ".join(_USE_CASE)},
-                   continued_in, failed_organizations_continued_in)"""
+                   continued_in, failed_organizations_continued_in,
+                   nullif(failed_kinds, array(payload.id_kind)) as failed_id_kinds)"""
     )
     request = merge_objects(F.to_json(heading, {"ignoreNullFields": "true"}), F.col("templates"))
     return with_members(request, ids="ids", failed_organizations=F.expr("coalesce(failures, '[]')"))

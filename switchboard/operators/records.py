@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.config.contracts import STORED_TYPES, Contract, ContractSet
+from switchboard.config.contracts import Contract, ContractSet
 from switchboard.functions.json_values import as_string, as_text, cast_integer, is_given, with_document
 from switchboard.functions.literals import by_case, lookup
 from switchboard.functions.text import apply_rules, null_text
@@ -37,6 +37,11 @@ def per_contract(
     return by_case(F.col("contract_key"), cases, build)
 
 
+def record_type(contracts: ContractSet) -> str:
+    """The type of ``record``, the struct of all the contracts' business columns."""
+    return "struct<" + ", ".join(f"`{name}`:{contracts.data_type(name)}" for name in contracts.column_types) + ">"
+
+
 def value_of(contracts: ContractSet, name: str) -> Column:
     """A business column of ``record``; null if no contract declares it."""
     return F.col(f"record.`{name}`") if name in contracts.column_types else null_text()
@@ -123,21 +128,21 @@ def problem_rows(records: DataFrame) -> DataFrame:
 
 
 def record_key(contracts: ContractSet) -> Column:
-    """What the versions of one record share. Without deduplication each file is its own record."""
+    """What the versions of one record share.
 
-    def texts(names: tuple[str, ...]) -> Column:
-        return F.array(*(text_of(contracts, name) for name in names)) if names else F.array("file_key")
-
-    return per_contract(contracts, lambda each: each.deduplication.record_key, texts)
+    Each file is its own record if its contract does not deduplicate, or is no longer among the ``contracts``.
+    """
+    keys = {each.key: each.deduplication.record_key for each in contracts.deduplicating()}
+    shared = by_case(F.col("contract_key"), keys, lambda names: F.array(*(text_of(contracts, name) for name in names)))
+    return F.coalesce(shared, F.array("file_key"))
 
 
 def version_rank(contracts: ContractSet) -> Column:
     """The sort key under which a record's winning version is the least. Ties go to the smallest file key."""
-    types = {name: STORED_TYPES.get(kind, "string") for name, kind in contracts.column_types.items()}
 
     def rank(order: tuple[tuple[str, bool], ...]) -> Column:
         return rank_key(
-            (value_of(contracts, name), types.get(name, "string"), descending) for name, descending in order
+            (value_of(contracts, name), contracts.data_type(name), descending) for name, descending in order
         )
 
     # Orders differ in type, so each has its own field, which is null for the other contracts.

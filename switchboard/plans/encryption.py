@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Callable
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +16,7 @@ from switchboard.operators.audit import LINEAGE, RUN_ID, RUN_TIME
 from switchboard.operators.frames import union_all
 from switchboard.plans.contract_loads import ContractRun
 from switchboard.session import stage
-from switchboard.sinks.refined import RUN_DAY, refined_tables
-from switchboard.sinks.tables import append_rows
+from switchboard.sinks.refined import RUN_DAY
 from switchboard.workspace import Workspace
 
 # The key in hex. Spark keeps settings with 'secret' in their name out of its logs.
@@ -82,19 +80,18 @@ def transcripts_sensitive_encryption(
 
     The key is the session's ``spark.switchboard.encryption.secret``. Only a trial, which has no
     ``output_dir``, may go without: it uses a random key that is then forgotten. A technical column that
-    is derived from a sensitive one is encrypted only if the contract lists it too.
+    is derived from a sensitive one is encrypted only if the contract lists it too. The checkpoints in the
+    shared folder hold plain text, so guard that folder like the source files.
     """
     key = configured_key(spark)
     if key is None and output_dir is not None:
         raise ConfigError(f"set {KEY_SETTING} to the key that the table is encrypted with")
     key = key or secrets.token_bytes(32)
     workspace = Workspace(spark, data_dir, output_dir)
-    run = ContractRun.prepare(workspace, workspace.contracts(contract_key), run_id, run_time)
-    encrypted, appends = [], []
-    for table in refined_tables(workspace, run.contracts, "core", ENCRYPTED_FOLDER):
-        rows = stage(encrypt_columns(table.rows(run.stamped), run.contracts, key))
-        encrypted.append(rows)
-        if table.is_fed_by(run.loaded):
-            appends.append(partial(append_rows, rows, table.path, table.partition_by))
-    workspace.write(*appends, **run.reports())
-    return union_all(encrypted).drop(*RUN_DAY)
+    run = ContractRun.prepare(workspace, workspace.contracts(contract_key).not_empty(), run_id, run_time)
+    # Staged, so that the returned ciphertexts are the stored ones.
+    loads = [
+        (table, stage(encrypt_columns(rows, run.contracts, key))) for table, rows in run.loads("core", ENCRYPTED_FOLDER)
+    ]
+    run.write(loads)
+    return union_all(rows for _, rows in loads).drop(*RUN_DAY)

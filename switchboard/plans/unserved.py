@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.config.api import ALL_TAGS, ApiConfig
+from switchboard.errors import ParameterError
 from switchboard.functions.json_values import with_document
 from switchboard.operators.frames import only_keys, union_all
 from switchboard.operators.payloads import for_flows, payload_documents, unserved_error
@@ -19,8 +20,8 @@ from switchboard.storage import escape_glob
 from switchboard.workspace import Workspace
 
 _DAY = ["run_date", "organization_id"]
-_PAYLOAD = """struct<
-    date:date, organization_id:string, failed_organizations:variant, failed_organizations_continued_in:array<string>>"""
+_PAYLOAD = """struct<date:date, organization_id:string, failed_id_kinds:array<string>,
+    failed_organizations:variant, failed_organizations_continued_in:array<string>>"""
 
 
 def failed_organizations_report(
@@ -44,6 +45,8 @@ def _serve_listed(workspace: Workspace, tag: str, api: ApiConfig) -> DataFrame:
     source = FileSource("payload_files", (f"{PAYLOADS}/*/{escape_glob(tag)}",))
     files = with_document(Landing(workspace.spark, workspace.output_dir).files(source), _PAYLOAD)
     documents = stage(files.select("file_key", "document.*"))
+    if mixed := documents.where("failed_id_kinds is not null").select("file_key").first():
+        raise ParameterError(f"{mixed.file_key} is from a run with several kinds of id; run its day again instead")
     continued = documents.selectExpr("date", "explode(failed_organizations_continued_in) as location")
     linked = continued.selectExpr(f"concat_ws('/', '{PAYLOADS}', date, location) as file_key").distinct()
     # A further page counts only while a payload links to it; a replaced, longer run may have left others.
@@ -60,7 +63,7 @@ def serve_failed_organizations(
 ) -> DataFrame:
     """Serve the organizations that the daily payloads in ``output_dir`` list as failed and that now have a server.
 
-    The ids come from those payload files alone, which must stem from runs of just this flow. Returns the
+    The ids come from those payload files alone, which must stem from runs with one kind of id. Returns the
     new payloads' manifest. Other files stay as they are, and repeating the job writes the same again.
     """
     workspace = Workspace(spark, data_dir, output_dir)

@@ -21,7 +21,7 @@ def stream_transcripts_ingest(
     checkpoint remembers the consumed files, so none has to be deleted.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    contracts = workspace.contracts()
+    contracts = workspace.contracts().not_empty()
     files = assign_contracts(workspace.landing.file_stream(contract_source(contracts)), contracts)
     rows = business_records(files, contracts).selectExpr(
         *LINEAGE,

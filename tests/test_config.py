@@ -73,6 +73,9 @@ def test_a_faulty_configuration_stops_the_job(spark, area, changes, job):
         (contract(columns=[]), "no columns"),
         (contract(columns=[{"position": 1, "name": "a`b", "type": "string"}]), "plain column name"),
         (contract(columns=[{"position": 1, "name": "interaccion_turnos", "type": "string"}]), "as integer"),
+        (contract(columns=[{"position": 1, "name": "Tenant_ID", "type": "string"}]), "tenant_id as string"),
+        (contract(columns=[{"position": 1, "name": name, "type": "string"} for name in "aA"]), "twice"),
+        (contract(columns=[{"position": 1, "name": "Year", "type": "integer"}]), "reserved"),
         (contract(output_core={"prefix_pattern": "../outside"}), "inside the output folder"),
         (contract(technical={"x": {"calculus_type": "guess"}}), "unknown calculus_type"),
         (contract(technical={"x": mapping("y"), "y": mapping("organization", "x")}), "circle"),

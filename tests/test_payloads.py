@@ -110,6 +110,14 @@ def test_the_second_pass_needs_only_payloads_and_can_be_repeated(spark, area, tm
         assert written == first_pass
 
 
+def test_failures_of_mixed_kinds_are_not_served_as_one_kind(spark, area):
+    surveyed = {"surveys": [{"surveyId": "s", "surveyStatus": "Finished"}]}
+    area.land("conversation_files", conversations(1, 2, "a"), conversation_page(4, 2, [surveyed]))
+    area.run(spark, download_payloads.all_flows_daily_payloads)
+    with pytest.raises(ParameterError, match="several kinds"):
+        area.run(spark, unserved.serve_failed_organizations)
+
+
 def test_pairs_from_events_keep_repeats_and_sort_by_conversation(spark, area):
     area.land("event_files", notice(1, "e1", "b", "1"), notice(1, "e2", "a", "2"), notice(1, "e3", "a", "2"))
     area.land("run_events", inline_run("r", "transcript_events", org_1=["e1", "e2", "e3", "e3", "absent"]))
