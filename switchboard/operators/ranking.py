@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from switchboard.operators.frames import broadcast_if_small
 from switchboard.session import stage
 
 # The largest group that a single task is asked to sort.
@@ -73,7 +74,8 @@ def _number_in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str
         )
     )
     position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return sliced.join(shifts, ["_group", "_slice"]).select(*rows.columns, position, "group_rows")
+    shifted = sliced.join(broadcast_if_small(stage(shifts)), ["_group", "_slice"])
+    return shifted.select(*rows.columns, position, "group_rows")
 
 
 def number_rows(

@@ -77,6 +77,24 @@ def download_sessions_flatten(spark: SparkSession, data_dir: str, output_dir: st
     return stored
 
 
+def _sightings(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A ledger row for each day on which the files show a survey, and the unusable files."""
+    survey = F.col("survey")
+    found = (
+        entries(files, [SURVEYS])
+        .withColumn("survey", F.explode_outer("entry.surveys"))
+        .withColumns({"first_id": as_id(survey["surveyId"]), "finished": is_finished(survey)})
+    )
+    distinct, skipped = split_problems(found, ["organization_id", "first_id", "file_date", "finished"])
+    sightings = distinct.selectExpr(
+        "organization_id",
+        "first_id as survey_id",
+        "file_date as first_seen_date",
+        "if(finished, array(file_date), array()) as finished_days",
+    )
+    return sightings, skipped
+
+
 def _merge_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*_SURVEY).agg(
         F.min("first_seen_date").alias("first_seen_date"),
@@ -110,29 +128,18 @@ def new_survey_ids(
     pending = ledger.unseen(CONVERSATIONS.day_files(workspace.landing), "file_key")
     if last_day is not None:
         pending = pending.where(F.col("file_date") <= date_parameter(last_day))
-    survey = F.col("survey")
-    for days in batched(distinct_days(pending, "file_date"), days_per_commit):
-        files = pending.where(F.col("file_date").between(days[0], days[-1]))
-        found = entries(files, [SURVEYS]).withColumn("survey", F.explode_outer("entry.surveys"))
-        found = found.withColumns({"first_id": as_id(survey["surveyId"]), "finished": is_finished(survey)})
-        distinct, skipped = split_problems(found, ["organization_id", "first_id", "file_date", "finished"])
-        sightings = distinct.selectExpr(
-            "organization_id",
-            "first_id as survey_id",
-            "file_date as first_seen_date",
-            "if(finished, array(file_date), array()) as finished_days",
-        )
-        new = _sent(_merge_sightings(sightings)).join(_sent(ledger.read()), _SURVEY, "left_anti")
+    sightings, skipped = _sightings(pending)
+    workspace.report("skipped_files", skipped)
+    usable = stage(pending.select("file_key", "file_date").join(skipped, "file_key", "left_anti"))
+    for days in batched(distinct_days(usable, "file_date"), days_per_commit):
+        batch = sightings.where(F.col("first_seen_date").between(days[0], days[-1]))
+        new = _sent(_merge_sightings(batch)).join(_sent(ledger.read()), _SURVEY, "left_anti")
         # The lists come first: after a stop between the two writes, the retry finds its ids already listed.
+        attempted = F.col("sent_date") >= days[0]
         append_missing(
-            new.select(*_SURVEY, "sent_date"),
-            workspace.path("new_surveys"),
-            ["sent_date"],
-            _SURVEY,
-            F.col("sent_date") >= days[0],
+            new.select(*_SURVEY, "sent_date"), workspace.path("new_surveys"), ["sent_date"], _SURVEY, attempted
         )
-        used = files.select("file_key").join(skipped, "file_key", "left_anti")
-        workspace.write(lambda rows=sightings, used=used: ledger.upsert(rows, receipts=used), skipped_files=skipped)
+        ledger.upsert(batch, receipts=usable.where(F.col("file_date").between(days[0], days[-1])).select("file_key"))
     return _sent(ledger.read())
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import CountVectorizerModel, IndexToString
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +17,8 @@ from switchboard.sources.landing import Landing
 from switchboard.sources.transcripts import MESSAGES, interactions, message_texts
 from switchboard.workspace import Workspace
 
-# The model has one weight per result and hashed term, which these two bound.
-HASHED_TERMS = 1 << 15
+# The model has one weight per result and term, which these two bound.
+VOCABULARY_SIZE = 20_000
 MAX_RESULTS = 1000
 
 
@@ -49,20 +49,29 @@ def labelled_terms(landing: Landing) -> DataFrame:
     )
 
 
+def _commonest(rows: DataFrame, value: Column, most: int) -> list[str]:
+    counts = rows.select(value.alias("value")).groupBy("value").count()
+    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(most)]
+
+
 def train_model(examples: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes, or give None without examples. It only adds up counts, so partitioning cannot change it."""
-    commonest_first = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-    results = [row.label for row in commonest_first.take(MAX_RESULTS + 1)]
+    """Fit naive Bayes on staged examples, or give None if there are none.
+
+    Labels and vocabulary are in a fixed order and fitting only adds up counts, so equal input gives an
+    equal model however it is partitioned. A vocabulary is used rather than hashing, whose many empty
+    buckets would take most of the smoothed probability when examples are few.
+    """
+    results = _commonest(examples, F.col("label"), MAX_RESULTS + 1)
     if not results:
         return None
     if len(results) > MAX_RESULTS:
         raise ParameterError(f"over {MAX_RESULTS} different interaction results; they must be categories")
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
+    vocabulary = _commonest(examples, F.explode("terms"), VOCABULARY_SIZE) or [""]
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
     index = lookup({result: place for place, result in enumerate(results)}, F.col("label"), "double")
-    classifier = NaiveBayes(labelCol="result_no").fit(hashing.transform(examples.withColumn("result_no", index)))
-    return PipelineModel(
-        [hashing, classifier, IndexToString(inputCol="prediction", outputCol="predicted", labels=results)]
-    )
+    classifier = NaiveBayes(labelCol="result_no").fit(vectorizer.transform(examples.withColumn("result_no", index)))
+    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=results)
+    return PipelineModel([vectorizer, classifier, namer])
 
 
 def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:

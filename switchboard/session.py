@@ -29,12 +29,18 @@ JOB_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Only effective when the application starts.
+# Applied only to a session that is started here.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark removes a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression slows down building the larger plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One execution of run events alone compiles more than the default hundred classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A row can be a whole file, so the default of 4096 rows per read could take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 
