@@ -128,17 +128,17 @@ def source_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         each.key: [column.source_column for column in each.columns.values() if column.source_column]
         for each in contracts
     }
+    expected = lookup(mapped, F.col("contract_key"), "array<string>")
+    sent = F.map_entries(F.transform_values("document", lambda _, value: json_type(value)))
+    absent = F.transform(
+        F.array_except(expected, F.map_keys("document")),
+        lambda name: F.struct(name.alias("key"), F.lit("absent").alias("value")),
+    )
     fields = (
         with_document(source_files(workspace.landing, contracts), "map<string,variant>")
         .where("document is not null")
-        .withColumns(
-            {
-                "types": F.transform_values("document", lambda _, value: json_type(value)),
-                "expected": lookup(mapped, F.col("contract_key"), "array<string>"),
-            }
-        )
-        .selectExpr("*", "explode(array_union(map_keys(types), expected)) as field")
-        .selectExpr("*", "coalesce(types[field], 'absent') as json_type", "array_contains(expected, field) as mapped")
+        .select("contract_key", "landed_at", F.inline(F.concat(sent, absent)).alias("field", "json_type"))
+        .withColumn("mapped", F.array_contains(expected, F.col("field")))
     )
     return fields.groupBy("contract_key", "field", "json_type", "mapped").agg(
         F.count("*").alias("files"), F.min("landed_at").alias("first_landed_at")

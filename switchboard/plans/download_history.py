@@ -37,36 +37,49 @@ def _session_details() -> Column:
     session = F.col("session")
     return F.struct(
         F.col("file_date").alias("download_date"),
-        as_string(F.col("participant.purpose")).alias("purpose"),
+        "purpose",
         as_string(session["mediaType"]).alias("media_type"),
         is_true(session["recording"]).alias("recorded"),
-        parse_time(F.col("entry.conversationStart")).alias("conversation_start"),
+        "conversation_start",
         F.expr("coalesce(array_size(array_compact(session.segments)), 0) as segments"),
         F.array_min(F.transform("session.segments.segmentStart", parse_time)).alias("session_start"),
         F.array_max(F.transform("session.segments.segmentEnd", parse_time)).alias("session_end"),
     )
 
 
-def download_sessions_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the latest downloaded version of every session as a flat table, by organization and day."""
-    workspace = Workspace(spark, data_dir, output_dir)
-    files = CONVERSATIONS.day_files(workspace.landing)
-    copies = (
+def _session_copies(files: DataFrame) -> DataFrame:
+    """Every downloaded copy of a session, with its ``details`` and its ``recency``.
+
+    An unusable file passes through as a row of its own, which spares a second parse. The values of each
+    level are taken before going down to the next, so that no row carries all its siblings along.
+    """
+    conversation = {
+        "conversation_id": as_id(F.col("entry.conversationId")),
+        "conversation_start": parse_time(F.col("entry.conversationStart")),
+    }
+    return (
         entries(files, [CONVERSATION_ID, "conversationStart:string", _SESSION_DETAILS])
+        .withColumns(conversation)
         .selectExpr("*", "posexplode_outer(entry.participants) as (participant_no, participant)")
+        .withColumn("purpose", as_string(F.col("participant.purpose")))
         .selectExpr("*", "posexplode_outer(participant.sessions) as (session_no, session)")
         .select(
             "organization_id",
-            as_id(F.col("entry.conversationId")).alias("conversation_id"),
+            "conversation_id",
             as_id(F.col("session.sessionId")).alias("session_id"),
-            # An unusable file passes through as a group of its own, which spares a second parse.
             F.expr("if(problem is null, null, struct(file_key, problem as reason)) as skipped"),
-            F.struct("file_date", "landed_at", "file_key", "entry_no", "participant_no", "session_no").alias("age"),
+            F.struct("file_date", "landed_at", "file_key", "entry_no", "participant_no", "session_no").alias("recency"),
             _session_details().alias("details"),
         )
     )
+
+
+def download_sessions_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the latest downloaded version of every session as a flat table, by organization and day."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    copies = _session_copies(CONVERSATIONS.day_files(workspace.landing))
     key = ["organization_id", "conversation_id", "session_id"]
-    latest = stage(copies.groupBy(*key, "skipped").agg(F.max_by("details", "age").alias("details")))
+    latest = stage(copies.groupBy(*key, "skipped").agg(F.max_by("details", "recency").alias("details")))
     folders = ["organization_id", "download_date"]
     # Rebalancing gives few files per folder, and still splits the folders of a large organization.
     sessions = latest.dropna(subset=key).select(*key, "details.*").hint("rebalance", *folders)

@@ -118,18 +118,15 @@ def event_batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell per delivery file whether it could be used, what it held, and which organizations were unknown."""
     workspace = Workspace(spark, data_dir)
+    delivered = delivered_pairs(workspace.landing.files(EVENT_BATCHES), workspace.api)
+    complete = F.isnotnull("organization_id") & F.isnotnull("first_id")
     # A group is the content of one file, which was a single row to begin with.
-    files = delivered_pairs(workspace.landing.files(EVENT_BATCHES), workspace.api).groupBy(
-        "file_key", "problem", "records"
-    ).agg(
-        F.expr(
-            "collect_set(struct(organization_id, first_id, second_id))"
-            " filter (where organization_id is not null and first_id is not null) as pairs"
-        ),
+    files = delivered.groupBy("file_key", "problem", "record_count").agg(
+        F.collect_set(F.when(complete, F.struct("organization_id", "first_id", "second_id"))).alias("pairs"),
         F.collect_set("unknown_organization").alias("unknown"),
     )
     findings = {
-        "records": "records",
+        "records": "record_count",
         "pairs": "cast(size(pairs) as bigint)",
         "organizations": "cast(size(array_distinct(pairs.organization_id)) as bigint)",
         "unknown_organizations": "sort_array(unknown)",

@@ -129,18 +129,22 @@ class Download:
             return files.where("file_date is not null")
         return files.where(is_among(F.col("file_date").cast("string"), map(str, days)))
 
-    def ids(self, files: DataFrame, kinds: Iterable[str], members: Iterable[str] = ()) -> DataFrame:
+    def ids(self, files: DataFrame, kinds: Iterable[str], **of_entry: str) -> DataFrame:
         """One row per occurrence of an id: ``id_kind``, ``first_id`` and, for a pair, ``second_id``.
 
         All kinds come out of one parse. Every file keeps a row even without ids, and ``opens_file`` marks
-        its first one. ``entry`` holds the members that the kinds need, and the further ``members``.
+        its first one. ``of_entry`` adds columns, each with the id in the named member of the id's entry.
         """
         kinds = sorted(set(kinds))
         if foreign := [name for name in kinds if name not in self.kinds]:
             raise ParameterError(f"the download of {self.name} holds no ids of the kinds {foreign}")
         needed = [member for name in kinds for member in self.kinds[name].members]
         found = F.flatten(F.array_compact(F.array(*map(self._labelled_ids, kinds))))
-        rows = entries(files, [*needed, *members]).select("*", F.posexplode_outer(found).alias("id_no", "id"))
+        rows = (
+            entries(files, [*needed, *(f"{member}:variant" for member in of_entry.values())])
+            .select("*", *(as_id(F.col("entry")[member]).alias(name) for name, member in of_entry.items()))
+            .select("*", F.posexplode_outer(found).alias("id_no", "id"))
+        )
         single = is_among(F.col("id.id_kind"), (name for name in kinds if not self.kinds[name].paired))
         return rows.select(
             "*",
@@ -148,7 +152,7 @@ class Download:
             F.when(single | F.isnotnull("id.second_id"), F.col("id.first_id")).alias("first_id"),
             "id.second_id",
             F.expr("coalesce(entry_no, 0) = 0 and coalesce(id_no, 0) = 0 as opens_file"),
-        ).drop("id", "id_no")
+        ).drop("entry", "entry_no", "id", "id_no")
 
     def _labelled_ids(self, kind: str) -> Column:
         return F.transform(

@@ -62,9 +62,8 @@ def interactions(tables):
 
 
 def _value(contract, column, document):
-    value = CASTS[column["type"]](at(document, column["source_column"])) if "source_column" in column else column[
-        "default_value"
-    ]
+    source = column.get("source_column")
+    value = CASTS[column["type"]](at(document, source)) if source else column["default_value"]
     for rule in contract["transformations"]:
         if isinstance(value, str) and column["name"] in rule.get("columns", [column["name"]]):
             value = RULES[rule["type"]](value)
