@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from switchboard.operators.joins import salted_join
 from switchboard.session import stage
 
 # What is left of the graph is finished in one task once it has been counted to be this small.
@@ -26,17 +27,14 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
-    for end, other in (("left", "right"), ("right", "left")):
-        renamed = edges.join(representatives.toDF(end, "merged"), end)
-        edges = renamed.selectExpr(f"merged as {end}", other)
-    return (
-        edges.where("left != right")
-        .selectExpr("least(left, right) as left", "greatest(left, right) as right")
-        .distinct()
-    )
+    """The distinct edges between different representatives."""
+    half_done = stage(salted_join(edges, representatives.toDF("left", "one"), ["left"]))
+    merged = salted_join(half_done, representatives.toDF("right", "other"), ["right"]).where("one != other")
+    return merged.selectExpr("least(one, other) as left", "greatest(one, other) as right").distinct()
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label by the least node, so that a retried task gives the same labels in whatever order edges arrive."""
     parents = {}
 
     def root(node: str) -> str:
@@ -47,7 +45,8 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist(), strict=True):
-            parents[root(left)] = root(right)
+            least, other = sorted((root(left), root(right)))
+            parents[other] = least
     nodes = list(parents)
     yield pa.record_batch({"node": pa.array(nodes, pa.string()), "component": pa.array(map(root, nodes), pa.string())})
 
@@ -66,6 +65,6 @@ def connected_components(edges: DataFrame, max_remaining_edges: int = MAX_REMAIN
         edges = stage(_contract(edges, merges[-1]))
     labels = edges.repartition(1).mapInArrow(_union_find, "node string, component string")
     for merged in reversed(merges):
-        followed = merged.join(labels.toDF("component", "label"), "component", "left")
+        followed = salted_join(merged, labels.toDF("component", "label"), ["component"], "left")
         labels = stage(followed.selectExpr("node", "coalesce(label, component) as component"))
     return labels

@@ -14,9 +14,6 @@ from pyspark.sql.types import StructType
 
 from switchboard.session import stage
 
-MAX_BROADCAST_BYTES = 32 << 20
-_BYTES_PER_HASHED_ROW = 48
-
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -34,27 +31,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure whether a frame that is cheap to compute is small enough to send to every executor."""
-    size = F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_HASHED_ROW)
-    return (rows.agg(size).first()[0] or 0) <= max_bytes
-
-
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a join side for broadcast if it is measured to fit. Else the join shuffles, and splits hot keys."""
-    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
-
-
-def only_keys(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The rows that match ``keys`` in all its columns. Given few keys, wide rows are dropped where they are read."""
-    return rows.join(broadcast_if_small(keys, max_bytes), keys.columns, "left_semi")
-
-
-def narrowed_if_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that a later join with ``keys`` would drop, provided that this needs no shuffle."""
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
-
-
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The UTC days that occur in a column, in order. Their number is bounded by the calendar."""
     days = rows.select(F.to_date(column)).dropna().distinct()

@@ -27,7 +27,8 @@ from switchboard.config.api import ApiConfig, Flow
 from switchboard.functions.json_values import json_list, merge_objects, with_members
 from switchboard.functions.keys import server_key
 from switchboard.functions.literals import lookup
-from switchboard.operators.frames import MAX_BROADCAST_BYTES, constant_frame, union_all
+from switchboard.operators.frames import constant_frame, union_all
+from switchboard.operators.joins import MAX_BROADCAST_BYTES
 from switchboard.operators.ranking import paginate
 
 PAGE_SIZE_SETTING = "spark.switchboard.payload.pageSize"

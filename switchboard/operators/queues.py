@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from switchboard.errors import ParameterError
 from switchboard.functions.keys import catalog_organization
 from switchboard.functions.text import trim
-from switchboard.operators.frames import broadcast_if_small, narrowed_if_few
+from switchboard.operators.joins import broadcast_if_small, narrowed_if_few
 from switchboard.operators.ranking import best_rows
 from switchboard.operators.use_cases import DESTINATION, place_ids, use_case_name
 from switchboard.session import stage

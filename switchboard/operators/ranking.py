@@ -7,11 +7,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchboard.operators.frames import broadcast_if_small
+from switchboard.operators.joins import broadcast_if_small
 from switchboard.session import stage
 
 # The largest group that a single task is asked to sort.
-MAX_GROUP_ROWS = 100_000
+MAX_GROUP_ROWS = 20_000
 
 
 def _inverted(value: Column, data_type: str) -> Column:

@@ -10,6 +10,7 @@ from switchboard.functions.json_values import json_type, with_document
 from switchboard.functions.literals import is_among, lookup
 from switchboard.operators.audit import LINEAGE
 from switchboard.operators.frames import constant_frame
+from switchboard.operators.joins import salted_join
 from switchboard.operators.ranking import number_rows
 from switchboard.operators.records import per_contract, problem_rows, record_key, sound, text_of, version_rank
 from switchboard.plans.contract_loads import read_records
@@ -62,7 +63,7 @@ def transcripts_quality_report(spark: SparkSession, data_dir: str, output_dir: s
     values = suspects.where(F.col("rule_type") == _UNIQUE)
     repeated = values.groupBy(*_CHECK, "value").count().where("count > 1")
     violations = suspects.where(F.col("rule_type") != _UNIQUE).unionByName(
-        values.join(repeated, [*_CHECK, "value"], "left_semi")
+        salted_join(values, repeated, [*_CHECK, "value"], "left_semi")
     )
     tallies = workspace.report("quality_violations", violations.drop("value")).groupBy(*_CHECK).agg(
         F.count("*").alias("violations"), F.min("file_key").alias("first_file_key")
@@ -108,10 +109,9 @@ def transcript_superseded_files(spark: SparkSession, data_dir: str) -> DataFrame
             per_contract(contracts, lambda each: each.deduplication.order, criteria).alias("criteria"),
         )
     )
-    contested = versions.groupBy(*record).agg(
-        F.min_by(F.struct("file_key", "criteria"), "rank").alias("winner"), F.count("*").alias("versions")
-    ).where("versions > 1")
-    losers = stage(versions.join(contested, record).where("file_key != winner.file_key"))
+    winner = F.min_by(F.struct("file_key", "criteria"), "rank").alias("winner")
+    contested = versions.groupBy(*record).agg(winner, F.count("*").alias("versions")).where("versions > 1")
+    losers = stage(salted_join(versions, contested, record).where("file_key != winner.file_key"))
     return number_rows(losers, record, ["rank"]).selectExpr(
         *LINEAGE,
         "winner.file_key as winner_file_key",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from switchboard.config.api import Flow
 from switchboard.functions.keys import run_date_of_file
+from switchboard.operators.joins import salted_join
 from switchboard.operators.payloads import for_flows, id_lists, payload_location
 from switchboard.operators.queues import first_queues
 from switchboard.operators.ranking import number_rows
@@ -119,9 +120,7 @@ def csv_use_case_payloads(spark: SparkSession, data_dir: str, output_dir: str |
     (flow,) = workspace.api.select("recordings", "recording")
     placements = stage(place_ids(_use_case_rows(workspace), "row_no", "run_date", "problem"))
     conflicts = stage(destination_conflicts(placements))
-    ids = _requested(settled_ids(placements, conflicts), flow).withColumn(
-        "folder", use_case_folder("caso_uso_nombre")
-    )
+    ids = _requested(settled_ids(placements, conflicts), flow).withColumn("folder", use_case_folder("caso_uso_nombre"))
     summary = _summary(
         placements,
         ids="count_if(kept and first_id is not null)",
@@ -155,7 +154,8 @@ def use_case_displaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the export rows that are dropped because their conversation already has another use case."""
     complete = _use_case_rows(Workspace(spark, data_dir)).where("first_id is not null")
     rows = stage(complete.select(*_CONVERSATION, "row_no", "caso_uso_nombre"))
-    return rows.join(_first_rows(rows), _CONVERSATION).where("caso_uso_nombre != kept_use_case").selectExpr(
+    with_first = salted_join(rows, _first_rows(rows), _CONVERSATION)
+    return with_first.where("caso_uso_nombre != kept_use_case").selectExpr(
         "run_key as file_key",
         "row_no",
         "organization_id",
@@ -175,7 +175,7 @@ def export_use_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         workspace.landing.table(CALL_SEGMENTS), workspace.landing.table(QUEUE_CATALOG), wanted=exported
     )
     catalogued = queues.select("conversacion_id", use_case_name("caso_uso_nombre").alias("catalog_use_case"))
-    return exported.join(catalogued, "conversacion_id", "left").selectExpr(
+    return salted_join(exported, catalogued, ["conversacion_id"], "left").selectExpr(
         "run_key as file_key",
         "organization_id",
         "first_id as conversation_id",

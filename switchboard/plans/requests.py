@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.functions.keys import run_date_of_file
+from switchboard.operators.joins import salted_join
 from switchboard.operators.payloads import for_flows
 from switchboard.plans.download_payloads import CONVERSATION_FLOWS
 from switchboard.session import stage
@@ -17,9 +18,10 @@ from switchboard.sources.landing import REQUEST_FILES
 from switchboard.sources.requests import PLACE, REQUESTS_PREFIX, look_up_conversations, read_requests
 from switchboard.workspace import Workspace
 
+_WANTED = ["organization_id", "conversation_id"]
 # Where a missing conversation is looked for next, and what has to be equal there.
 _SEARCHES = {
-    "other_day": ["organization_id", "conversation_id"],
+    "other_day": _WANTED,
     "other_organization": ["conversation_id"],
     "other_case": ["lower_id"],
 }
@@ -50,6 +52,20 @@ def requested_conversations_payloads(
     )
 
 
+def _nearest_places(missing: DataFrame, places: DataFrame) -> DataFrame:
+    """Where each organization's missing conversation is ``found`` by the first search that finds it.
+
+    A search needs only the earliest place per key, so that no join multiplies rows.
+    """
+    lower_id = F.lower("conversation_id")
+    wanted = missing.select(*_WANTED, lower_id.alias("lower_id")).distinct()
+    candidates = stage(places.withColumn("lower_id", lower_id).join(wanted, "lower_id", "left_semi"))
+    for reason, key in _SEARCHES.items():
+        earliest = F.min(F.struct("file_date", "organization_id", F.lit(reason).alias("reason")))
+        wanted = wanted.join(candidates.groupBy(*key).agg(earliest.alias(reason)), key, "left")
+    return wanted.select(*_WANTED, F.coalesce(*_SEARCHES).alias("found"))
+
+
 def requested_conversations_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requested conversations that are not in the named day's download, and where they are instead."""
     workspace = Workspace(spark, data_dir)
@@ -58,14 +74,8 @@ def requested_conversations_missing(spark: SparkSession, data_dir: str) -> DataF
         CONVERSATIONS.day_files(workspace.landing), ["conversation"]
     ).where("first_id is not null")
     places = stage(found.withColumnRenamed("first_id", "conversation_id").select(*PLACE).distinct())
-    lower_id = F.lower("conversation_id")
-    missing = requests.join(places, PLACE, "left_anti").withColumn("lower_id", lower_id)
-    # Each search needs only the earliest place of a key, so that no join multiplies rows.
-    candidates = stage(places.withColumn("lower_id", lower_id).join(missing, "lower_id", "left_semi"))
-    for reason, key in _SEARCHES.items():
-        earliest = F.min(F.struct("file_date", "organization_id", F.lit(reason).alias("reason")))
-        missing = missing.join(candidates.groupBy(*key).agg(earliest.alias(reason)), key, "left")
-    return missing.withColumn("found", F.coalesce(*_SEARCHES)).selectExpr(
+    missing = stage(requests.join(places, PLACE, "left_anti"))
+    return salted_join(missing, _nearest_places(missing, places), _WANTED, "left").selectExpr(
         "file_key",
         "organization_id",
         "file_date as request_date",

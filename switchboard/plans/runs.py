@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from switchboard.config.api import ApiConfig
 from switchboard.functions.times import time_parameter
-from switchboard.operators.frames import only_keys, split_problems, union_all
+from switchboard.operators.frames import split_problems, union_all
+from switchboard.operators.joins import only_keys, salted_join
 from switchboard.operators.payloads import payload_documents
 from switchboard.session import stage
 from switchboard.sinks.payload_store import PayloadStore
@@ -82,9 +83,15 @@ def id_list_payloads(spark: SparkSession, data_dir: str, output_dir: str | None
     files = only_keys(workspace.landing.files(REQUEST_FILES), pointing.select("file_key").distinct())
     items, invalid = split_problems(id_list_items(files), ["file_key", *ITEM])
     rejected = union_all([rejections(runs), file_failures(pointing, files, invalid).select("run_id", "reason")])
-    publish(workspace, _as_requested(stage(pointing.join(items, "file_key"))), Delivery.TABLE, rejected_runs=rejected)
+    publish(
+        workspace,
+        _as_requested(stage(salted_join(pointing, items, ["file_key"]))),
+        Delivery.TABLE,
+        rejected_runs=rejected,
+    )
     sizes = items.groupBy("file_key", "organization_id").agg(F.count("*").alias("id_count"))
-    return pointing.join(sizes, "file_key").withColumn("served", workspace.api.is_served()).selectExpr(
+    sized = salted_join(pointing, sizes, ["file_key"])
+    return sized.withColumn("served", workspace.api.is_served()).selectExpr(
         "run_id", "explode(tags) as tag", "organization_id", "file_key", "id_count", "served"
     )
 

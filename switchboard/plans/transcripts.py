@@ -9,6 +9,7 @@ from switchboard.functions.json_values import as_string, as_text, cast_integer,
 from switchboard.functions.text import non_empty, remove_accents, trim
 from switchboard.functions.times import parse_time
 from switchboard.operators.components import connected_components
+from switchboard.operators.joins import salted_join
 from switchboard.operators.ranking import best_rows
 from switchboard.session import stage
 from switchboard.sources.transcripts import MESSAGES, interactions, message_texts
@@ -92,15 +93,13 @@ def linked_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     components = connected_components(files.select("left", "right").dropna())
-    labelled = stage(
-        files.selectExpr("*", "coalesce(left, right, concat('f', file_key)) as node")
-        .join(components, "node", "left")
-        .selectExpr("file_key", "left", "right", "coalesce(component, node) as component")
-    )
+    anchored = files.selectExpr("*", "coalesce(left, right, concat('f', file_key)) as node")
+    placed = salted_join(anchored, components, ["node"], "left")
+    labelled = stage(placed.selectExpr("file_key", "left", "right", "coalesce(component, node) as component"))
     groups = labelled.groupBy("component").agg(
         F.min("file_key").alias("group_key"),
         F.count("*").alias("group_files"),
         F.count_distinct("left").alias("group_traces"),
         F.count_distinct("right").alias("group_conversations"),
     )
-    return labelled.select("file_key", "component").join(groups, "component").drop("component")
+    return salted_join(labelled.select("file_key", "component"), groups, ["component"]).drop("component")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from switchboard.config.api import ALL_TAGS, ApiConfig
 from switchboard.errors import ParameterError
 from switchboard.functions.json_values import with_document
-from switchboard.operators.frames import only_keys, union_all
+from switchboard.operators.frames import union_all
+from switchboard.operators.joins import broadcast_if_small, only_keys
 from switchboard.operators.payloads import for_flows, payload_documents, unserved_error
 from switchboard.plans.download_payloads import daily_ids
 from switchboard.session import stage
@@ -30,8 +31,8 @@ def failed_organizations_report(
     """Store and list every id that a day's run of all flows could not serve, so that none is lost."""
     workspace = Workspace(spark, data_dir, output_dir)
     ids, _ = daily_ids(workspace, CONVERSATIONS, ALL_TAGS, day, only=~workspace.api.is_served())
-    sizes = ids.groupBy(*_DAY).agg(F.count("*").alias("id_count"))
-    failed = ids.join(sizes, _DAY).withColumn("error", unserved_error())
+    sizes = stage(ids.groupBy(*_DAY).agg(F.count("*").alias("id_count")))
+    failed = ids.join(broadcast_if_small(sizes), _DAY).withColumn("error", unserved_error())
     return workspace.report(
         "failed_ids",
         failed.selectExpr(

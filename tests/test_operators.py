@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from switchboard.operators.components import connected_components
-from switchboard.operators.frames import only_keys
+from switchboard.operators.joins import only_keys, salted_join
 from switchboard.operators.ranking import best_rows, number_rows, paginate, rank_key
 from switchboard.sinks.named_files import writing_files
 from switchboard.streaming.runner import combined_in_tasks
@@ -82,6 +82,17 @@ def test_keys_are_broadcast_only_when_measured_small(spark, setting, max_bytes):
     assert sorted(row.id for row in kept.collect()) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_gives_the_same_rows_and_spreads_the_hot_key(skewed, setting, how):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    sizes = skewed.groupBy("owner").count().where("owner != 'cold1'")
+    joined = salted_join(skewed, sizes, ["owner"], how, rows_per_salt=100)
+    assert sorted(joined.collect(), key=repr) == sorted(skewed.join(sizes, "owner", how).collect(), key=repr)
+    per_task = joined.where("owner = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < 2400 / 2
+
+
 @pytest.mark.parametrize("max_remaining_edges", [60, 10_000])
 def test_components_follow_long_chains_and_hubs(spark, max_remaining_edges):
     chain = [f"chain{n}" for n in range(300)]
@@ -95,6 +106,12 @@ def test_components_follow_long_chains_and_hubs(spark, max_remaining_edges):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, ["hub", *spokes], ["a", "b"], ["alone"]]))
 
 
+def test_component_labels_do_not_depend_on_the_order_of_edges(spark):
+    edges = [(f"n{number}", f"n{number + 1}") for number in range(100)]
+    frames = (spark.createDataFrame(each, "left string, right string") for each in (edges, edges[::-1]))
+    assert len({row.component for frame in frames for row in connected_components(frame).collect()}) == 1
+
+
 def test_a_repeated_key_leaves_each_task_once(spark):
     rows = spark.range(1000, numPartitions=2).selectExpr("id as time", "if(id = 7, null, 'hot') as key")
     assert sorted(combined_in_tasks(rows, "time").collect()) == [(0, "hot"), (7, None), (500, "hot")]
