@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -43,8 +44,9 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-@functools.cache
-def _accent_remover() -> Callable[[Column], Column]:
+@functools.lru_cache(maxsize=1)
+def _accent_remover(_context: SparkContext) -> Callable[[Column], Column]:
+    """A UDF belongs to the context that first uses it, so there is one per context."""
     marks = "".join(filter(unicodedata.combining, map(chr, range(_END_OF_COMBINING_PLANES))))
 
     def decompose_and_drop_marks(texts: pa.Array) -> pa.Array:
@@ -57,7 +59,7 @@ def _accent_remover() -> Callable[[Column], Column]:
 
 def remove_accents(text: Column) -> Column:
     """Decompose by NFKD and drop the combining marks. Spark has no normalization, so Arrow does this."""
-    return _accent_remover()(text)
+    return _accent_remover(SparkContext.getOrCreate())(text)
 
 
 # The transformations that a data contract can name.

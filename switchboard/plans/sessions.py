@@ -40,7 +40,7 @@ def session_audit_columns(
 ) -> DataFrame:
     """Stamp every session with its run, a surrogate key, a fallback group and chained hashes.
 
-    The surrogate comes from the row's place in its file. So it differs between identical rows, is the
+    The surrogate comes from the row's place in its Parquet file. So it differs between identical rows, is the
     same when a task is retried, and costs no shuffle.
     """
     started = time_parameter(run_time)

@@ -10,7 +10,7 @@ from tests.brute_force.basics import Tables
 from tests.samples import Area, pick
 from tests.test_against_brute_force import MODELS, bag, comparable
 
-# Each stream with its input tables, and the folder and column in which it sets bad input aside.
+# Each stream with its input tables, and the folder in which it sets bad input aside.
 STREAMS = {
     "stream_event_pairs": (["event_files"], "event_pairs/outcome=quarantined"),
     "stream_batch_pairs": (["event_batches"], "quarantine/batch_pairs"),
