@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,8 +31,7 @@ def format_time(instant: Column) -> Column:
 
 def within_days(instant: Column, first: date, last: date) -> Column:
     """Whether ``instant`` falls on these UTC days, as a range that reaches the Parquet scan."""
-    start, end = (datetime.combine(day, time(), UTC) for day in (first, last + timedelta(days=1)))
-    return (instant >= start) & (instant < end)
+    return instant.between(F.expr(f"timestamp '{first} 00:00:00Z'"), F.expr(f"timestamp '{last} 23:59:59.999999Z'"))
 
 
 def date_parameter(value: date | str | None) -> date:

@@ -145,14 +145,15 @@ def new_survey_ids(
     workspace.report("skipped_files", skipped)
     usable = stage(pending.select("file_key", "file_date").join(skipped, "file_key", "left_anti"))
     for days in batched(distinct_days(usable, "file_date"), days_per_commit):
-        batch = sightings.where(F.col("first_seen_date").between(days[0], days[-1]))
+        first, last = str(days[0]), str(days[-1])
+        batch = sightings.where(F.col("first_seen_date").between(first, last))
         new = _sent(_merge_sightings(batch)).join(_sent(ledger.read()), _SURVEY, "left_anti")
         # The lists come first: after a stop between the two writes, the retry finds its ids already listed.
-        attempted = F.col("sent_date") >= days[0]
+        attempted = F.col("sent_date") >= first
         append_missing(
             new.select(*_SURVEY, "sent_date"), workspace.path("new_surveys"), ["sent_date"], _SURVEY, attempted
         )
-        ledger.upsert(batch, receipts=usable.where(F.col("file_date").between(days[0], days[-1])).select("file_key"))
+        ledger.upsert(batch, receipts=usable.where(F.col("file_date").between(first, last)).select("file_key"))
     return _sent(ledger.read())
 
 

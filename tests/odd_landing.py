@@ -7,6 +7,7 @@ code point than by UTF-16 unit. Any JSON node may be swapped for junk, and any t
 import json
 import random
 from datetime import timedelta
+from itertools import product
 
 from tests.samples import Area, contract, day_key, hashing, hours, mapping
 
@@ -51,6 +52,7 @@ class Mischief(random.Random):
     def text(self, value, chance=0.04):
         value = self.spoiled(value, chance)
         text = json.dumps(value, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
+        text = self.rarely(text, text.replace('"sessionId": ', '"sessionId": ["overridden"], "sessionId": '))
         if isinstance(value, dict) and value:
             return self.rarely(text, f'{{"{next(iter(value))}": "overridden", {text[1:]}')
         return text
@@ -310,6 +312,9 @@ def fill(area: Area, seed: int) -> None:
     }
     # On this day only an unserved organization has conversations.
     bodies["conversation_files"][day_key("conversations_details", 4, 20)] = '{"endpoint": [{"conversationId": "c1"}]}'
+    surveyed = {"endpoint": [{"conversationId": "c1", "surveys": [{"surveyId": "c1", "surveyStatus": "Finished"}]}]}
+    for day in ("year=0001/month=01/day=01", "year=9999/month=12/day=31"):
+        bodies["conversation_files"][f"conversations_details/org_id=1/{day}/far.json"] = json.dumps(surveyed)
     bodies["event_batches"] = {f"batches/year=2026/month=03/day=02/d{n}": make.delivery() for n in range(60)}
     bodies["csv_exports"] = {make.export_key(n): make.export() for n in range(120)}
     requests = {f"requests/{n}.json": make.body(make.request(), 0.02) for n in range(70)}
@@ -320,6 +325,8 @@ def fill(area: Area, seed: int) -> None:
     keys = {table: list(files) for table, files in {**bodies, "requests": requests, "id_lists": id_lists}.items()}
     bodies["request_files"] = requests | id_lists
     bodies["run_events"] = {f"run-{n}": make.body(make.run(keys), 0.02) for n in range(400)}
+    for day, source in product(("0001-01-01", "9999-12-31"), ("requests", "conversations_details")):
+        bodies["run_events"][f"{source}-{day}"] = json.dumps({"tag": "recordings", "ids_source": source, "date": day})
     tables = {table: [(key, make.time(), body) for key, body in files.items()] for table, files in bodies.items()}
     tables["run_events"] += tables["run_events"][:60]
     tables["transcript_files"] = [make.transcript(n) for n in range(260)]
