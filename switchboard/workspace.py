@@ -62,7 +62,10 @@ class Workspace:
         texts = collect_config(files.where(F.col("file_key") == pinned) if pinned else files)
         if pinned and not texts:
             raise ParameterError(f"there is no data contract {pinned!r}")
-        return parse_contracts(texts)
+        contracts = parse_contracts(texts)
+        for key, reason in contracts.broken.items():
+            _log.warning("%s is set aside: %s", key, reason)
+        return contracts
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` under ``reports/<name>``, and return them as stored."""
