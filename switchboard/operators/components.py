@@ -2,69 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.operators.joins import salted_join
-from switchboard.session import stage
-
-# What is left of the graph is finished in one task once it has been counted to be this small.
-MAX_REMAINING_EDGES = 200_000
+from switchboard.operators.joins import Lookup
+from switchboard.session import stage, stage_measured
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that comes first in a seeded random order."""
+    """For each node, the first among itself and its neighbours: in a seeded random order, or their own for seed 0."""
 
     def drawn(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+        draw = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
     neighbours = edges.selectExpr("stack(2, left, right, right, left) as (node, neighbour)")
     least = neighbours.groupBy("node").agg(F.min(drawn("neighbour")).alias("least"))
     return least.select("node", F.least("least", drawn("node"))["node"].alias("component"))
 
 
-def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, representatives: Lookup) -> DataFrame:
     """The distinct edges between different representatives."""
-    half_done = stage(salted_join(edges, representatives.toDF("left", "one"), ["left"]))
-    merged = salted_join(half_done, representatives.toDF("right", "other"), ["right"]).where("one != other")
+    half_done = representatives.named("left", "one").join_to(edges, ["left"])
+    merged = representatives.named("right", "other").join_to(half_done, ["right"]).where("one != other")
     return merged.selectExpr("least(one, other) as left", "greatest(one, other) as right").distinct()
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label by the least node, so that a retried task gives the same labels in whatever order edges arrive."""
-    parents = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[parent]
-        return node
-
-    for batch in batches:
-        for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist(), strict=True):
-            least, other = sorted((root(left), root(right)))
-            parents[other] = least
-    nodes = list(parents)
-    yield pa.record_batch({"node": pa.array(nodes, pa.string()), "component": pa.array(map(root, nodes), pa.string())})
-
-
-def connected_components(edges: DataFrame, max_remaining_edges: int = MAX_REMAINING_EDGES) -> DataFrame:
-    """Label each ``node`` of the text edges (``left``, ``right``) with one node of its ``component``.
+def connected_components(edges: DataFrame) -> Lookup:
+    """Label each ``node`` of the edges (``left``, ``right``) with one node of its ``component``.
 
-    Each pass merges every node into a neighbour and drops the edges inside merged nodes. The graph
-    shrinks by a constant share per pass, so chains of any length take logarithmically many, finished
-    components leave at once, and a hub costs a partial minimum rather than all pairs of its neighbours.
+    Each pass merges every node into a neighbour and drops the edges inside merged nodes, until none is left.
+    The graph shrinks by a constant share per order, so chains of any length take logarithmically many passes.
+    An order serves two passes, which collapses a hub of any size at the cost of a partial minimum.
     """
     merges = []
-    edges = stage(edges.distinct())
-    while not merges or edges.count() > max_remaining_edges:
-        merges.append(stage(_representatives(edges, len(merges))))
-        edges = stage(_contract(edges, merges[-1]))
-    labels = edges.repartition(1).mapInArrow(_union_find, "node string, component string")
+    edges, remaining = stage(edges.distinct()), True
+    while remaining:
+        merges.append(Lookup.of(_representatives(edges, len(merges) // 2)))
+        edges, remaining = stage_measured(_contract(edges, merges[-1]), F.count("*"))
+    labels = merges.pop()
     for merged in reversed(merges):
-        followed = salted_join(merged, labels.toDF("component", "label"), ["component"], "left")
-        labels = stage(followed.selectExpr("node", "coalesce(label, component) as component"))
+        followed = labels.named("component", "label").join_to(merged.rows, ["component"], "left")
+        labels = Lookup.of(followed.selectExpr("node", "coalesce(label, component) as component"))
     return labels

@@ -3,53 +3,101 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.session import stage
+from switchboard.session import stage_measured
 
+BROADCAST_SETTING = "spark.switchboard.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 32 << 20
 # A key with more rows than this is split into parts of about this size.
 ROWS_PER_SALT = 5_000
 _BYTES_PER_HASHED_ROW = 48
+# A Bloom filter has at most 2**21 words of 64 bits, and a key sets four bits of one word.
+_BLOOM_INDEX_BITS = 21
+_BLOOM_BITS_PER_KEY = 4
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure whether a frame that is cheap to compute is small enough to send to every executor."""
-    size = F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_HASHED_ROW)
-    return (rows.agg(size).first()[0] or 0) <= max_bytes
+def _hashed_bytes() -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_HASHED_ROW), F.lit(0))
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a join side for broadcast if it is measured to fit. Else the join shuffles, and splits hot keys."""
-    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
-def only_keys(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The rows that match ``keys`` in all its columns. Given few keys, wide rows are dropped where they are read."""
-    return rows.join(broadcast_if_small(keys, max_bytes), keys.columns, "left_semi")
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a join side that is cheap to compute for broadcast, if it is measured to fit."""
+    return F.broadcast(rows) if rows.agg(_hashed_bytes()).first()[0] <= _broadcast_limit(rows) else rows
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A staged join side with a few rows per key, measured while it was stored."""
+
+    rows: DataFrame
+    is_empty: bool
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        staged, size = stage_measured(rows, _hashed_bytes())
+        return cls(staged, size == 0, size <= _broadcast_limit(rows))
+
+    def named(self, *columns: str) -> Lookup:
+        return replace(self, rows=self.rows.toDF(*columns))
+
+    @property
+    def side(self) -> DataFrame:
+        """The rows for a join that has no hot key, marked for broadcast if they fit."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def join_to(self, rows: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` with this side: where they lie if it is small, else in a shuffle with hot keys salted."""
+        if self.is_small:
+            return rows.join(self.side, list(key), how)
+        needs_partner = how in ("inner", "left_semi")
+        return salted_join(probably_among(rows, self.rows.select(*key)) if needs_partner else rows, self.rows, key, how)
 
-def narrowed_if_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that a later join with ``keys`` would drop, provided that this needs no shuffle."""
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that match ``keys`` in its columns, and few others. The rest are dropped where they are read.
+
+    The Bloom filter that is broadcast holds only its non-zero words, so it is as small as the keys are few,
+    and bounded however many they are. It lets one other row in 20 pass at 20 million keys.
+    """
+    digest = f"xxhash64({', '.join(f'cast(`{name}` as {data_type})' for name, data_type in keys.dtypes)})"
+    word = F.expr(f"shiftrightunsigned({digest}, {64 - _BLOOM_INDEX_BITS})")
+    places = (f"cast(shiftright({digest}, {6 * n}) & 63 as int)" for n in range(_BLOOM_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match ``keys`` in all its columns. Given few keys, wide rows are dropped where they are read."""
+    return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def salted_join(
     rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """An inner, left or semi join of staged, distinct ``rows`` with a few rows ``per_key``.
+    """An inner, left, semi or anti join of ``rows``, whose keys are read twice, with a few rows ``per_key``.
 
     Adaptive execution cannot split a hot key when the other side is an aggregate by that key. So the
     rows of such keys are counted and spread over salts here, and the other side is repeated per salt.
     """
     key = list(key)
-    sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot = stage(sizes.where("_salts > 1"))
-    if hot.isEmpty():
+    hot = Lookup.of(rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where("_salts > 1"))
+    if hot.is_empty:
         return rows.join(per_key, key, how)
-    hot, salts = broadcast_if_small(hot), F.expr("coalesce(_salts, 1)")
-    spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    repeated = per_key.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salts = F.expr("coalesce(_salts, 1)")
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type and "variant" not in data_type]
+    # The partition spreads rows that are equal in every column.
+    draw = F.xxhash64(F.spark_partition_id(), *hashable)
+    spread = rows.withColumn("_salt", draw).join(hot.side, key, "left").withColumn("_salt", F.pmod("_salt", salts))
+    repeated = per_key.join(hot.side, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(repeated.drop("_salts"), [*key, "_salt"], how).drop("_salt")

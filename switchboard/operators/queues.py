@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from switchboard.errors import ParameterError
 from switchboard.functions.keys import catalog_organization
 from switchboard.functions.text import trim
-from switchboard.operators.joins import broadcast_if_small, narrowed_if_few
+from switchboard.operators.joins import broadcast_if_small, probably_among
 from switchboard.operators.ranking import best_rows
 from switchboard.operators.use_cases import DESTINATION, place_ids, use_case_name
 from switchboard.session import stage
@@ -69,7 +69,7 @@ def first_queues(
         F.col(order_column).alias("segment_start"),
     )
     if wanted is not None:
-        visits = narrowed_if_few(visits, wanted.select("conversacion_id"))
+        visits = probably_among(visits, wanted.select("conversacion_id"))
     queues = broadcast_if_small(_ranked_queues(catalog))
     matches = visits.join(queues, "queue").select("conversacion_id", "segment_start", "rank")
     return (

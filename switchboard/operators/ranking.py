@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchboard.operators.joins import broadcast_if_small
-from switchboard.session import stage
+from switchboard.session import stage, stage_measured
 
 # The largest group that a single task is asked to sort.
 MAX_GROUP_ROWS = 20_000
@@ -101,3 +101,33 @@ def paginate(rows: DataFrame, group: Sequence[str], order: Sequence[str], page_s
         return rows.selectExpr("*", "1 as page", "cast(null as bigint) as group_rows")
     page = F.expr(f"cast((position - 1) div {int(page_size)} + 1 as int)")
     return _number_in_slices(rows, group, order).withColumn("page", page).drop("position")
+
+
+def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
+    """Add, under each amount's name, its sum over the rows of the group up to and including each row.
+
+    The rows are range-partitioned into slices that are summed side by side. Only the first group of a slice
+    can have begun in an earlier one, so the totals that are broadcast are at most one row per partition.
+    """
+    ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, last_slice = stage_measured(ranged, F.max("_slice"))
+    sliced = sliced.withColumn("_group", F.struct(F.lit(0), *group))
+    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy("_group", "_slice")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(
+            "_group",
+            "_slice",
+            F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts)).alias("_carried"),
+            F.count("*").over(earlier_slices).alias("_earlier"),
+        )
+        .where("_earlier > 0")
+    )
+    so_far = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = (
+        (F.sum(amount).over(so_far) + F.coalesce(F.col("_carried")[name], F.lit(0))).alias(name)
+        for name, amount in amounts.items()
+    )
+    in_place = sliced.repartitionById((last_slice or 0) + 1, "_slice")
+    return in_place.join(F.broadcast(carried), ["_group", "_slice"], "left").select(*rows.columns, *totals)

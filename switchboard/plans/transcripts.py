@@ -94,7 +94,7 @@ def linked_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     components = connected_components(files.select("left", "right").dropna())
     anchored = files.selectExpr("*", "coalesce(left, right, concat('f', file_key)) as node")
-    placed = salted_join(anchored, components, ["node"], "left")
+    placed = components.join_to(anchored, ["node"], "left")
     labelled = stage(placed.selectExpr("file_key", "left", "right", "coalesce(component, node) as component"))
     groups = labelled.groupBy("component").agg(
         F.min("file_key").alias("group_key"),

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from switchboard.errors import ConfigError
 
@@ -86,6 +86,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_measured(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The staged ``rows``, followed by the values of ``aggregates``, which cost no pass of their own."""
+    observation = Observation()
+    named = {f"value{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    staged = stage(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
+    values = observation.get
+    return staged, *(values[name] for name in named)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     if len(steps) < 2:

@@ -37,6 +37,11 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isDirectory()
 
+    def file_size(self) -> int | None:
+        """The length in bytes; None for a folder."""
+        status = self._files.getFileStatus(self._path)
+        return status.getLen() if status.isFile() else None
+
     def matches(self) -> list[str]:
         """The existing paths that this one matches as a glob pattern, sorted."""
         return [status.getPath().toString() for status in self._files.globStatus(self._path) or []]

@@ -2,15 +2,15 @@
 
 import random
 from datetime import date
-from itertools import product
+from itertools import accumulate, product
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from switchboard.operators.components import connected_components
-from switchboard.operators.joins import only_keys, salted_join
-from switchboard.operators.ranking import best_rows, number_rows, paginate, rank_key
+from switchboard.operators.joins import BROADCAST_SETTING, Lookup, probably_among, salted_join
+from switchboard.operators.ranking import best_rows, number_rows, paginate, rank_key, running_totals
 from switchboard.sinks.named_files import writing_files
 from switchboard.streaming.runner import combined_in_tasks
 from tests.brute_force.basics import grouped, nulls_last
@@ -77,11 +77,31 @@ def test_pages_are_full_consecutive_and_complete(skewed):
 @pytest.mark.parametrize("max_bytes", [0, 1000])
 def test_keys_are_broadcast_only_when_measured_small(spark, setting, max_bytes):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    kept = only_keys(spark.range(10), spark.range(3), max_bytes)
+    setting(BROADCAST_SETTING, str(max_bytes))
+    kept = Lookup.of(spark.range(3, 10)).join_to(spark.range(10), ["id"], "left_anti")
     assert ("Broadcast" in plan_of(kept)) == bool(max_bytes)
     assert sorted(row.id for row in kept.collect()) == [0, 1, 2]
 
 
+def test_a_bloom_filter_keeps_every_match_and_shuffles_no_row(spark):
+    rows = spark.range(200_000).selectExpr("cast(id as string) as key", "repeat('x', id % 9) as body")
+    kept = probably_among(rows, rows.select("key").where("key like '%7'"))
+    assert kept.where("key like '%7'").count() == 20_000
+    assert kept.count() < 20_010
+    assert plan_of(kept).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("group", [[], ["owner"]])
+def test_running_totals_carry_over_the_slices_of_a_group(skewed, group):
+    names = grouped((row.owner if group else "", row.name) for row in skewed.collect())
+    expected = {
+        pair for own in map(sorted, names.values()) for pair in zip(own, accumulate(map(len, own)), strict=True)
+    }
+    totals = running_totals(skewed, group, ["name"], letters=F.length("name"))
+    assert {(row.name, row.letters) for row in totals.collect()} == expected
+    assert max(row["count"] for row in totals.groupBy(F.spark_partition_id()).count().collect()) < 1200
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_join_gives_the_same_rows_and_spreads_the_hot_key(skewed, setting, how):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -93,15 +113,16 @@ def test_a_salted_join_gives_the_same_rows_and_spreads_the_hot_key(skewed, setti
     assert max(row["count"] for row in per_task) < 2400 / 2
 
 
-@pytest.mark.parametrize("max_remaining_edges", [60, 10_000])
-def test_components_follow_long_chains_and_hubs(spark, max_remaining_edges):
-    chain = [f"chain{n}" for n in range(300)]
+@pytest.mark.parametrize(("length", "max_broadcast_bytes"), [(300, "1000000"), (12, "0")])
+def test_components_follow_long_chains_and_hubs(spark, setting, length, max_broadcast_bytes):
+    setting(BROADCAST_SETTING, max_broadcast_bytes)
+    chain = [f"chain{n}" for n in range(length)]
     random.Random(1).shuffle(chain)
     spokes = [f"spoke{n}" for n in range(500)]
     edges = [
         *zip(chain, chain[1:], strict=False), *product(["hub"], spokes), ("a", "b"), ("b", "a"), ("alone", "alone")
     ]
-    labels = connected_components(spark.createDataFrame(edges, "left string, right string"), max_remaining_edges)
+    labels = connected_components(spark.createDataFrame(edges, "left string, right string")).rows
     found = grouped((row.component, row.node) for row in labels.collect())
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, ["hub", *spokes], ["a", "b"], ["alone"]]))
 
@@ -109,7 +130,7 @@ def test_components_follow_long_chains_and_hubs(spark, max_remaining_edges):
 def test_component_labels_do_not_depend_on_the_order_of_edges(spark):
     edges = [(f"n{number}", f"n{number + 1}") for number in range(100)]
     frames = (spark.createDataFrame(each, "left string, right string") for each in (edges, edges[::-1]))
-    assert len({row.component for frame in frames for row in connected_components(frame).collect()}) == 1
+    assert len({row.component for frame in frames for row in connected_components(frame).rows.collect()}) == 1
 
 
 def test_a_repeated_key_leaves_each_task_once(spark):
