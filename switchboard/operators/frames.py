@@ -15,6 +15,11 @@ from pyspark.sql.types import StructType
 from switchboard.session import stage
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark takes literally."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(1).select(F.lit(None).cast(struct).alias("row")).select("row.*").limit(0)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from switchboard.operators.frames import empty_frame
+from switchboard.operators.frames import empty_frame, quoted
 from switchboard.storage import Location, escape_glob
 
 # A payload document can take megabytes, and by default Parquet buffers a hundred rows before measuring.
@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table with exactly this schema, so that ``month=03`` stays text. Empty if it was never written."""
     if not Location(spark, path).exists():
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(escape_glob(path)).selectExpr(*(f"`{n}`" for n in schema.names))
+    return spark.read.schema(schema).parquet(escape_glob(path)).select(*map(quoted, schema.names))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
