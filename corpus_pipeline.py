@@ -13,6 +13,7 @@ from switchboard.llm.jobs import new_folder, production_mix, production_pieces,
 from switchboard.llm.near_duplicates import drop_near_duplicates
 from switchboard.llm.pii import replace_entities
 from switchboard.llm.quality import keep_quality
+from switchboard.llm.records import unwrap, wrap
 from switchboard.sinks.tables import read_table
 from switchboard.storage import join_path
 
@@ -29,11 +30,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data and secrets, and bring ``n_chars`` up to date."""
-    replaced = replace_entities(docs.select(F.struct("*").alias("document"), "text"), surrogate_key(spark))
-    n_chars = F.when(F.size("surrogates") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
-    return replaced.select(
-        F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars).alias("document")
-    ).select("document.*")
+    replaced = replace_entities(wrap(docs, text=F.col("text"), n_chars=F.col("n_chars")), surrogate_key(spark))
+    n_chars = F.when(F.size("surrogates") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return unwrap(replaced.withColumn("n_chars", n_chars), "text", "n_chars")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

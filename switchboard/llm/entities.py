@@ -58,10 +58,8 @@ def _iban(text: str) -> tuple[str, str] | None:
 
 
 def _card(text: str) -> tuple[str, str] | None:
-    """Sixteen digits of the main networks are taken for a card even with a wrong check digit, as after a typo."""
     value = _compact(text)
-    is_card = (len(value) == 16 and value[0] in "456") or luhn_remainder(value) == 0
-    return (value, masked_shape("9" * (len(value) - 2), value[0])) if is_card else None
+    return (value, masked_shape("9" * (len(value) - 2), value[0])) if luhn_remainder(value) == 0 else None
 
 
 def _phone(text: str) -> tuple[str, str] | None:
@@ -85,7 +83,7 @@ def _ipv6(text: str) -> tuple[str, str] | None:
         ipaddress.IPv6Address(text)
     except ValueError:
         return None
-    return text.lower(), masked_shape(regex.sub("[^:]", "x", text))
+    return text.lower(), masked_shape(regex.sub("[^:]", "x", text[1:]), text[0].lower())
 
 
 _SECRET_WORD = "(?i:password|passwd|passphrase|secret|token|(?:api|access|secret|private)[_-]?key)"

@@ -75,7 +75,7 @@ class LanguageModel:
                 yield pa.record_batch({"lang_pred": best, "score": posterior}).to_struct_array()
 
         predicted = wrap(docs, found=likeliest(_letters(valid_text())))
-        return unwrap(predicted.select("row", "found.*"), "lang_pred", "score")
+        return unwrap(predicted.select("*", "found.*"), "lang_pred", "score")
 
 
 def _expected_counts(words: DataFrame, languages: list[str], arcs: np.ndarray, log_probabilities: np.ndarray):
@@ -88,9 +88,9 @@ def _expected_counts(words: DataFrame, languages: list[str], arcs: np.ndarray, l
         for batch in batches:
             numbers = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
             for language in np.unique(numbers):
-                own = batch.filter(numbers == language)
-                occurrences = own["count"].to_numpy()
-                for word, lattice in segmenter.lattices(own["word"]):
+                spoken = batch.filter(numbers == language)
+                occurrences = spoken["count"].to_numpy()
+                for word, lattice in segmenter.lattices(spoken["word"]):
                     counts[language] += lattice.expected_counts(log_probabilities[language], occurrences[word])
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "uses": counts.flat[cells]})

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from switchboard.llm.batches import bounds_of, chunks, ranges, sums
 from switchboard.llm.minhash import HASHES, MINIMUM, Similarity, permutations, shingle_sets, signature, surviving_pairs
-from switchboard.llm.records import fingerprint, identify, unwrap
+from switchboard.llm.records import fingerprint, identify, own, unwrap
 from switchboard.llm.tiles import meetings, per_tile, tiled
 from switchboard.llm.words import valid_text
 from switchboard.operators.components import connected_components
@@ -186,7 +186,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, unchanged: one with the least doc_id, and always the same of those."""
     records = identify(docs, F.lit(0))
-    member = F.struct(F.isnull("row.doc_id").alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "record")
-    leaders = _leaders(member, valid_text("row.text"), records.rows, similarity, block_weight)
+    member = F.struct(F.isnull(own("doc_id")).alias("unnamed"), own("doc_id"), "record")
+    leaders = _leaders(member, valid_text(own("text")), records.rows, similarity, block_weight)
     dropped = Lookup.of(leaders.where("member != leader").select("member.record"))
     return unwrap(records.rows.join(dropped.side, "record", "left_anti"))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from switchboard.errors import ParameterError
 from switchboard.llm.batches import CHUNK_BYTES, chunks
-from switchboard.llm.records import identify, shuffle_partitions
+from switchboard.llm.records import identify, shuffle_partitions, unwrap
 from switchboard.llm.tokens import TOKEN, Encoder, encodes_words_alone
 from switchboard.llm.words import valid_text
 
@@ -136,7 +136,8 @@ def pack_documents(
     lanes = max(1, math.ceil(records.size / lane_bytes))
     tasks = max(min(lanes, shuffle_partitions(docs)), math.ceil(lanes / _LANES_PER_TASK))
     dealt = (
-        records.rows.selectExpr("row.*", "record", f"pmod(xxhash64({seed}L, record), {lanes}) as lane")
+        unwrap(records.rows, "record")
+        .withColumn("lane", F.pmod(F.xxhash64(F.lit(seed), "record"), F.lit(lanes)))
         .repartitionById(tasks, F.expr(f"cast(lane % {tasks} as int)"))
         .sortWithinPartitions("lane", F.xxhash64("record", F.lit(seed)), "record")
         .select("lane", "doc_id", "record.copy", "text")

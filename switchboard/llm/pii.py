@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 
 from switchboard.errors import ParameterError
 from switchboard.llm.entities import Mention, find_mentions
-from switchboard.llm.records import fingerprint, unwrap, wrap
+from switchboard.llm.records import fingerprint, own, unwrap, wrap
 from switchboard.llm.surrogates import draw, written_like
 from switchboard.llm.words import valid_text
 from switchboard.operators.frames import union_all
@@ -84,7 +84,8 @@ def _rewritten(text: str, mentions: list[Mention], retries: list[dict], key: byt
     parts, spans, done, length = [], [], 0, 0
     for start, end, kind, value, shape in mentions:
         digest = _digest(key, kind, value)
-        surrogate = written_like(text[start:end], kind, value, draw(kind, digest, shape, attempts.get((digest, shape), 0)))
+        drawn = draw(kind, digest, shape, attempts.get((digest, shape), 0))
+        surrogate = written_like(text[start:end], kind, value, drawn)
         parts += [text[done:start], surrogate]
         spans.append({"kind": kind, "start": length + start - done, "length": len(surrogate)})
         done, length = end, length + start - done + len(surrogate)
@@ -124,5 +125,5 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
             yield pa.array(changed, arrow_type)
 
     changes = retries.join_to(texts, ["text_key"], "left").withColumn("change", rewrite("text", "retries"))
-    results = "coalesce(change.text, row.text) as text", "coalesce(change.surrogates, array()) as surrogates"
-    return unwrap(changes.selectExpr("row", *results), "text", "surrogates")
+    results = {"text": F.coalesce("change.text", own("text")), "surrogates": F.coalesce("change.surrogates", F.array())}
+    return unwrap(changes.withColumns(results), *results)

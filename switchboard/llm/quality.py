@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchboard.functions.json_values import evaluated_once
-from switchboard.llm.records import unwrap, wrap
+from switchboard.llm.records import own, unwrap, wrap
 from switchboard.llm.words import WORD, let, valid_text, word_windows, words_of
 from switchboard.operators.joins import Lookup
 from switchboard.session import stage, stage_measured
@@ -87,7 +87,7 @@ def _measured(docs: DataFrame, host: Column, rules: Rules) -> DataFrame:
         | (100 * F.col("n_dup_lines") > rules.max_dup_line_percent * F.col("n_lines"))
         | ~F.col("word_chars").between(*(bound * n_words for bound in rules.mean_word_length))
     )
-    return counted.select("row", "host", *MEASURES, base_failed.alias("base_failed"), rule_failed.alias("rule_failed"))
+    return counted.withColumns({"base_failed": base_failed, "rule_failed": rule_failed}).drop("text", "words", "lines")
 
 
 def prior_weight(mean: float, variance: float, mean_inverse_size: float, bounds: tuple[float, float]) -> float:
@@ -134,7 +134,9 @@ def quality_report(docs: DataFrame, host: Column, rules: Rules = PRODUCTION_RULE
     A null text is an empty one, and too short. A null host is unknown: its documents are judged alone and have no
     rate. Repeated rows count each time, doc_id may be null or repeat, and other columns are ignored.
     """
-    narrow = _measured(docs, host, rules).withColumn("doc_id", F.col("row.doc_id")).drop("row")
+    narrow = _measured(docs, host, rules).select(
+        F.col(own("doc_id")).alias("doc_id"), "host", *MEASURES, "base_failed", "rule_failed"
+    )
     return _judged(stage(narrow), rules).select("doc_id", *MEASURES, *VERDICTS)
 
 

@@ -8,24 +8,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
+from switchboard.operators.frames import quoted
 from switchboard.operators.joins import Lookup
 from switchboard.operators.ranking import running_totals
 from switchboard.session import stage_measured
 
+_OWN = "own_"
 _COPIES_PER_BLOCK = 1000
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
+def own(name: str) -> str:
+    """The name under which ``wrap`` carries a column of the caller."""
+    return _OWN + name.encode().hex()
+
+
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
-    """Each row as the struct ``row``, beside ``working`` columns whose names can then clash with none of its own."""
-    return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
+    """The caller's columns under safe names, beside ``working`` columns that can then clash with none of them."""
+    carried = (F.col(quoted(name)).alias(own(name)) for name in rows.columns)
+    return rows.select(*carried, *(column.alias(name) for name, column in working.items()))
 
 
 def unwrap(wrapped: DataFrame, *results: str) -> DataFrame:
-    """The caller's columns followed by ``results``, which replace those of the same name in any case."""
-    replaced = {name.lower() for name in results}
-    own = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in replaced]
-    return wrapped.select(*(F.col("row")[name].alias(name) for name in own), *results)
+    """The caller's columns and the ``results``. A result takes the place of a column of its name, in any case."""
+    names = (bytes.fromhex(each.removeprefix(_OWN)).decode() for each in wrapped.columns if each.startswith(_OWN))
+    pending = {name.lower(): F.col(name) for name in results}
+    columns = [pending.pop(name.lower(), F.col(own(name)).alias(name)) for name in names]
+    return wrapped.select(*columns, *pending.values())
 
 
 def fingerprint(*values: Column) -> Column:
@@ -45,7 +54,7 @@ class Records:
     """A table whose rows each have a ``record`` key: unique, and the same however the table is partitioned."""
 
     rows: DataFrame
-    """``record`` and the wrapped ``row``."""
+    """``record`` beside the wrapped columns."""
     ledger: DataFrame
     """``record``, ``size`` and the noted columns, staged so that planning never reads the texts again."""
     count: int
@@ -54,7 +63,7 @@ class Records:
 
 def _content(rows: DataFrame) -> Column:
     def hashable(name: str, data_type: object) -> Column:
-        column = F.col(f"`{name.replace('`', '``')}`")
+        column = F.col(quoted(name))
         is_nested = isinstance(data_type, ArrayType | MapType | StructType | VariantType)
         return F.to_json(column, _EXACT_TIMES) if is_nested else column
 
@@ -74,7 +83,7 @@ def _numbered(single: DataFrame, repeated: DataFrame | None) -> DataFrame:
 
 def identify(rows: DataFrame, size: Column, **noted: Column) -> Records:
     """Key the rows by their content. Equal rows are counted before the shuffle, and told apart by ``record.copy``."""
-    narrow = wrap(rows, content=_content(rows), size=size.cast("bigint"), **noted).drop("row")
+    narrow = wrap(rows, content=_content(rows), size=size.cast("bigint"), **noted).select("content", "size", *noted)
     counted, distinct, count, total = stage_measured(
         narrow.groupBy(*narrow.columns).agg(F.count("*").alias("copies")),
         F.count("*"),

@@ -44,12 +44,13 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
 
     # Spark's shuffle() is Fisher-Yates, seeded with the seed plus the partition's number, which here is the bucket's.
     shuffled = (
-        records.rows.select(bucket, F.struct("record", "row").alias("held"))
+        records.rows.select(bucket, F.struct("*").alias("held"))
         .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .agg(F.collect_list("held").alias("held"))
-        .select("bucket", F.shuffle(F.array_sort("held", _by_record)["row"], seed).alias("held"))
+        .select("bucket", F.shuffle(F.array_sort("held", _by_record), seed).alias("held"))
         .select("bucket", F.posexplode("held").alias("place", "row"))
+        .select("bucket", "place", "row.*")
     )
     total = max(records.count, 1)
     placed = (
