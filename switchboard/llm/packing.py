@@ -25,6 +25,7 @@ from switchboard.llm.words import valid_text
 
 LANE_BYTES = 4 << 20
 _BYTES_PER_DOCUMENT = 64
+_BYTES_ENCODED_AT_ONCE = 8 << 20
 _LANES_PER_TASK = 8
 _SEQUENCES_PER_LANE = 1 << 32
 _PIECE_FIELDS = ("copy", "start", "length", "doc_tokens", "offset")
@@ -84,7 +85,7 @@ def _cut_documents(
 ) -> Iterator[tuple[int, Piece]]:
     """Each piece with its lane, in the order of the documents."""
     for batch in batches:
-        for span in chunks(batch["text"]):
+        for span in chunks(batch["text"], _BYTES_ENCODED_AT_ONCE):
             ids, bounds = encoder.encode(batch["text"][span])
             described = (batch[name][span].to_pylist() for name in ("lane", "doc_id", "copy"))
             for lane, doc_id, copy, own in zip(*described, np.split(ids, bounds[1:-1]), strict=True):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -19,21 +21,24 @@ _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED_WORD = 32
 _CHARACTERS_PER_CALL = 1 << 16
 # A tokenizer with these steps drops all white space, and no token of it depends on a neighbouring word.
-_WORDWISE_NORMALIZERS = (
+_WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_WORDWISE_SPLITS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
+    {"type": "Lowercase"},
+]
+_WORDWISE_PRE_TOKENIZERS = [
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
-)
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Those steps only cut such a word in two and lower its case, which takes far less time here than through them.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿА-я]*+)([!-&(-/:;?]*+)")
+# The ByteLevel step spells the bytes that Latin-1 cannot print as the characters from U+0100 on.
+_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -46,18 +51,18 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 def encodes_words_alone(definition: str) -> bool:
     """Whether a text's ids are certain to be those of its words, one word after the other."""
     parsed = json.loads(definition)
-
-    def steps(stage: str, members: str) -> list[dict]:
-        return (parsed[stage].get(members) or [parsed[stage]]) if parsed.get(stage) else []
-
+    added = [token["content"] for token in parsed["added_tokens"]]
     return (
-        any(step in _WORDWISE_SPLITS for step in steps("pre_tokenizer", "pretokenizers")[:1])
-        and all(step["type"] == "ByteLevel" for step in steps("pre_tokenizer", "pretokenizers")[1:])
-        and all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all(token["content"].split() == [token["content"]] for token in parsed["added_tokens"])
+        (parsed["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
+        and (parsed["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
+        and all(token.split() == [token] and not _PLAIN_WORD.fullmatch(token) for token in added)
     )
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """A task's tokenizer. Given a ``memory`` for the ids of words, it encodes a word once however often it occurs."""
 
@@ -65,7 +70,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memory = memory
+        self._model, self._memory = self._tokenizer.model, memory
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
@@ -79,17 +84,29 @@ class Encoder:
         return ids[ranges(bounds[words.index], sizes)], bounds_of(sizes)[words.bounds]
 
     def _recall(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._memory.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode_each(words[missing].tolist()), strict=True):
-            encoded[place] = ids
-            if len(self._memory) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                self._memory[words[place]] = ids
-        return encoded
+        return [ids or self._encode_word(word) for word, ids in zip(words, map(self._memory.get, words), strict=True)]
+
+    def _encode_word(self, word: str) -> bytes:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            return self._encode_run(plain[1].lower()) + self._encode_run(plain[2])
+        return self._remember(word, self._tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _encode_run(self, run: str) -> bytes:
+        """The ids of lower-case letters alone or of punctuation alone, straight from the tokenizer's model."""
+        if (ids := self._memory.get(run)) is not None:
+            return ids
+        spelled = run if run.isascii() else run.encode().decode("latin-1").translate(_BYTE_SPELLING)
+        return self._remember(run, [token.id for token in self._model.tokenize(spelled)])
+
+    def _remember(self, word: str, ids: list[int]) -> bytes:
+        packed = _packed(ids)
+        if len(self._memory) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
+            self._memory[word] = packed
+        return packed
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         return [
-            np.array(encoding.ids, TOKEN).tobytes()
+            _packed(encoding.ids)
             for span in spans_within(np.fromiter(map(len, texts), np.int64), _CHARACTERS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(texts[span], add_special_tokens=False)
         ]
