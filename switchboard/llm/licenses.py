@@ -13,7 +13,7 @@ from switchboard.functions.json_values import evaluated_once
 from switchboard.functions.literals import literal
 from switchboard.llm.license_texts import TEMPLATES
 from switchboard.llm.records import unwrap, wrap
-from switchboard.llm.words import let, valid_text, word_windows
+from switchboard.llm.words import let, valid_text, window_hashes
 from switchboard.operators.frames import constant_frame
 
 # Spellings that mean the same in a licence, as (pattern, replacement) over lower-case text.
@@ -34,8 +34,7 @@ def _bigrams(text: Column) -> Column:
     text = F.lower(text)
     for pattern, replacement in _SPELLINGS:
         text = F.regexp_replace(text, pattern, replacement)
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return let(words, lambda each: F.transform(word_windows(each, 2), lambda pair: F.xxhash64(pair)))
+    return window_hashes(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), 2)
 
 
 def _compiled(spark: SparkSession, templates: Iterable[tuple[str, str]], threshold: float) -> list[dict]:

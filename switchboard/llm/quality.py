@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchboard.functions.json_values import evaluated_once
-from switchboard.llm.records import own, unwrap, wrap
+from switchboard.llm.records import fingerprint, unwrap, wrap
 from switchboard.llm.words import WORD, let, valid_text, word_windows, words_of
 from switchboard.operators.joins import Lookup
 from switchboard.session import stage, stage_measured
@@ -62,11 +62,11 @@ def _repeat_words(words: Column) -> Column:
     return F.when(all_differ, 0).otherwise(let(let(F.sort_array(numbered), repeated_starts), covered))
 
 
-def _measured(docs: DataFrame, host: Column, rules: Rules) -> DataFrame:
-    """The wrapped documents with their measures and own verdicts, computed within each row."""
+def _measured(docs: DataFrame, host: Column, rules: Rules, *kept: Column) -> DataFrame:
+    """Each document's ``kept`` columns, its measures and its own verdicts, computed within its row."""
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     split = evaluated_once(
-        wrap(docs, host=host, text=valid_text()),
+        docs.select(*kept, host.alias("host"), valid_text().alias("text")),
         words=words_of(text),
         lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
     )
@@ -115,6 +115,7 @@ def _host_rates(measured: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _judged(measured: DataFrame, rules: Rules) -> DataFrame:
+    measured = stage(measured)
     hosts = Lookup.of(_host_rates(measured, rules).select("host", "host_failure_rate"))
     host_failed = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
     return hosts.join_to(measured, ["host"], "left").withColumn("kept", ~F.col("base_failed") & ~host_failed)
@@ -134,12 +135,12 @@ def quality_report(docs: DataFrame, host: Column, rules: Rules = PRODUCTION_RULE
     A null text is an empty one, and too short. A null host is unknown: its documents are judged alone and have no
     rate. Repeated rows count each time, doc_id may be null or repeat, and other columns are ignored.
     """
-    narrow = _measured(docs, host, rules).select(
-        F.col(own("doc_id")).alias("doc_id"), "host", *MEASURES, "base_failed", "rule_failed"
-    )
-    return _judged(stage(narrow), rules).select("doc_id", *MEASURES, *VERDICTS)
+    return _judged(_measured(docs, host, rules, F.col("doc_id")), rules).select("doc_id", *MEASURES, *VERDICTS)
 
 
 def keep_quality(docs: DataFrame, host: Column, rules: Rules = PRODUCTION_RULES) -> DataFrame:
-    """The rows that ``quality_report`` keeps, unchanged. Texts are measured twice rather than stored in between."""
-    return unwrap(_judged(_measured(docs, host, rules), rules).where("kept"))
+    """The rows that ``quality_report`` keeps, with all their columns unchanged."""
+    content = fingerprint(host, F.col("text"))
+    judged = _judged(_measured(docs, host, rules, content.alias("content")), rules)
+    rejected = Lookup.of(judged.where("not kept").select("content").distinct())
+    return unwrap(rejected.join_to(wrap(docs, content=content), ["content"], "left_anti"))

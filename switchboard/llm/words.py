@@ -29,3 +29,13 @@ def word_windows(words: Column, width: int) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def window_hashes(words: Column, width: int) -> Column:
+    """A hash of every run of ``width`` consecutive words, for a power of two. Each pass doubles the runs."""
+
+    def doubled(hashes: Column, reach: int) -> Column:
+        count = F.greatest(F.size(hashes) - reach, F.lit(0))
+        return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, reach + 1, count), lambda a, b: F.xxhash64(a, b))
+
+    return words if width == 1 else let(window_hashes(words, width // 2), lambda half: doubled(half, width // 2))
