@@ -5,13 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import uuid
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from switchboard.errors import ConfigError, ParameterError
 from switchboard.jobs import JOBS
-from switchboard.operators.queues import FILTER_PATTERNS
 from switchboard.session import build_session
 
 
@@ -20,15 +17,13 @@ def _text_or_none(text: str) -> str | None:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """The functions' fixed defaults are for trials. Here a run has its own stamp, no filter, and must name its day."""
-    own = {"run_id": str(uuid.uuid4()), "run_time": datetime.now(UTC).isoformat(), **dict.fromkeys(FILTER_PATTERNS)}
-    required = parameter.default is parameter.empty or (parameter.name == "day" and parameter.default is not None)
+    required = parameter.default is parameter.empty
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        type=int if parameter.annotation == "int" else _text_or_none,
+        type=_text_or_none,
         nargs="+" if parameter.annotation == "Sequence[str]" else None,
         required=required,
-        default=None if required else own.get(parameter.name, parameter.default),
+        default=None if required else parameter.default,
         help="required" if required else "default: %(default)s",
     )
 

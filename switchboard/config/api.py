@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
+import copy
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,6 +24,8 @@ KINDS_IN_ALL = ("conversation", "survey", "transcript_session")
 CATALOG_GROUPS = ("direct", "status")
 # Stands where the worker that makes the calls puts its credential. Payloads never hold a real one.
 ACCESS_TOKEN_PLACEHOLDER = "TOKEN"
+# The files with fixed names, which are read together. They name the endpoint files.
+_MAIN_FILES = [f"api/{name}.json" for name in ("aliases", "connection", "core", "flows", "output", "servers", "stages")]
 
 
 @dataclass(frozen=True)
@@ -39,13 +41,24 @@ class Flow:
 
 
 class ApiConfig:
-    """The ``api/`` files. Each is checked on first use, so a job depends only on those it needs."""
+    """The ``api/`` files. Each is checked on first use, so a job depends only on those it needs.
 
-    def __init__(self, files: Mapping[str, str | None]):
-        self._files = files
+    ``read`` gives the texts of those of the keys asked for that exist. No other file is ever read.
+    """
+
+    def __init__(self, read: Callable[[Collection[str]], Mapping[str, str | None]]):
+        self._read = read
+        self._asked: set[str] = set()
+        self._files: dict[str, str | None] = {}
+
+    def _fetch(self, keys: Iterable[str]) -> None:
+        if new := {*keys, *_MAIN_FILES} - self._asked:
+            self._files |= self._read(sorted(new))
+            self._asked |= new
 
     def document(self, key: str, members: type | None = None) -> dict:
         """One file's JSON object, optionally with all its members checked for a type."""
+        self._fetch([key])
         if key not in self._files:
             raise ConfigError(f"{key} is absent")
         document = parse_object(self._files[key], key)
@@ -74,7 +87,9 @@ class ApiConfig:
         return member(connection, "base_url", str), {name: member(headers, name, str) for name in headers}
 
     def with_servers(self, added: Mapping[str, dict]) -> ApiConfig:
-        return ApiConfig({**self._files, "api/servers.json": json.dumps({**self.servers, **added})})
+        extended = copy.copy(self)
+        extended.servers = {**self.servers, **added}
+        return extended
 
     def endpoint_files(self, groups: Iterable[str] | None = None) -> list[str]:
         """The distinct files that the given groups name, or that all groups do."""
@@ -84,6 +99,7 @@ class ApiConfig:
             if core.get(group) is None:
                 raise ConfigError(f"api/core.json has no group {group!r}")
             keys.update(names(core[group], f"group {group}"))
+        self._fetch(keys)
         for key in keys:
             self.document(key, dict)
         return sorted(keys)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from switchboard.config.files import expect, member, names, parse_object
 from switchboard.config.technical import (
@@ -28,7 +29,7 @@ TRANSFORMATIONS = ("trim", "uppercase", "remove_accents")
 ATTRIBUTE_COLUMNS = ("atributo_nombre", "atributo_tipo", "atributo_posicion", "atributo_valor")
 OUTPUTS = ("core", "atts")
 # Columns that the loads add to the refined tables themselves.
-RESERVED_NAMES = ("contract_key", "file_key", "run_hour", "year", "month", "day")
+RESERVED_NAMES = ("contract_key", "file_key", "run_id", "run_hour", "key_id", "year", "month", "day")
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,11 @@ class BusinessColumn:
     def data_type(self) -> str:
         return STORED_TYPES.get(self.type, "string")
 
+    @property
+    def field(self) -> str:
+        """Where records hold this column. Contracts share a field only if they agree in its exact name and type."""
+        return f"{self.name}_{zlib.crc32(f'{self.name} {self.type}'.encode()):08x}"
+
 
 @dataclass(frozen=True)
 class Deduplication:
@@ -85,6 +91,10 @@ class Contract:
     quality_checks: tuple[tuple[str, str], ...]
     encrypted: tuple[str, ...]
 
+    @cached_property
+    def fields(self) -> dict[str, BusinessColumn]:
+        return {column.field: column for column in self.columns.values()}
+
 
 @dataclass(frozen=True)
 class ContractSet:
@@ -96,13 +106,24 @@ class ContractSet:
     def __iter__(self) -> Iterator[Contract]:
         return iter(self.valid)
 
+    @cached_property
+    def fields(self) -> dict[str, BusinessColumn]:
+        """Every field of the contracts' records, with one of the columns that it holds."""
+        return {field: column for contract in self for field, column in contract.fields.items()}
+
     @property
-    def column_types(self) -> dict[str, str]:
-        """The contract type of every business column that any of the contracts declares."""
-        return {column.name: column.type for contract in self for column in contract.columns.values()}
+    def column_names(self) -> list[str]:
+        """The business columns' names, with one spelling of those that differ only in case."""
+        return list({column.name.lower(): column.name for column in self.fields.values()}.values())
+
+    def declared(self, name: str) -> list[BusinessColumn]:
+        """The different ways in which the contracts declare a column of this name, in any case."""
+        return [column for column in self.fields.values() if column.name.lower() == name.lower()]
 
     def data_type(self, name: str) -> str:
-        return STORED_TYPES.get(self.column_types.get(name), "string")
+        """A column's type in a result over all the contracts: text, unless they agree in another."""
+        types = {column.data_type for column in self.declared(name)}
+        return types.pop() if len(types) == 1 else "string"
 
     def not_empty(self) -> ContractSet:
         """For jobs whose result takes its columns from the contracts, and so needs at least one."""
@@ -115,24 +136,14 @@ class ContractSet:
 
 
 def parse_contracts(files: Mapping[str, str | None]) -> ContractSet:
-    """Validate each contract on its own, so that a broken one never stops the others.
-
-    Contracts share one scan and often their tables, so a column name must mean one type. A contract
-    that disagrees with most others is set aside; it can still run pinned.
-    """
+    """Validate each contract on its own, so that none has any bearing on another."""
     valid, broken = [], {}
     for key, text in files.items():
         try:
             valid.append(parse_contract(key, text))
         except ConfigError as error:
             broken[key] = str(error)
-    declarations = [(each.key, column.name, column.type) for each in valid for column in each.columns.values()]
-    rarest_first = reversed(Counter((name, kind) for _, name, kind in declarations).most_common())
-    usual = {name.lower(): (name, kind) for (name, kind), _ in rarest_first}
-    for key, name, kind in declarations:
-        if (name, kind) != usual[name.lower()]:
-            broken[key] = "other contracts declare {} as {}".format(*usual[name.lower()])
-    return ContractSet(tuple(each for each in valid if each.key not in broken), broken)
+    return ContractSet(tuple(valid), broken)
 
 
 def parse_contract(key: str, text: str | None) -> Contract:

@@ -5,25 +5,14 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from switchboard.errors import ConfigError
 from switchboard.functions.text import BYTE_ORDER_MARK
 
-MAX_FILES = 1000
-MAX_FILE_BYTES = 512 * 1024
-
 
 def collect_config(files: DataFrame) -> dict[str, str | None]:
-    """Each file's text by its key. More or larger files than hand-kept ones can be are refused."""
-    too_large = F.octet_length("body") > MAX_FILE_BYTES
-    rows = files.select("file_key", too_large, F.when(~too_large, F.col("body"))).take(MAX_FILES + 1)
-    if len(rows) > MAX_FILES:
-        raise ConfigError(f"more than {MAX_FILES} configuration files")
-    oversized = [key for key, is_oversized, _ in rows if is_oversized]
-    if oversized:
-        raise ConfigError(f"configuration files over {MAX_FILE_BYTES} bytes: {oversized}")
-    return {key: body for key, _, body in sorted(rows)}
+    """Each file's text by its key, in the order of the keys."""
+    return dict(sorted(files.select("file_key", "body").collect()))
 
 
 def _refuse_constant(name: str) -> None:

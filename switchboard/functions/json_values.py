@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.text import trim, without_bom
 
+# The largest VARIANT that Spark can hold.
+MAX_DOCUMENT_BYTES = 128 << 20
 _END_MARK = "switchboard:end-of-text"
 
 
@@ -43,11 +45,17 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def with_document(files: DataFrame, shape: str) -> DataFrame:
-    """Replace ``body`` by ``readable`` and ``document``, which is null unless the body fits ``shape``."""
+    """Replace ``body`` by ``document``, which is null unless the body fits ``shape``, and by its ``fault``.
+
+    That is 'unreadable' or 'too_large' for a body that gave no JSON value, and else null.
+    """
     parsed = F.col("body")
     intact = is_intact(parsed)
-    files = files.withColumn("body", envelope(without_bom(F.col("body"))))
-    return evaluated_once(files, readable=intact, document=F.when(intact, contents(parsed, shape))).drop("body")
+    fault = F.when(F.octet_length("body") > MAX_DOCUMENT_BYTES, "too_large").otherwise("unreadable")
+    files = files.withColumns({"fault_if_any": fault, "body": envelope(without_bom(F.col("body")))})
+    return evaluated_once(
+        files, fault=F.when(~intact, F.col("fault_if_any")), document=F.when(intact, contents(parsed, shape))
+    ).drop("body", "fault_if_any")
 
 
 def reshape(value: Column, shape: str) -> Column:
@@ -104,21 +112,11 @@ def json_type(value: Column) -> Column:
     )
 
 
-def json_list(elements: Column) -> Column:
-    """The JSON text of a list, from an array of its elements' JSON texts."""
-    return F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
-
-
-def _unclosed(json_object: Column) -> Column:
+def unclosed(json_object: Column) -> Column:
+    """The JSON text of an object without its last brace, so that more members can follow."""
     return F.regexp_replace(json_object, r"\}\z", "")
 
 
 def merge_objects(left: Column, right: Column) -> Column:
     """The JSON text of one object with the members of two non-empty ones."""
-    return F.concat(_unclosed(left), F.lit(","), F.substr(right, F.lit(2)))
-
-
-def with_members(json_object: Column, **members: Column | str) -> Column:
-    """Add members to the JSON text of a non-empty object. Their values are JSON text, and are not parsed again."""
-    added = (part for name, value in members.items() for part in (F.lit(f',"{name}":'), value))
-    return F.concat(_unclosed(json_object), *added, F.lit("}"))
+    return F.concat(unclosed(left), F.lit(","), F.substr(right, F.lit(2)))

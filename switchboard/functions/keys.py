@@ -40,6 +40,13 @@ def day_folders(day: date) -> str:
     return f"year={day.year:04}/month={day.month:02}/day={day.day:02}"
 
 
+def day_folder_of(root: str, organization_id: Column, day: Column) -> Column:
+    """How the keys of an organization's download of a day start; null unless its id is like ``org-N``."""
+    number = F.when(organization_id.startswith("org-"), F.substr(organization_id, F.lit(len("org-") + 1)))
+    dated = F.format_string("/year=%04d/month=%02d/day=%02d/", F.year(day), F.month(day), F.day(day))
+    return F.concat(F.lit(f"{root}/org_id="), number, dated)
+
+
 def event_file_key(organization_id: Column, event_id: Column) -> Column:
     number = F.substring_index(organization_id, "-", -1)
     return F.concat(F.lit("events/org_id="), number, F.lit("/"), event_id, F.lit(".json"))

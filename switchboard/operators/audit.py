@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
+from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.config.contracts import ATTRIBUTE_COLUMNS, ContractSet, OutputColumn
+from switchboard.config.contracts import ATTRIBUTE_COLUMNS, BusinessColumn, ContractSet, OutputColumn
 from switchboard.config.technical import Input, TechnicalColumn, evaluation_levels
 from switchboard.functions.keys import file_name
 from switchboard.functions.literals import lookup
 from switchboard.functions.text import joined_hash, null_text
-from switchboard.functions.times import format_time
-from switchboard.operators.records import per_contract, text_of, value_of
+from switchboard.functions.times import format_time, time_parameter
+from switchboard.operators.frames import quoted, rebalanced
+from switchboard.operators.records import field_text, per_contract, text_of, value_of
 
-# The run that rows are stamped with unless a job is given another; being fixed, it makes trials repeatable.
-RUN_ID = "run-1"
-RUN_TIME = "2026-03-10T06:00:00Z"
 # Both refined tables also say which contract and file a row comes from.
 LINEAGE = ["contract_key", "file_key"]
 
 
+def run_stamp(run_id: str | None = None, run_time: datetime | str | None = None) -> tuple[str, datetime]:
+    """The id and time that a run stamps its rows with: those given, or else a fresh id and the present."""
+    return run_id or str(uuid.uuid4()), datetime.now(UTC) if run_time is None else time_parameter(run_time)
+
+
 def _slot(name: str) -> str:
     """The working column of a technical column, whose own name may be any text."""
     return f"technical_{name.encode().hex()}"
@@ -82,37 +88,43 @@ def with_technical_columns(records: DataFrame, contracts: ContractSet) -> DataFr
 def _attributes(contracts: ContractSet) -> Column:
     """A struct per business column: name, type, position and value. Without a position it is not the contract's."""
 
-    def describe(name: str, column_type: str) -> Column:
-        position = per_contract(
-            contracts, lambda each: each.columns[name].position if name in each.columns else None, F.lit
-        )
-        return F.struct(F.lit(name), F.lit(column_type), position.cast("bigint"), text_of(contracts, name))
+    def describe(column: BusinessColumn) -> Column:
+        field = column.field
+        positions = {each.key: each.fields[field].position for each in contracts if field in each.fields}
+        position = per_contract(contracts, lambda each: positions.get(each.key), F.lit)
+        return F.struct(F.lit(column.name), F.lit(column.type), position.cast("bigint"), field_text(column))
 
     shape = "struct<{}:string, {}:string, {}:bigint, {}:string>".format(*ATTRIBUTE_COLUMNS)
-    return F.array(*(describe(name, kind).cast(shape) for name, kind in contracts.column_types.items()))
+    return F.array(*(describe(column).cast(shape) for column in contracts.fields.values()))
 
 
-def output_rows(stamped: DataFrame, contracts: ContractSet, output: str, *kept: str) -> DataFrame:
+def output_rows(
+    stamped: DataFrame, contracts: ContractSet, output: str, folders: Sequence[str], *kept: str
+) -> DataFrame:
     """The rows of the output 'core' (one per record) or 'atts' (one per record and business column).
 
+    They are rebalanced by the columns that name their ``folders``, while they are still one row per record.
     The contracts must agree in the names and types of that output's columns.
     """
 
     def value(column: OutputColumn) -> Column:
         if column.origin in ("source", "constant"):
             return value_of(contracts, column.name)
-        if column.origin == "attribute":
-            return F.col(column.name)
         text = _slot(column.name) if column.origin == "technical" else "null"
         return F.expr(f"try_cast({text} as {column.data_type})")
 
-    if output == "atts":
-        stamped = stamped.select("*", F.inline(_attributes(contracts))).where("atributo_posicion is not null")
-    columns = (
+    layout = contracts.valid[0].outputs[output].columns
+    of_record = [
         per_contract(contracts, lambda each, n=place: each.outputs[output].columns[n], value).alias(column.name)
-        for place, column in enumerate(contracts.valid[0].outputs[output].columns)
-    )
-    return stamped.select(*LINEAGE, *columns, *kept)
+        for place, column in enumerate(layout)
+        if column.origin != "attribute"
+    ]
+    if output == "core":
+        return rebalanced(stamped.select(*LINEAGE, *of_record, *kept), folders)
+    records = stamped.select(*LINEAGE, *of_record, *kept, _attributes(contracts).alias("all attributes"))
+    gathered = rebalanced(records, [name for name in folders if name not in ATTRIBUTE_COLUMNS])
+    rows = gathered.select("*", F.inline("all attributes")).where("atributo_posicion is not null")
+    return rows.selectExpr(*LINEAGE, *(quoted(column.name) for column in layout), *kept)
 
 
 def widen(attributes: DataFrame, contracts: ContractSet) -> DataFrame:
@@ -120,12 +132,12 @@ def widen(attributes: DataFrame, contracts: ContractSet) -> DataFrame:
     value = F.col("atributo_valor")
     # A group is one record, and so has no more rows than its contract has columns.
     gathered = attributes.groupBy(*LINEAGE).agg(
-        F.map_from_entries(F.collect_list(F.struct("atributo_nombre", value))).alias("values"),
+        F.map_from_entries(F.collect_list(F.struct(F.lower("atributo_nombre"), value))).alias("values"),
         F.count("*").cast("int").alias("attributes"),
         F.count_if(value.isNull()).cast("int").alias("null_attributes"),
     )
     typed = (
-        f"cast(try_element_at(values, '{name}') as {contracts.data_type(name)}) as `{name}`"
-        for name in contracts.column_types
+        f"cast(try_element_at(values, lower('{name}')) as {contracts.data_type(name)}) as `{name}`"
+        for name in contracts.column_names
     )
     return gathered.selectExpr(*LINEAGE, *typed, "attributes", "null_attributes")

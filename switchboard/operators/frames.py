@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
@@ -36,6 +37,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_as_text_where_types_differ(frames: Sequence[DataFrame]) -> DataFrame:
+    types = Counter(name for name, _ in {(name.lower(), kind) for frame in frames for name, kind in frame.dtypes})
+    return union_all(
+        frame.withColumns({name: F.col(name).cast("string") for name in frame.columns if types[name.lower()] > 1})
+        for frame in frames
+    )
+
+
+def rebalanced(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Gather the rows of each folder that they will be written to, and split large folders, so files follow size."""
+    return rows.hint("rebalance", *folders)
+
+
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The UTC days that occur in a column, in order. Their number is bounded by the calendar."""
     days = rows.select(F.to_date(column)).dropna().distinct()

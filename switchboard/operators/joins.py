@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -43,11 +43,20 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
-        staged, size = stage_measured(rows, _hashed_bytes())
-        return cls(staged, size == 0, size <= _broadcast_limit(rows))
+        return cls.measuring(rows)[0]
+
+    @classmethod
+    def measuring(cls, rows: DataFrame, *aggregates: Column) -> tuple:
+        """The lookup of ``rows``, followed by the values of further ``aggregates`` over them."""
+        staged, size, *values = stage_measured(rows, _hashed_bytes(), *aggregates)
+        return cls(staged, size == 0, size <= _broadcast_limit(rows)), *values
+
+    def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> Lookup:
+        """This side with rows or columns left out or renamed, which makes it no larger than it was measured."""
+        return replace(self, rows=change(self.rows))
 
     def named(self, *columns: str) -> Lookup:
-        return replace(self, rows=self.rows.toDF(*columns))
+        return self.narrowed(lambda rows: rows.toDF(*columns))
 
     @property
     def side(self) -> DataFrame:
@@ -77,9 +86,15 @@ def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
-def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match ``keys`` in all its columns. Given few keys, wide rows are dropped where they are read."""
-    return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
+def only_keys(files: DataFrame, keys: Lookup, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``parse`` makes of the files that match the distinct ``keys``, whose columns it must keep.
+
+    No file is shuffled. Too many keys to broadcast filter by their Bloom words, and are joined to the parsed rows.
+    That join is an inner one, because Catalyst would push a semi join down to the files.
+    """
+    if keys.is_small:
+        return parse(files.join(keys.side, keys.rows.columns, "left_semi"))
+    return parse(probably_among(files, keys.rows)).join(keys.rows, keys.rows.columns)
 
 
 def salted_join(

@@ -11,28 +11,31 @@ Every id source ends in the same long frame, with one row per id:
 
 The optional columns are listed in ``_DEFAULTS``.
 
-A payload holds the sorted ids of one run, flow, organization and use case. No row ever holds more than
-a page of them: a longer payload names its further pages, each a complete request, under ``continued_in``.
+A payload is one JSON document with all sorted ids of one run, flow, organization and use case, and all ids of the
+run's unserved organizations. Its text is made in *parts* of bounded size, which many tasks sort and render.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchboard.config.api import ApiConfig, Flow
-from switchboard.functions.json_values import json_list, merge_objects, with_members
+from switchboard.functions.json_values import merge_objects, unclosed
 from switchboard.functions.keys import server_key
 from switchboard.functions.literals import lookup
-from switchboard.operators.frames import constant_frame, union_all
-from switchboard.operators.joins import MAX_BROADCAST_BYTES
-from switchboard.operators.ranking import paginate
+from switchboard.operators.frames import union_all
+from switchboard.operators.joins import Lookup
+from switchboard.operators.ranking import in_chunks
 
-PAGE_SIZE_SETTING = "spark.switchboard.payload.pageSize"
-PAGE_SIZE = 100_000
+# The most ids in one part of a payload's text. It has no bearing on that text.
+IDS_PER_PART = 20_000
+# What identifies a payload among those of an execution.
+PAYLOAD = ["run_key", "payload_location", "caso_uso_nombre"]
 
 _DEFAULTS = {
     "second_id": "cast(null as string)",
@@ -47,12 +50,15 @@ _DEFAULTS = {
     "folder": "cast(null as string)",
 }
 _USE_CASE = ("caso_uso_nombre", "bucket_nombre", "prefix_nombre")
+_ITEM = "struct(id_kind, if(second_first, second_id, null) as lead, first_id, second_id, unit_pair) as item"
 _ITEM_AS_JSON = """case
     when item.second_id is null then btrim(to_json(array(item.first_id)), '[]')
     when item.unit_pair then to_json(named_struct('managementUnitId', item.first_id, 'businessUnitId', item.second_id))
     else to_json(named_struct('conversationId', item.first_id, 'communicationId', item.second_id))
 end"""
-_FAILURES_LOCATION = "concat(tag, '/failed-', left(sha2(run_key, 256), 16), '.json')"
+_WITHOUT_NULLS = {"ignoreNullFields": "true"}
+# The sections of a payload's text.
+_HEADING, _FAILURES, _IDS = range(3)
 
 
 def for_flows(ids: DataFrame, flows: Iterable[Flow]) -> DataFrame:
@@ -76,150 +82,134 @@ def payload_location(tag: Column | str, name: Column | str, *folders: Column | s
     return F.concat(F.concat_ws("/", tag, *folders, name), F.lit(".json"))
 
 
-def _page_location(location: str, page: str = "page") -> str:
-    return f"format_string('%s.part-%05d.json', left({location}, length({location}) - length('.json')), {page})"
-
-
-def _further_pages(location: str, id_count: str, page_size: int) -> Column:
-    """On a first page, the locations of the other pages that so many ids need; else null."""
-    pages = f"sequence(2, ({id_count} - 1) div {page_size} + 1)"
-    return F.expr(
-        f"if(page = 1 and {id_count} > {page_size}, transform({pages}, n -> {_page_location(location, 'n')}), null)"
-    )
-
-
-def _pages(ids: DataFrame, api: ApiConfig, page_size: int) -> DataFrame:
-    """Each page's ``size`` and sorted ``ids`` as JSON. A run's unserved ids are one group, without ``payload``."""
-    payload = F.struct("organization_id", "id_kind", "tags", "folder", *_USE_CASE)
-    items = with_defaults(ids).select(
-        "run_key",
-        "run_date",
-        "organization_id",
-        F.when(api.is_served(), payload).alias("payload"),
-        F.expr("struct(id_kind, if(second_first, second_id, null) as lead, first_id, second_id, unit_pair) as item"),
-    )
-    in_order = F.expr(f"transform(sort_array(collect_list(item)), item -> {_ITEM_AS_JSON})")
-    return (
-        paginate(items, ["run_key", "payload"], ["organization_id", "item"], page_size)
-        .groupBy("run_key", "run_date", "organization_id", "payload", "page", "group_rows")
-        .agg(F.count("*").alias("size"), json_list(in_order).alias("ids"), F.collect_set("item.id_kind").alias("kinds"))
-    )
-
-
-def _templates(spark: SparkSession, api: ApiConfig) -> DataFrame:
-    """Every runnable flow's request templates for every server, broadcast if their size allows."""
-    rows = [
-        {
-            "tag": flow.tag,
-            "server_key": key,
-            "stages": ",".join(flow.stages),
-            "templates": json.dumps(api.request_templates(flow, server), separators=(",", ":")),
-        }
-        for flow in api.runnable
-        for key, server in api.servers.items()
-    ]
-    templates = constant_frame(spark, rows, "tag string, server_key string, stages string, templates string")
-    small = sum(len(row["templates"]) for row in rows) <= MAX_BROADCAST_BYTES
-    return templates.hint("broadcast" if small else "merge")
-
-
-def _served_pages(pages: DataFrame) -> DataFrame:
-    """One row per flow and page of a payload, with the payload's ``location`` and whole ``id_count``."""
-    by_flow = pages.where("payload is not null").selectExpr(
-        "*", "payload.folder", *(f"payload.{name}" for name in _USE_CASE), "explode(payload.tags) as tag"
-    )
-    return by_flow.withColumns(
-        {
-            "id_count": F.coalesce("group_rows", "size"),
-            "server_key": server_key("organization_id"),
-            "location": payload_location("tag", "organization_id", "folder"),
-        }
-    )
-
-
-def _unserved_pages(pages: DataFrame) -> DataFrame:
-    """One row per page of a run's failures and organization on it, with that ``failure`` as JSON text."""
-    heading = F.to_json(F.struct("organization_id", unserved_error().alias("error")))
-    failure = F.struct("organization_id", with_members(heading, ids="ids").alias("text"))
-    return pages.where("payload is null").withColumn("failure", failure)
-
-
-def _first_failures(unserved: DataFrame) -> DataFrame:
-    """The first page of each run's failures, and the counts over all its pages."""
-    return unserved.groupBy("run_key").agg(
-        F.min("page").alias("page"),
-        json_list(F.expr("sort_array(collect_list(if(page = 1, failure, null))).text")).alias("failures"),
-        F.count_distinct("organization_id").alias("failed_organizations"),
-        F.sum("size").alias("failed_id_count"),
-        F.expr("sort_array(array_distinct(flatten(collect_set(kinds)))) as failed_kinds"),
-    )
-
-
-def _further_failures(unserved: DataFrame, served: DataFrame) -> DataFrame:
-    """The later pages of each run's failures as documents, beside every flow that has a payload."""
-    failures = json_list(F.expr("sort_array(collect_list(failure)).text"))
-    pages = unserved.where("page > 1").groupBy("run_key", "run_date", "page").agg(failures.alias("failures"))
-    heading = F.expr("to_json(struct(tag, cast(run_date as string) as date))")
-    return pages.join(served.select("run_key", "tag").distinct(), "run_key").select(
-        "run_key",
-        "run_date",
-        "tag",
-        F.expr(f"{_page_location(_FAILURES_LOCATION)} as payload_location"),
-        "page",
-        with_members(heading, failed_organizations="failures").alias("document"),
-    )
-
-
-def _document() -> Column:
-    """The flat payload object. The use case and the links to further pages are left out where null.
-
-    ``failed_id_kinds`` appears only where the failed ids are not all of the payload's own kind.
-    """
-    heading = F.expr(
-        f"""struct(tag, cast(run_date as string) as date, organization_id, {", ".join(_USE_CASE)},
-                   continued_in, failed_organizations_continued_in,
-                   nullif(failed_kinds, array(payload.id_kind)) as failed_id_kinds)"""
-    )
-    request = merge_objects(F.to_json(heading, {"ignoreNullFields": "true"}), F.col("templates"))
-    return with_members(request, ids="ids", failed_organizations=F.expr("coalesce(failures, '[]')"))
-
-
-def payload_documents(ids: DataFrame, api: ApiConfig) -> DataFrame:
-    """One row per JSON ``document`` to be written for the staged ``ids``, with its manifest columns.
-
-    The rows with ``page`` 1 are the payloads. Each lists its run's unserved organizations with their ids,
-    so that they can be served later; a list longer than a page goes on in documents of its own.
-    """
-    page_size = int(ids.sparkSession.conf.get(PAGE_SIZE_SETTING, str(PAGE_SIZE)))
-    pages = _pages(ids, api, page_size)
-    served, unserved = _served_pages(pages), _unserved_pages(pages)
-    links = {
-        "continued_in": _further_pages("location", "id_count", page_size),
-        "failed_organizations_continued_in": _further_pages(_FAILURES_LOCATION, "failed_id_count", page_size),
+def _manifest(ids: DataFrame, api: ApiConfig) -> DataFrame:
+    """The windows here see one row per organization, kind and use case of a run, not its ids."""
+    sizes = ids.groupBy("run_key", "run_date", "organization_id", "id_kind", "tags", "folder", *_USE_CASE)
+    failed, run = ~api.is_served(), Window.partitionBy("run_key")
+    of_organization = F.sum("id_count").over(Window.partitionBy("run_key", "organization_id"))
+    failure = F.struct("organization_id", F.col("of_organization").alias("id_count"), unserved_error().alias("error"))
+    listed = {
+        "failures": F.sort_array(F.collect_set(F.when(failed, failure)).over(run)),
+        "failed_kinds": F.sort_array(F.collect_set(F.when(failed, F.col("id_kind"))).over(run)),
     }
-    payloads = (
-        # With the page in the key, the many pages of one large run do not meet in one task.
-        served.join(_first_failures(unserved), ["run_key", "page"], "left")
-        .join(_templates(ids.sparkSession, api), ["tag", "server_key"])
-        .withColumns(links)
-        .withColumn("document", _document())
-        .selectExpr(
+    return (
+        sizes.agg(F.count("*").alias("id_count"))
+        .repartition("run_key")
+        .withColumn("of_organization", of_organization)
+        .withColumns(listed)
+        .where(~failed)
+        .withColumn("tag", F.explode("tags"))
+        .select(
             "run_key",
             "run_date",
             "tag",
             "organization_id",
             *_USE_CASE,
-            f"if(page = 1, location, {_page_location('location')}) as payload_location",
-            "page",
-            "continued_in",
-            "stages",
+            payload_location("tag", "organization_id", "folder").alias("payload_location"),
+            lookup({flow.tag: ",".join(flow.stages) for flow in api.runnable}, F.col("tag")).alias("stages"),
             "id_count",
-            "coalesce(failed_organizations, 0) as failed_organizations",
-            "coalesce(failed_id_count, 0) as failed_id_count",
-            "document",
+            F.expr("cast(size(failures) as bigint) as failed_organizations"),
+            F.expr("aggregate(failures.id_count, 0L, (total, count) -> total + count) as failed_id_count"),
+            "failures",
+            F.expr("if(size(array_remove(failed_kinds, id_kind)) > 0, failed_kinds, null) as failed_id_kinds"),
         )
     )
-    return union_all([payloads, _further_failures(unserved, served)])
+
+
+def _parts(rows: DataFrame, section: int, *texts: Column) -> DataFrame:
+    place = F.struct(F.lit(section).alias("section"), "organization_id", "chunk")
+    return rows.select(*PAYLOAD, "run_date", place.alias("part"), F.concat_ws("", *texts).alias("text"))
+
+
+@dataclass(frozen=True)
+class Payloads:
+    """The payloads of some requested ids. They are counted at once, and rendered only when asked for."""
+
+    _ids: DataFrame
+    _api: ApiConfig
+    _most_ids: int
+    manifest: Lookup
+    """One row per payload: where it is, how large, and the run's ``failures`` by name; never its ids."""
+    _are_chosen: bool = False
+
+    @classmethod
+    def of(cls, ids: DataFrame, api: ApiConfig) -> Payloads:
+        """``ids`` should be staged, as they are read once to count and once to render."""
+        ids = with_defaults(ids)
+        manifest, most = Lookup.measuring(_manifest(ids, api), F.max(F.greatest("id_count", "failed_id_count")))
+        return cls(ids, api, most or 0, manifest)
+
+    def only(self, chosen: Lookup) -> Payloads:
+        """Just the payloads of the ``chosen`` rows of the manifest."""
+        return replace(self, manifest=chosen, _are_chosen=True)
+
+    def parts(self) -> DataFrame:
+        """Each payload's JSON ``text``, in rows to be joined in the order of ``part``."""
+        chunks, is_first, is_last = self._chunks(), F.col("chunk") == 1, F.col("is_last")
+        own = (
+            chunks.where("payload is not null")
+            .selectExpr("*", "payload.caso_uso_nombre", "explode(payload.tags) as tag")
+            .withColumn("payload_location", payload_location("tag", "organization_id", "payload.folder"))
+        )
+        if self._are_chosen:
+            own = own.join(self.manifest.side, ["run_key", "payload_location"], "left_semi")
+        # With the chunk in the key, the many chunks of one large organization do not meet in one task.
+        failed = (
+            self.manifest.rows.selectExpr(*PAYLOAD, "get(failures, 0).organization_id as first_failure", "failures")
+            .selectExpr(*PAYLOAD, "first_failure", "inline(failures)")
+            .selectExpr("*", f"explode(sequence(1, int((id_count - 1) div {IDS_PER_PART}) + 1)) as chunk")
+            .join(chunks.where("payload is null"), ["run_key", "organization_id", "chunk"])
+        )
+        opening = F.concat(unclosed(F.to_json(F.struct("organization_id", "error"))), F.lit(',"ids":['))
+        follows = F.col("organization_id") != F.col("first_failure")
+        return union_all(
+            [
+                _parts(self.manifest.rows.withColumn("chunk", F.lit(1)), _HEADING, self._heading()),
+                _parts(
+                    failed,
+                    _FAILURES,
+                    F.when(follows | ~is_first, ","),
+                    F.when(is_first, opening),
+                    F.col("ids"),
+                    F.when(is_last, "]}"),
+                ),
+                _parts(own, _IDS, F.when(is_first, '],"ids":[').otherwise(","), F.col("ids"), F.when(is_last, "]}")),
+            ]
+        )
+
+    def _chunks(self) -> DataFrame:
+        """The sorted ``ids`` as JSON elements, by chunk. Those of an unserved organization have no ``payload``."""
+        payload = F.when(self._api.is_served(), F.struct("id_kind", "tags", "folder", "caso_uso_nombre"))
+        items = self._ids.select("run_key", "run_date", "organization_id", payload.alias("payload"), F.expr(_ITEM))
+        # A run without any payload has none to list its ids in, and their number is not in the manifest.
+        listed = self.manifest.join_to(items, ["run_key"], "left_semi")
+        group = ["run_key", "run_date", "organization_id", "payload"]
+        in_order = F.expr(f"array_join(transform(sort_array(collect_list(item)), item -> {_ITEM_AS_JSON}), ',') as ids")
+        chunked = in_chunks(listed, group, ["item"], IDS_PER_PART, self._most_ids)
+        return chunked.groupBy(*group, "chunk", "is_last").agg(in_order)
+
+    def _heading(self) -> Column:
+        """A payload up to its first failure. The use case is left out where there is none.
+
+        ``failed_id_kinds`` appears only where the failed ids are not all of the payload's own kind.
+        """
+        templates = {
+            flow.tag: {
+                key: json.dumps(self._api.request_templates(flow, server), separators=(",", ":"))
+                for key, server in self._api.servers.items()
+            }
+            for flow in self._api.runnable
+        }
+        stages = F.try_element_at(lookup(templates, F.col("tag"), "map<string,string>"), server_key("organization_id"))
+        date = F.col("run_date").cast("string").alias("date")
+        named = F.to_json(F.struct("tag", date, "organization_id", *_USE_CASE, "failed_id_kinds"), _WITHOUT_NULLS)
+        return F.concat(unclosed(merge_objects(named, stages)), F.lit(',"failed_organizations":['))
+
+
+def whole_documents(parts: DataFrame) -> DataFrame:
+    """Each payload's text as one ``document``, for payloads that are known to fit in a row."""
+    in_order = F.expr("array_join(sort_array(collect_list(struct(part, text))).text, '') as document")
+    return parts.groupBy(*PAYLOAD, "run_date").agg(in_order)
 
 
 def id_counts(ids: DataFrame, api: ApiConfig) -> DataFrame:
@@ -228,19 +218,20 @@ def id_counts(ids: DataFrame, api: ApiConfig) -> DataFrame:
     return counts.withColumn("error", F.when(~api.is_served(), unserved_error()))
 
 
-def manifest_of(documents: DataFrame) -> DataFrame:
-    """One row per payload: where it is and how large, never its ids."""
-    return documents.where("page = 1").drop("page", "document")
-
-
 def id_lists(ids: DataFrame, api: ApiConfig) -> DataFrame:
-    """One flow's plain ids as a sorted array per run and organization, with the payload's location.
+    """One flow's staged plain ids as a sorted array per run and organization, with the payload's location.
 
-    This view is for looking at a run. An array is one row, so keep to the long frame for very large runs.
+    The ids are sorted in chunks, which are put into one row as the very last step. That row must fit in a task,
+    so this view is for looking at a run; its payload files have no such limit.
     """
-    served = api.is_served()
-    lists = ids.groupBy("run_key", "tags", "organization_id").agg(
-        F.sort_array(F.collect_list("first_id")).alias("ids"), F.count("*").alias("id_count")
+    served, group = api.is_served(), ["run_key", "tags", "organization_id"]
+    lists = (
+        in_chunks(ids, group, ["first_id"], IDS_PER_PART)
+        .groupBy(*group, "chunk")
+        .agg(F.sort_array(F.collect_list("first_id")).alias("ids"))
+        .groupBy(*group)
+        .agg(F.expr("flatten(sort_array(collect_list(struct(chunk, ids))).ids) as ids"))
     )
     location = F.when(served, payload_location(F.get("tags", 0), "organization_id"))
-    return lists.withColumns({"served": served, "payload_location": location}).drop("tags")
+    described = {"id_count": F.size("ids").cast("bigint"), "served": served, "payload_location": location}
+    return lists.withColumns(described).drop("tags")

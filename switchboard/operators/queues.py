@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from switchboard.errors import ParameterError
 from switchboard.functions.keys import catalog_organization
 from switchboard.functions.text import trim
-from switchboard.operators.joins import broadcast_if_small, probably_among
+from switchboard.operators.joins import Lookup, probably_among
 from switchboard.operators.ranking import best_rows
 from switchboard.operators.use_cases import DESTINATION, place_ids, use_case_name
-from switchboard.session import stage
 
 SEGMENT_START = "conversaciones_fecha_inicio"
 # What the catalog says of a queue, in the order that breaks ties between simultaneous segments.
@@ -43,11 +42,11 @@ def recorded_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_queues(catalog: DataFrame) -> DataFrame:
+def _ranked_queues(catalog: DataFrame) -> Lookup:
     """The catalog rows with recordings on, and a ``rank`` that sorts like all their ``QUEUE_COLUMNS``."""
     queues = catalog.where(records_calls()).select(F.lower("cola_id").alias("queue"), *QUEUE_COLUMNS)
     in_order = queues.orderBy(*map(F.asc_nulls_last, QUEUE_COLUMNS))
-    return stage(in_order.withColumn("rank", F.monotonically_increasing_id()))
+    return Lookup.of(in_order.withColumn("rank", F.monotonically_increasing_id()))
 
 
 def first_queues(
@@ -58,8 +57,8 @@ def first_queues(
     This is an aggregation rather than a window, so a conversation with very many segments sends one row
     per task, and that row holds the queue's rank rather than its five texts.
 
-    ``wanted`` is a staged frame with the only ``conversacion_id`` values of interest. If they are few,
-    other conversations' segments are dropped before the shuffle.
+    ``wanted`` is a staged frame with the only ``conversacion_id`` values of interest. Nearly all other
+    conversations' segments are then dropped before the shuffle.
     """
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", order_column) or order_column not in segments.columns:
         raise ParameterError(f"{order_column!r} is no plain column of the segments")
@@ -70,11 +69,10 @@ def first_queues(
     )
     if wanted is not None:
         visits = probably_among(visits, wanted.select("conversacion_id"))
-    queues = broadcast_if_small(_ranked_queues(catalog))
-    matches = visits.join(queues, "queue").select("conversacion_id", "segment_start", "rank")
+    queues = _ranked_queues(catalog)
+    matches = queues.join_to(visits, ["queue"]).select("conversacion_id", "segment_start", "rank")
     return (
-        best_rows(matches, ["conversacion_id"], [("segment_start", False), ("rank", False)])
-        .join(queues, "rank")
+        queues.join_to(best_rows(matches, ["conversacion_id"], [("segment_start", False), ("rank", False)]), ["rank"])
         .withColumn("organization_id", catalog_organization(F.col("organizacion_id")))
         .drop("organizacion_id", "queue", "rank")
     )

@@ -50,8 +50,8 @@ def best_rows(
     return best.select(*key, "_best.*", *best.columns[len(key) + 1 :])
 
 
-def _has_group_over(rows: DataFrame, group: Sequence[str], size: int) -> bool:
-    return not rows.groupBy(*group).count().where(F.col("count") > size).isEmpty()
+def _largest_group(rows: DataFrame, group: Sequence[str]) -> int:
+    return max((row["count"] for row in rows.groupBy(*group).count().orderBy(F.desc("count")).take(1)), default=0)
 
 
 def _number_in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -85,22 +85,23 @@ def number_rows(
 
     A window sorts a whole group in one task, so it is used only if every group is small.
     """
-    if _has_group_over(rows, group, max_group_rows):
+    if _largest_group(rows, group) > max_group_rows:
         return _number_in_slices(rows, group, order).drop("group_rows")
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position.cast("bigint"))
 
 
-def paginate(rows: DataFrame, group: Sequence[str], order: Sequence[str], page_size: int) -> DataFrame:
-    """Cut each group of the staged ``rows`` into consecutive pages of at most ``page_size`` rows.
+def in_chunks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int, largest_group: int | None = None
+) -> DataFrame:
+    """Cut each group of the staged ``rows`` into chunks of ``size`` rows, and add ``chunk``, from 1, and ``is_last``.
 
-    Adds ``page``, from 1, and the size of the group as ``group_rows``. When every group fits on one page
-    nothing is sorted or counted, and ``group_rows`` is null.
+    When the ``largest_group``, which is measured unless it is known, fits in one chunk, nothing is sorted.
     """
-    if not _has_group_over(rows, group, page_size):
-        return rows.selectExpr("*", "1 as page", "cast(null as bigint) as group_rows")
-    page = F.expr(f"cast((position - 1) div {int(page_size)} + 1 as int)")
-    return _number_in_slices(rows, group, order).withColumn("page", page).drop("position")
+    if (_largest_group(rows, group) if largest_group is None else largest_group) <= size:
+        return rows.selectExpr("*", "1 as chunk", "true as is_last")
+    chunked = _number_in_slices(rows, group, order).withColumn("chunk", F.expr(f"int((position - 1) div {size}) + 1"))
+    return chunked.selectExpr("*", f"chunk * {size}L >= group_rows as is_last").drop("position", "group_rows")
 
 
 def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:

@@ -13,18 +13,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.config.contracts import Contract, ContractSet
+from switchboard.config.contracts import BusinessColumn, Contract, ContractSet
 from switchboard.functions.json_values import as_string, as_text, cast_integer, is_given, with_document
-from switchboard.functions.literals import by_case, lookup
+from switchboard.functions.literals import by_case, is_among, lookup
 from switchboard.functions.text import apply_rules, null_text
 from switchboard.functions.times import format_time, parse_time
 from switchboard.operators.ranking import rank_key
+from switchboard.session import stage
 
 # The casts that can refuse a value. Every other type takes any value.
 _STRICT_CASTS = {"integer": cast_integer, "timestamp": lambda value: parse_time(as_text(value))}
 _FILE_PROBLEM = """array(named_struct(
-    'column_name', '', 'reason', if(readable, 'not_object', 'unreadable'), 'raw_value', cast(null as string)))"""
-_STATUS = "case when not readable then 'unreadable' when size(problems) > 0 then 'unsound' else 'sound' end"
+    'column_name', '', 'reason', coalesce(fault, 'not_object'), 'raw_value', cast(null as string)))"""
+_STATUS = "case when fault is not null then 'unreadable' when size(problems) > 0 then 'unsound' else 'sound' end"
 
 
 def per_contract(
@@ -39,27 +40,37 @@ def per_contract(
 
 def record_type(contracts: ContractSet) -> str:
     """The type of ``record``, the struct of all the contracts' business columns."""
-    return "struct<" + ", ".join(f"`{name}`:{contracts.data_type(name)}" for name in contracts.column_types) + ">"
+    return "struct<" + ", ".join(f"`{field}`:{column.data_type}" for field, column in contracts.fields.items()) + ">"
 
 
-def value_of(contracts: ContractSet, name: str) -> Column:
-    """A business column of ``record``; null if no contract declares it."""
-    return F.col(f"record.`{name}`") if name in contracts.column_types else null_text()
+def field_value(column: BusinessColumn) -> Column:
+    return F.col(f"record.`{column.field}`")
 
 
-def values_of(contracts: ContractSet, *names: str) -> list[Column]:
-    return [value_of(contracts, name).alias(name) for name in names]
+def field_text(column: BusinessColumn) -> Column:
+    """A business value as the text that hashes and attribute rows use."""
+    return format_time(field_value(column)) if column.type == "timestamp" else field_value(column).cast("string")
 
 
 def text_of(contracts: ContractSet, name: str) -> Column:
-    """A business value as the text that hashes and attribute rows use."""
-    value = value_of(contracts, name)
-    return format_time(value) if contracts.column_types.get(name) == "timestamp" else value.cast("string")
+    """A business column as text, by the type that each row's own contract gives it; null if none declares it."""
+    return F.coalesce(*map(field_text, contracts.declared(name)), null_text())
+
+
+def value_of(contracts: ContractSet, name: str) -> Column:
+    """A business column of ``record``, in the type that ``ContractSet.data_type`` names."""
+    if contracts.data_type(name) == "string":
+        return text_of(contracts, name)
+    return F.coalesce(*map(field_value, contracts.declared(name)))
+
+
+def values_of(contracts: ContractSet, *names: str) -> list[Column]:
+    return [value_of(contracts, name).alias(name) for name in names]
 
 
-def _raw_value(contracts: ContractSet, name: str) -> Column:
-    """The JSON value behind a business column: a member of the file, or the contract's constant."""
-    declared = {each.key: each.columns[name] for each in contracts if name in each.columns}
+def _raw_value(contracts: ContractSet, field: str) -> Column:
+    """The JSON value behind a field: a member of the file, the contract's constant, or null for other contracts."""
+    declared = {each.key: each.fields[field] for each in contracts if field in each.fields}
     sources = {key: column.source_column for key, column in declared.items() if column.source_column}
     constants = {key: json.loads(column.default_json) for key, column in declared.items() if key not in sources}
     choices = []
@@ -70,30 +81,34 @@ def _raw_value(contracts: ContractSet, name: str) -> Column:
     return F.coalesce(*choices)
 
 
-def _cast(raw: Column, column_type: str) -> Column:
+def _cast(column: BusinessColumn) -> Column:
     """The typed value. Of a ``json`` column this is only a bare string, the one case that rules can change."""
-    return {**_STRICT_CASTS, "json": as_string}.get(column_type, as_text)(raw)
+    return {**_STRICT_CASTS, "json": as_string}.get(column.type, as_text)(F.col(f"raw_{column.field}"))
 
 
-def _transformed(contracts: ContractSet, name: str, column_type: str) -> Column:
-    raw, typed = F.col(f"raw_{name}"), F.col(f"typed_{name}")
-    if column_type in _STRICT_CASTS:
+def _transformed(contracts: ContractSet, column: BusinessColumn) -> Column:
+    field = column.field
+    raw, typed = F.col(f"raw_{field}"), F.col(f"typed_{field}")
+    if column.type in _STRICT_CASTS:
         return typed
     text = per_contract(
-        contracts, lambda each: each.columns[name].rules if name in each.columns else None, partial(apply_rules, typed)
+        contracts, lambda each: each.fields[field].rules if field in each.fields else None, partial(apply_rules, typed)
     )
-    if column_type != "json":
+    if column.type != "json":
         return text
     return F.when(is_given(raw), F.to_json(F.coalesce(text.cast("variant"), raw)))
 
 
-def _cast_problem(name: str, column_type: str) -> Column:
-    raw = F.col(f"raw_{name}")
+def _cast_problem(contracts: ContractSet, column: BusinessColumn) -> Column:
+    """Only a file's own value can be a problem. A constant that does not fit its type is just null."""
+    field = column.field
+    raw = F.col(f"raw_{field}")
+    reading = (each.key for each in contracts if field in each.fields and each.fields[field].source_column)
     shown = F.coalesce(as_string(raw), F.regexp_substr(as_text(raw), F.lit(r"\A-?\d+\z")))
     problem = F.struct(
-        F.lit(name).alias("column_name"), F.lit(f"bad_{column_type}").alias("reason"), shown.alias("raw_value")
+        F.lit(column.name).alias("column_name"), F.lit(f"bad_{column.type}").alias("reason"), shown.alias("raw_value")
     )
-    return F.when(is_given(raw) & F.isnull(f"typed_{name}"), problem)
+    return F.when(is_given(raw) & F.isnull(f"typed_{field}") & is_among(F.col("contract_key"), reading), problem)
 
 
 def business_records(files: DataFrame, contracts: ContractSet) -> DataFrame:
@@ -102,14 +117,14 @@ def business_records(files: DataFrame, contracts: ContractSet) -> DataFrame:
     ``record`` holds the business columns. ``status`` is 'unreadable', 'unsound' for a file that is no
     object or has an uncastable value, or 'sound'. ``problems`` lists everything that is wrong.
     """
-    types = contracts.column_types
-    strict = [_cast_problem(name, kind) for name, kind in types.items() if kind in _STRICT_CASTS]
+    fields = contracts.fields
+    strict = [_cast_problem(contracts, column) for column in fields.values() if column.type in _STRICT_CASTS]
     problems = F.when(F.isnull("document"), F.expr(_FILE_PROBLEM)).otherwise(F.array_compact(F.array(*strict)))
-    record = F.struct(*(_transformed(contracts, name, kind).alias(name) for name, kind in types.items()))
+    record = F.struct(*(_transformed(contracts, column).alias(field) for field, column in fields.items()))
     return (
         with_document(files, "map<string,variant>")
-        .select("*", *(_raw_value(contracts, name).alias(f"raw_{name}") for name in types))
-        .select("*", *(_cast(F.col(f"raw_{name}"), kind).alias(f"typed_{name}") for name, kind in types.items()))
+        .select("*", *(_raw_value(contracts, field).alias(f"raw_{field}") for field in fields))
+        .select("*", *(_cast(column).alias(f"typed_{field}") for field, column in fields.items()))
         .withColumn("problems", problems)
         .select(
             "contract_key", "file_key", "landed_at", F.expr(f"{_STATUS} as status"), "problems", record.alias("record")
@@ -124,7 +139,7 @@ def sound(records: DataFrame) -> DataFrame:
 def problem_rows(records: DataFrame) -> DataFrame:
     """One row per problem. An unreadable file is merely skipped; anything else fails a strict load."""
     rows = records.select("contract_key", "file_key", F.inline("problems"))
-    return rows.selectExpr("*", "reason != 'unreadable' as fails_contract")
+    return rows.selectExpr("*", "reason not in ('unreadable', 'too_large') as fails_contract")
 
 
 def record_key(contracts: ContractSet) -> Column:
@@ -141,16 +156,19 @@ def version_rank(contracts: ContractSet) -> Column:
     """The sort key under which a record's winning version is the least. Ties go to the smallest file key."""
 
     def rank(order: tuple[tuple[str, bool], ...]) -> Column:
-        return rank_key(
-            (value_of(contracts, name), contracts.data_type(name), descending) for name, descending in order
-        )
+        columns = ((contracts.fields[field], descending) for field, descending in order)
+        return rank_key((field_value(column), column.data_type, descending) for column, descending in columns)
 
+    orders = {
+        each.key: tuple(
+            (each.columns[name].field, down) for name, down in each.deduplication.order if name in each.columns
+        )
+        for each in contracts
+    }
     # Orders differ in type, so each has its own field, which is null for the other contracts.
     fields = [
-        by_case(
-            F.col("contract_key"), {each.key: order for each in contracts if each.deduplication.order == order}, rank
-        )
-        for order in sorted({each.deduplication.order for each in contracts} - {()})
+        by_case(F.col("contract_key"), {key: own for key, own in orders.items() if own == order}, rank)
+        for order in sorted(set(orders.values()) - {()})
     ]
     return F.struct(*fields, "file_key")
 
@@ -164,3 +182,30 @@ def winners(records: DataFrame, contracts: ContractSet, *aggregates: Column, wit
     best = F.min_by(F.struct("file_key", "record"), version_rank(contracts)).alias("best")
     grouped = records.groupBy(*scope, record_key(contracts).alias("record_key")).agg(best, *aggregates)
     return grouped.select("*", "best.*").drop("record_key", "best")
+
+
+def file_facts(records: DataFrame, contracts: ContractSet) -> DataFrame:
+    """All that a run reports of each source file: its status, its problems and its ``conversation``."""
+    return records.withColumn("conversation", text_of(contracts, "conversacion_id")).drop("record")
+
+
+def winners_and_facts(records: DataFrame, contracts: ContractSet) -> tuple[DataFrame, DataFrame]:
+    """The ``winners`` among the sound records and the ``file_facts`` of all, from one parse and one checkpoint.
+
+    Each file's facts go through the winners' shuffle as a narrow group of their own.
+    """
+    described = records.withColumn("conversation", text_of(contracts, "conversacion_id"))
+    facts = F.struct(*(name for name in described.columns if name not in ("contract_key", "record")))
+    competes = F.col("competes")
+    best = F.min_by(F.struct("file_key", "record"), F.when(competes, version_rank(contracts)))
+    sifted = stage(
+        described.selectExpr("*", "explode(if(status = 'sound', array(true, false), array(false))) as competes")
+        .withColumns({"facts": F.when(~competes, facts), "record": F.when(competes, F.col("record"))})
+        .groupBy("contract_key", F.when(competes, record_key(contracts)).alias("record_key"), "facts")
+        .agg(best.alias("best"))
+        .drop("record_key")
+    )
+    return (
+        sifted.where("facts is null").select("contract_key", "best.*"),
+        sifted.where("facts is not null").select("contract_key", "facts.*"),
+    )

@@ -6,24 +6,20 @@ contract with its state instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from switchboard.config.api import ACCESS_TOKEN_PLACEHOLDER, CATALOG_GROUPS, DEFAULT_ID_KIND, KINDS_IN_ALL
-from switchboard.config.contracts import parse_contract
-from switchboard.config.files import member, parse_object
-from switchboard.config.technical import contract_values, evaluation_levels, parse_technical_columns, reachable
-from switchboard.errors import ConfigError
-from switchboard.functions.json_values import is_given, reshape, with_document
-from switchboard.functions.literals import is_among
+from switchboard.config.contracts import ATTRIBUTE_COLUMNS, OUTPUTS, STORED_TYPES
+from switchboard.config.technical import NO_INPUT, TECHNICAL_TYPES
+from switchboard.functions.json_values import as_string, is_given, reshape, with_document
+from switchboard.functions.literals import is_among, literal, lookup
 from switchboard.functions.templates import render_column
-from switchboard.operators.frames import union_all
-from switchboard.session import stage
+from switchboard.functions.text import non_empty, without_bom
+from switchboard.operators.frames import constant_frame, union_all
+from switchboard.session import stage_measured
 from switchboard.sources.landing import CONFIG_FILES
 from switchboard.workspace import Workspace
 
@@ -32,6 +28,10 @@ _ENDPOINT = """struct<tag:string, type:string, method:string, url:string, result
 _FLOWS = """struct<domains:map<string, struct<output_base_path_key:string>>,
     flows:map<string, struct<enabled:boolean, domain:string, id_kind:string>>>"""
 _STAGES = "struct<order:array<string>, by_name:map<string,string>, by_type:map<string,string>>"
+_LAYOUT = """struct<columns:array<struct<name:string, type:string, source_column:string>>,
+    technical_columns:map<string,variant>, output:struct<iceberg:struct<partition_by:variant>>,
+    output_core:struct<technical_col_keep:variant>, output_atts:struct<technical_col_keep:variant>>"""
+_COLUMN = ["contract_key", "column_name"]
 
 
 def _documents(workspace: Workspace, keys: Sequence[str], shape: str) -> DataFrame:
@@ -163,72 +163,107 @@ def stage_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _describe_contracts(
-    workspace: Workspace, describe: Callable[[str, str], Iterator[dict]], columns: str
-) -> DataFrame:
-    """The rows that ``describe`` yields for each contract file's key and text, using the loads' own rules."""
-    schema = StructType.fromDDL(f"contract_key string, {columns}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            files = zip(batch["file_key"].to_pylist(), batch["body"].to_pylist(), strict=True)
-            rows = [{"contract_key": key, **row} for key, text in files for row in describe(key, text)]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return workspace.contract_files().select("file_key", "body").mapInArrow(describe_all, schema)
-
-
-def _output_columns(key: str, text: str) -> Iterator[dict]:
-    try:
-        contract = parse_contract(key, text)
-    except ConfigError as error:
-        yield {"error": str(error)}
-        return
-    places = {name: contract.partition_by.index(name) + 1 for name in contract.partition_by}
-    for name, output in contract.outputs.items():
-        for column in output.columns:
-            yield {
-                "output": name,
-                "column_name": column.name,
-                "origin": column.origin,
-                "data_type": column.data_type,
-                "partition_no": places.get(column.name),
-            }
+def _names(value: Column) -> Column:
+    """No name, one name, or a list of names."""
+    return F.coalesce(reshape(value, "array<string>"), F.array_compact(F.array(as_string(value))))
+
+
+def _claim(output: str, precedence: int, name: Column, origin: Column, data_type: Column | None = None) -> Column:
+    """One reason for an output to have a column. Where several name the same column, the least precedence counts."""
+    data_type = F.coalesce(lookup(TECHNICAL_TYPES, name) if data_type is None else data_type, F.lit("string"))
+    claim = F.struct(F.lit(precedence).alias("precedence"), origin.alias("origin"), data_type.alias("data_type"))
+    return F.struct(F.lit(output).alias("output"), name.alias("column_name"), claim.alias("claim"))
+
+
+def _kept_columns(output: str) -> Column:
+    def claim(name: Column) -> Column:
+        is_defined = F.array_contains(F.map_keys("document.technical_columns"), name)
+        return _claim(output, 1, name, F.when(is_defined, "technical").otherwise("undefined"))
+
+    return F.transform(_names(F.col(f"document.output_{output}.technical_col_keep")), claim)
 
 
 def contract_output_schemas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the typed columns and the partitioning of each contract's two tables, and report broken contracts."""
+
+    def business_column(column: Column) -> Column:
+        origin = F.when(column["source_column"] != "", "source").otherwise("constant")
+        return _claim("core", 2, column["name"], origin, lookup(STORED_TYPES, column["type"]))
+
     workspace = Workspace(spark, data_dir, output_dir)
-    columns = "output string, column_name string, origin string, data_type string, partition_no int, error string"
-    described = stage(_describe_contracts(workspace, _output_columns, columns))
-    workspace.report("failed_contracts", described.where("error is not null").select("contract_key", "error"))
-    return described.where("error is null").drop("error")
-
-
-def _dependencies(key: str, text: str) -> Iterator[dict]:
-    try:
-        contract = parse_object(text, key)
-        declared = contract["columns"] if isinstance(contract.get("columns"), list) else []
-        business = [str(column.get("name")) for column in declared if isinstance(column, dict)]
-        columns = parse_technical_columns(
-            member(contract, "technical_columns", dict), business, contract_values(contract)
+    broken = workspace.contracts().broken
+    failed = ({"contract_key": key, "error": error} for key, error in broken.items())
+    workspace.report("failed_contracts", constant_frame(spark, failed, "contract_key string, error string"))
+    claims = F.concat(
+        F.array(*(_claim("atts", 0, F.lit(name), F.lit("attribute")) for name in ATTRIBUTE_COLUMNS)),
+        *map(_kept_columns, OUTPUTS),
+        F.transform("document.columns", business_column),
+    )
+    return (
+        with_document(workspace.contract_files().where(~is_among(F.col("contract_key"), broken)), _LAYOUT)
+        .withColumn("partition_by", _names(F.col("document.output.iceberg.partition_by")))
+        .select("contract_key", "partition_by", F.inline(claims))
+        .withColumn("partition_no", F.expr("int(nullif(array_position(partition_by, column_name), 0))"))
+        .groupBy("contract_key", "output", "column_name", "partition_no")
+        .agg(F.min("claim").alias("claim"))
+        .select("contract_key", "output", "column_name", "claim.origin", "claim.data_type", "partition_no")
+    )
+
+
+def _technical_columns(workspace: Workspace) -> DataFrame:
+    """Each technical column with its ``calculus_type``, and the technical columns that it ``needs`` directly."""
+
+    def is_technical(name: Column) -> Column:
+        place = F.array_position("declared", name)
+        is_earlier = place < F.array_position("declared", F.col("column_name"))
+        return (name != NO_INPUT) & (place > 0) & (is_earlier | ~F.array_contains("other_names", name))
+
+    document = F.col("document")
+    business = F.array_compact(reshape(document["columns"], "array<struct<name:string>>")["name"])
+    definitions = reshape(document["technical_columns"], "map<string, struct<calculus_type:string, columns:variant>>")
+    # A variant sorts its members, so the order of declaration is taken from the text.
+    declared = F.json_object_keys(F.get_json_object(without_bom(F.col("body")), "$.technical_columns"))
+    return (
+        with_document(workspace.contract_files().withColumn("declared", declared), "map<string,variant>")
+        .withColumn("other_names", F.concat(F.map_keys(document), F.coalesce(business, F.array())))
+        .select("contract_key", "declared", "other_names", F.explode(definitions).alias("column_name", "definition"))
+        .select(
+            *_COLUMN,
+            non_empty(F.col("definition.calculus_type")).alias("calculus_type"),
+            F.filter(_names(F.col("definition.columns")), is_technical).alias("needs"),
+            F.size("declared").alias("siblings"),
         )
-    except ConfigError:
-        return
-    depths = {column.name: depth for depth, level in enumerate(evaluation_levels(columns)) for column in level}
-    for name, column in columns.items():
-        needed = reachable(columns, name)
-        yield {
-            "column_name": name,
-            "calculus_type": column.calculus_type,
-            "depends_on": sorted(needed),
-            "in_cycle": name in needed,
-            "depth": depths.get(name),
-        }
+    )
+
+
+def _longest_paths(columns: DataFrame, most_columns: int) -> DataFrame:
+    """For each column and each one that it ``reaches``, the most ``steps`` between them, by doubling the paths.
+
+    Doubling ends when no path is as long as it could be. Those in circles always are, and end at ``most_columns``.
+    """
+    paths, steps, longest = columns.selectExpr(*_COLUMN, "explode(needs) as reaches", "1 as steps"), 1, 1
+    while longest == steps < most_columns:
+        onward = paths.toDF("contract_key", "reaches", "beyond", "further")
+        joined = paths.join(onward, ["contract_key", "reaches"]).selectExpr(*_COLUMN, "beyond", "steps + further")
+        doubled = paths.union(joined).groupBy(*_COLUMN, "reaches").agg(F.max("steps").alias("steps"))
+        (paths, longest), steps = stage_measured(doubled, F.max("steps")), 2 * steps
+    return paths
 
 
 def technical_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each technical column depends on and at which depth it is computed, exposing circles."""
-    columns = "column_name string, calculus_type string, depends_on array<string>, in_cycle boolean, depth int"
-    return _describe_contracts(Workspace(spark, data_dir), _dependencies, columns)
+    columns, most_columns = stage_measured(_technical_columns(Workspace(spark, data_dir)), F.max("siblings"))
+    paths = _longest_paths(columns, most_columns or 0)
+    circular = paths.where("reaches = column_name").selectExpr("contract_key", "reaches", "true as is_circular")
+    reach = paths.join(circular, ["contract_key", "reaches"], "left").groupBy(*_COLUMN).agg(
+        F.sort_array(F.collect_set("reaches")).alias("reached"),
+        F.max("steps").alias("steps"),
+        F.max("is_circular").alias("meets_circle"),
+    )
+    return columns.join(reach, _COLUMN, "left").selectExpr(
+        *_COLUMN,
+        "calculus_type",
+        "coalesce(reached, array()) as depends_on",
+        "array_contains(reached, column_name) is true as in_cycle",
+        "if(meets_circle, null, coalesce(steps, 0)) as depth",
+    )

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import batched
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from switchboard.functions.json_values import as_id, as_string, is_true
 from switchboard.functions.times import date_parameter, parse_time
-from switchboard.operators.frames import distinct_days, split_problems
+from switchboard.operators.frames import distinct_days, rebalanced, split_problems, union_all
+from switchboard.operators.joins import probably_among
 from switchboard.session import stage
 from switchboard.sinks.merge_table import MergeTable
-from switchboard.sinks.tables import append_missing, write_table
+from switchboard.sinks.tables import append_rows, read_table, write_table
 from switchboard.sources.downloads import (
     BUSINESS_UNIT,
     CONVERSATION_ID,
@@ -30,7 +30,8 @@ _SESSION_DETAILS = """participants:array<struct<purpose:variant, sessions:array<
     sessionId:variant, mediaType:variant, recording:variant,
     segments:array<struct<segmentStart:string, segmentEnd:string>>>>>>"""
 _SURVEY = ["organization_id", "survey_id"]
-_LEDGER_SCHEMA = "organization_id string, survey_id string, first_seen_date date, finished_days array<date>"
+_LIST_SCHEMA = "organization_id string, survey_id string, sent_date date"
+_LEDGER_SCHEMA = f"{_LIST_SCHEMA}, first_seen_date date, finished_days array<date>"
 
 
 def _session_details() -> Column:
@@ -81,8 +82,7 @@ def download_sessions_flatten(spark: SparkSession, data_dir: str, output_dir: st
     key = ["organization_id", "conversation_id", "session_id"]
     latest = stage(copies.groupBy(*key, "skipped").agg(F.max_by("details", "recency").alias("details")))
     folders = ["organization_id", "download_date"]
-    # Rebalancing gives few files per folder, and still splits the folders of a large organization.
-    sessions = latest.dropna(subset=key).select(*key, "details.*").hint("rebalance", *folders)
+    sessions = rebalanced(latest.dropna(subset=key).select(*key, "details.*"), folders)
     stored, _ = workspace.write(
         lambda: write_table(sessions, workspace.own_path("download_sessions"), folders),
         skipped_files=latest.where("skipped is not null").select("skipped.*"),
@@ -110,51 +110,50 @@ def _sightings(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _merge_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*_SURVEY).agg(
+        F.min("sent_date").alias("sent_date"),
         F.min("first_seen_date").alias("first_seen_date"),
         F.array_distinct(F.flatten(F.collect_set("finished_days"))).alias("finished_days"),
     )
 
 
-def _sent(ledger_rows: DataFrame) -> DataFrame:
-    return ledger_rows.where("size(finished_days) > 0").selectExpr(
-        *_SURVEY,
-        "array_min(finished_days) as sent_date",
-        "first_seen_date",
-        "cast(size(finished_days) - 1 as bigint) as repeats_avoided",
-    )
-
-
 def new_survey_ids(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    last_day: str | None = None,
-    days_per_commit: int = 7,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_day: str | None = None
 ) -> DataFrame:
     """List each finished survey once, on the first day that it is finished, and return the ledger of them.
 
-    The lists are the partitions of the table ``new_surveys``. The job takes the files that it has not
-    seen, up to ``last_day``, and works off a backlog in order, ``days_per_commit`` days at a time.
+    The lists are the partitions of the table ``new_surveys``. The job takes the files that it has not seen, up to
+    ``last_day``, and commits one day after the other. A survey that is listed keeps its day, whatever lands later.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    ledger = MergeTable(spark, workspace.path("state", "survey_ledger"), _LEDGER_SCHEMA, _merge_sightings)
-    pending = ledger.unseen(CONVERSATIONS.day_files(workspace.landing), "file_key")
+    lists = workspace.path("new_surveys")
+    ledger = MergeTable(spark, workspace.path("state", "survey_ledger"), _LEDGER_SCHEMA, _SURVEY, _merge_sightings)
+    files = CONVERSATIONS.day_files(workspace.landing)
     if last_day is not None:
-        pending = pending.where(F.col("file_date") <= date_parameter(last_day))
-    sightings, skipped = _sightings(pending)
+        files = files.where(F.col("file_date") <= date_parameter(last_day))
+    pending = stage(ledger.unseen(files.select("file_key", "file_date"), "file_key"))
+    # The few files that were seen before and pass all the same add nothing to the ledger.
+    sightings, skipped = _sightings(probably_among(files, pending.select("file_key")))
     workspace.report("skipped_files", skipped)
-    usable = stage(pending.select("file_key", "file_date").join(skipped, "file_key", "left_anti"))
-    for days in batched(distinct_days(usable, "file_date"), days_per_commit):
-        first, last = str(days[0]), str(days[-1])
-        batch = sightings.where(F.col("first_seen_date").between(first, last))
-        new = _sent(_merge_sightings(batch)).join(_sent(ledger.read()), _SURVEY, "left_anti")
-        # The lists come first: after a stop between the two writes, the retry finds its ids already listed.
-        attempted = F.col("sent_date") >= first
-        append_missing(
-            new.select(*_SURVEY, "sent_date"), workspace.path("new_surveys"), ["sent_date"], _SURVEY, attempted
+    usable = stage(pending.join(skipped, "file_key", "left_anti"))
+    # A day's list is written before its commit, so after a stop between the two the lists know more than the ledger.
+    listed_before = read_table(spark, lists, StructType.fromDDL(_LIST_SCHEMA))
+    for day in (F.lit(str(each)).cast("date") for each in distinct_days(usable, "file_date")):
+        seen = sightings.where(F.col("first_seen_date") == day)
+        sent = ledger.read(among=seen.select(*_SURVEY)).select(listed_before.columns)
+        known = _merge_sightings(union_all([seen, sent, listed_before.where(F.col("sent_date") >= day)]))
+        batch = stage(known.where("first_seen_date is not null"))
+        is_new = F.expr("sent_date is null and size(finished_days) > 0")
+        append_rows(batch.where(is_new).select(*_SURVEY, day.alias("sent_date")), lists, ["sent_date"])
+        ledger.upsert(
+            batch.withColumn("sent_date", F.when(is_new, day).otherwise(F.col("sent_date"))),
+            receipts=usable.where(F.col("file_date") == day).select("file_key"),
         )
-        ledger.upsert(batch, receipts=usable.where(F.col("file_date").between(first, last)).select("file_key"))
-    return _sent(ledger.read())
+    return ledger.read().where("sent_date is not null").selectExpr(
+        *_SURVEY,
+        "sent_date",
+        "first_seen_date",
+        "cast(size(filter(finished_days, day -> day > sent_date)) as bigint) as repeats_avoided",
+    )
 
 
 def unit_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:

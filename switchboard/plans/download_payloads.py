@@ -21,7 +21,7 @@ from switchboard.operators import payloads
 from switchboard.operators.frames import split_problems
 from switchboard.operators.ranking import number_rows
 from switchboard.session import stage
-from switchboard.sinks.payloads import Delivery, deliver, publish
+from switchboard.sinks.payloads import Delivery, publish, write_parts
 from switchboard.sources.downloads import (
     BUSINESS_UNIT,
     CONVERSATIONS,
@@ -147,7 +147,7 @@ def all_flows_daily_payloads(
 
 
 def conversations_one_day_payloads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: str = "2026-03-02"
+    spark: SparkSession, data_dir: str, day: str, output_dir: str | None = None
 ) -> DataFrame:
     """Request one day's conversations at the flow's fixed locations, and return each organization's id list."""
     workspace = Workspace(spark, data_dir, output_dir)
@@ -162,11 +162,12 @@ def payload_documents(
     """Write each day's schedule payloads, and return the JSON documents as workers will read them."""
     workspace = Workspace(spark, data_dir, output_dir)
     ids, skipped = daily_ids(workspace, UNITS, "schedules", day)
-    documents = stage(payloads.payload_documents(ids, workspace.api))
-    workspace.write(lambda: deliver(workspace, documents, Delivery.BY_DAY), skipped_files=skipped)
-    return documents.where("organization_id is not null").select(
-        "run_date", "organization_id", "payload_location", "id_count", "document"
-    )
+    planned = payloads.Payloads.of(ids, workspace.api)
+    parts = stage(planned.parts())
+    workspace.write(lambda: write_parts(workspace, parts, Delivery.BY_DAY), skipped_files=skipped)
+    workspace.report("manifest", planned.manifest.rows)
+    documents = payloads.whole_documents(parts).join(planned.manifest.side, ["run_date", "payload_location"])
+    return documents.select("run_date", "organization_id", "payload_location", "id_count", "document")
 
 
 def unit_file_runs(files: DataFrame, api: ApiConfig) -> DataFrame:

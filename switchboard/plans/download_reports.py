@@ -47,11 +47,21 @@ def _all_downloads(workspace: Workspace) -> DataFrame:
 
 
 def landing_file_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every landed download by its path and content, so that none is skipped unseen."""
-    files = _all_downloads(Workspace(spark, data_dir)).withColumn("body", F.expr("if(file_date is null, null, body)"))
+    """Classify every landed download by its path and content, so that none is skipped unseen.
+
+    Among files in folders, one that Spark would pass over for its name is 'hidden'.
+    """
+    workspace = Workspace(spark, data_dir)
+    unlisted = (
+        download.locate(workspace.landing.unlisted_files(download.source)).withColumn("source", F.lit(download.name))
+        for download in (CONVERSATIONS, UNITS)
+    )
+    files = union_all([_all_downloads(workspace), *unlisted])
+    files = files.withColumn("body", F.expr("if(file_date is null, null, body)"))
     status = (
         F.when(~has_suffix(F.col("file_key"), ".json"), "not_json")
         .when(F.isnull("file_date"), "outside_layout")
+        .when(~F.col("is_empty"), "hidden")
         .otherwise(F.coalesce("problem", F.lit("usable")))
     )
     return with_entries(files, _ANY_MEMBER).withColumn("status", status).selectExpr(

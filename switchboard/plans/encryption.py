@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import secrets
+import hashlib
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -12,22 +12,29 @@ from pyspark.sql import functions as F
 from switchboard.config.contracts import ContractSet
 from switchboard.errors import ConfigError
 from switchboard.functions.literals import is_among
-from switchboard.operators.audit import LINEAGE, RUN_ID, RUN_TIME
-from switchboard.operators.frames import union_all
-from switchboard.plans.contract_loads import ContractRun
+from switchboard.functions.text import null_text
+from switchboard.operators.audit import LINEAGE, run_stamp
+from switchboard.operators.records import sound, winners
+from switchboard.plans.contract_loads import ContractRun, read_records
 from switchboard.session import stage
-from switchboard.sinks.refined import RUN_DAY
+from switchboard.sinks.refined import RUN_DAY, all_rows
 from switchboard.workspace import Workspace
 
 # The key in hex. Spark keeps settings with 'secret' in their name out of its logs.
 KEY_SETTING = "spark.switchboard.encryption.secret"
 ENCRYPTED_FOLDER = "encrypted"
+# Anyone can read what this key encrypts, so only trials may use it.
+TRIAL_KEY = hashlib.sha256(b"a published key, for trials only").digest()
 
 
-def configured_key(spark: SparkSession) -> bytes | None:
-    text = spark.conf.get(KEY_SETTING, None)
-    if text is None:
-        return None
+def key_id(key: bytes) -> str:
+    """A name for the key that does not give it away."""
+    return hashlib.sha256(b"key id " + key).hexdigest()[:16]
+
+
+def session_key(spark: SparkSession) -> bytes:
+    """The configured key, or else the trial key."""
+    text = spark.conf.get(KEY_SETTING, TRIAL_KEY.hex())
     if len(text) not in (32, 48, 64) or set(text.lower()) - set("0123456789abcdef"):
         raise ConfigError(f"{KEY_SETTING} must be 32, 48 or 64 hex digits")
     return bytes.fromhex(text)
@@ -73,25 +80,31 @@ def transcripts_sensitive_encryption(
     data_dir: str,
     output_dir: str | None = None,
     contract_key: str | None = None,
-    run_id: str = RUN_ID,
-    run_time: str = RUN_TIME,
+    run_id: str | None = None,
+    run_time: str | None = None,
 ) -> DataFrame:
     """Append to the core table under ``encrypted/``, with document numbers, names and messages encrypted.
 
-    The key is the session's ``spark.switchboard.encryption.secret``. Only a trial, which has no
-    ``output_dir``, may go without: it uses a random key that is then forgotten. A technical column that
-    is derived from a sensitive one is encrypted only if the contract lists it too. The checkpoints in the
-    shared folder hold plain text, so guard that folder like the source files.
+    The key is the session's ``spark.switchboard.encryption.secret``, and each row names it in ``key_id``. Only a
+    trial, which has no ``output_dir``, may go without one. A technical column that is derived from a sensitive one
+    is encrypted only if the contract lists it too.
+
+    No value is stored before it is encrypted, in a checkpoint or a report; the files are parsed twice instead.
+    Shuffle files are Spark's to protect, with ``spark.io.encryption.enabled``.
     """
-    key = configured_key(spark)
-    if key is None and output_dir is not None:
+    key = session_key(spark)
+    if key == TRIAL_KEY and output_dir is not None:
         raise ConfigError(f"set {KEY_SETTING} to the key that the table is encrypted with")
-    key = key or secrets.token_bytes(32)
     workspace = Workspace(spark, data_dir, output_dir)
-    run = ContractRun.prepare(workspace, workspace.contracts(contract_key).not_empty(), run_id, run_time)
+    contracts = workspace.contracts(contract_key).not_empty()
+    records = read_records(workspace, contracts)
+    valueless = F.transform("problems", lambda problem: problem.withField("raw_value", null_text()))
+    facts = stage(records.select(*LINEAGE, "status", valueless.alias("problems")))
+    run = ContractRun.over(workspace, contracts, run_stamp(run_id, run_time), winners(sound(records), contracts), facts)
     # Staged, so that the returned ciphertexts are the stored ones.
     loads = [
-        (table, stage(encrypt_columns(rows, run.contracts, key))) for table, rows in run.loads("core", ENCRYPTED_FOLDER)
+        (table, stage(encrypt_columns(rows, contracts, key).withColumn("key_id", F.lit(key_id(key)))))
+        for table, rows in run.loads("core", ENCRYPTED_FOLDER)
     ]
     run.write(loads)
-    return union_all(rows for _, rows in loads).drop(*RUN_DAY)
+    return all_rows(loads).drop(*RUN_DAY)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from switchboard.config.api import Flow
 from switchboard.functions.keys import run_date_of_file
-from switchboard.operators.joins import salted_join
+from switchboard.operators.joins import Lookup, salted_join
 from switchboard.operators.payloads import for_flows, id_lists, payload_location
 from switchboard.operators.queues import first_queues
 from switchboard.operators.ranking import number_rows
@@ -119,14 +119,14 @@ def csv_use_case_payloads(spark: SparkSession, data_dir: str, output_dir: str |
     workspace = Workspace(spark, data_dir, output_dir)
     (flow,) = workspace.api.select("recordings", "recording")
     placements = stage(place_ids(_use_case_rows(workspace), "row_no", "run_date", "problem"))
-    conflicts = stage(destination_conflicts(placements))
+    conflicts = Lookup.of(destination_conflicts(placements))
     ids = _requested(settled_ids(placements, conflicts), flow).withColumn("folder", use_case_folder("caso_uso_nombre"))
     summary = _summary(
         placements,
         ids="count_if(kept and first_id is not null)",
         dropped_rows="sum(if(kept or first_id is null, 0, row_count))",
     )
-    publish(workspace, ids, Delivery.TABLE, use_case_export_summary=summary, export_conflicts=conflicts)
+    publish(workspace, ids, Delivery.TABLE, use_case_export_summary=summary, export_conflicts=conflicts.rows)
     location = F.when(workspace.api.is_served(), payload_location(F.lit(flow.tag), "organization_id", "folder"))
     return ids.withColumn("payload_location", location).selectExpr(
         "run_key as file_key",

@@ -8,7 +8,6 @@ from pyspark.ml.feature import CountVectorizerModel, IndexToString
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.errors import ParameterError
 from switchboard.functions.json_values import as_string, evaluated_once
 from switchboard.functions.literals import lookup
 from switchboard.functions.text import non_empty, null_text, trim
@@ -17,15 +16,15 @@ from switchboard.sources.landing import Landing
 from switchboard.sources.transcripts import MESSAGES, interactions, message_texts
 from switchboard.workspace import Workspace
 
-# The model has one weight per result and term, which these two bound.
-VOCABULARY_SIZE = 20_000
-MAX_RESULTS = 1000
+# Terms are hashed into this many features, which bounds the model without leaving any term out.
+FEATURES = 1 << 18
 
 
 def _terms(message: Column, marker: str = "") -> Column:
-    """A message's words, each tagged with who said it."""
+    """A message's words, each hashed together with who said it."""
     words = F.regexp_extract_all(F.lower(message["content"]), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.transform(words, lambda word: F.concat_ws(":", F.lit(marker), message["role"], word))
+    hashes = F.transform(words, lambda word: F.pmod(F.xxhash64(F.lit(marker), message["role"], word), F.lit(FEATURES)))
+    return hashes.cast("array<string>")
 
 
 def labelled_terms(landing: Landing) -> DataFrame:
@@ -38,9 +37,8 @@ def labelled_terms(landing: Landing) -> DataFrame:
     spoken = evaluated_once(files, spoken=F.filter(message_texts(), lambda message: message["content"].isNotNull()))
     label = non_empty(trim(as_string(F.col("interaction_result"))))
     held_out = F.sha2(F.coalesce(trim(as_string(F.col("trace_id"))), "file_key"), 256) < "4"
-    terms = F.concat(
-        F.flatten(F.transform("spoken", lambda message: _terms(message))), _terms(F.element_at("spoken", -1), "last")
-    )
+    last = _terms(F.try_element_at("spoken", F.lit(-1)), "last")
+    terms = F.concat(F.flatten(F.transform("spoken", lambda message: _terms(message))), last)
     return spoken.where("size(spoken) > 0").select(
         "file_key",
         F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train").alias("split"),
@@ -49,24 +47,22 @@ def labelled_terms(landing: Landing) -> DataFrame:
     )
 
 
-def _commonest(rows: DataFrame, value: Column, most: int) -> list[str]:
-    counts = rows.select(value.alias("value")).groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(most)]
+def _commonest_first(rows: DataFrame, value: Column) -> list[str]:
+    counts = rows.select(value.alias("value")).groupBy("value").count().collect()
+    return [row.value for row in sorted(counts, key=lambda row: (-row["count"], row.value))]
 
 
 def train_model(examples: DataFrame) -> PipelineModel | None:
     """Fit naive Bayes on staged examples, or give None if there are none.
 
     Labels and vocabulary are in a fixed order and fitting only adds up counts, so equal input gives an
-    equal model however it is partitioned. A vocabulary is used rather than hashing, whose many empty
-    buckets would take most of the smoothed probability when examples are few.
+    equal model however it is partitioned. Only the features that occur are kept, as the many empty ones
+    would take most of the smoothed probability when examples are few.
     """
-    results = _commonest(examples, F.col("label"), MAX_RESULTS + 1)
+    results = _commonest_first(examples, F.col("label"))
     if not results:
         return None
-    if len(results) > MAX_RESULTS:
-        raise ParameterError(f"over {MAX_RESULTS} different interaction results; they must be categories")
-    vocabulary = _commonest(examples, F.explode("terms"), VOCABULARY_SIZE) or [""]
+    vocabulary = _commonest_first(examples, F.explode("terms")) or [""]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
     index = lookup({result: place for place, result in enumerate(results)}, F.col("label"), "double")
     classifier = NaiveBayes(labelCol="result_no").fit(vectorizer.transform(examples.withColumn("result_no", index)))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from switchboard.config.api import ApiConfig
 from switchboard.functions.times import time_parameter
 from switchboard.operators.frames import split_problems, union_all
-from switchboard.operators.joins import only_keys, salted_join
-from switchboard.operators.payloads import payload_documents
+from switchboard.operators.joins import salted_join
+from switchboard.operators.payloads import Payloads
 from switchboard.session import stage
 from switchboard.sinks.payload_store import PayloadStore
 from switchboard.sinks.payloads import Delivery, publish
@@ -80,7 +80,7 @@ def id_list_payloads(spark: SparkSession, data_dir: str, output_dir: str | None
     workspace = Workspace(spark, data_dir, output_dir)
     runs = stage(read_runs(workspace.landing, workspace.api).drop("organizations"))
     pointing = with_direct_tags(accepted(runs, "file"), workspace.api).select(*_RUN, "file_key")
-    files = only_keys(workspace.landing.files(REQUEST_FILES), pointing.select("file_key").distinct())
+    files = workspace.landing.named_files(REQUEST_FILES, pointing.select("file_key"))
     items, invalid = split_problems(id_list_items(files), ["file_key", *ITEM])
     rejected = union_all([rejections(runs), file_failures(pointing, files, invalid).select("run_id", "reason")])
     publish(
@@ -112,12 +112,12 @@ def payload_store_upsert(
         stage(runs.selectExpr(*_RUN, "organizations", "run_id as run_key", "received_at as run_time"))
     )
     ids, invalid = _inline_ids(runs, workspace.api)
-    workspace.write(lambda: store.apply(payload_documents(ids, workspace.api), runs), rejected_runs=invalid)
+    workspace.write(lambda: store.apply(Payloads.of(ids, workspace.api), runs), rejected_runs=invalid)
     return store.payloads().selectExpr(
         "tag",
         "organization_id",
         "payload_location",
-        "run_key as run_id",
+        "run_id",
         "run_time as received_at",
         "id_count",
         "writes",

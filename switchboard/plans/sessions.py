@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions.text import joined_hash
-from switchboard.functions.times import time_parameter
-from switchboard.operators.audit import RUN_ID, RUN_TIME
+from switchboard.operators.audit import run_stamp
 from switchboard.operators.queues import recorded_sessions
 from switchboard.operators.ranking import best_rows
 from switchboard.sinks.tables import write_table
@@ -35,24 +35,32 @@ def sessions_best_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_rows(rows, key, BEST_ROW_ORDER, F.count("*").alias("row_count"))
 
 
+def _place_of_row(table: DataFrame) -> Column:
+    """What tells equal rows apart, and is the same when a task is retried. Only Parquet numbers a file's rows."""
+    try:
+        table.select("_metadata.row_index")
+    except AnalysisException:
+        return F.monotonically_increasing_id().cast("string")
+    return F.concat_ws("#", "_metadata.file_path", "_metadata.row_index")
+
+
 def session_audit_columns(
-    spark: SparkSession, data_dir: str, run_id: str = RUN_ID, run_time: str = RUN_TIME
+    spark: SparkSession, data_dir: str, run_id: str | None = None, run_time: str | None = None
 ) -> DataFrame:
     """Stamp every session with its run, a surrogate key, a fallback group and chained hashes.
 
-    The surrogate comes from the row's place in its Parquet file. So it differs between identical rows, is the
-    same when a task is retried, and costs no shuffle.
+    The surrogate comes from the row's place in the table, so it differs between identical rows and costs no shuffle.
     """
-    started = time_parameter(run_time)
-    place = (F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
-    stamped = Workspace(spark, data_dir).landing.table(CALL_SESSIONS).select(
+    run_id, started = run_stamp(run_id, run_time)
+    sessions = Workspace(spark, data_dir).landing.table(CALL_SESSIONS)
+    stamped = sessions.select(
         "conversacion_id",
         F.lit(run_id).alias("ejecucion_id"),
         F.lit(started.date().isoformat()).alias("cargue_fecha_id"),
         joined_hash("cliente_prefijo", "operacion_prefijo").alias("base_id"),
         joined_hash("conversacion_id", "cliente_prefijo", "operacion_prefijo").alias("contenido_hash"),
         F.coalesce("operacion_prefijo", "cliente_prefijo").alias("base_grupo"),
-        joined_hash(F.lit(run_id), F.lit(started.isoformat()), *place).alias("registro_id"),
+        joined_hash(F.lit(run_id), F.lit(started.isoformat()), _place_of_row(sessions)).alias("registro_id"),
     )
     return stamped.withColumn("cargue_id", joined_hash("base_id", "cargue_fecha_id")).select(
         "conversacion_id",

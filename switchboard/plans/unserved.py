@@ -9,10 +9,10 @@ from switchboard.config.api import ALL_TAGS, ApiConfig
 from switchboard.errors import ParameterError
 from switchboard.functions.json_values import with_document
 from switchboard.operators.frames import union_all
-from switchboard.operators.joins import broadcast_if_small, only_keys
-from switchboard.operators.payloads import for_flows, payload_documents, unserved_error
+from switchboard.operators.joins import Lookup
+from switchboard.operators.payloads import Payloads, for_flows, unserved_error
 from switchboard.plans.download_payloads import daily_ids
-from switchboard.session import stage
+from switchboard.session import stage, stage_measured
 from switchboard.sinks.payloads import PAYLOADS, Delivery, deliver, publish
 from switchboard.sources.downloads import CONVERSATIONS
 from switchboard.sources.id_lists import listed_items
@@ -21,8 +21,8 @@ from switchboard.storage import escape_glob
 from switchboard.workspace import Workspace
 
 _DAY = ["run_date", "organization_id"]
-_PAYLOAD = """struct<date:date, organization_id:string, failed_id_kinds:array<string>,
-    failed_organizations:variant, failed_organizations_continued_in:array<string>>"""
+_PAYLOAD = """struct<date:date, organization_id:string, caso_uso_nombre:string, failed_id_kinds:array<string>,
+    failed_organizations:variant>"""
 
 
 def failed_organizations_report(
@@ -31,8 +31,8 @@ def failed_organizations_report(
     """Store and list every id that a day's run of all flows could not serve, so that none is lost."""
     workspace = Workspace(spark, data_dir, output_dir)
     ids, _ = daily_ids(workspace, CONVERSATIONS, ALL_TAGS, day, only=~workspace.api.is_served())
-    sizes = stage(ids.groupBy(*_DAY).agg(F.count("*").alias("id_count")))
-    failed = ids.join(broadcast_if_small(sizes), _DAY).withColumn("error", unserved_error())
+    sizes = Lookup.of(ids.groupBy(*_DAY).agg(F.count("*").alias("id_count")))
+    failed = sizes.join_to(ids, _DAY).withColumn("error", unserved_error())
     return workspace.report(
         "failed_ids",
         failed.selectExpr(
@@ -41,43 +41,57 @@ def failed_organizations_report(
     )
 
 
-def _serve_listed(workspace: Workspace, tag: str, api: ApiConfig) -> DataFrame:
-    (flow,) = api.select(tag)
-    source = FileSource("payload_files", (f"{PAYLOADS}/*/{escape_glob(tag)}",))
+def _written_payloads(workspace: Workspace, folder: str) -> DataFrame:
+    source = FileSource("payload_files", (f"{PAYLOADS}/{folder}",))
     files = with_document(Landing(workspace.spark, workspace.output_dir).files(source), _PAYLOAD)
-    documents = stage(files.select("file_key", "document.*"))
-    if mixed := documents.where("failed_id_kinds is not null").select("file_key").first():
-        raise ParameterError(f"{mixed.file_key} is from a run with several kinds of id; run its day again instead")
-    continued = documents.selectExpr("date", "explode(failed_organizations_continued_in) as location")
-    linked = continued.selectExpr(f"concat_ws('/', '{PAYLOADS}', date, location) as file_key").distinct()
-    # A further page counts only while a payload links to it; a replaced, longer run may have left others.
-    lists = documents.where("organization_id is not null").unionByName(only_keys(documents, linked))
-    items = listed_items(lists.selectExpr("date as run_date", "failed_organizations as organizations"))
-    ids = stage(items.where("first_id is not null").drop("problem").distinct()).withColumns(
+    obstacle = """min(file_key || case when fault is not null then ' is ' || fault
+        when failed_id_kinds is not null then ' is from a run with several kinds of id'
+        when caso_uso_nombre is not null then ' lists failed ids without their use cases' end)"""
+    documents, found = stage_measured(files.select("file_key", "landed_at", "fault", "document.*"), F.expr(obstacle))
+    if found:
+        raise ParameterError(f"{found}; run its day again instead")
+    return documents
+
+
+def _listed_ids(documents: DataFrame, delivery: Delivery) -> DataFrame:
+    """The failed ids per day. At fixed locations, the newest payload that is for or lists an organization decides."""
+    written = "struct(landed_at, date, file_key) as written"
+    items = listed_items(documents.selectExpr(written, "date as run_date", "failed_organizations as organizations"))
+    if delivery is Delivery.FIXED:
+        mentions = items.select("organization_id", "written").union(documents.selectExpr("organization_id", written))
+        last = Lookup.of(mentions.groupBy("organization_id").agg(F.max("written").alias("written")))
+        items = last.join_to(items, ["organization_id", "written"])
+    return items.where("first_id is not null").drop("problem", "written").distinct()
+
+
+def _serve_listed(workspace: Workspace, tag: str, api: ApiConfig, delivery: Delivery) -> DataFrame:
+    (flow,) = api.select(tag)
+    folder = escape_glob(tag) if delivery is Delivery.FIXED else f"????-??-??/{escape_glob(tag)}"
+    ids = stage(_listed_ids(_written_payloads(workspace, folder), delivery)).withColumns(
         {"run_key": F.expr("concat('rerun/', run_date)"), "id_kind": F.lit(flow.id_kind)}
     )
-    return deliver(workspace, payload_documents(for_flows(ids, [flow]), api), Delivery.BY_DAY, "rerun_manifest")
+    return deliver(workspace, Payloads.of(for_flows(ids, [flow]), api), delivery, f"rerun_{delivery.name.lower()}")
 
 
 def serve_failed_organizations(
     spark: SparkSession, data_dir: str, output_dir: str, tag: str = "conversations"
 ) -> DataFrame:
-    """Serve the organizations that the daily payloads in ``output_dir`` list as failed and that now have a server.
+    """Serve the organizations that the payloads in ``output_dir`` list as failed and that now have a server.
 
-    The ids come from those payload files alone, which must stem from runs with one kind of id. Returns the
-    new payloads' manifest. Other files stay as they are, and repeating the job writes the same again.
+    The ids come from those payload files alone, daily or at fixed locations, which must stem from runs with one kind
+    of id. Returns the new payloads' manifest. Other files stay as they are, and repeating the job changes nothing.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    return _serve_listed(workspace, tag, workspace.api)
+    return union_all(_serve_listed(workspace, tag, workspace.api, each) for each in (Delivery.BY_DAY, Delivery.FIXED))
 
 
 def failed_organizations_rerun(
     spark: SparkSession,
     data_dir: str,
+    server_key: str,
+    region_id: str,
+    relative_path: str,
     output_dir: str | None = None,
-    server_key: str = "org_4",
-    region_id: str = "zona1",
-    relative_path: str = "org_id=4/",
 ) -> DataFrame:
     """Run the daily conversations flow, add a server entry, and serve its organization from the payloads.
 
@@ -88,7 +102,7 @@ def failed_organizations_rerun(
     ids, skipped = daily_ids(workspace, CONVERSATIONS, "conversations")
     first = publish(workspace, ids, Delivery.BY_DAY, skipped_files=skipped)
     extended = workspace.api.with_servers({server_key: {"region_id": region_id, "relative_path": relative_path}})
-    second = _serve_listed(workspace, "conversations", extended)
+    second = _serve_listed(workspace, "conversations", extended, Delivery.BY_DAY)
     written = union_all(
         manifest.selectExpr(*_DAY, "id_count as written_ids", f"'{name}' as written_in")
         for name, manifest in (("first_pass", first), ("second_pass", second))

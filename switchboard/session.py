@@ -12,25 +12,26 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from switchboard.errors import ConfigError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
-_MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
-# Applied to whichever session a job is given.
+# Results depend on these, also after a job has returned its DataFrame, so it sets them on the session that it is given.
 JOB_SETTINGS = {
     # Days, hours and times without an offset are all UTC.
     "spark.sql.session.timeZone": "UTC",
     # Of a repeated JSON member the last counts; by default Spark refuses the whole document.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # The JVM also has the full Unicode case mappings, and needs no seconds-long table build per executor.
-    "spark.sql.icu.caseMappings.enabled": "false",
+}
+
+# Tuning, which only a session that is started here gets.
+STARTUP_SETTINGS = {
+    # Size estimates do not grow when a compressed file is exploded into rows, so only measured sizes are broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Split a hot join key even where that costs the following aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM also has the full Unicode case mappings, and needs no seconds-long table build per executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Unlike INT96, these timestamps carry statistics that let readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
-# Applied only to a session that is started here.
-STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Spark removes a checkpoint once no DataFrame uses it any more.
@@ -56,11 +57,6 @@ def configure(spark: SparkSession) -> None:
     """Apply the settings that the jobs rely on."""
     for name, value in JOB_SETTINGS.items():
         spark.conf.set(name, value)
-    # Size estimates do not grow when a compressed file is exploded into rows, and can be far too low.
-    # So the session's broadcast limit is applied only to sizes that were measured at run time.
-    if spark.conf.get(_MEASURED_BROADCAST_LIMIT, None) is None:
-        spark.conf.set(_MEASURED_BROADCAST_LIMIT, spark.conf.get(_ESTIMATED_BROADCAST_LIMIT))
-    spark.conf.set(_ESTIMATED_BROADCAST_LIMIT, "-1")
 
 
 def shared_folder(spark: SparkSession) -> str:

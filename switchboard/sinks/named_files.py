@@ -3,38 +3,40 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 
-from switchboard.storage import Location
+from switchboard.storage import Location, task_file_system
 
 
 def _write_each(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root_uri))
-    for batch in batches:
-        for key, text in zip(batch["_key"].to_pylist(), batch["_text"], strict=True):
-            if ".." in key.split("/"):
-                raise ValueError(f"{key!r} would leave the output folder")
-            path = f"{root}/{key}"
-            draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
-            files.create_dir(posixpath.dirname(path))
-            with files.open_output_stream(draft) as stream:
+    files, root = task_file_system(root_uri)
+    parts = (part for batch in batches for part in zip(batch["key"].to_pylist(), batch["text"], strict=True))
+    for key, of_file in groupby(parts, itemgetter(0)):
+        if ".." in key.split("/"):
+            raise ValueError(f"{key!r} would leave the output folder")
+        path = f"{root}/{key}"
+        draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
+        files.create_dir(posixpath.dirname(path))
+        with files.open_output_stream(draft) as stream:
+            for _, text in of_file:
                 stream.write(text.as_buffer())
-            files.move(draft, path)
-        yield batch.drop_columns(["_key", "_text"])
+        files.move(draft, path)
+    return iter(())
 
 
-def writing_files(rows: DataFrame, folder: str, key: Column, text: str) -> DataFrame:
-    """``rows`` without the column ``text``. Computing them writes each text to ``<folder>/<key>``.
+def write_files(parts: DataFrame, folder: str, key: Column) -> None:
+    """Write to each ``<folder>/<key>`` the ``text`` of its rows, in the order of ``part``.
 
-    A file is written under a hidden name and then moved into place, so readers never see part of one
-    and a retried task only writes the same file again.
+    The parts stream through the task, so a file may be larger than any memory. It is written under a hidden name
+    and then moved into place, so readers never see some of one, and a retried task only writes the same again.
     """
-    root_uri = Location(rows.sparkSession, folder).uri()
-    keyed = rows.withColumn("_key", key).withColumnRenamed(text, "_text")
-    return keyed.mapInArrow(lambda batches: _write_each(root_uri, batches), rows.drop(text).schema)
+    root_uri = Location(parts.sparkSession, folder).uri()
+    by_file = parts.select(key.alias("key"), "part", "text").repartition("key").sortWithinPartitions("key", "part")
+    writing = by_file.drop("part").mapInArrow(lambda batches: _write_each(root_uri, batches), "key string")
+    writing.write.format("noop").mode("append").save()

@@ -7,9 +7,9 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.operators.payloads import id_counts, manifest_of, payload_documents
-from switchboard.sinks.named_files import writing_files
-from switchboard.sinks.tables import write_table
+from switchboard.operators.payloads import Payloads, id_counts, whole_documents
+from switchboard.sinks.named_files import write_files
+from switchboard.sinks.tables import append_rows
 from switchboard.workspace import Workspace
 
 PAYLOADS = "payloads"
@@ -24,7 +24,7 @@ class Delivery(Enum):
     ``BY_DAY``
         JSON files at ``payloads/<run date>/<location>``, for one run per day.
     ``TABLE``
-        rows of the table ``payload_documents``, for runs too many to give each its own files.
+        rows of the table ``payload_documents``, for the many small runs that each stem from one file or event.
     """
 
     FIXED = auto()
@@ -32,20 +32,25 @@ class Delivery(Enum):
     TABLE = auto()
 
 
-def deliver(workspace: Workspace, documents: DataFrame, delivery: Delivery, manifest: str = "manifest") -> DataFrame:
-    """Write the documents, then store and return their manifest."""
+def write_parts(workspace: Workspace, parts: DataFrame, delivery: Delivery) -> None:
     if delivery is Delivery.TABLE:
-        written = write_table(documents, workspace.own_path(PAYLOAD_TABLE))
+        append_rows(whole_documents(parts), workspace.own_path(PAYLOAD_TABLE))
     else:
-        parts = ["run_date", "payload_location"] if delivery is Delivery.BY_DAY else ["payload_location"]
-        written = writing_files(documents, workspace.path(PAYLOADS), F.concat_ws("/", *parts), "document")
-    return workspace.report(manifest, manifest_of(written))
+        folders = ["run_date"] if delivery is Delivery.BY_DAY else []
+        write_files(parts, workspace.path(PAYLOADS), F.concat_ws("/", *folders, "payload_location"))
+
+
+def deliver(workspace: Workspace, payloads: Payloads, delivery: Delivery, manifest: str = "manifest") -> DataFrame:
+    """Write the payloads, then store and return their manifest."""
+    if not payloads.manifest.is_empty:
+        write_parts(workspace, payloads.parts(), delivery)
+    return workspace.report(manifest, payloads.manifest.rows)
 
 
 def publish(workspace: Workspace, ids: DataFrame, delivery: Delivery, **reports: DataFrame) -> DataFrame:
     """Write the payloads for staged requested ``ids``, their counts and the ``reports``; return the manifest."""
     api = workspace.api
     manifest, *_ = workspace.write(
-        lambda: deliver(workspace, payload_documents(ids, api), delivery), id_counts=id_counts(ids, api), **reports
+        lambda: deliver(workspace, Payloads.of(ids, api), delivery), id_counts=id_counts(ids, api), **reports
     )
     return manifest

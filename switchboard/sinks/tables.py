@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from switchboard.operators.frames import empty_frame, quoted
-from switchboard.storage import Location, escape_glob
+from switchboard.operators.frames import empty_frame, quoted, rebalanced
+from switchboard.operators.joins import Lookup
+from switchboard.storage import Location, escape_glob, join_path
 
 # A payload document can take megabytes, and by default Parquet buffers a hundred rows before measuring.
 _WRITE_OPTIONS = {"parquet.page.size.row.check.min": "2", "parquet.page.size.row.check.max": "100"}
@@ -18,7 +19,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table with exactly this schema, so that ``month=03`` stays text. Empty if it was never written."""
     if not Location(spark, path).exists():
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(escape_glob(path)).select(*map(quoted, schema.names))
+    return spark.read.schema(schema).parquet(escape_glob(path)).selectExpr(*map(quoted, schema.names))
+
+
+def read_folders(spark: SparkSession, parent: str, names: Collection[str], schema: StructType | str) -> DataFrame:
+    """The rows in the named folders of ``parent``, without listing its others."""
+    if not names:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(*(join_path(escape_glob(parent), name) for name in names))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -28,17 +36,17 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Each task writes a file to every folder that it has rows for, so give it rows that are ``rebalanced``."""
     rows.write.options(**_WRITE_OPTIONS).parquet(path, mode="append", partitionBy=list(partition_by) or None)
 
 
-def append_missing(
-    rows: DataFrame, path: str, partition_by: Sequence[str], key: Sequence[str], among: Column | None = None
-) -> None:
+def append_missing(rows: DataFrame, path: str, partition_by: Sequence[str], key: Sequence[str], among: Column) -> None:
     """Append the rows whose key the table lacks, so that repeating an interrupted append is harmless.
 
-    ``among`` narrows the stored rows to the partitions in which an earlier attempt can have written.
+    ``among`` narrows the stored rows to those that an earlier attempt can have written.
     """
-    stored = read_table(rows.sparkSession, path, rows.schema)
-    if among is not None:
-        stored = stored.where(among)
-    append_rows(rows.join(stored.select(*key), list(key), "left_anti"), path, partition_by)
+    if Location(rows.sparkSession, path).exists():
+        stored = Lookup.of(read_table(rows.sparkSession, path, rows.schema).where(among).select(*key))
+        if not stored.is_empty:
+            rows = rebalanced(rows.join(stored.side, list(key), "left_anti"), partition_by)
+    append_rows(rows, path, partition_by)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from switchboard.errors import ParameterError
 from switchboard.functions.json_values import as_id, is_true, with_document
-from switchboard.functions.keys import date_in_key, has_suffix, organization_in_key, run_date_of_file
+from switchboard.functions.keys import date_in_key, day_folder_of, has_suffix, organization_in_key, run_date_of_file
 from switchboard.functions.literals import is_among
 from switchboard.functions.text import null_text
 from switchboard.sources.landing import CONVERSATION_FILES, UNIT_FILES, FileSource, Landing
@@ -31,13 +31,11 @@ BUSINESS_UNIT = "businessUnit:struct<id:variant>"
 def with_entries(files: DataFrame, members: Iterable[str]) -> DataFrame:
     """Replace ``body`` by its ``entries``, cut down to ``members``, and by the ``problem`` if it has none."""
     entry = f"struct<{', '.join(dict.fromkeys(members))}>"
-    problem = F.expr(
-        "case when not readable then 'unreadable' when document.endpoint is null then 'no_endpoint_list' end"
-    )
+    problem = F.expr("coalesce(fault, if(document.endpoint is null, 'no_endpoint_list', null))")
     return (
         with_document(files, f"struct<endpoint:array<{entry}>>")
         .withColumns({"problem": problem, "entries": F.col("document.endpoint")})
-        .drop("readable", "document")
+        .drop("fault", "document")
     )
 
 
@@ -124,10 +122,16 @@ class Download:
 
     def day_files(self, landing: Landing, days: Collection[date] | None = None) -> DataFrame:
         """The day files of ``days``, or of every day."""
-        files = self.locate(landing.files(self.source, days))
-        if days is None:
-            return files.where("file_date is not null")
-        return files.where(is_among(F.col("file_date").cast("string"), map(str, days)))
+        folders = None if days is None else landing.day_folders(self.source, days)
+        return self.locate(landing.files(self.source, folders)).where("file_date is not null")
+
+    def files_of(self, landing: Landing, places: DataFrame, days: Collection[date]) -> DataFrame:
+        """The day files of each ``organization_id`` and ``file_date`` in ``places``, whose dates are ``days``."""
+        folder = day_folder_of(self.source.roots[0], F.col("organization_id"), F.col("file_date"))
+        asked = places.select(folder.alias("folder")).distinct()
+        existing = asked.where(is_among(F.col("folder"), landing.day_folders(self.source, days)))
+        folders = [row.folder for row in existing.collect()]
+        return self.locate(landing.files(self.source, folders)).where("file_date is not null")
 
     def ids(self, files: DataFrame, kinds: Iterable[str], **of_entry: str) -> DataFrame:
         """One row per occurrence of an id: ``id_kind``, ``first_id`` and, for a pair, ``second_id``.

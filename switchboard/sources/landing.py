@@ -10,19 +10,25 @@ An input is looked for in this order:
 from __future__ import annotations
 
 import logging
+import math
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import batched
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.functions.keys import day_folders
-from switchboard.operators.frames import empty_frame
-from switchboard.storage import Location, escape_glob, join_path
+from switchboard.functions.literals import is_among
+from switchboard.operators.frames import constant_frame, empty_frame
+from switchboard.operators.joins import probably_among
+from switchboard.storage import Location, escape_glob, join_path, task_file_system
 
 _log = logging.getLogger(__name__)
 
@@ -35,10 +41,16 @@ _FOLDER_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-# Beyond this many days a chain of pushed-down tests costs more than it saves.
-_MAX_PUSHED_DAYS = 31
-_SMALLEST_SPLIT_BYTES = 4 << 20
+_DAY_FOLDER_DEPTH = 5
+_NO_PLAIN_PATH = r"/\.{0,2}(/|\z)|\x00"
+# Spark's listing passes over names that start with a dot, or with an underscore unless they hold '='.
+_HIDDEN_NAME = r"/(\.|_[^/=]*(/|\Z))"
+_UNLISTED_SCHEMA = pa.schema({"file_key": pa.string(), "is_empty": pa.bool_()})
+# Folders are pushed to a table's scan as at most this many ranges of keys.
+_PUSHED_RANGES = 32
+# Bodies compress about tenfold, and cost far more to parse than to read.
 _BYTES_WORTH_A_TASK = 256 << 10
+_LARGEST_SPREAD_FILE_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -63,15 +75,36 @@ CALL_SEGMENTS = "call_segments"
 QUEUE_CATALOG = "queue_catalog"
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Give every core some of a table that is too small on disk for Spark to split among them.
+def tasks_for_small_file(spark: SparkSession, path: str, bytes_worth_a_task: int) -> int:
+    """Among how many tasks to deal out a table that is one small file, which one task would read; 1 for any other."""
+    size = Location(spark, path).file_size()
+    if size is None or size > _LARGEST_SPREAD_FILE_BYTES:
+        return 1
+    return max(1, min(spark.sparkContext.defaultParallelism, size // bytes_worth_a_task))
 
-    Bodies compress about tenfold and cost far more to parse than to read. A larger table is not shuffled.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = int(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, stored_bytes // _BYTES_WORTH_A_TASK)
-    return files.repartition(tasks, "file_key") if tasks > 2 * (stored_bytes // _SMALLEST_SPLIT_BYTES) + 1 else files
+
+def _under(folders: Collection[str]) -> Column:
+    """Whether ``file_key`` lies in one of the equally deep folders. The ranges let Parquet skip row groups."""
+    if not folders:
+        return F.lit(False)
+    key, ordered = F.col("file_key"), sorted(folders)
+    # '0' follows '/', so a folder's keys are those from its name with the one up to its name with the other.
+    ranges = (
+        (key >= some[0]) & (key < some[-1].removesuffix("/") + "0")
+        for some in batched(ordered, math.ceil(len(ordered) / _PUSHED_RANGES))
+    )
+    own_folder = F.concat(F.substring_index(key, "/", ordered[0].count("/")), F.lit("/"))
+    return reduce(or_, ranges) & is_among(own_folder, ordered)
+
+
+def _unlisted_files(base_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, base = task_file_system(base_uri)
+    for start in (start for batch in batches for start in batch["start"].to_pylist()):
+        top = files.get_file_info(f"{base}/{start}")
+        found = [top] if top.is_file else files.get_file_info(FileSelector(top.path, recursive=True))
+        keyed = ((each.path.removeprefix(f"{base}/"), each.size) for each in found if each.is_file)
+        unlisted = {key: size == 0 for key, size in keyed if size == 0 or re.search(_HIDDEN_NAME, key)}
+        yield pa.record_batch([list(unlisted), list(unlisted.values())], _UNLISTED_SCHEMA)
 
 
 class Landing:
@@ -87,15 +120,50 @@ class Landing:
         reader = self._spark.read.schema(schema) if schema else self._spark.read
         return reader.parquet(escape_glob(self._table_path(name)))
 
-    def files(self, source: FileSource, days: Collection[date] | None = None) -> DataFrame:
-        """The source's files. With ``days``, files outside those days' folders may be left unread."""
-        if not self._is_table(source):
-            return self._folder_files(source, days)
-        files = _spread(self.table(source.name, FILE_SCHEMA).select("file_key", "landed_at", "body"))
-        if days is None or len(days) > _MAX_PUSHED_DAYS:
+    def has_table(self, name: str) -> bool:
+        return bool(self._setting("table", name)) or Location(self._spark, self._table_path(name)).exists()
+
+    def files(self, source: FileSource, folders: Collection[str] | None = None) -> DataFrame:
+        """The source's files, or only those in some of its ``day_folders``."""
+        if not self.has_table(source.name):
+            return self._folder_files(source, None if folders is None else map(escape_glob, folders))
+        files = self._file_table(source) if folders is None else self._file_table(source).where(_under(folders))
+        if self._setting("table", source.name):
             return files
-        tests = (F.col("file_key").contains(f"/{day_folders(day)}/") for day in days)
-        return files.where(reduce(or_, tests, F.lit(False)))
+        tasks = tasks_for_small_file(self._spark, self._table_path(source.name), _BYTES_WORTH_A_TASK)
+        return files.repartition(tasks, "file_key") if tasks > 1 else files
+
+    def day_folders(self, source: FileSource, days: Collection[date]) -> list[str]:
+        """The existing folders ``<root>/org_id=N/year=…/month=…/day=…/`` of the days. No body is read for this."""
+        (root,), dated = source.roots, sorted(set(map(day_folders, days)))
+        if not self.has_table(source.name):
+            found = self._matches(source, (f"{root}/org_id=*/{day}" for day in dated))
+            return [f"{'/'.join(path.split('/')[-_DAY_FOLDER_DEPTH:])}/" for path in found]
+        key, folder = F.col("file_key"), F.substring_index("file_key", "/", _DAY_FOLDER_DEPTH)
+        of_days = key.startswith(f"{root}/org_id=") & is_among(F.substring_index(folder, "/", -3), dated)
+        return [f"{each}/" for (each,) in self._file_table(source).where(of_days).select(folder).distinct().collect()]
+
+    def named_files(self, source: FileSource, keys: DataFrame) -> DataFrame:
+        """The files whose ``file_key`` is among the ``keys``, and from a table perhaps a few others.
+
+        Files in folders are opened by name, which takes far less than listing all the others would.
+        """
+        if self.has_table(source.name):
+            return probably_among(self.files(source), keys)
+        inside = F.substring_index("file_key", "/", 1).isin(*source.roots) & ~F.col("file_key").rlike(_NO_PLAIN_PATH)
+        named = [key for (key,) in keys.where(inside).distinct().collect()]
+        return probably_among(self._folder_files(source, map(escape_glob, named)), keys)
+
+    def unlisted_files(self, source: FileSource) -> DataFrame:
+        """The ``file_key`` of each file in folders that Spark passes over, as it ``is_empty`` or hidden by name."""
+        schema = "file_key string, is_empty boolean"
+        if self.has_table(source.name):
+            return empty_frame(self._spark, schema)
+        base_uri = Location(self._spark, self._folder(source)).uri()
+        below_roots = self._matches(source, (f"{root}/*" for root in source.roots))
+        starts = [{"start": "/".join(path.split("/")[-2:])} for path in below_roots]
+        listing = constant_frame(self._spark, starts, "start string")
+        return listing.mapInArrow(lambda batches: _unlisted_files(base_uri, batches), schema)
 
     def table_stream(self, name: str, schema: str) -> DataFrame:
         """The table's rows as its files arrive."""
@@ -111,7 +179,7 @@ class Landing:
 
     def file_stream(self, source: FileSource) -> DataFrame:
         """The source's files as they land, each of them once."""
-        if self._is_table(source):
+        if self.has_table(source.name):
             return self.table_stream(source.name, FILE_SCHEMA)
         reader = self._stream_reader().format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         return self._as_file_rows(reader.load(self._roots_pattern(source), **_FOLDER_OPTIONS), source)
@@ -122,9 +190,8 @@ class Landing:
     def _table_path(self, name: str) -> str:
         return join_path(self._data_dir, f"{name}.parquet")
 
-    def _is_table(self, source: FileSource) -> bool:
-        in_catalog = self._setting("table", source.name)
-        return bool(in_catalog) or Location(self._spark, self._table_path(source.name)).exists()
+    def _file_table(self, source: FileSource) -> DataFrame:
+        return self.table(source.name, FILE_SCHEMA).select("file_key", "landed_at", "body")
 
     def _stream_reader(self):
         # By default a file source passes over files that are a week older than the newest one.
@@ -137,16 +204,19 @@ class Landing:
     def _roots_pattern(self, source: FileSource) -> str:
         return join_path(escape_glob(self._folder(source)), "{" + ",".join(source.roots) + "}")
 
-    def _folder_files(self, source: FileSource, days: Collection[date] | None) -> DataFrame:
-        if not Location(self._spark, self._folder(source)).exists():
-            raise FileNotFoundError(self._folder(source))
-        roots = self._roots_pattern(source)
-        patterns = [roots] if days is None else [join_path(roots, "org_id=*", day_folders(day)) for day in days]
-        folders = [escape_glob(path) for pattern in patterns for path in Location(self._spark, pattern).matches()]
-        if not folders:
-            _log.warning("no folder of %s matches %s", source.name, patterns)
+    def _matches(self, source: FileSource, patterns: Iterable[str]) -> list[str]:
+        folder = self._folder(source)
+        if not Location(self._spark, folder).exists():
+            raise FileNotFoundError(folder)
+        locations = (Location(self._spark, join_path(escape_glob(folder), each)) for each in patterns)
+        return [path for location in locations for path in location.matches()]
+
+    def _folder_files(self, source: FileSource, patterns: Iterable[str] | None) -> DataFrame:
+        paths = [escape_glob(path) for path in self._matches(source, source.roots if patterns is None else patterns)]
+        if not paths:
+            _log.warning("none of the wanted %s exists", source.name)
             return empty_frame(self._spark, FILE_SCHEMA)
-        return self._as_file_rows(self._spark.read.load(folders, "binaryFile", **_FOLDER_OPTIONS), source)
+        return self._as_file_rows(self._spark.read.load(paths, "binaryFile", **_FOLDER_OPTIONS), source)
 
     def _as_file_rows(self, binary_files: DataFrame, source: FileSource) -> DataFrame:
         # Key and time come from the file metadata, so filters on them skip files without opening them.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +18,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a ``Location.uri``, for Python code in a task, which cannot use the session's."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 class Location:
     """A path on any Hadoop-compatible file system."""
 
@@ -46,10 +52,6 @@ class Location:
         """The existing paths that this one matches as a glob pattern, sorted."""
         return [status.getPath().toString() for status in self._files.globStatus(self._path) or []]
 
-    def last_match(self) -> str | None:
-        found = self._files.globStatus(self._path)
-        return found[len(found) - 1].getPath().toString() if found else None
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

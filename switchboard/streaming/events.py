@@ -59,7 +59,7 @@ def stream_batch_pairs(
     """Keep a table of the distinct pairs in batched deliveries, with how often and when each was delivered."""
     workspace = Workspace(spark, data_dir, output_dir)
     schema = f"{_PAIR_SCHEMA}, deliveries bigint, first_landed_at timestamp, last_landed_at timestamp"
-    table = MergeTable(spark, workspace.path("batch_pairs"), schema, _merge_deliveries)
+    table = MergeTable(spark, workspace.path("batch_pairs"), schema, PAIR, _merge_deliveries)
     set_aside = quarantine(workspace, "batch_pairs")
 
     def merge(delivered: DataFrame, batch_id: int) -> None:
@@ -101,7 +101,7 @@ def stream_event_lookup(
     matches = keyed.join(
         notices.select("file_key", "landed_at", "conversation_id", "communication_id"), "file_key"
     ).drop("file_key")
-    resolved = MergeTable(spark, workspace.path("resolved_events"), matches.schema, _earliest_request)
+    resolved = MergeTable(spark, workspace.path("resolved_events"), matches.schema, PAIR, _earliest_request)
     run_stream(workspace, "resolved_events", matches.writeStream.foreachBatch(resolved.upsert), every)
     return resolved.read().selectExpr(
         "organization_id",
@@ -137,6 +137,6 @@ def stream_event_hourly_counts(
             f"if(landed_at > happened_at + {LATE_AFTER}, 1L, 0L) as late_events",
         )
     )
-    counts = MergeTable(spark, workspace.path("hourly_event_counts"), notices.schema, _add_counts)
+    counts = MergeTable(spark, workspace.path("hourly_event_counts"), notices.schema, ["hour_start"], _add_counts)
     run_stream(workspace, "hourly_event_counts", notices.writeStream.foreachBatch(counts.upsert), every)
     return counts.read()

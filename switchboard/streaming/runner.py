@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from switchboard.sinks.merge_table import MergeTable
@@ -23,15 +24,27 @@ STATE_SETTINGS = {
 }
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it has not made itself. A stream takes its copy when it starts."""
+    lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
 def run_stream(workspace: Workspace, name: str, writer: DataStreamWriter, every: str | None = None) -> None:
     """Process what has landed since the last execution and return, or keep on at an interval like '1 minute'.
 
     Progress is kept under ``checkpoints/<name>`` in the output folder, from where a new execution resumes.
     """
-    for setting, value in STATE_SETTINGS.items():
-        workspace.spark.conf.set(setting, value)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = triggered.option("checkpointLocation", workspace.path("checkpoints", name)).start()
+    with _state_on_disk(workspace.spark):
+        query = triggered.option("checkpointLocation", workspace.path("checkpoints", name)).start()
     try:
         query.awaitTermination()
     finally:
@@ -51,7 +64,8 @@ def append_stream(
 
 def quarantine(workspace: Workspace, name: str) -> MergeTable:
     """The table of the files that the stream ``name`` could not use, each listed once with its reason."""
-    return MergeTable(workspace.spark, workspace.path("quarantine", name), "file_key string, reason string")
+    path = workspace.path("quarantine", name)
+    return MergeTable(workspace.spark, path, "file_key string, reason string", ["file_key"])
 
 
 def combined_in_tasks(rows: DataFrame, least: str | None = None) -> DataFrame:

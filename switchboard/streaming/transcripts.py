@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from switchboard.operators.audit import LINEAGE
-from switchboard.operators.records import business_records
+from switchboard.operators.records import business_records, values_of
 from switchboard.sources.transcripts import assign_contracts, contract_source
 from switchboard.streaming.runner import append_stream
 from switchboard.workspace import Workspace
@@ -31,9 +31,8 @@ def stream_transcripts_ingest(
         "if(status = 'sound', record, null) as record",
     )
     folders = ["status", "cliente_prefijo", "operacion_prefijo", "landing_date"]
-    ingested = append_stream(
-        workspace, "ingested_transcripts", rows.select("*", "record.*").drop("record"), folders, every
-    )
+    flat = rows.select(*rows.columns[:-1], *values_of(contracts, *contracts.column_names))
+    ingested = append_stream(workspace, "ingested_transcripts", flat, folders, every)
     return ingested.select(
         *LINEAGE,
         "status",

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.operators.payloads import payload_documents
+from switchboard.operators.payloads import Payloads
 from switchboard.operators.ranking import best_rows
 from switchboard.plans.download_payloads import BUSINESS_UNIT_FLOWS, unit_file_requests, unit_file_runs
 from switchboard.session import stage
@@ -36,12 +36,10 @@ def stream_unit_payloads(
         newest = stage(
             best_rows(runs.where("status = 'written'"), ["organization_id"], [("landed_at", True), ("file_key", True)])
         )
-        documents = payload_documents(unit_file_requests(newest, flows), workspace.api)
+        payloads = Payloads.of(unit_file_requests(newest, flows), workspace.api)
         rejected = runs.where("status != 'written'").selectExpr("file_key", "status as reason")
-        workspace.write(
-            partial(store.apply, documents, newest.selectExpr("file_key as run_key", "landed_at as run_time")),
-            partial(set_aside.upsert, rejected, batch_id),
-        )
+        applied = newest.selectExpr("file_key as run_id", "file_key as run_key", "landed_at as run_time")
+        workspace.write(partial(store.apply, payloads, applied), partial(set_aside.upsert, rejected, batch_id))
 
     files = workspace.landing.file_stream(UNIT_FILES).where(F.col("file_key").rlike(TRIGGER_KEY))
     run_stream(
@@ -50,7 +48,11 @@ def stream_unit_payloads(
         unit_file_runs(files, workspace.api).writeStream.foreachBatch(replace_payloads),
         every,
     )
-    pages = store.pages().where(F.col("tag").isin(*BUSINESS_UNIT_FLOWS))
-    return pages.groupBy("tag", "organization_id", F.col("run_key").alias("file_key"), "run_date").agg(
-        F.expr("sort_array(flatten(collect_list(from_json(document, 'ids array<string>').ids))) as business_unit_ids")
+    # Each of these payloads stems from one file.
+    return store.documents(store.payloads().where(F.col("tag").isin(*BUSINESS_UNIT_FLOWS))).selectExpr(
+        "tag",
+        "organization_id",
+        "run_id as file_key",
+        "run_date",
+        "from_json(document, 'ids array<string>').ids as business_unit_ids",
     )

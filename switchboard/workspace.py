@@ -50,11 +50,12 @@ class Workspace:
     @cached_property
     def api(self) -> ApiConfig:
         files = self.landing.files(CONFIG_FILES)
-        return ApiConfig(collect_config(files.where(~F.col("file_key").startswith(CONTRACTS_PREFIX))))
+        return ApiConfig(lambda keys: collect_config(files.where(F.col("file_key").isin(*keys))))
 
     def contract_files(self) -> DataFrame:
         key = F.col("file_key")
-        return self.landing.files(CONFIG_FILES).where(key.startswith(CONTRACTS_PREFIX) & has_suffix(key, ".json"))
+        files = self.landing.files(CONFIG_FILES).where(key.startswith(CONTRACTS_PREFIX) & has_suffix(key, ".json"))
+        return files.withColumn("contract_key", key)
 
     def contracts(self, pinned: str | None = None) -> ContractSet:
         """All data contracts, or only the one whose key is ``pinned``."""

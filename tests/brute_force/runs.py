@@ -21,8 +21,9 @@ def _tags(tables, event):
     return None
 
 
-def all_runs(tables):
-    for run_id, received_at, body in sorted(set(tables.rows("run_events")), key=lambda row: (row[1], row[0])):
+def all_runs(tables, *further_tables):
+    events = {row[0]: row for table in (*further_tables, "run_events") for row in tables.rows(table)}
+    for run_id, received_at, body in sorted(events.values(), key=lambda row: (row[1], row[0])):
         event = parse(body)
         tags, source, day = _tags(tables, event), at(event, "ids_source"), as_date(at(event, "date"))
         file = id_at(event, "ids_location", "key") or id_at(event, "detail", "object", "key")

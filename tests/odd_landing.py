@@ -237,6 +237,15 @@ class Mischief(random.Random):
         filters = {"cliente_prefijo": "ALB", "operacion_prefijo": "ATN", "organization_id": "org-1"}
         return event | {name: value for name, value in filters.items() if self.random() < 0.3}
 
+    def backfill(self):
+        filters = {
+            "cliente_prefijo": self.rarely("ALB", "alb", "A B", 7),
+            "operacion_prefijo": self.rarely("ATN", "", None),
+            "organization_id": self.rarely("org-1", "org-01", "1", chance=0.3),
+        }
+        event = {"tag": self.rarely("recordings", "surveys"), "ids_source": "requests", "date": self.choice(DATES)}
+        return event | {name: value for name, value in filters.items() if self.random() < 0.4}
+
     def curated(self):
         ids = [*CONVERSATIONS, *(f"k{n}" for n in range(40)), "", None]
         queues = ["q1", "Q1", "q2", "q3", "off", "twice", "blank", "ten", "unlisted", None]
@@ -327,6 +336,7 @@ def fill(area: Area, seed: int) -> None:
     bodies["run_events"] = {f"run-{n}": make.body(make.run(keys), 0.02) for n in range(400)}
     for day, source in product(("0001-01-01", "9999-12-31"), ("requests", "conversations_details")):
         bodies["run_events"][f"{source}-{day}"] = json.dumps({"tag": "recordings", "ids_source": source, "date": day})
+    bodies["backfill_events"] = {f"run-{n}": make.body(make.backfill()) for n in range(390, 460)}
     tables = {table: [(key, make.time(), body) for key, body in files.items()] for table, files in bodies.items()}
     tables["run_events"] += tables["run_events"][:60]
     tables["transcript_files"] = [make.transcript(n) for n in range(260)]

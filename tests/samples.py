@@ -7,13 +7,17 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from switchboard import examples, jobs
+
+# Every job by name. One that takes a day, filters or a run stamp has those of its worked example.
+JOBS = {name: getattr(examples, name, job) for name, job in jobs.JOBS.items()}
 START = datetime(2026, 3, 2, tzinfo=UTC)
 
 _TEXT, _TIME = pa.string(), pa.timestamp("us", "UTC")
 _FILES = {"file_key": _TEXT, "landed_at": _TIME, "body": _TEXT}
 _CATALOG = "cola_id cola_nombre grabacion_estado caso_uso_nombre bucket_nombre prefix_nombre organizacion_id"
 SCHEMAS = {
-    "run_events": {"run_id": _TEXT, "received_at": _TIME, "body": _TEXT},
+    **dict.fromkeys(("run_events", "backfill_events"), {"run_id": _TEXT, "received_at": _TIME, "body": _TEXT}),
     "call_sessions": {
         "conversacion_id": _TEXT,
         "interaccion_grabada": pa.bool_(),

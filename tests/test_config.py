@@ -7,16 +7,17 @@ import pytest
 
 from switchboard.config.api import ApiConfig
 from switchboard.config.contracts import parse_contracts
-from switchboard.config.files import MAX_FILE_BYTES
 from switchboard.config.technical import evaluation_levels, parse_technical_columns, reachable
 from switchboard.errors import ConfigError, ParameterError
 from switchboard.plans import configuration, download_payloads
-from switchboard.session import shared_folder
-from tests.samples import api_files, contract, mapping
+from switchboard.session import JOB_SETTINGS, STARTUP_SETTINGS, shared_folder
+from switchboard.streaming.events import stream_event_pairs
+from tests.samples import api_files, contract, mapping, notice
 
 
 def api(changes=None):
-    return ApiConfig({key: json.dumps(body) for key, body in (api_files() | (changes or {})).items()})
+    files = api_files() | (changes or {})
+    return ApiConfig(lambda keys: {key: json.dumps(files[key]) for key in keys if key in files})
 
 
 def flows(**declared):
@@ -55,7 +56,6 @@ def test_a_flow_that_cannot_run_is_refused(tag, status):
         {"api/core.json": {"direct": "api/calls.json", "status": "api/absent.json"}},
         {"api/core.json": {"direct": "api/calls.json", "status": "api/jobs.json"}},
         {"api/stages.json": []},
-        {"api/huge.json": "x" * (MAX_FILE_BYTES + 1)},
     ],
 )
 @pytest.mark.parametrize("job", [configuration.flow_registry, download_payloads.surveys_daily_payloads])
@@ -72,8 +72,6 @@ def test_a_faulty_configuration_stops_the_job(spark, area, changes, job):
         (contract(source=None), "source"),
         (contract(columns=[]), "no columns"),
         (contract(columns=[{"position": 1, "name": "a`b", "type": "string"}]), "plain column name"),
-        (contract(columns=[{"position": 1, "name": "interaccion_turnos", "type": "string"}]), "as integer"),
-        (contract(columns=[{"position": 1, "name": "Tenant_ID", "type": "string"}]), "tenant_id as string"),
         (contract(columns=[{"position": 1, "name": name, "type": "string"} for name in "aA"]), "twice"),
         (contract(columns=[{"position": 1, "name": "Year", "type": "integer"}]), "reserved"),
         (contract(output_core={"prefix_pattern": "../outside"}), "inside the output folder"),
@@ -101,3 +99,18 @@ def test_a_cluster_must_name_its_shared_folder():
     spark.conf.get.return_value = "hdfs:///shared"
     assert shared_folder(spark) == "hdfs:///shared"
     spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_files_that_no_job_needs_are_not_read():
+    unserialisable = object()
+    assert api({"api/notes.txt": unserialisable}).select("surveys")
+
+
+def test_a_job_leaves_the_callers_tuning_alone(spark, area):
+    session = spark.newSession()
+    for name in filter(session.conf.isModifiable, [*STARTUP_SETTINGS, *JOB_SETTINGS]):
+        session.conf.unset(name)
+    before = session.conf.getAll
+    area.land("event_files", notice(1, "e", "c", "s"))
+    area.run(session, stream_event_pairs)
+    assert session.conf.getAll == before | JOB_SETTINGS

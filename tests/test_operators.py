@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from switchboard.operators.components import connected_components
 from switchboard.operators.joins import BROADCAST_SETTING, Lookup, probably_among, salted_join
-from switchboard.operators.ranking import best_rows, number_rows, paginate, rank_key, running_totals
-from switchboard.sinks.named_files import writing_files
+from switchboard.operators.ranking import best_rows, in_chunks, number_rows, rank_key, running_totals
+from switchboard.sinks import named_files
 from switchboard.streaming.runner import combined_in_tasks
 from tests.brute_force.basics import grouped, nulls_last
 from tests.samples import hours
@@ -69,9 +69,9 @@ def test_rows_are_numbered_alike_on_both_paths(skewed, max_group_rows):
     assert sorted(map(tuple, numbered.collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_pages_are_full_consecutive_and_complete(skewed):
-    paged = paginate(skewed, ["owner"], ["name"], 500).where("owner = 'hot'").orderBy("name").collect()
-    assert [(row.page, row.group_rows) for row in paged] == [(place // 500 + 1, 2400) for place in range(2400)]
+def test_chunks_are_full_consecutive_and_complete(skewed):
+    chunked = in_chunks(skewed, ["owner"], ["name"], 600).where("owner = 'hot'").orderBy("name").collect()
+    assert [(row.chunk, row.is_last) for row in chunked] == [(place // 600 + 1, place >= 1800) for place in range(2400)]
 
 
 @pytest.mark.parametrize("max_bytes", [0, 1000])
@@ -138,14 +138,17 @@ def test_a_repeated_key_leaves_each_task_once(spark):
     assert sorted(combined_in_tasks(rows, "time").collect()) == [(0, "hot"), (7, None), (500, "hot")]
 
 
-def test_retried_tasks_write_each_file_once_and_whole(spark, tmp_path):
-    def fail_at_first(batches):
-        yield from batches
+def test_retried_tasks_write_each_file_once_and_whole(spark, tmp_path, monkeypatch):
+    write_each = named_files._write_each
+
+    def fail_at_first(root_uri, batches):
+        written = write_each(root_uri, batches)
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("the executor is lost")
+        return written
 
-    rows = spark.range(20, numPartitions=2).selectExpr("id", "repeat(id, 1000) as text")
-    written = writing_files(rows, tmp_path / "a b", F.expr("concat('deep/', id)"), "text")
-    assert sorted(row.id for row in written.mapInArrow(fail_at_first, written.schema).collect()) == list(range(20))
+    monkeypatch.setattr(named_files, "_write_each", fail_at_first)
+    parts = spark.range(200).selectExpr("id % 20 as name", "id as part", "repeat(id % 20, 100) as text")
+    named_files.write_files(parts, tmp_path / "a b", F.expr("concat('deep/', name)"))
     texts = {path.name: path.read_text() for path in (tmp_path / "a b/deep").iterdir()}
     assert texts == {str(number): str(number) * 1000 for number in range(20)}

@@ -6,11 +6,13 @@ from unittest import mock
 import pytest
 
 from switchboard.errors import ParameterError
-from switchboard.operators.payloads import PAGE_SIZE_SETTING
+from switchboard.operators import payloads
 from switchboard.plans import download_payloads, events, execution, exports, recordings, runs, unserved
 from tests.brute_force.exports import lines_of
-from tests.faults import Stopped
-from tests.samples import conversation_page, day_key, file, hours, inline_run, notice, pick, transcript
+from tests.faults import Stopped, stopping_at_commit
+from tests.samples import contract, conversation_page, day_key, file, hours, inline_run, notice, pick, transcript
+
+NEW_SERVER = {"region_id": "new", "relative_path": "org_id=4/"}
 
 
 def conversations(organization, day, *ids, name="page.json"):
@@ -72,36 +74,61 @@ def test_a_rerun_replaces_only_its_own_payloads(spark, area):
     assert pick(area.payloads().values(), "organization_id", "ids") == [("org-1", ["c"]), ("org-2", ["b"])]
 
 
-def test_long_payloads_and_failure_lists_go_on_in_pages_and_lose_nothing(spark, area, setting):
-    setting(PAGE_SIZE_SETTING, "3")
+def test_a_payload_of_any_size_is_one_whole_file_and_row(spark, area):
+    def units(organization, day, count):
+        listed = [{"id": f"u{number}", "businessUnit": {"id": "b"}} for number in range(count)]
+        return file(day_key("management_unit_list", organization, day), {"endpoint": listed})
+
+    area.land("unit_files", units(1, 2, 100_001), units(4, 2, 20_001))
+    (row,) = area.run(spark, download_payloads.payload_documents)
+    assert area.payloads() == {"2026-03-02/schedules/org-1.json": (document := json.loads(row["document"]))}
+    (failure,) = document["failed_organizations"]
+    for listed, count in ((document, 100_001), (failure, 20_001)):
+        assert [each["managementUnitId"] for each in listed["ids"]] == sorted(f"u{number}" for number in range(count))
+    assert row["id_count"] == 100_001
+
+
+def test_parts_join_up_and_a_shorter_rerun_leaves_nothing_old(spark, area, monkeypatch):
+    monkeypatch.setattr(payloads, "IDS_PER_PART", 2)
     area.land(
         "conversation_files", conversations(1, 2, *"gfedcba"), conversations(4, 2, *"hijkl"), conversations(5, 2, *"mn")
     )
-    outcomes = area.run(spark, unserved.failed_organizations_rerun)
+    outcomes = area.run(spark, unserved.failed_organizations_rerun, server_key="org_4", **NEW_SERVER)
     assert pick(outcomes, "organization_id", "id_count", "outcome") == [
         ("org-1", 7, "first_pass"),
         ("org-4", 5, "second_pass"),
         ("org-5", 2, "waiting"),
     ]
 
-    def pages(organization, link):
-        first = area.payloads()[f"2026-03-02/conversations/{organization}.json"]
-        return [first, *(area.payloads()[f"2026-03-02/{location}"] for location in first[link])]
+    area.land("conversation_files", conversations(1, 3, "z"))
+    area.run(spark, download_payloads.conversations_one_day_payloads, day="2026-03-02")
+    document = area.payloads()["conversations/org-1.json"]
+    assert document["ids"] == list("abcdefg")
+    assert [(each["organization_id"], "".join(each["ids"])) for each in document["failed_organizations"]] == [
+        ("org-4", "hijkl"),
+        ("org-5", "mn"),
+    ]
+    area.run(spark, download_payloads.conversations_one_day_payloads, day="2026-03-03")
+    assert [path.name for path in (area.output / "payloads/conversations").iterdir()] == ["org-1.json"]
+    assert area.payloads()["conversations/org-1.json"]["ids"] == ["z"]
 
-    assert ["".join(page["ids"]) for page in pages("org-1", "continued_in")] == ["abc", "def", "g"]
-    assert all("request_context" in page for page in pages("org-1", "continued_in"))
-    assert ["".join(page["ids"]) for page in pages("org-4", "continued_in")] == ["hij", "kl"]
-    failures = [page["failed_organizations"] for page in pages("org-1", "failed_organizations_continued_in")]
-    assert [["".join(failure["ids"]) for failure in page] for page in failures] == [["hij"], ["kl", "m"], ["n"]]
+
+def test_an_organization_is_served_later_from_the_last_payload_at_a_fixed_location(spark, area):
+    area.land("conversation_files", *(conversations(n, day, f"c{day}") for day in (2, 3) for n in (day - 1, 4)))
+    for day in ("2026-03-03", "2026-03-02"):
+        area.run(spark, download_payloads.conversations_one_day_payloads, day=day)
+    area.configure({"api/servers.json": {"org_4": NEW_SERVER}})
+    assert pick(area.run(spark, unserved.serve_failed_organizations), "organization_id") == ["org-4"]
+    assert area.payloads()["conversations/org-4.json"]["ids"] == ["c2"]
 
 
 def test_the_second_pass_needs_only_payloads_and_can_be_repeated(spark, area, tmp_path):
     area.land("conversation_files", conversations(1, 2, "a"), conversations(2, 2, "b"), conversations(4, 2, "y", "x"))
-    area.run(spark, unserved.failed_organizations_rerun, server_key="org_99")
+    area.run(spark, unserved.failed_organizations_rerun, server_key="org_99", **NEW_SERVER)
     first_pass = area.payloads()
     downloadless = type(area)(tmp_path / "elsewhere")
     downloadless.output = area.output
-    downloadless.configure({"api/servers.json": {"org_4": {"region_id": "new", "relative_path": "org_id=4/"}}})
+    downloadless.configure({"api/servers.json": {"org_4": NEW_SERVER}})
     for _ in range(2):
         manifest = downloadless.run(spark, unserved.serve_failed_organizations)
         assert pick(manifest, "organization_id", "id_count") == [("org-4", 2)]
@@ -183,6 +210,8 @@ def test_use_cases_never_share_or_escape_their_folder(spark, area):
     assert {
         (*location.split("/")[:2], location.count("/")) for location in written
     } == {("2026-03-02", "recordings", 3)}
+    moved = dict(pick(area.stored("reports", "moved_use_cases"), "caso_uso_nombre", "reason"))
+    assert moved == {"A/B": "folder_taken", **dict.fromkeys(names[2:], "no_folder_name")}
 
 
 def test_the_filtered_export_reads_back_as_an_export(spark, area):
@@ -197,7 +226,7 @@ def test_the_filtered_export_reads_back_as_an_export(spark, area):
 )
 def test_bad_export_filters_are_refused(spark, area, bad):
     with pytest.raises(ParameterError):
-        area.run(spark, recordings.recordings_filtered_export, **bad)
+        area.run(spark, recordings.recordings_filtered_export, **{"day": "2026-03-02"} | bad)
 
 
 def test_the_segment_order_must_be_a_plain_column(spark, area):
@@ -209,7 +238,7 @@ def test_the_segment_order_must_be_a_plain_column(spark, area):
 
 def test_the_store_keeps_the_newest_run_through_stops_repeats_and_late_runs(spark, area):
     area.land("run_events", inline_run("newest", "surveys", hour=5, org_1=["new"]))
-    with mock.patch("switchboard.sinks.payload_store.deliver", side_effect=Stopped), pytest.raises(Stopped):
+    with mock.patch("switchboard.sinks.payload_store.write_parts", side_effect=Stopped), pytest.raises(Stopped):
         area.run(spark, runs.payload_store_upsert)
     area.land(
         "run_events",
@@ -234,7 +263,7 @@ def test_one_event_runs_from_end_to_end(spark, area):
     ("event", "reason"),
     [
         ({"tags": ["conversations", "paused"], "ids_source": "contracts"}, "bad_flow"),
-        ({"tags": ["recordings", "surveys"], "ids_source": "requests", "date": "2026-03-02"}, "cannot_feed: survey"),
+        ({"tags": ["recordings", "surveys"], "ids_source": "requests", "date": "2026-03-02"}, "rejected_kind: survey"),
     ],
 )
 def test_a_rejected_event_reads_no_ids_and_writes_no_payload(spark, area, event, reason):
@@ -242,3 +271,31 @@ def test_a_rejected_event_reads_no_ids_and_writes_no_payload(spark, area, event,
         area.run(spark, execution.execute_event, event=event)
     assert not area.payloads()
     assert pick(area.stored("reports", "rejected_runs"), "reason") == [reason]
+
+
+def test_contracts_runs_load_what_had_landed_by_then_and_a_retry_repeats_nothing(spark, area):
+    area.configure({"contracts/cut.json": "{"})
+    area.land("transcript_files", transcript("a", 1), transcript("b", 3), file("providers/ALB/atn/cut.json", "{", 3))
+    area.land("transcript_files", transcript("unsound", 5, turns="x"))
+    event = {"tag": "conversations", "ids_source": "contracts"}
+    area.land("run_events", *(file(f"at{hour}", event, hour) for hour in (1, 4, 5)))
+    with stopping_at_commit(), pytest.raises(Stopped):
+        area.run(spark, execution.run_event_execution)
+    assert pick(area.run(spark, execution.run_event_execution), "run_id", "id_count") == [("at1", 1), ("at4", 2)]
+    core = pick(area.stored("refined", "core"), "ejecucion_id", "cargue_fecha", "interaccion_id")
+    assert core == [("at1", hours(1), "a"), ("at4", hours(4), "a"), ("at4", hours(4), "b")]
+    assert len(area.stored("refined", "atts")) == 3 * len(contract()["columns"])
+    assert len(area.stored("payload_parts")) == 4
+    assert set(pick(area.stored("reports", "run_losses"), "run_id", "subject")) == {
+        *((run, "contracts/cut.json") for run in ("at1", "at4", "at5")),
+        ("at4", "providers/ALB/atn/cut.json"),
+        ("at5", "contracts/alb.json"),
+    }
+
+
+def test_an_organization_that_gets_a_server_gets_its_newest_run(spark, area):
+    area.land("run_events", inline_run("old", "surveys", 1, org_4=["x"]), inline_run("new", "surveys", 2, org_4=["y"]))
+    assert area.run(spark, execution.run_event_execution) == []
+    area.configure({"api/servers.json": {"org_4": NEW_SERVER}})
+    area.run(spark, execution.run_event_execution)
+    assert pick(area.payloads().values(), "organization_id", "ids") == [("org-4", ["y"])]
