@@ -118,7 +118,9 @@ _RULES = (
         rf"|[3-6][0-9]{{12,18}}){_OWN_END}",
         _card,
     ),
-    Rule("national_id", "[0-9]-[0-9]{2}-[0-9]", rf"{_OWN_START}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_OWN_END}", _national_id),
+    Rule(
+        "national_id", "[0-9]-[0-9]{2}-[0-9]", rf"{_OWN_START}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_OWN_END}", _national_id
+    ),
     Rule("phone", r"\+[0-9]", r"(?<!\w)\+[0-9]{1,3}(?: ?\([0-9]{1,4}\))?(?:[ .-]?[0-9]){6,12}(?!\w)", _phone),
 )
 

@@ -25,22 +25,21 @@ from switchboard.llm.sharding import write_shards
 from switchboard.llm.tokens import vocabulary_file
 from switchboard.llm.toxicity import fit_toxicity
 from switchboard.session import shared_folder
-from switchboard.storage import Location, escape_glob, join_path
+from switchboard.sources.landing import tasks_for_small_file
+from switchboard.storage import escape_glob, join_path
 
 _log = logging.getLogger(__name__)
 
 SURROGATE_KEY_SETTING = "spark.switchboard.surrogates.secret"
 _TRIAL_KEY = b"a published key, for trials only"
-_LARGEST_SPREAD_FILE_BYTES = 64 << 20
 _BYTES_WORTH_A_TASK = 1 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A whole table. One small file, which a single task would read and work on, is dealt out to all cores."""
     path = join_path(data_dir, f"{name}.parquet")
-    rows, size = spark.read.parquet(escape_glob(path)), Location(spark, path).file_size()
-    tasks = min(spark.sparkContext.defaultParallelism, (size or 0) // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size <= _LARGEST_SPREAD_FILE_BYTES else rows
+    rows, tasks = spark.read.parquet(escape_glob(path)), tasks_for_small_file(spark, path, _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 else rows
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -33,7 +33,11 @@ NO_NAMES = """
     Das Der Die Ein Und El En La Las Le Les Los Un Une De Des Du Et""".split()
 
 # The consonants and the vowels of invented names.
-SOUNDS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу"), "greek": ("βγδκλμνπρστ", "αειο")}
+SOUNDS = {
+    "latin": ("bdfgklmnprstvz", "aeiou"),
+    "cyrillic": ("бвгдзклмнпрст", "аеиоу"),
+    "greek": ("βγδκλμνπρστ", "αειο"),
+}
 
 # How invented names end: given names, then family names, each for a woman and for a man.
 ENDINGS = {

@@ -85,6 +85,7 @@ class Index(NamedTuple):
         A query's distance to a code is summed from a table per subspace, and is off by at most the member's error.
         """
         distances = np.zeros((len(codes), len(queries)), np.float32)
-        for code, part, codebook in zip(codes.T, _subspaces(queries - self.centroids[home]), self.codebooks, strict=True):
+        residuals = _subspaces(queries - self.centroids[home])
+        for code, part, codebook in zip(codes.T, residuals, self.codebooks, strict=True):
             distances += _squared_distances(codebook, part)[code]
         return distances <= np.square(radius + errors)[:, None] + _SLACK

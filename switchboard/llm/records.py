@@ -44,7 +44,7 @@ def fingerprint(*values: Column) -> Column:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of tasks, for steps whose work is so much larger than their input that it must not shrink."""
+    """The session's number of tasks, for steps with so much work per byte that Spark must not coalesce them."""
     spark = rows.sparkSession
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 

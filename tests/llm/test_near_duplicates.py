@@ -72,7 +72,8 @@ def test_no_documents(spark):
 @pytest.mark.parametrize(("shared", "surviving"), [(80, 1.0), (30, 0.0), (50, 0.0)])
 def test_signatures_estimate_similarity_and_pruning_spares_the_similar(shared, surviving):
     own = (100 - shared) // 2
-    texts = [" ".join(f"{n}-{word}" for word in range(start, start + shared + own)) for n in range(500) for start in (0, own)]
+    spans = range(shared + own), range(own, 100)
+    texts = [" ".join(f"{n}-{word}" for word in span) for n in range(500) for span in spans]
     signed = b"".join(signature(each, permutations(0)) for each in shingle_sets(pa.array(texts), 1))
     signatures, ones = np.frombuffer(signed, MINIMUM).reshape(-1, HASHES), np.arange(0, 1000, 2)
     estimates = (signatures[ones] == signatures[ones + 1]).mean(axis=1)

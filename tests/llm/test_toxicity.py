@@ -28,7 +28,8 @@ def test_unseen_misspellings_are_caught_and_odd_rows_get_a_score(spark):
     model = fit_toxicity(with_clashing_columns(documents(spark, taught + odd_rows())), labels(spark, marks), 200)
     misspelt = ["grumbleworrt", "Sn0rfpickle!", "DRATCHWIG", "grumblewörts"]
     toxic = [*((n, insulting(f"new{n}", 30, [word])) for n, word in enumerate(misspelt)), (9, insulting(9, 20_000))]
-    docs = with_clashing_columns(documents(spark, [*toxic, *((n, prose(f"new{n}", n - 9)) for n in range(10, 50)), *odd_rows()]))
+    clean = [(n, prose(f"new{n}", n - 9)) for n in range(10, 50)]
+    docs = with_clashing_columns(documents(spark, [*toxic, *clean, *odd_rows()]))
     rows = model.score(docs.selectExpr("*", "'old' as SCORE")).collect()
     assert bag(row[:-1] for row in rows) == bag(docs.collect())
     assert all(0 <= row.score <= 1 for row in rows)
