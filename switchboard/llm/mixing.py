@@ -79,9 +79,10 @@ def mix_sources(
     in turn to the sources by code point, null last. The sources share ``budget_share`` times the corpus's size,
     in words unless ``size`` counts otherwise. A target stops at ``max_epochs`` times its source's size.
 
-    Each source is a queue of its documents, shuffled anew for each epoch. A document's virtual finish time is its
-    queue's size up to it divided by the target. The stream is all documents by that time, cut at the budget.
-    Both running sums are range-partitioned, so a source of any size is summed by many tasks.
+    Each source is a queue of its documents, shuffled anew for each epoch, until it reaches its target. A document's
+    virtual finish time is its queue's size up to it divided by the target. The stream is all documents by that time,
+    cut at the budget, so each source ends within one document of its target. Both running sums are range-partitioned,
+    so a source of any size is summed by many tasks.
 
     A null source is a source of its own. Documents of size 0, as null and empty texts are, are never taken.
     Equal rows are separate documents, doc_id may be null or repeat, and ties go to the first source. Other columns
@@ -104,7 +105,7 @@ def mix_sources(
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "record"))
     )
     queued = running_totals(waiting, ["queue"], ["epoch", "draw", "record"], served=F.col("size"))
-    timed = queued.selectExpr("record", "epoch", "queue", "size", "served", "served / target as finish")
+    timed = queued.where("served - size < target").selectExpr("*", "served / target as finish").drop("target", "draw")
     merged = running_totals(timed, [], ["finish", "queue", "served"], spent=F.col("size"), place=F.lit(1))
     schedule = merged.where(F.col("spent") <= budget).selectExpr("record", "epoch", "place - 1 as position")
     return Mix(records, sources, schedule)
