@@ -6,6 +6,7 @@ costs time in proportion to its size:
 
 1. Each node meets the pivots of its buckets. This joins nearly every group.
 2. In a bucket that still spans several groups, all nodes of different groups meet. So no link is lost to round 1.
+   A crowd of texts that only share a template is spared this, as far as their full sets prove that none can link.
 
 Pairs exist only inside tasks. Their signatures are screened first, and only survivors have their texts fetched.
 """
@@ -33,6 +34,8 @@ PRODUCTION_SIMILARITY = Similarity()
 # A node weighs its shingles and a fixed amount, so a block has about 256 nodes, or fewer if they are long.
 BLOCK_WEIGHT = 1 << 20
 _NODE_WEIGHT = 4096
+# For a node that is to meet more blocks than this, it costs less to count its shingles across the crowd first.
+_CROWD_BLOCKS = 64
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -69,15 +72,42 @@ def _around_pivots(members: DataFrame) -> DataFrame:
     return members.selectExpr("pivot as group", both).distinct().selectExpr("*", "node as component", "0 as band")
 
 
-def _across_components(members: DataFrame, components: Lookup) -> DataFrame:
-    """One group per bucket that spans several components. Its largest component need not meet itself."""
-    placed = components.join_to(members, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
-    shares = placed.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    spans = shares.groupBy("bucket").agg(F.max(F.struct("weight", "component")).alias("most"), F.count("*").alias("n"))
-    unsettled = Lookup.of(spans.where("n > 1").selectExpr("bucket", "most.component as largest"))
-    return unsettled.join_to(placed, ["bucket"]).selectExpr(
-        "bucket as group", "node", "weight", "component = largest as passive", "component", "band"
-    )
+def _unsettled(members: DataFrame, kin: Column) -> Lookup:
+    """The groups that span several kins, within each of which no nodes need meet. The heaviest kin is passive."""
+    members = members.withColumn("kin", kin)
+    shares = members.groupBy("group", "kin").agg(F.sum("weight").alias("weight"))
+    spans = shares.groupBy("group").agg(F.max(F.struct("weight", "kin")).alias("most"), F.sum("weight").alias("total"))
+    mixed = Lookup.of(spans.where("total > most.weight")).join_to(members, ["group"])
+    roles = "kin = most.kin as passive", "total - if(kin = most.kin, most.weight, 0) as to_meet"
+    return Lookup.of(mixed.selectExpr("group", "node", "weight", "component", "band", *roles))
+
+
+def _loners(crowd: Lookup, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Nodes of the crowd of which no two can link, unless they are of one component already.
+
+    Two sets reach a similarity t only if the smaller shares 2t / (1 + t) of its shingles with the other. A loner
+    shares less than that with all other components of the crowd together.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingles_of(batch: pa.Array) -> pa.Array:
+        sets = (each for span in chunks(batch) for each in shingle_sets(batch[span], similarity.shingle_words))
+        return pa.array([each.view(np.int64) for each in sets], pa.list_(pa.int64()))
+
+    keyed = crowd.join_to(nodes.select("node", "text_key", "n_shingles"), ["node"])
+    sets = stage(_with_texts(keyed, texts).select("node", "component", shingles_of("text").alias("shingles")))
+    uses = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+    spread = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
+    common = Lookup.of(spread.where("is_common").select("shingle"))
+    shared = keyed.join(common.join_to(uses, ["shingle"], "left_semi").groupBy("node").count(), "node", "left")
+    is_loner = f"coalesce(count, 0) * {100 + similarity.percent} < n_shingles * {2 * similarity.percent}"
+    return shared.where(is_loner).selectExpr("node", "true as is_loner")
+
+
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each row's ``text``. Hardly any other text leaves the scan."""
+    fetched = probably_among(texts.drop("member"), rows.select("text_key")).dropDuplicates(["text_key"])
+    return salted_join(rows, fetched, ["text_key"])
 
 
 def _survivors(tile: pa.Table, least_matches: list[int], band_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,18 +159,25 @@ def _links(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: S
     signatures = Lookup.of(probably_among(nodes, members.select("node")).select("node", "text_key", "signature"))
     tiles = signatures.join_to(tiled(members, block_weight), ["node"])
     screened = stage(per_tile(tiles, screen, tiles.schema))
-    fetched = probably_among(texts.drop("member"), screened.select("text_key")).dropDuplicates(["text_key"])
-    return per_tile(salted_join(screened, fetched, ["text_key"]), verify, "left bigint, right bigint")
+    return per_tile(_with_texts(screened, texts), verify, "left bigint, right bigint")
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_weight: int) -> Lookup:
     links_among = partial(_links, nodes=nodes, texts=texts, similarity=similarity, block_weight=block_weight)
     members = stage(_bucket_members(nodes, similarity.band_rows()))
     components = connected_components(links_among(stage(_around_pivots(members))))
-    unsettled = Lookup.of(_across_components(members, components))
-    if unsettled.is_empty or (further := Lookup.of(links_among(unsettled.rows))).is_empty:
+
+    placed = components.join_to(members, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+    unsettled = _unsettled(placed.withColumnRenamed("bucket", "group"), F.col("component"))
+    if unsettled.is_empty:
         return components
-    return connected_components(further.rows.union(components.rows))
+    work = unsettled.rows.groupBy("node", "component").agg(F.sum("to_meet").alias("to_meet"))
+    crowd = Lookup.of(work.where(F.col("to_meet") > _CROWD_BLOCKS * block_weight).drop("to_meet"))
+    if not crowd.is_empty:
+        marked = Lookup.of(_loners(crowd, nodes, texts, similarity)).join_to(unsettled.rows, ["node"], "left")
+        unsettled = _unsettled(marked, F.expr("if(is_loner, -1, component)"))
+    further = Lookup.of(links_among(unsettled.rows))
+    return components if further.is_empty else connected_components(further.rows.union(components.rows))
 
 
 def _leaders(member: Column, text: Column, docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:

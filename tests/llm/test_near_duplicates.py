@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from switchboard.llm import near_duplicates
 from switchboard.llm.jobs import near_duplicate_groups
 from switchboard.llm.jobs_sql import NEAR_DUPLICATE_GROUPS
 from switchboard.llm.minhash import HASHES, MINIMUM, Similarity, permutations, shingle_sets, signature, surviving_pairs
@@ -44,13 +45,28 @@ def hard_rows():
     return [*enumerate(texts), *odd_rows(), (None, prose("repeated", 30))]
 
 
-@pytest.mark.parametrize(("block_weight", "max_broadcast_bytes"), [(1 << 20, "10000000"), (80_000, "0")])
+@pytest.mark.parametrize(("block_weight", "max_broadcast_bytes"), [(1 << 20, "10000000"), (50_000, "0")])
 def test_groups_are_those_of_comparing_all_pairs(spark, setting, block_weight, max_broadcast_bytes):
     setting(BROADCAST_SETTING, max_broadcast_bytes)
     grouped = group_near_duplicates(with_clashing_columns(documents(spark, hard_rows())), block_weight=block_weight)
     assert bag(grouped.collect()) == bag(all_pairs_groups(hard_rows(), 5))
 
 
+def test_a_crowd_that_only_shares_a_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    dealt, per_tile = [], near_duplicates.per_tile
+
+    def counting(tiles, *arguments):
+        dealt.append(tiles.count())
+        return per_tile(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "per_tile", counting)
+    rows = [(n, f"{prose('template', 100)} {prose(n, 18)}") for n in range(3000)]
+    rows += [(3000 + n, f"{text} again") for n, text in rows[:3]]
+    grouped = group_near_duplicates(documents(spark, rows), block_weight=200_000).where("not kept").collect()
+    assert sorted((row.doc_id, row.component_id) for row in grouped) == [(3000, 0), (3001, 1), (3002, 2)]
+    assert max(dealt) < 20 * len(rows)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     copies = [(5, prose(0, 80)), (3, f"{prose(0, 80)} more"), (None, prose(0, 80))]
     docs = with_clashing_columns(documents(spark, [*odd_rows(), *copies]))
