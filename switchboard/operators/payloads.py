@@ -83,7 +83,7 @@ def payload_location(tag: Column | str, name: Column | str, *folders: Column | s
 
 
 def _manifest(ids: DataFrame, api: ApiConfig) -> DataFrame:
-    """The windows here see one row per organization, kind and use case of a run, not its ids."""
+    """Rows for all organizations, served or not. The windows see a run's counts, not its ids."""
     sizes = ids.groupBy("run_key", "run_date", "organization_id", "id_kind", "tags", "folder", *_USE_CASE)
     failed, run = ~api.is_served(), Window.partitionBy("run_key")
     of_organization = F.sum("id_count").over(Window.partitionBy("run_key", "organization_id"))
@@ -97,7 +97,6 @@ def _manifest(ids: DataFrame, api: ApiConfig) -> DataFrame:
         .repartition("run_key")
         .withColumn("of_organization", of_organization)
         .withColumns(listed)
-        .where(~failed)
         .withColumn("tag", F.explode("tags"))
         .select(
             "run_key",
@@ -136,8 +135,8 @@ class Payloads:
     def of(cls, ids: DataFrame, api: ApiConfig) -> Payloads:
         """``ids`` should be staged, as they are read once to count and once to render."""
         ids = with_defaults(ids)
-        manifest, most = Lookup.measuring(_manifest(ids, api), F.max(F.greatest("id_count", "failed_id_count")))
-        return cls(ids, api, most or 0, manifest)
+        counted, most = Lookup.measuring(_manifest(ids, api), F.max(F.greatest("id_count", "failed_id_count")))
+        return cls(ids, api, most or 0, counted.narrowed(lambda rows: rows.where(api.is_served())))
 
     def only(self, chosen: Lookup) -> Payloads:
         """Just the payloads of the ``chosen`` rows of the manifest."""
@@ -181,11 +180,9 @@ class Payloads:
         """The sorted ``ids`` as JSON elements, by chunk. Those of an unserved organization have no ``payload``."""
         payload = F.when(self._api.is_served(), F.struct("id_kind", "tags", "folder", "caso_uso_nombre"))
         items = self._ids.select("run_key", "run_date", "organization_id", payload.alias("payload"), F.expr(_ITEM))
-        # A run without any payload has none to list its ids in, and their number is not in the manifest.
-        listed = self.manifest.join_to(items, ["run_key"], "left_semi")
         group = ["run_key", "run_date", "organization_id", "payload"]
         in_order = F.expr(f"array_join(transform(sort_array(collect_list(item)), item -> {_ITEM_AS_JSON}), ',') as ids")
-        chunked = in_chunks(listed, group, ["item"], IDS_PER_PART, self._most_ids)
+        chunked = in_chunks(items, group, ["item"], IDS_PER_PART, self._most_ids)
         return chunked.groupBy(*group, "chunk", "is_last").agg(in_order)
 
     def _heading(self) -> Column:
