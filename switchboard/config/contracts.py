@@ -73,6 +73,7 @@ class OutputColumn:
 
 @dataclass(frozen=True)
 class Output:
+    bucket: str
     prefix: str
     columns: tuple[OutputColumn, ...]
 
@@ -81,6 +82,7 @@ class Output:
 class Contract:
     key: str
     organization: str
+    source_bucket: str
     source_prefix: str
     columns: Mapping[str, BusinessColumn]
     deduplication: Deduplication
@@ -157,6 +159,7 @@ def parse_contract(key: str, text: str | None) -> Contract:
     return Contract(
         key=key,
         organization=member(document, "organization", str),
+        source_bucket=member(member(document, "source", dict), "bucket_name", str, ""),
         source_prefix=member(member(document, "source", dict), "prefix_pattern", str),
         columns=columns,
         deduplication=parse_deduplication(member(document, "deduplication", dict, {})),
@@ -246,7 +249,7 @@ def _output(
         origins |= dict.fromkeys(ATTRIBUTE_COLUMNS, "attribute")
     for name, origin in origins.items():
         columns[name] = OutputColumn(name, origin, TECHNICAL_TYPES.get(name, "string"))
-    return Output(prefix, tuple(columns.values()))
+    return Output(member(block, "bucket_name", str, ""), prefix, tuple(columns.values()))
 
 
 def _quality_checks(block: dict, columns: Mapping[str, BusinessColumn]) -> tuple[tuple[str, str], ...]:

@@ -5,6 +5,9 @@ An input is looked for in this order:
 1. the catalog table named by the session setting ``spark.switchboard.table.<name>``;
 2. the Parquet table ``<name>.parquet`` in the data folder;
 3. the files themselves, under the data folder or under ``spark.switchboard.folder.<name>``.
+
+Where an event or a contract names a bucket for which ``spark.switchboard.bucket.<bucket>`` gives a folder, its files
+are read from there instead.
 """
 
 from __future__ import annotations
@@ -13,9 +16,9 @@ import logging
 import math
 import re
 from collections.abc import Collection, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import batched
 from operator import or_
 
@@ -26,12 +29,13 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.keys import day_folders
 from switchboard.functions.literals import is_among
-from switchboard.operators.frames import constant_frame, empty_frame
+from switchboard.operators.frames import constant_frame, empty_frame, union_all
 from switchboard.operators.joins import probably_among
 from switchboard.storage import Location, escape_glob, join_path, task_file_system
 
 _log = logging.getLogger(__name__)
 
+BUCKET_SETTING = "spark.switchboard.bucket."
 FILE_SCHEMA = "file_key string, landed_at timestamp, body string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FOLDER_OPTIONS = {
@@ -42,7 +46,7 @@ _FOLDER_OPTIONS = {
 }
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 _DAY_FOLDER_DEPTH = 5
-_NO_PLAIN_PATH = r"/\.{0,2}(/|\z)|\x00"
+_NO_PLAIN_PATH = r"(\A|/)\.{0,2}(/|\z)|\x00"
 # Spark's listing passes over names that start with a dot, or with an underscore unless they hold '='.
 _HIDDEN_NAME = r"/(\.|_[^/=]*(/|\Z))"
 _UNLISTED_SCHEMA = pa.schema({"file_key": pa.string(), "is_empty": pa.bool_()})
@@ -59,6 +63,8 @@ class FileSource:
 
     name: str
     roots: tuple[str, ...]
+    bucket: str | None = None
+    """One of the landing area's ``buckets``, if the files lie there rather than at the usual place."""
 
 
 CONVERSATION_FILES = FileSource("conversation_files", ("conversations_details",))
@@ -114,6 +120,12 @@ class Landing:
         self._spark = spark
         self._data_dir = str(data_dir)
 
+    @cached_property
+    def buckets(self) -> dict[str, str]:
+        """The folder of each bucket that has one."""
+        settings = self._spark.conf.getAll
+        return {key.removeprefix(BUCKET_SETTING): settings[key] for key in settings if key.startswith(BUCKET_SETTING)}
+
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         if in_catalog := self._setting("table", name):
             return self._spark.table(in_catalog)
@@ -125,7 +137,7 @@ class Landing:
 
     def files(self, source: FileSource, folders: Collection[str] | None = None) -> DataFrame:
         """The source's files, or only those in some of its ``day_folders``."""
-        if not self.has_table(source.name):
+        if not self._is_table(source):
             return self._folder_files(source, None if folders is None else map(escape_glob, folders))
         files = self._file_table(source) if folders is None else self._file_table(source).where(_under(folders))
         if self._setting("table", source.name):
@@ -136,7 +148,7 @@ class Landing:
     def day_folders(self, source: FileSource, days: Collection[date]) -> list[str]:
         """The existing folders ``<root>/org_id=N/year=…/month=…/day=…/`` of the days. No body is read for this."""
         (root,), dated = source.roots, sorted(set(map(day_folders, days)))
-        if not self.has_table(source.name):
+        if not self._is_table(source):
             found = self._matches(source, (f"{root}/org_id=*/{day}" for day in dated))
             return [f"{'/'.join(path.split('/')[-_DAY_FOLDER_DEPTH:])}/" for path in found]
         key, folder = F.col("file_key"), F.substring_index("file_key", "/", _DAY_FOLDER_DEPTH)
@@ -146,18 +158,29 @@ class Landing:
     def named_files(self, source: FileSource, keys: DataFrame) -> DataFrame:
         """The files whose ``file_key`` is among the ``keys``, and from a table perhaps a few others.
 
-        Files in folders are opened by name, which takes far less than listing all the others would.
+        Files in folders are opened by name, which takes far less than listing all the others would. A key like
+        ``<bucket>://<key>`` names a file in one of the ``buckets``.
         """
-        if self.has_table(source.name):
+        found = [self._named_files(source, keys)]
+        for bucket in self.buckets:
+            key, scheme = F.col("file_key"), F.lit(f"{bucket}://")
+            inner = keys.where(key.startswith(scheme)).withColumn("file_key", F.substr(key, F.length(scheme) + 1))
+            files = self._named_files(replace(source, bucket=bucket), inner)
+            found.append(files.withColumn("file_key", F.concat(scheme, key)))
+        return union_all(found)
+
+    def _named_files(self, source: FileSource, keys: DataFrame) -> DataFrame:
+        if self._is_table(source):
             return probably_among(self.files(source), keys)
-        inside = F.substring_index("file_key", "/", 1).isin(*source.roots) & ~F.col("file_key").rlike(_NO_PLAIN_PATH)
-        named = [key for (key,) in keys.where(inside).distinct().collect()]
+        plain = keys.where(~F.col("file_key").rlike(_NO_PLAIN_PATH))
+        inside = plain if source.bucket else plain.where(F.substring_index("file_key", "/", 1).isin(*source.roots))
+        named = [key for (key,) in inside.distinct().collect()]
         return probably_among(self._folder_files(source, map(escape_glob, named)), keys)
 
     def unlisted_files(self, source: FileSource) -> DataFrame:
         """The ``file_key`` of each file in folders that Spark passes over, as it ``is_empty`` or hidden by name."""
         schema = "file_key string, is_empty boolean"
-        if self.has_table(source.name):
+        if self._is_table(source):
             return empty_frame(self._spark, schema)
         base_uri = Location(self._spark, self._folder(source)).uri()
         below_roots = self._matches(source, (f"{root}/*" for root in source.roots))
@@ -179,7 +202,7 @@ class Landing:
 
     def file_stream(self, source: FileSource) -> DataFrame:
         """The source's files as they land, each of them once."""
-        if self.has_table(source.name):
+        if self._is_table(source):
             return self.table_stream(source.name, FILE_SCHEMA)
         reader = self._stream_reader().format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         return self._as_file_rows(reader.load(self._roots_pattern(source), **_FOLDER_OPTIONS), source)
@@ -190,6 +213,9 @@ class Landing:
     def _table_path(self, name: str) -> str:
         return join_path(self._data_dir, f"{name}.parquet")
 
+    def _is_table(self, source: FileSource) -> bool:
+        return source.bucket is None and self.has_table(source.name)
+
     def _file_table(self, source: FileSource) -> DataFrame:
         return self.table(source.name, FILE_SCHEMA).select("file_key", "landed_at", "body")
 
@@ -199,7 +225,8 @@ class Landing:
         return self._spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
     def _folder(self, source: FileSource) -> str:
-        return Location(self._spark, self._setting("folder", source.name) or self._data_dir).qualified()
+        folder = self.buckets[source.bucket] if source.bucket else self._setting("folder", source.name)
+        return Location(self._spark, folder or self._data_dir).qualified()
 
     def _roots_pattern(self, source: FileSource) -> str:
         return join_path(escape_glob(self._folder(source)), "{" + ",".join(source.roots) + "}")

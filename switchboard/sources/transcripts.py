@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os.path
+from collections import defaultdict
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from switchboard.config.contracts import ContractSet
 from switchboard.functions.json_values import as_string, with_document
 from switchboard.functions.keys import has_suffix
 from switchboard.functions.literals import literal
+from switchboard.operators.frames import union_all
 from switchboard.sources.landing import TRANSCRIPT_FILES, FileSource, Landing
 from switchboard.storage import escape_glob
 
@@ -36,14 +38,14 @@ def message_texts() -> Column:
     return F.transform("messages", texts)
 
 
-def contract_source(contracts: ContractSet) -> FileSource:
+def _contract_source(contracts: ContractSet, bucket: str | None) -> FileSource:
     """The transcription files, looked for in the top folders that the contracts name."""
     starts = {each.source_prefix.partition("/") for each in contracts}
     roots = {escape_glob(folder) + ("" if slash else "*") for folder, slash, _ in starts}
-    return replace(TRANSCRIPT_FILES, roots=tuple(sorted(roots)) or TRANSCRIPT_FILES.roots)
+    return replace(TRANSCRIPT_FILES, roots=tuple(sorted(roots)) or TRANSCRIPT_FILES.roots, bucket=bucket)
 
 
-def assign_contracts(files: DataFrame, contracts: ContractSet) -> DataFrame:
+def _assign_contracts(files: DataFrame, contracts: ContractSet) -> DataFrame:
     """One row per JSON file and ``contract_key`` whose source prefix starts its key. Contracts may share files."""
     key = F.col("file_key")
     prefixes = {each.key: each.source_prefix for each in contracts}
@@ -52,5 +54,11 @@ def assign_contracts(files: DataFrame, contracts: ContractSet) -> DataFrame:
     return candidates.withColumn("contract_key", F.explode(F.map_keys(matching)))
 
 
-def source_files(landing: Landing, contracts: ContractSet) -> DataFrame:
-    return assign_contracts(landing.files(contract_source(contracts)), contracts)
+def source_files(landing: Landing, contracts: ContractSet, as_stream: bool = False) -> DataFrame:
+    """Each contract's source files. The contracts of one bucket share one scan."""
+    by_bucket = defaultdict(list)
+    for each in contracts:
+        by_bucket[each.source_bucket if each.source_bucket in landing.buckets else None].append(each)
+    read = landing.file_stream if as_stream else landing.files
+    groups = {bucket: ContractSet(tuple(group), {}) for bucket, group in by_bucket.items()} or {None: contracts}
+    return union_all(_assign_contracts(read(_contract_source(own, bucket)), own) for bucket, own in groups.items())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from switchboard.operators.audit import LINEAGE
 from switchboard.operators.records import business_records, values_of
-from switchboard.sources.transcripts import assign_contracts, contract_source
+from switchboard.sources.transcripts import source_files
 from switchboard.streaming.runner import append_stream
 from switchboard.workspace import Workspace
 
@@ -22,7 +22,7 @@ def stream_transcripts_ingest(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     contracts = workspace.contracts().not_empty()
-    files = assign_contracts(workspace.landing.file_stream(contract_source(contracts)), contracts)
+    files = source_files(workspace.landing, contracts, as_stream=True)
     rows = business_records(files, contracts).selectExpr(
         *LINEAGE,
         "if(status = 'sound', 'loaded', status) as status",

@@ -43,6 +43,11 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return join_path(self.output_dir, *parts)
 
+    def bucket_path(self, bucket: str, *parts: str) -> str:
+        """A path in the bucket's folder if it has one, else in the output folder. Trials keep to their own."""
+        folder = self._output_dir and self.landing.buckets.get(bucket)
+        return join_path(folder or self.output_dir, *parts)
+
     def own_path(self, *parts: str) -> str:
         """This execution's partition of a table, so that no execution overwrites another's."""
         return self.path(*parts, f"execution={self.execution}")
