@@ -116,11 +116,11 @@ def _summary(tile: pa.Table, ones: np.ndarray, others: np.ndarray) -> pa.Table:
     return summary.filter(links > 0)
 
 
-def _groups(points: DataFrame, index: Index, threshold: float, block_rows: int) -> DataFrame:
+def _groups(points: DataFrame, index: Index, threshold: float, reach: float, block_rows: int) -> DataFrame:
     """key, n_links and component_id of the distinct vectors that have a copy or a link."""
     radius = math.sqrt(2 - 2 * threshold)
     shipped = points.sparkSession.sparkContext.broadcast(tuple(index))
-    probing = stage(_encoded(points, shipped, radius)).withColumn("list", F.explode("probes"))
+    probing = stage(_encoded(points, shipped, reach * radius)).withColumn("list", F.explode("probes"))
     members = probing.selectExpr("*", "struct(space, list) as group", "1 as weight", "list != home as passive")
 
     def search(tile: pa.Table) -> pa.Table:
@@ -145,6 +145,7 @@ def group_embeddings(
     threshold: float,
     sample_size: int = SAMPLE_SIZE,
     lists: int | None = None,
+    reach: float = 1.0,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Link the ``embedding`` vectors of equal ``label`` whose cosine, in double precision, reaches ``threshold``.
@@ -154,6 +155,8 @@ def group_embeddings(
     The index is fitted on at most ``sample_size`` vectors, and every vector is coded and searched. Probes and
     table-lookup distances prune only by bounds, so the sample and the number of ``lists`` bear on speed, not on the
     result. By default there is a list per 256 vectors, as far as the sample allows; enlarge it with the table.
+    A ``reach`` below 1 probes only that share of the sufficient distance: a little less recall, far less shuffle.
+
     Equal vectors are searched once. A crowded list is split into tiles of ``block_rows``, which return counts and
     spanning links; counting exactly among n different near copies takes n² products all the same.
 
@@ -161,8 +164,8 @@ def group_embeddings(
     nothing; nor do vectors of different lengths link. Rows are separate vectors even if they are equal or share a
     vec_id. A null vec_id names a group only if that has no other. Other columns are ignored.
     """
-    if not 0 < threshold < 1 or sample_size < 16 or block_rows < 1 or (lists is not None and lists < 1):
-        raise ParameterError("need a threshold between 0 and 1, a sample of 16 or more, and positive sizes")
+    if not 0 < threshold < 1 or not 0 <= reach <= 1 or sample_size < 16 or min(block_rows, lists or 1) < 1:
+        raise ParameterError("need a threshold and a reach between 0 and 1, a sample of 16 or more, and positive sizes")
     vectors = embeddings.selectExpr("vec_id", "label", "embedding as vector").withColumn(
         "key", F.when(F.expr(f"label is not null and {_HAS_DIRECTION}"), fingerprint(F.col("label"), F.col("vector")))
     )
@@ -174,7 +177,7 @@ def group_embeddings(
         F.count("*"),
     )
     if count:
-        groups = _groups(points, _fit(points, count, sample_size, lists), threshold, block_rows)
+        groups = _groups(points, _fit(points, count, sample_size, lists), threshold, reach, block_rows)
     else:
         groups = points.selectExpr("key", "copies as n_links", "least as component_id")
     return (

@@ -92,6 +92,15 @@ def test_probes_and_codes_prune_nearly_all_unrelated_pairs():
     assert index.may_be_within(0.2, fullest, *coded, points).mean() < 0.005
 
 
+@pytest.mark.parametrize(("reach", "least_recall", "most_probes"), [(1.0, 1.0, 12), (0.4, 0.99, 4)])
+def test_recall_of_the_probes_for_pairs_at_the_threshold(reach, least_recall, most_probes):
+    planes = np.linalg.qr(np.random.default_rng(1).normal(size=(3000, 64, 2))).Q.astype(np.float32)
+    ones, others = planes[..., 0], planes @ np.float32([0.98, math.sqrt(1 - 0.98**2)])
+    homes, probes = Index.fit(planes[..., 1], 100).probes(np.vstack([ones, others]), reach * 0.2)
+    assert np.mean([homes[n] in probes[n + 3000] or homes[n + 3000] in probes[n] for n in range(3000)]) >= least_recall
+    assert np.mean([len(own) for own in probes]) < most_probes
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)], [(1, [1.0, 2.0], 0)]])
 def test_tables_with_nothing_to_compare(spark, rows):
     assert group_embeddings(spark.createDataFrame(table(rows)), 0.98).collect() == [(1, 0, 1, True)] * len(rows)
