@@ -51,24 +51,36 @@ class Lookup:
         staged, size, *values = stage_measured(rows, _hashed_bytes(), *aggregates)
         return cls(staged, size == 0, size <= _broadcast_limit(rows)), *values
 
-    def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> Lookup:
-        """This side with rows or columns left out or renamed, which makes it no larger than it was measured."""
-        return replace(self, rows=change(self.rows))
+    def where(self, condition: Column | str) -> Lookup:
+        return replace(self, rows=self.rows.where(condition))
+
+    def select(self, *columns: Column | str) -> Lookup:
+        """The ``columns`` must make the side no larger than it was measured."""
+        return replace(self, rows=self.rows.select(*columns))
 
     def named(self, *columns: str) -> Lookup:
-        return self.narrowed(lambda rows: rows.toDF(*columns))
+        return replace(self, rows=self.rows.toDF(*columns))
 
     @property
     def side(self) -> DataFrame:
         """The rows for a join that has no hot key, marked for broadcast if they fit."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
-    def join_to(self, rows: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """Without a shuffle, the rows that match this side in all its columns; and a few others if it is large."""
+        if self.is_small:
+            return rows.join(self.side, self.rows.columns, "left_semi")
+        return probably_among(rows, self.rows)
+
+    def join_to(
+        self, rows: DataFrame, key: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+    ) -> DataFrame:
         """Join ``rows`` with this side: where they lie if it is small, else in a shuffle with hot keys salted."""
         if self.is_small:
             return rows.join(self.side, list(key), how)
-        needs_partner = how in ("inner", "left_semi")
-        return salted_join(probably_among(rows, self.rows.select(*key)) if needs_partner else rows, self.rows, key, how)
+        if how in ("inner", "left_semi"):
+            rows = probably_among(rows, self.rows.select(*key))
+        return salted_join(rows, self.rows, key, how, rows_per_salt)
 
 
 def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -92,9 +104,8 @@ def only_keys(files: DataFrame, keys: Lookup, parse: Callable[[DataFrame], DataF
     No file is shuffled. Too many keys to broadcast filter by their Bloom words, and are joined to the parsed rows.
     That join is an inner one, because Catalyst would push a semi join down to the files.
     """
-    if keys.is_small:
-        return parse(files.join(keys.side, keys.rows.columns, "left_semi"))
-    return parse(probably_among(files, keys.rows)).join(keys.rows, keys.rows.columns)
+    parsed = parse(keys.prefilter(files))
+    return parsed if keys.is_small else parsed.join(keys.rows, keys.rows.columns)
 
 
 def salted_join(

@@ -56,6 +56,7 @@ _ITEM_AS_JSON = """case
     when item.unit_pair then to_json(named_struct('managementUnitId', item.first_id, 'businessUnitId', item.second_id))
     else to_json(named_struct('conversationId', item.first_id, 'communicationId', item.second_id))
 end"""
+_CHUNKS_PER_TASK = 32
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
 # The sections of a payload's text.
 _HEADING, _FAILURES, _IDS = range(3)
@@ -136,7 +137,7 @@ class Payloads:
         """``ids`` should be staged, as they are read once to count and once to render."""
         ids = with_defaults(ids)
         counted, most = Lookup.measuring(_manifest(ids, api), F.max(F.greatest("id_count", "failed_id_count")))
-        return cls(ids, api, most or 0, counted.narrowed(lambda rows: rows.where(api.is_served())))
+        return cls(ids, api, most or 0, counted.where(api.is_served()))
 
     def only(self, chosen: Lookup) -> Payloads:
         """Just the payloads of the ``chosen`` rows of the manifest."""
@@ -152,14 +153,10 @@ class Payloads:
         )
         if self._are_chosen:
             own = own.join(self.manifest.side, ["run_key", "payload_location"], "left_semi")
-        # With the chunk in the key, the many chunks of one large organization do not meet in one task.
-        failed = (
-            self.manifest.rows.selectExpr(*PAYLOAD, "get(failures, 0).organization_id as first_failure", "failures")
-            .selectExpr(*PAYLOAD, "first_failure", "inline(failures)")
-            .selectExpr("*", f"explode(sequence(1, int((id_count - 1) div {IDS_PER_PART}) + 1)) as chunk")
-            .join(chunks.where("payload is null"), ["run_key", "organization_id", "chunk"])
-        )
-        opening = F.concat(unclosed(F.to_json(F.struct("organization_id", "error"))), F.lit(',"ids":['))
+        listing = self.manifest.select(*PAYLOAD, F.get("failures", 0)["organization_id"].alias("first_failure"))
+        failed = listing.join_to(chunks.where("payload is null"), ["run_key"], rows_per_salt=_CHUNKS_PER_TASK)
+        failure = F.to_json(F.struct("organization_id", unserved_error().alias("error")))
+        opening = F.concat(unclosed(failure), F.lit(',"ids":['))
         follows = F.col("organization_id") != F.col("first_failure")
         return union_all(
             [

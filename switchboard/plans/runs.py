@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from switchboard.config.api import ApiConfig
 from switchboard.functions.times import time_parameter
 from switchboard.operators.frames import split_problems, union_all
-from switchboard.operators.joins import salted_join
+from switchboard.operators.joins import Lookup, salted_join
 from switchboard.operators.payloads import Payloads
 from switchboard.session import stage
 from switchboard.sinks.payload_store import PayloadStore
@@ -80,7 +80,7 @@ def id_list_payloads(spark: SparkSession, data_dir: str, output_dir: str | None
     workspace = Workspace(spark, data_dir, output_dir)
     runs = stage(read_runs(workspace.landing, workspace.api).drop("organizations"))
     pointing = with_direct_tags(accepted(runs, "file"), workspace.api).select(*_RUN, "file_key")
-    files = workspace.landing.named_files(REQUEST_FILES, pointing.select("file_key"))
+    files = workspace.landing.named_files(REQUEST_FILES, Lookup.of(pointing.select("file_key")))
     items, invalid = split_problems(id_list_items(files), ["file_key", *ITEM])
     rejected = union_all([rejections(runs), file_failures(pointing, files, invalid).select("run_id", "reason")])
     publish(

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from switchboard.functions.keys import day_folders
 from switchboard.functions.literals import is_among
 from switchboard.operators.frames import constant_frame, empty_frame, union_all
-from switchboard.operators.joins import probably_among
+from switchboard.operators.joins import Lookup
 from switchboard.storage import Location, escape_glob, join_path, task_file_system
 
 _log = logging.getLogger(__name__)
@@ -155,27 +155,27 @@ class Landing:
         of_days = key.startswith(f"{root}/org_id=") & is_among(F.substring_index(folder, "/", -3), dated)
         return [f"{each}/" for (each,) in self._file_table(source).where(of_days).select(folder).distinct().collect()]
 
-    def named_files(self, source: FileSource, keys: DataFrame) -> DataFrame:
+    def named_files(self, source: FileSource, keys: Lookup) -> DataFrame:
         """The files whose ``file_key`` is among the ``keys``, and from a table perhaps a few others.
 
         Files in folders are opened by name, which takes far less than listing all the others would. A key like
         ``<bucket>://<key>`` names a file in one of the ``buckets``.
         """
-        found = [self._named_files(source, keys)]
-        for bucket in self.buckets:
-            key, scheme = F.col("file_key"), F.lit(f"{bucket}://")
-            inner = keys.where(key.startswith(scheme)).withColumn("file_key", F.substr(key, F.length(scheme) + 1))
-            files = self._named_files(replace(source, bucket=bucket), inner)
-            found.append(files.withColumn("file_key", F.concat(scheme, key)))
-        return union_all(found)
-
-    def _named_files(self, source: FileSource, keys: DataFrame) -> DataFrame:
+        in_buckets = (self._named_in_bucket(replace(source, bucket=bucket), keys) for bucket in self.buckets)
+        return union_all([self._named_files(source, keys), *in_buckets])
+
+    def _named_in_bucket(self, source: FileSource, keys: Lookup) -> DataFrame:
+        key, scheme = F.col("file_key"), F.lit(f"{source.bucket}://")
+        inner = keys.select(F.when(key.startswith(scheme), F.substr(key, F.length(scheme) + 1)).alias("file_key"))
+        return self._named_files(source, inner).withColumn("file_key", F.concat(scheme, key))
+
+    def _named_files(self, source: FileSource, keys: Lookup) -> DataFrame:
         if self._is_table(source):
-            return probably_among(self.files(source), keys)
-        plain = keys.where(~F.col("file_key").rlike(_NO_PLAIN_PATH))
+            return keys.prefilter(self.files(source))
+        plain = keys.rows.where(~F.col("file_key").rlike(_NO_PLAIN_PATH))
         inside = plain if source.bucket else plain.where(F.substring_index("file_key", "/", 1).isin(*source.roots))
         named = [key for (key,) in inside.distinct().collect()]
-        return probably_among(self._folder_files(source, map(escape_glob, named)), keys)
+        return keys.prefilter(self._folder_files(source, map(escape_glob, named)))
 
     def unlisted_files(self, source: FileSource) -> DataFrame:
         """The ``file_key`` of each file in folders that Spark passes over, as it ``is_empty`` or hidden by name."""
