@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.llm.batches import bounds_of, chunks, ranges, spans_within, split_words, sums, utf8_bytes
+from switchboard.llm.batches import bounds_of, chunks, ranges, spans_within, split_words, utf8_bytes
 from switchboard.llm.records import sample_per_class, shuffle_partitions, unwrap, wrap
 from switchboard.llm.words import valid_text
 from switchboard.operators.joins import Lookup
@@ -24,6 +24,7 @@ from switchboard.session import stage_measured
 
 EXAMPLES_PER_CLASS = 5000
 MAX_SUBWORDS = 4096
+PASSAGE_WORDS = 256
 _SUBWORD_LENGTHS = range(3, 7)
 _BUCKET_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -87,9 +88,10 @@ class ToxicityModel:
     """Dimensions by the two classes."""
     bias: np.ndarray
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
         """Add the probability that each whole text is toxic as ``score``.
 
+        A text of over ``passage_words`` is as toxic as its worst run of that many, so length cannot dilute abuse.
         A null text is an empty one: its mean vector is zero, and its score the bias alone. Rows are scored one by
         one with no shuffle, so equal texts score alike. Other columns are carried, but for one named ``score``.
         """
@@ -100,19 +102,26 @@ class ToxicityModel:
             lead = np.zeros(1 << _BUCKET_BITS, np.float32)
             lead[self.buckets] = self.vectors @ (self.weights[:, 1] - self.weights[:, 0])
             for texts in batches:
-                leads = np.concatenate([_mean_per_text(texts[span], lead) for span in chunks(texts)])
+                leads = np.concatenate([_greatest_means(texts[span], lead, passage_words) for span in chunks(texts)])
                 yield pa.array(_softmax(np.outer(leads, [0, 1]) + self.bias)[:, 1])
 
         return unwrap(wrap(docs, score=probability(valid_text())), "score")
 
 
-def _mean_per_text(texts: pa.Array, of_bucket: np.ndarray) -> np.ndarray:
+def _greatest_means(texts: pa.Array, of_bucket: np.ndarray, width: int) -> np.ndarray:
+    """For each text, the greatest mean over the subwords of ``width`` consecutive words, or of all if it has fewer."""
     words = split_words(texts)
     totals, sizes = np.zeros((2, len(words.distinct)))
     for word, bucket in _subwords(words.distinct):
         totals += np.bincount(word, of_bucket[bucket], len(totals))
         sizes += np.bincount(word, minlength=len(sizes))
-    return sums(totals[words.index], words.bounds) / (sums(sizes[words.index], words.bounds) + _PADDING)
+
+    def per_passage(of_word: np.ndarray) -> np.ndarray:
+        running, reach = np.append(0, of_word).cumsum(), min(width, len(of_word))
+        return running[reach:] - running[: len(running) - reach]
+
+    of_texts = np.split(words.index, words.bounds[1:-1])
+    return np.array([(per_passage(totals[each]) / (per_passage(sizes[each]) + _PADDING)).max() for each in of_texts])
 
 
 def _telling_subwords(examples: DataFrame, clean: int, toxic: int, most: int) -> np.ndarray:

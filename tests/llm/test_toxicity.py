@@ -27,7 +27,8 @@ def test_unseen_misspellings_are_caught_and_odd_rows_get_a_score(spark):
     marks = [*((n, int(n % 5 == 0)) for n in range(300)), (0, 0), (1, None), (None, 1), (900, 0), (906, 0), (5000, 1)]
     model = fit_toxicity(with_clashing_columns(documents(spark, taught + odd_rows())), labels(spark, marks), 200)
     misspelt = ["grumbleworrt", "Sn0rfpickle!", "DRATCHWIG", "grumblewörts"]
-    toxic = [*((n, insulting(f"new{n}", 30, [word])) for n, word in enumerate(misspelt)), (9, insulting(9, 20_000))]
+    buried = f"{prose(9, 20_000)} {insulting(9, 400)}"
+    toxic = [*((n, insulting(f"new{n}", 30, [word])) for n, word in enumerate(misspelt)), (9, buried)]
     clean = [(n, prose(f"new{n}", n - 9)) for n in range(10, 50)]
     docs = with_clashing_columns(documents(spark, [*toxic, *clean, *odd_rows()]))
     rows = model.score(docs.selectExpr("*", "'old' as SCORE")).collect()
