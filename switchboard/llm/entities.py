@@ -98,7 +98,7 @@ _RULES = (
     Rule(
         "secret",
         rf"{_SECRET_WORD}[\"']? *[:=]",
-        rf"{_SECRET_WORD}(?:[\"']? *[:=] *(?:[\"']|(?=\S{{0,64}}[0-9]))|=)\K[^\s\"'\0]{{5,512}}[\w=]",
+        rf"{_SECRET_WORD}(?:[\"']? *[:=] *(?:[\"']|(?=\S{{0,64}}[0-9]))|=)\K[^\s\"'\0]{{5,}}[\w=]",
         _secret,
     ),
     Rule("email", "@", r"(?<!\w)\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}(?!\p{L})", _email),
