@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,7 @@ from switchboard.llm.words import valid_text
 LANE_BYTES = 4 << 20
 _BYTES_PER_DOCUMENT = 64
 _BYTES_ENCODED_AT_ONCE = 8 << 20
+_COPIES_IN_ONE_LANE = 8
 _LANES_PER_TASK = 8
 _SEQUENCES_PER_LANE = 1 << 32
 _PIECE_FIELDS = ("copy", "start", "length", "doc_tokens", "offset")
@@ -86,10 +87,9 @@ def _cut_documents(
     """Each piece with its lane, in the order of the documents."""
     for batch in batches:
         for span in chunks(batch["text"], _BYTES_ENCODED_AT_ONCE):
-            ids, bounds = encoder.encode(batch["text"][span])
             described = (batch[name][span].to_pylist() for name in ("lane", "doc_id", "copy"))
-            for lane, doc_id, copy, own in zip(*described, np.split(ids, bounds[1:-1]), strict=True):
-                ended, start = np.append(own, TOKEN.type(end_id)), 0
+            for lane, doc_id, copy, ids in zip(*described, encoder.encode(batch["text"][span]), strict=True):
+                ended, start = np.append(ids, TOKEN.type(end_id)), 0
                 for length in cut_lengths(len(ended), capacity, max_padding):
                     yield lane, Piece(doc_id, copy, len(ended), start, length, ended[start : start + length].tobytes())
                     start += length
@@ -133,15 +133,19 @@ def pack_documents(
     # A Python worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
     shipped = docs.sparkSession.sparkContext.broadcast((definition, {} if encodes_words_alone(definition) else None))
 
-    records = identify(docs.select("doc_id", valid_text().alias("text")), F.octet_length("text") + _BYTES_PER_DOCUMENT)
+    texts = docs.select("doc_id", valid_text().alias("text"))
+    records = identify(texts, F.octet_length("text") + _BYTES_PER_DOCUMENT, may_share_key=_COPIES_IN_ONE_LANE)
     lanes = max(1, math.ceil(records.size / lane_bytes))
     tasks = max(min(lanes, shuffle_partitions(docs)), math.ceil(lanes / _LANES_PER_TASK))
+    earlier_copies = F.row_number().over(Window.partitionBy("task", "record").orderBy("lane")) - 1
     dealt = (
         unwrap(records.rows, "record")
         .withColumn("lane", F.pmod(F.xxhash64(F.lit(seed), "record"), F.lit(lanes)))
-        .repartitionById(tasks, F.expr(f"cast(lane % {tasks} as int)"))
-        .sortWithinPartitions("lane", F.xxhash64("record", F.lit(seed)), "record")
-        .select("lane", "doc_id", "record.copy", "text")
+        .withColumn("task", (F.col("lane") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .withColumn("copy", F.col("record.copy") + earlier_copies)
+        .sortWithinPartitions("lane", F.xxhash64("record", "copy", F.lit(seed)), "record", "copy")
+        .select("lane", "doc_id", "copy", "text")
     )
     piece_type = ", ".join([f"doc_id: {dict(dealt.dtypes)['doc_id']}", *(f"{name}: bigint" for name in _PIECE_FIELDS)])
     schema = StructType.fromDDL(f"sequence_id bigint, n_tokens int, ids binary, pieces array<struct<{piece_type}>>")

@@ -81,26 +81,23 @@ def _numbered(single: DataFrame, repeated: DataFrame | None) -> DataFrame:
     return rows.withColumn("record", F.struct("content", "copy")).drop("content", "copy", "copies")
 
 
-def identify(rows: DataFrame, size: Column, **noted: Column) -> Records:
-    """Key the rows by their content. Equal rows are counted before the shuffle, and told apart by ``record.copy``."""
+def identify(rows: DataFrame, size: Column, may_share_key: int = 1, **noted: Column) -> Records:
+    """Key the rows by their content. Equal rows are counted before the shuffle, and told apart by ``record.copy``.
+
+    That takes a shuffle of those rows, which a caller spares the ones of which there are at most ``may_share_key``.
+    """
     narrow = wrap(rows, content=_content(rows), size=size.cast("bigint"), **noted).select("content", "size", *noted)
-    counted, distinct, count, total = stage_measured(
+    counted, most_copies, count, total = stage_measured(
         narrow.groupBy(*narrow.columns).agg(F.count("*").alias("copies")),
-        F.count("*"),
-        F.expr("coalesce(sum(copies), 0)"),
-        F.expr("coalesce(sum(copies * size), 0)"),
-    )
-    wide = wrap(rows, content=_content(rows))
-    if distinct == count:
-        return Records(_numbered(wide, None), _numbered(counted, None), count, total)
-    repeats = Lookup.of(counted.where("copies > 1").select("content", "copies"))
-    marked = repeats.join_to(wide, ["content"], "left")
-    return Records(
-        _numbered(marked.where("copies is null"), marked.where("copies is not null").dropDuplicates(["content"])),
-        _numbered(counted.where("copies = 1"), counted.where("copies > 1")),
-        count,
-        total,
+        *(F.expr(f"coalesce({each}, 0)") for each in ("max(copies)", "sum(copies)", "sum(copies * size)")),
     )
+    ledger = _numbered(counted.where("copies = 1"), counted.where("copies > 1") if most_copies > 1 else None)
+    single, repeated = wrap(rows, content=_content(rows)), None
+    if most_copies > may_share_key:
+        repeats = Lookup.of(counted.where(F.col("copies") > may_share_key).select("content", "copies"))
+        marked = repeats.join_to(single, ["content"], "left")
+        single, repeated = marked.where("copies is null"), marked.where("copies > 0").dropDuplicates(["content"])
+    return Records(_numbered(single, repeated), ledger, count, total)
 
 
 def sample_per_class(rows: DataFrame, label: str, value: str, per_class: int, seed: int) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +14,11 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from switchboard.errors import ConfigError
-from switchboard.llm.batches import bounds_of, ranges, spans_within, split_words
+from switchboard.llm.batches import bounds_of, ranges, split_words
 
 TOKEN = np.dtype("<u4")
 _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED_WORD = 32
-_CHARACTERS_PER_CALL = 1 << 16
 # A tokenizer with these steps drops all white space, and no token of it depends on a neighbouring word.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
@@ -59,10 +58,6 @@ def encodes_words_alone(definition: str) -> bool:
     )
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class Encoder:
     """A task's tokenizer. Given a ``memory`` for the ids of words, it encodes a word once however often it occurs."""
 
@@ -74,14 +69,18 @@ class Encoder:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts back to back, and their bounds."""
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each of the non-null texts."""
         if self._memory is None:
-            return self._joined(self._encode_each(texts.to_pylist()))
+            for text in texts:
+                yield np.array(self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids, TOKEN)
+            return
         words = split_words(texts)
-        ids, bounds = self._joined(self._recall(words.distinct.to_numpy(zero_copy_only=False)))
-        sizes = np.diff(bounds)[words.index]
-        return ids[ranges(bounds[words.index], sizes)], bounds_of(sizes)[words.bounds]
+        encoded = self._recall(words.distinct.to_numpy(zero_copy_only=False))
+        sizes = np.fromiter(map(len, encoded), np.int64) // TOKEN.itemsize
+        ids, starts = np.frombuffer(b"".join(encoded), TOKEN), bounds_of(sizes)
+        for of_text in np.split(words.index, words.bounds[1:-1]):
+            yield ids[ranges(starts[of_text], sizes[of_text])]
 
     def _recall(self, words: np.ndarray) -> list[bytes]:
         return [ids or self._encode_word(word) for word, ids in zip(words, map(self._memory.get, words), strict=True)]
@@ -99,19 +98,7 @@ class Encoder:
         return self._remember(run, [token.id for token in self._model.tokenize(spelled)])
 
     def _remember(self, word: str, ids: list[int]) -> bytes:
-        packed = _packed(ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self._memory) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
             self._memory[word] = packed
         return packed
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [
-            _packed(encoding.ids)
-            for span in spans_within(np.fromiter(map(len, texts), np.int64), _CHARACTERS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(texts[span], add_special_tokens=False)
-        ]
-
-    @staticmethod
-    def _joined(encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.fromiter(map(len, encoded), np.int64) // TOKEN.itemsize
-        return np.frombuffer(b"".join(encoded), TOKEN), bounds_of(sizes)
