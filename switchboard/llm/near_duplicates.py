@@ -1,11 +1,11 @@
 """Near-duplicate texts by banded MinHash, sequential Bayesian pruning and exact verification.
 
 The test is BayesLSH-Lite (Satuluri and Parthasarathy, VLDB 2012). Equal texts are first collapsed into one node.
-The nodes that share a band form a bucket, and buckets are worked off in two rounds, so that a group of near copies
+The nodes that share a band form a bucket, and buckets are worked off in two steps, so that a group of near copies
 costs time in proportion to its size:
 
 1. Each node meets the pivots of its buckets. This joins nearly every group.
-2. In a bucket that still spans several groups, all nodes of different groups meet. So no link is lost to round 1.
+2. In a bucket that still spans several groups, all nodes of different groups meet. So the pivots lose no link.
    A crowd of texts that only share a template is spared this, as far as their full sets prove that none can link.
 
 Pairs exist only inside tasks. Their signatures are screened first, and only survivors have their texts fetched.
@@ -31,9 +31,9 @@ from switchboard.operators.joins import Lookup, probably_among, salted_join
 from switchboard.session import stage
 
 PRODUCTION_SIMILARITY = Similarity()
-# A node weighs its shingles and a fixed amount, so a block has about 256 nodes, or fewer if they are long.
-BLOCK_WEIGHT = 1 << 20
-_NODE_WEIGHT = 4096
+# A node weighs its text's bytes and a fixed amount, so a block has about 128 nodes, or fewer if they are long.
+BLOCK_WEIGHT = 4 << 20
+_NODE_WEIGHT = 32 << 10
 # For a node that is to meet more blocks than this, it costs less to count its shingles across the crowd first.
 _CROWD_BLOCKS = 64
 
@@ -51,16 +51,15 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
         columns = [pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary())]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "signature"])
 
-    return texts.withColumn("signed", sign("text")).select("member", "text_key", "signed.*")
+    weight = (F.octet_length("text").cast("bigint") + _NODE_WEIGHT).alias("weight")
+    return texts.withColumn("signed", sign("text")).select("member", "text_key", weight, "signed.*")
 
 
 def _bucket_members(nodes: DataFrame, band_rows: int) -> DataFrame:
     """The nodes that share a band with a smaller node, which is their bucket's ``pivot``."""
     width = band_rows * MINIMUM.itemsize
     keys = (f"xxhash64({n}, substring(signature, {n * width + 1}, {width}))" for n in range(HASHES // band_rows))
-    banded = nodes.selectExpr(
-        "node", f"n_shingles + {_NODE_WEIGHT} as weight", f"posexplode(array({', '.join(keys)})) as (band, bucket)"
-    )
+    banded = nodes.selectExpr("node", "weight", f"posexplode(array({', '.join(keys)})) as (band, bucket)")
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
     shared = Lookup.of(buckets.where("nodes > 1").drop("nodes"))
     return shared.join_to(banded, ["bucket"]).where("node != pivot")
@@ -136,16 +135,18 @@ def _verified(tile: pa.Table, ones: np.ndarray, others: np.ndarray, similarity:
     rows, first_pairs = np.unique(ones, return_index=True)
     for one, partners in zip(rows, np.split(others, first_pairs)[1:], strict=True):
         partners = partners[component[partners] != component[one]]
-        own = np.zeros(len(distinct), bool)
-        own[numbered[starts[one] : starts[one + 1]]] = True
-        shared = sums(own[numbered[ranges(starts[partners], sizes[partners])]], bounds_of(sizes[partners]))
+        held = np.zeros(len(distinct), bool)
+        held[numbered[starts[one] : starts[one + 1]]] = True
+        shared = sums(held[numbered[ranges(starts[partners], sizes[partners])]], bounds_of(sizes[partners]))
         for other in partners[100 * shared >= similarity.percent * (sizes[one] + sizes[partners] - shared)]:
             if component[other] != component[one]:
                 component[component == component[other]] = component[one]
                 yield node[one], node[other]
 
 
-def _links(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_weight: int):
+def _links(
+    members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_weight: int
+) -> DataFrame:
     """Verified links (left, right) that join all similar members of each group."""
     survivors = partial(_survivors, least_matches=similarity.least_matches(), band_rows=similarity.band_rows())
 
@@ -186,7 +187,7 @@ def _leaders(member: Column, text: Column, docs: DataFrame, similarity: Similari
     signed = stage(_signed(texts, similarity))
     nodes = stage(
         signed.where("n_shingles > 0")
-        .groupBy("text_key", "n_shingles")
+        .groupBy("text_key", "weight", "n_shingles")
         .agg(F.first("signature").alias("signature"), F.min("member").alias("least"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )

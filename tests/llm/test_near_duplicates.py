@@ -45,7 +45,7 @@ def hard_rows():
     return [*enumerate(texts), *odd_rows(), (None, prose("repeated", 30))]
 
 
-@pytest.mark.parametrize(("block_weight", "max_broadcast_bytes"), [(1 << 20, "10000000"), (50_000, "0")])
+@pytest.mark.parametrize(("block_weight", "max_broadcast_bytes"), [(4 << 20, "0"), (500_000, "10000000")])
 def test_groups_are_those_of_comparing_all_pairs(spark, setting, block_weight, max_broadcast_bytes):
     setting(BROADCAST_SETTING, max_broadcast_bytes)
     grouped = group_near_duplicates(with_clashing_columns(documents(spark, hard_rows())), block_weight=block_weight)
@@ -62,7 +62,7 @@ def test_a_crowd_that_only_shares_a_template_is_not_compared_pair_by_pair(spark,
     monkeypatch.setattr(near_duplicates, "per_tile", counting)
     rows = [(n, f"{prose('template', 100)} {prose(n, 18)}") for n in range(3000)]
     rows += [(3000 + n, f"{text} again") for n, text in rows[:3]]
-    grouped = group_near_duplicates(documents(spark, rows), block_weight=200_000).where("not kept").collect()
+    grouped = group_near_duplicates(documents(spark, rows), block_weight=1_600_000).where("not kept").collect()
     assert sorted((row.doc_id, row.component_id) for row in grouped) == [(3000, 0), (3001, 1), (3002, 2)]
     assert max(dealt) < 20 * len(rows)
 
