@@ -51,7 +51,7 @@ def values(rows, column):
 @in_batches
 @given(texts_from(JSON_FRAGMENTS, 5))
 def test_a_body_is_readable_only_if_it_is_exactly_one_value(spark, texts):
-    readable = values(with_document(files(spark, texts), "variant"), F.col("readable"))
+    readable = values(with_document(files(spark, texts), "variant"), F.isnull("fault"))
     assert readable == [basics.parse(text) is not basics.UNREADABLE for text in texts]
 
 
