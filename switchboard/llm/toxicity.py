@@ -222,8 +222,8 @@ def fit_toxicity(
         texts.groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
         .select("label", "text", F.xxhash64(F.lit(seed), "label", "text").alias("draw"))
-        .repartition(shuffle_partitions(docs), "draw")
-        .distinct(),
+        .distinct()
+        .repartition(shuffle_partitions(docs), "draw"),
         *per_class,
     )
     if not all(drawn):
