@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.json_values import evaluated_once
 from switchboard.llm.records import fingerprint, unwrap, wrap
-from switchboard.llm.words import WORD, let, valid_text, window_hashes, word_windows, words_of
+from switchboard.llm.words import WORD, let, valid_text, window_hashes, window_texts, words_of
 from switchboard.operators.joins import Lookup
 from switchboard.session import stage, stage_measured
 
@@ -55,7 +55,7 @@ def _repeat_words(words: Column) -> Column:
         reach = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_REPEAT_WINDOW)))
         return F.aggregate(reach, F.lit(0), lambda total, length: total + length)
 
-    windows, hashes = word_windows(words, _REPEAT_WINDOW), window_hashes(words, _REPEAT_WINDOW)
+    windows, hashes = window_texts(words, _REPEAT_WINDOW), window_hashes(words, _REPEAT_WINDOW)
     all_differ = let(hashes, lambda each: F.size(F.array_distinct(each)) == F.size(each))
     numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
     return F.when(all_differ, 0).otherwise(let(let(F.sort_array(numbered), repeated_starts), covered))

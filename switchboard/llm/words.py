@@ -20,22 +20,24 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def word_windows(words: Column, width: int) -> Column:
-    """Every run of ``width`` consecutive words, as a struct. Shifted copies are zipped, which takes linear time."""
-    count = F.greatest(F.size(words) - width + 1, F.lit(0))
-    return F.arrays_zip(*(F.slice(words, shift + 1, count) for shift in range(width)))
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _windows(words: Column, width: int, join: Callable[[Column, Column], Column]) -> Column:
+    """Every run of ``width`` consecutive words, for a power of two. Each pass joins runs into twice as long ones."""
+
+    def doubled(runs: Column, reach: int) -> Column:
+        count = F.greatest(F.size(runs) - reach, F.lit(0))
+        return F.zip_with(F.slice(runs, 1, count), F.slice(runs, reach + 1, count), join)
+
+    return words if width == 1 else let(_windows(words, width // 2, join), lambda half: doubled(half, width // 2))
+
+
 def window_hashes(words: Column, width: int) -> Column:
-    """A hash of every run of ``width`` consecutive words, for a power of two. Each pass doubles the runs."""
+    return _windows(words, width, lambda first, second: F.xxhash64(first, second))
 
-    def doubled(hashes: Column, reach: int) -> Column:
-        count = F.greatest(F.size(hashes) - reach, F.lit(0))
-        return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, reach + 1, count), lambda a, b: F.xxhash64(a, b))
 
-    return words if width == 1 else let(window_hashes(words, width // 2), lambda half: doubled(half, width // 2))
+def window_texts(words: Column, width: int) -> Column:
+    return _windows(words, width, lambda first, second: F.concat(first, F.lit(" "), second))
