@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +14,7 @@ from switchboard.operators.frames import distinct_days, rebalanced, split_proble
 from switchboard.operators.joins import probably_among
 from switchboard.session import stage
 from switchboard.sinks.merge_table import MergeTable
-from switchboard.sinks.tables import append_rows, read_table, write_table
+from switchboard.sinks.tables import append_rows, read_table, stage_by_day, write_table
 from switchboard.sources.downloads import (
     BUSINESS_UNIT,
     CONVERSATION_ID,
@@ -133,8 +135,11 @@ def new_survey_ids(
     pending = stage(ledger.unseen(files.select("file_key", "file_date"), "file_key"))
     # The few files that were seen before and pass all the same add nothing to the ledger.
     sightings, skipped = _sightings(probably_among(files, pending.select("file_key")))
-    workspace.report("skipped_files", skipped)
-    usable = stage(pending.join(skipped, "file_key", "left_anti"))
+    usable, sightings, _ = workspace.write(
+        partial(stage_by_day, pending.join(skipped, "file_key", "left_anti"), "file_date"),
+        partial(stage_by_day, sightings, "first_seen_date"),
+        skipped_files=skipped,
+    )
     # A day's list is written before its commit, so after a stop between the two the lists know more than the ledger.
     listed_before = read_table(spark, lists, StructType.fromDDL(_LIST_SCHEMA))
     for day in (F.lit(str(each)).cast("date") for each in distinct_days(usable, "file_date")):
@@ -143,10 +148,11 @@ def new_survey_ids(
         known = _merge_sightings(union_all([seen, sent, listed_before.where(F.col("sent_date") >= day)]))
         batch = stage(known.where("first_seen_date is not null"))
         is_new = F.expr("sent_date is null and size(finished_days) > 0")
-        append_rows(batch.where(is_new).select(*_SURVEY, day.alias("sent_date")), lists, ["sent_date"])
+        listed = batch.where(is_new).select(*_SURVEY, day.alias("sent_date"))
         ledger.upsert(
             batch.withColumn("sent_date", F.when(is_new, day).otherwise(F.col("sent_date"))),
             receipts=usable.where(F.col("file_date") == day).select("file_key"),
+            alongside=[partial(append_rows, listed, lists, ["sent_date"])],
         )
     return ledger.read().where("sent_date is not null").selectExpr(
         *_SURVEY,

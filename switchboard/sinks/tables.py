@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from switchboard.operators.frames import empty_frame, quoted, rebalanced
 from switchboard.operators.joins import Lookup
+from switchboard.session import shared_folder
 from switchboard.storage import Location, escape_glob, join_path
 
 # A payload document can take megabytes, and by default Parquet buffers a hundred rows before measuring.
@@ -35,6 +37,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def stage_by_day(rows: DataFrame, day: str) -> DataFrame:
+    """Compute ``rows`` once, into a shared folder per ``day``, so that taking the days in turn reads each row once."""
+    path = join_path(shared_folder(rows.sparkSession), f"days-{uuid.uuid4().hex}")
+    return write_table(rebalanced(rows, [day]), path, [day])
+
+
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Each task writes a file to every folder that it has rows for, so give it rows that are ``rebalanced``."""
     rows.write.options(**_WRITE_OPTIONS).parquet(path, mode="append", partitionBy=list(partition_by) or None)
