@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.functions.keys import event_file_key
-from switchboard.operators.frames import split_problems
+from switchboard.operators.frames import split_problems, union_all
 from switchboard.sinks.merge_table import MergeTable
 from switchboard.sources.event_batches import known_pairs
 from switchboard.sources.events import PAIR, organization_events, parse_events
@@ -23,6 +23,8 @@ from switchboard.workspace import Workspace
 LATE_AFTER = "interval 60 minutes"
 
 _PAIR_SCHEMA = "organization_id string, conversation_id string, communication_id string"
+_EVENT = ["organization_id", "event_id"]
+_NOTICE = ["landed_at", "conversation_id", "communication_id"]
 _COUNTS = ("events", "without_pair", "late_events")
 
 
@@ -81,29 +83,32 @@ def stream_batch_pairs(
     return table.read()
 
 
-def _earliest_request(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*PAIR, "event_id", "landed_at").agg(F.min("requested_at").alias("requested_at"))
+def _merge_requests(rows: DataFrame) -> DataFrame:
+    """An event's earliest request, beside the notice in its one file once that has landed."""
+    return rows.groupBy(*_EVENT).agg(*(F.min(name).alias(name) for name in ("requested_at", *_NOTICE)))
 
 
 def stream_event_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Resolve requested event ids as their files land. Either may come first, by any length of time."""
+    """Resolve requested event ids as their files land. Either may come first, by any length of time.
+
+    An event enters the join's state once, however many runs ask for it. The times of its requests go straight to
+    the table ``requested_events``, where the rows without a pair are those that still wait for their files.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     runs = parse_runs(workspace.landing.table_stream(RUN_EVENTS, RUN_EVENT_SCHEMA), workspace.api)
     requests = requested_events(runs, workspace.api).where("first_id is not null").selectExpr(
         "organization_id", "first_id as event_id", "received_at as requested_at"
     )
-    keyed = combined_in_tasks(requests, "requested_at").withColumn(
-        "file_key", event_file_key(F.col("organization_id"), F.col("event_id"))
-    )
+    file_key = event_file_key(F.col("organization_id"), F.col("event_id"))
+    wanted = combined_in_tasks(requests.select(*_EVENT)).dropDuplicates().withColumn("file_key", file_key)
     notices = parse_events(workspace.landing.file_stream(EVENT_FILES)).where("problem is null")
-    matches = keyed.join(
-        notices.select("file_key", "landed_at", "conversation_id", "communication_id"), "file_key"
-    ).drop("file_key")
-    resolved = MergeTable(spark, workspace.path("resolved_events"), matches.schema, PAIR, _earliest_request)
-    run_stream(workspace, "resolved_events", matches.writeStream.foreachBatch(resolved.upsert), every)
-    return resolved.read().selectExpr(
+    matches = wanted.join(notices.select("file_key", *_NOTICE), "file_key").drop("file_key")
+    changes = union_all([requests, matches])
+    events = MergeTable(spark, workspace.path("requested_events"), changes.schema, _EVENT, _merge_requests)
+    run_stream(workspace, "requested_events", changes.writeStream.foreachBatch(events.upsert), every)
+    return events.read().where("landed_at is not null").selectExpr(
         "organization_id",
         "event_id",
         "conversation_id",

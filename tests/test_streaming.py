@@ -5,9 +5,10 @@ import random
 import pytest
 
 from switchboard.jobs import JOBS
+from switchboard.streaming.runner import STATE_SETTINGS
 from tests import odd_landing
 from tests.brute_force.basics import Tables
-from tests.samples import Area, pick
+from tests.samples import Area, hours, inline_run, notice, pick
 from tests.test_against_brute_force import MODELS, bag, comparable
 
 # Each stream with its input tables, and the folder in which it sets bad input aside.
@@ -45,3 +46,17 @@ def test_order_batches_and_restarts_do_not_matter(spark, area, tmp_path, name):
     if quarantine:
         set_aside = pick(area.stored(quarantine), "file_key", "reason")
         assert set_aside and len(set_aside) == len(set(set_aside))
+
+
+def test_an_event_that_is_requested_again_and_again_waits_once(spark, area, setting):
+    for name, value in STATE_SETTINGS.items():
+        setting(name, value)
+    area.land("event_files", notice(1, "unrequested", "call", "leg"))
+    for hour in (5, 2):
+        area.land("run_events", inline_run(f"run{hour}", "transcript_events", hour, org_1=["late"]))
+        assert area.run(spark, JOBS["stream_event_lookup"]) == []
+    area.land("event_files", notice(1, "late", "call", "leg", hour=7))
+    resolved = area.run(spark, JOBS["stream_event_lookup"])
+    assert pick(resolved, "event_id", "requested_at", "ready_at") == [("late", hours(2), hours(7))]
+    state = spark.read.format("statestore").option("operatorId", 0).option("joinSide", "left")
+    assert state.load(str(area.output / "checkpoints" / "requested_events")).count() == 1
