@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from switchboard.llm.batches import chunks, split_words, sums
 from switchboard.llm.lattice import Segmenter, read_pieces, trie_arcs
-from switchboard.llm.records import sample_per_class, shuffle_partitions, unwrap, wrap
+from switchboard.llm.records import sample_per_class, unwrap, wrap
 from switchboard.llm.words import valid_text, words_of
+from switchboard.operators.frames import shuffle_partitions
 from switchboard.session import stage_measured
 
 UNDETERMINED = "und"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
-from switchboard.operators.frames import quoted
+from switchboard.operators.frames import quoted, shuffle_partitions
 from switchboard.operators.joins import Lookup
 from switchboard.operators.ranking import running_totals
 from switchboard.session import stage_measured
@@ -43,12 +43,6 @@ def fingerprint(*values: Column) -> Column:
     return F.struct(F.xxhash64(F.lit(1), *parts).alias("high"), F.xxhash64(F.lit(2), *parts).alias("low"))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of tasks, for steps with so much work per byte that Spark must not coalesce them."""
-    spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 @dataclass(frozen=True)
 class Records:
     """A table whose rows each have a ``record`` key: unique, and the same however the table is partitioned."""

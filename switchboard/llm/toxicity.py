@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchboard.llm.batches import bounds_of, chunks, ranges, spans_within, split_words, utf8_bytes
-from switchboard.llm.records import sample_per_class, shuffle_partitions, unwrap, wrap
+from switchboard.llm.records import sample_per_class, unwrap, wrap
 from switchboard.llm.words import valid_text
+from switchboard.operators.frames import shuffle_partitions
 from switchboard.operators.joins import Lookup
 from switchboard.session import stage_measured
 
