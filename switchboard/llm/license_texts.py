@@ -130,6 +130,9 @@ _NAMES = (
     ),
 )
 
+# What notices say before they name a licence.
+LEAD_INS = tuple(f"{opening} {article}" for opening in _OPENINGS for article in ("the", "a"))
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MIT", _MIT),
     ("ISC", _ISC.format(condition=_ISC_CONDITION)),

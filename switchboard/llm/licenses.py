@@ -11,49 +11,71 @@ from pyspark.sql import functions as F
 from switchboard.errors import ParameterError
 from switchboard.functions.json_values import evaluated_once
 from switchboard.functions.literals import literal
-from switchboard.llm.license_texts import TEMPLATES
+from switchboard.llm.license_texts import LEAD_INS, TEMPLATES
 from switchboard.llm.records import unwrap, wrap
 from switchboard.llm.words import let, valid_text, window_hashes
 from switchboard.operators.frames import constant_frame
 
-# Spellings that mean the same in a licence, as (pattern, replacement) over lower-case text.
+# Stands for the "v" of "v2" or "GPLv3", which is read as the word "version".
+_VERSION = "\N{VERSICLE}"
+# Spellings that mean the same in a licence, as (pattern, equally long replacement) over lower-case text.
 _SPELLINGS = (
     (r"licenc", "licens"),
-    (r"https:", "http:"),
-    (r"v(?<=\bv|gplv)\.? ?(?=\d)", " version "),
-    (r"\.0\b", ""),
+    (r"https:", "http: "),
+    (r"v(?<=\bv|gplv)(?=\.? ?\d)", _VERSION),
+    (rf"\.(?<!{_VERSION}\.)0\b", "  "),
 )
+_WORD = rf"(?:[\p{{L}}\p{{N}}]+|{_VERSION})"
+_GAP = rf"[^\p{{L}}\p{{N}}{_VERSION}]*"
 # What ends a paragraph, a line and a sentence.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?])\s")
-_TEMPLATE_TYPE = "array<struct<license:string, bigrams:array<bigint>, least:int, most:int>>"
+_TEMPLATE_TYPE = (
+    "array<struct<license:string, bigrams:array<bigint>, naming:array<bigint>, width:int, least:int, most:int>>"
+)
+_MATCHES_TYPE = (
+    "array<struct<dice:double, size:int, license:string, is_whole:boolean, tightness:int, passage:string,"
+    " shared:array<bigint>, start:int>>"
+)
 _ROUNDING = 1e-9
 
 
-def _bigrams(text: Column) -> Column:
-    """The hashed word bigrams of a text, whatever its case, punctuation, comment marks and line breaks are."""
-    text = F.lower(text)
+def _normalised(text: Column) -> Column:
+    """The text in lower case and one spelling, with every character still in its place."""
+    # The dotted capital I is the only letter whose lower case is longer.
+    text = F.lower(F.replace(text, F.lit("İ"), F.lit("I")))
     for pattern, replacement in _SPELLINGS:
         text = F.regexp_replace(text, pattern, replacement)
-    return window_hashes(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), 2)
+    return text
+
+
+def _bigrams(text: Column) -> Column:
+    """The hashed word bigrams of a text, whatever its case, punctuation, comment marks and line breaks are."""
+    spelt_out = F.replace(_normalised(text), F.lit(_VERSION), F.lit(" version "))
+    return window_hashes(F.regexp_extract_all(spelt_out, F.lit(r"[\p{L}\p{N}]+"), 0), 2)
 
 
 def _compiled(spark: SparkSession, templates: Iterable[tuple[str, str]], threshold: float) -> list[dict]:
     """Each template's bigrams, and the least and most that a passage can have if its Dice is to reach the threshold.
 
-    The least is also the least number of bigrams that the two must share.
+    The least is also the least number of bigrams that the two must share. ``width`` counts repeated bigrams too, and
+    ``naming`` leaves out those with which any notice can open.
     """
-    distinct = ({"license": name, "text": text} for name, text in sorted(set(templates)))
-    texts = constant_frame(spark, distinct, "license string, text string")
+    named = [*sorted(set(templates)), *((None, text) for text in LEAD_INS)]
+    texts = constant_frame(spark, ({"name": name, "text": text} for name, text in named), "name string, text string")
+    hashed = texts.select("name", _bigrams(F.col("text"))).collect()
+    leading = {bigram for name, bigrams in hashed if name is None for bigram in bigrams}
     ratio = threshold / (2 - threshold)
     return [
         {
             "license": name,
-            "bigrams": bigrams,
-            "least": math.ceil(len(bigrams) * ratio - _ROUNDING),
-            "most": math.floor(len(bigrams) / ratio + _ROUNDING),
+            "bigrams": sorted(distinct),
+            "naming": sorted(distinct - leading or distinct),
+            "width": len(bigrams),
+            "least": math.ceil(len(distinct) * ratio - _ROUNDING),
+            "most": math.floor(len(distinct) / ratio + _ROUNDING),
         }
-        for name, bigrams in texts.select("license", F.array_distinct(_bigrams(F.col("text")))).collect()
-        if bigrams
+        for name, bigrams in hashed
+        if name is not None and (distinct := set(bigrams))
     ]
 
 
@@ -69,26 +91,104 @@ def _passages(text: Column, known: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _BREAKS), runs))
 
 
+def _dice(distinct: Column, template: Column) -> Column:
+    shared = F.array_intersect(distinct, template["bigrams"])
+    return 2 * F.size(shared) / (F.size(distinct) + F.size(template["bigrams"]))
+
+
+def _match(passage: Column, distinct: Column, template: Column, is_whole: bool) -> Column:
+    """Matches order by Dice, then by the template's length. Of one licence, a whole passage goes before a window."""
+    return F.struct(
+        _dice(distinct, template).alias("dice"),
+        F.size(template["bigrams"]).alias("size"),
+        template["license"].alias("license"),
+        F.lit(is_whole).alias("is_whole"),
+        (-F.length(passage)).alias("tightness"),
+        passage.alias("passage"),
+        F.array_intersect(distinct, template["bigrams"]).alias("shared"),
+    )
+
+
 def _best_match(passage: Column, candidates: Column) -> Column:
-    """The most similar of the templates that fit the passage by size. Matches order by Dice, then by length."""
+    """The most similar of the templates that fit the passage by size."""
 
     def among_fitting(bigrams: Column) -> Column:
-        def compared(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            return F.struct(
-                (2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))).alias("dice"),
-                F.size(template["bigrams"]).alias("size"),
-                template["license"].alias("license"),
-                (-F.length(passage)).alias("tightness"),
-                passage.alias("passage"),
-            )
-
         fitting = F.filter(candidates, lambda template: F.size(bigrams).between(template["least"], template["most"]))
-        return F.array_max(F.transform(fitting, compared))
+        return F.array_max(F.transform(fitting, lambda template: _match(passage, bigrams, template, is_whole=True)))
 
     return let(F.array_distinct(_bigrams(passage)), among_fitting)
 
 
+def _passage_matches(text: Column, known: Column, candidates: Column, threshold: float) -> Column:
+    compared = F.transform(_passages(text, known), lambda passage: _best_match(passage, candidates))
+    similar = F.filter(compared, lambda match: match["dice"] >= threshold)
+    return F.transform(similar, lambda match: match.withField("start", F.instr(text, match["passage"]) - 1))
+
+
+def _reach(bigrams: Column, template: Column) -> Column:
+    """How many of the bigrams it takes to hold all that they share with the template, to the end of that run."""
+
+    def to_end_of_run(place: Column) -> Column:
+        rest = F.slice(bigrams, place + 1, template["width"])
+        is_shared = F.transform(rest, lambda bigram: F.array_contains(template["bigrams"], bigram))
+        return place + F.array_position(F.array_append(is_shared, False), False).cast("int") - 1
+
+    newest = F.element_at(F.array_intersect(bigrams, template["bigrams"]), -1)
+    return let(F.array_position(bigrams, newest).cast("int"), to_end_of_run)
+
+
+def _window_matches(text: Column, bigrams: Column, places: Column, candidates: Column, threshold: float) -> Column:
+    """The matches among the runs of ``bigrams`` that are as long as a template and start at one of the ``places``.
+
+    Places count from 1, and the bigrams must be padded so that every window is full. A window's passage is the part
+    that holds what it shares with the template; of equal ones the first stands for all.
+    """
+
+    def of_template(template: Column, pieces: Column) -> Column:
+        def window(first: Column) -> Column:
+            return F.slice(bigrams, first, template["width"])
+
+        def is_similar(first: Column) -> Column:
+            is_named = F.size(F.array_intersect(window(first), template["naming"])) > 0
+            return is_named & (let(F.array_distinct(window(first)), lambda each: _dice(each, template)) >= threshold)
+
+        def trimmed(first: Column) -> Column:
+            def within(length: Column) -> Column:
+                low = first + length - _reach(F.reverse(F.slice(bigrams, first, length)), template)
+                return F.struct(first.alias("first"), low.alias("low"), (first + length - 1).alias("high"))
+
+            return let(_reach(window(first), template), within)
+
+        def but_last_word(hit: Column) -> Column:
+            return F.array_join(F.slice(pieces, hit["low"], hit["high"] - hit["low"] + 1), "")
+
+        def wording(hit: Column) -> Column:
+            distinct = F.array_distinct(window(hit["first"]))
+            return F.xxhash64(but_last_word(hit), F.get(bigrams, hit["high"] - 1), F.size(distinct))
+
+        def located(hit: Column) -> Column:
+            start = F.length(text) - F.length(F.array_join(F.slice(pieces, hit["low"], F.size(pieces)), ""))
+            length = F.length(but_last_word(hit)) + F.length(F.regexp_extract(F.get(pieces, hit["high"]), _WORD, 0))
+            distinct = F.array_distinct(window(hit["first"]))
+
+            def starting(at: Column) -> Column:
+                return _match(text.substr(at + 1, length), distinct, template, is_whole=False).withField("start", at)
+
+            return let(start, starting)
+
+        def without_repeats(hits: Column) -> Column:
+            def earliest(wordings: Column) -> Column:
+                firsts = F.transform(F.array_distinct(wordings), lambda each: F.array_position(wordings, each))
+                return F.transform(firsts, lambda place: F.get(hits, place.cast("int") - 1))
+
+            return let(F.transform(hits, wording), earliest)
+
+        return F.transform(let(F.transform(F.filter(places, is_similar), trimmed), without_repeats), located)
+
+    words_with_gaps = F.regexp_extract_all(_normalised(text), F.lit(_WORD + _GAP), 0)
+    return let(words_with_gaps, lambda pieces: F.flatten(F.transform(candidates, lambda it: of_template(it, pieces))))
+
+
 def _best_per_license(matches: Column) -> Column:
     def best_of(name: Column) -> Column:
         return F.array_max(F.filter(matches, lambda match: match["license"] == name))
@@ -97,23 +197,27 @@ def _best_per_license(matches: Column) -> Column:
 
 
 def _findings(text: Column, matches: Column) -> Column:
-    """The matches with their places, but for those that contain or lie in a better one."""
+    """Each licence's best match, but for those that are only a worse reading of the words of another."""
+
+    def are_rivals(better: Column, match: Column) -> Column:
+        """Whether a copy of the better passage overlaps the other by a quarter of the shorter, on common bigrams."""
+        taken, own = better["passage"], match["passage"]
+        reach = F.length(taken) - F.ceil(F.least(F.length(taken), F.length(own)) / 4).cast("int")
+        start = F.greatest(match["start"] - reach, F.lit(0))
+        around = text.substr(start + 1, match["start"] + F.length(own) + reach - start)
+        return F.arrays_overlap(better["shared"], match["shared"]) & (taken.contains(own) | around.contains(taken))
 
-    def is_outdone(match: Column) -> Column:
-        own = match["passage"]
-        return F.exists(
-            matches, lambda other: (other > match) & (other["passage"].contains(own) | own.contains(other["passage"]))
-        )
+    def unless_outdone(kept: Column, match: Column) -> Column:
+        is_outdone = F.exists(kept, lambda better: are_rivals(better, match))
+        return F.when(is_outdone, kept).otherwise(F.concat(kept, F.array(match)))
 
-    def located(match: Column) -> Column:
-        return F.struct(
-            match["license"].alias("license"),
-            match["dice"].alias("dice"),
-            (F.instr(text, match["passage"]) - 1).alias("start"),
-            F.length(match["passage"]).alias("length"),
-        )
+    def finding(match: Column) -> Column:
+        fields = (match[name].alias(name) for name in ("license", "dice", "start"))
+        return F.struct(*fields, F.length(match["passage"]).alias("length"))
 
-    return F.transform(F.filter(matches, lambda match: ~is_outdone(match)), located)
+    nothing = F.array().cast(_MATCHES_TYPE)
+    best = F.aggregate(F.sort_array(matches, asc=False), nothing, unless_outdone, _best_per_license)
+    return F.transform(best, finding)
 
 
 def scan_licenses(
@@ -125,6 +229,10 @@ def scan_licenses(
     bigrams have a Dice coefficient of at least ``threshold``: license, dice, start (from 0) and length in code
     points. A tie goes to the longer template, then to the greater identifier.
 
+    Passages are the whole text, its paragraphs, lines, sentences and runs of lines, and, wherever a bigram of some
+    template stands, the window of words as long as each template. A window must share more with a notice than its
+    opening: "This work is licensed under the" names no licence.
+
     Size bounds prune twice, and never a match: a document is cut into passages only if it holds enough bigrams of
     some template, and a passage meets only templates of about its size. All is done within the row, with no shuffle.
 
@@ -143,9 +251,15 @@ def scan_licenses(
         least = template["least"]
         return (F.size(known) >= least) & (F.size(F.array_intersect(known, template["bigrams"])) >= least)
 
-    compared = F.transform(_passages(text, known), lambda passage: _best_match(passage, candidates))
-    matches = let(F.filter(compared, lambda match: match["dice"] >= threshold), _best_per_license)
-    findings = F.when(F.size(candidates) > 0, let(matches, lambda best: _findings(text, best))).otherwise(F.array())
+    def in_windows(bigrams: Column) -> Column:
+        starts = F.expr(f"array_remove(transform(bigrams, (each, n) -> if(each in ({in_any_template}), n + 1, 0)), 0)")
+        return let(starts, lambda places: _window_matches(text, bigrams, places, candidates, threshold))
+
+    # What a window lacks beyond the end of the text counts as other words would.
+    padding = F.sequence(F.lit(1).cast("bigint"), F.lit(max(template["width"] for template in compiled)))
+    windows = let(F.concat("bigrams", padding), in_windows)
+    matches = F.concat(_passage_matches(text, known, candidates, threshold), windows)
+    findings = F.when(F.size(candidates) > 0, _findings(text, matches)).otherwise(F.array())
 
     rows = wrap(docs, text=valid_text()).withColumn("bigrams", _bigrams(text))
     rows = evaluated_once(rows, known=F.expr(f"array_distinct(filter(bigrams, each -> each in ({in_any_template})))"))

@@ -41,6 +41,51 @@ def test_licences_are_found_however_they_are_laid_out(spark):
     assert found[3].text[finding.start :][: finding.length] == "Released under the MIT licence."
 
 
+def passages_found(spark, texts):
+    rows = sorted(scan_licenses(documents(spark, list(enumerate(texts)))).collect())
+    return [{each.license: row.text[each.start :][: each.length] for each in row.findings} for row in rows]
+
+
+def flattened(text):
+    return " ".join(text.split()).rstrip("./").removesuffix(".0")
+
+
+def test_every_template_is_found_inside_one_long_line(spark):
+    texts = [f"{prose(n, 150)} {flattened(text)} {prose(-n, 150)}" for n, (_, text) in enumerate(TEMPLATES)]
+    assert passages_found(spark, map(flattened, texts)) == [{name: flattened(text)} for name, text in TEMPLATES]
+
+
+def test_notices_are_found_and_placed_inside_longer_sentences(spark):
+    two, three = flattened(FULL_TEXT["BSD-2-Clause"]), flattened(FULL_TEXT["BSD-3-Clause"])
+    # The sentences and the copyright holder are made up for this test.
+    three = three.replace("the copyright holder", "Acme")
+    reserved, mit = {"All-Rights-Reserved": "all rights reserved"}, {"MIT": "licensed under the MIT License"}
+    cases = {
+        "This project is licensed under the MIT License.": mit,
+        "Copyright 2020 Acme Inc, all rights reserved.": reserved,
+        "By Acme, all rights reserved, but licensed under the MIT License for now": reserved | mit,
+        "« İİ 😀 v2.0 at https://a.example is released under the GPLv3 too": {"GPL-3.0": "released under the GPLv3"},
+        f"{prose(1, 300)} {two} {three}": {"BSD-2-Clause": two, "BSD-3-Clause": three},
+        f"{three} {two} {prose(2, 300)}": {"BSD-2-Clause": two, "BSD-3-Clause": three},
+        f"{prose(3, 300)} {two} {two} {two}": {"BSD-2-Clause": two},
+        "and all rights reserved " * 10_000: reserved,
+    }
+    assert passages_found(spark, cases) == list(cases.values())
+
+
+def test_a_window_neither_invents_a_licence_nor_hides_another(spark):
+    most_of_mit = " ".join(FULL_TEXT["MIT"].split()[:125])
+    # The sentences and the copyright holder are made up for this test.
+    cases = {
+        "This work is licensed under the rules of the city that it was made in.": [],
+        "Nobody knows what the old taxis were licensed under the": [],
+        "This work is licensed under the terms of the MIT license.": ["MIT"],
+        "This work is licensed under the Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        f"By Acme, all rights reserved, {most_of_mit}": ["All-Rights-Reserved", "MIT"],
+    }
+    assert list(map(sorted, passages_found(spark, cases))) == list(cases.values())
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_size_bounds_lose_no_match(spark, threshold):
     chance = random.Random(0)
@@ -48,11 +93,15 @@ def test_size_bounds_lose_no_match(spark, threshold):
     templates = [(f"t{n:02}", " ".join(words[:n])) for n in (3, 7, 11, 16, 31)]
     texts = [" ".join(each for each in words[: 1 + n % 40] if chance.random() > n / 800) for n in range(300)]
 
+    def passages(text, width):
+        own = list(pairwise(text.split()))
+        return [set(own), *(set(own[first : first + width]) for first in range(len(own) - width + 1))]
+
     def best(text):
-        own = set(pairwise(text.split()))
         scored = (
             (2 * len(own & bigrams) / (len(own) + len(bigrams)), name)
             for name, bigrams in ((name, set(pairwise(template.split()))) for name, template in templates)
+            for own in passages(text, len(bigrams))
         )
         return max((each for each in scored if each[0] >= threshold), default=(None, None))
 
