@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.keys import day_folders
 from switchboard.functions.literals import is_among
-from switchboard.operators.frames import constant_frame, empty_frame, union_all
+from switchboard.operators.frames import constant_frame, empty_frame, shuffle_partitions, union_all
 from switchboard.operators.joins import Lookup
 from switchboard.storage import Location, escape_glob, join_path, task_file_system
 
@@ -49,6 +49,7 @@ _DAY_FOLDER_DEPTH = 5
 _NO_PLAIN_PATH = r"(\A|/)\.{0,2}(/|\z)|\x00"
 # Spark's listing passes over names that start with a dot, or with an underscore unless they hold '='.
 _HIDDEN_NAME = r"/(\.|_[^/=]*(/|\Z))"
+_IN_HIDDEN_FOLDER = r"(\A|/)[._][^/]*/|\._COPYING_/"
 _UNLISTED_SCHEMA = pa.schema({"file_key": pa.string(), "is_empty": pa.bool_()})
 # Folders are pushed to a table's scan as at most this many ranges of keys.
 _PUSHED_RANGES = 32
@@ -113,6 +114,19 @@ def _unlisted_files(base_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch([list(unlisted), list(unlisted.values())], _UNLISTED_SCHEMA)
 
 
+def _opened_files(base_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The named files, but for absent ones and those that Spark's reader passes over even when given their path."""
+    for batch in batches:
+        files, base = task_file_system(base_uri)
+        for key in batch["file_key"].to_pylist():
+            found = files.get_file_info(f"{base}/{key}")
+            is_hidden = re.search(_HIDDEN_NAME, f"/{found.base_name}") or key.endswith("._COPYING_")
+            if found.is_file and found.size and not is_hidden:
+                with files.open_input_stream(found.path, compression=None) as stream:
+                    content = stream.read()
+                yield pa.record_batch({"file_key": [key], "millis": [found.mtime_ns // 10**6], "content": [content]})
+
+
 class Landing:
     """Read-only access to the inputs under one data folder."""
 
@@ -156,9 +170,10 @@ class Landing:
         return [f"{each}/" for (each,) in self._file_table(source).where(of_days).select(folder).distinct().collect()]
 
     def named_files(self, source: FileSource, keys: Lookup) -> DataFrame:
-        """The files whose ``file_key`` is among the ``keys``, and from a table perhaps a few others.
+        """The files whose ``file_key`` is among the ``keys``, and perhaps a few others if those are many.
 
-        Files in folders are opened by name, which takes far less than listing all the others would. A key like
+        Files in folders are opened by name if the keys are measured to be few, which takes far less than listing all
+        the others would. More keys are never collected, but filter a scan of the folders. A key like
         ``<bucket>://<key>`` names a file in one of the ``buckets``.
         """
         in_buckets = (self._named_in_bucket(replace(source, bucket=bucket), keys) for bucket in self.buckets)
@@ -174,8 +189,23 @@ class Landing:
             return keys.prefilter(self.files(source))
         plain = keys.rows.where(~F.col("file_key").rlike(_NO_PLAIN_PATH))
         inside = plain if source.bucket else plain.where(F.substring_index("file_key", "/", 1).isin(*source.roots))
-        named = [key for (key,) in inside.distinct().collect()]
-        return keys.prefilter(self._folder_files(source, map(escape_glob, named)))
+        # Tasks open what Spark cannot reach: a pattern takes no colon, and a scan enters no hidden folder.
+        if keys.is_small:
+            is_apart = F.col("file_key").contains(":")
+            patterns = [escape_glob(key) for (key,) in inside.where(~is_apart).distinct().collect()]
+        else:
+            is_apart = F.col("file_key").rlike(_IN_HIDDEN_FOLDER)
+            patterns = [""] if source.bucket else None
+        files, apart = keys.prefilter(self._folder_files(source, patterns).where(~is_apart)), inside.where(is_apart)
+        return files if apart.isEmpty() else files.unionByName(self._opened_in_tasks(source, apart))
+
+    def _opened_in_tasks(self, source: FileSource, keys: DataFrame) -> DataFrame:
+        base_uri = Location(self._spark, self._folder(source)).uri()
+        spread = keys.distinct().repartition(shuffle_partitions(keys))
+        schema = "file_key string, millis bigint, content binary"
+        return spread.mapInArrow(lambda batches: _opened_files(base_uri, batches), schema).selectExpr(
+            "file_key", "timestamp_millis(millis) as landed_at", "try_validate_utf8(cast(content as string)) as body"
+        )
 
     def unlisted_files(self, source: FileSource) -> DataFrame:
         """The ``file_key`` of each file in folders that Spark passes over, as it ``is_empty`` or hidden by name."""
