@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,6 @@ from switchboard.operators.joins import Lookup
 from switchboard.session import stage_measured
 
 EXAMPLES_PER_CLASS = 5000
-MAX_SUBWORDS = 4096
 PASSAGE_WORDS = 256
 _SUBWORD_LENGTHS = range(3, 7)
 _BUCKET_BITS = 22
@@ -125,7 +125,7 @@ def _greatest_means(texts: pa.Array, of_bucket: np.ndarray, width: int) -> np.nd
     return np.array([(per_passage(totals[each]) / (per_passage(sizes[each]) + _PADDING)).max() for each in of_texts])
 
 
-def _telling_subwords(examples: DataFrame, clean: int, toxic: int, most: int) -> np.ndarray:
+def _telling_subwords(examples: DataFrame, clean: int, toxic: int) -> np.ndarray:
     """The subwords whose presence depends on the label by a G-test, at a Benjamini-Hochberg false discovery rate.
 
     The others are far more numerous than the examples, and vectors for them would only memorise those.
@@ -148,10 +148,12 @@ def _telling_subwords(examples: DataFrame, clean: int, toxic: int, most: int) ->
         .selectExpr("bucket", f"2 * ({given_subword} - ({information(str(clean), str(toxic))})) as g"),
         F.count("*"),
     )
-    best = tests.orderBy(F.desc("g"), "bucket").limit(most).collect()
-    chances = (math.erfc(math.sqrt(abs(row.g) / 2)) for row in best)
-    passed = [rank for rank, chance in enumerate(chances, 1) if chance <= _FALSE_DISCOVERY_RATE * rank / tested]
-    return np.sort(np.array([row.bucket for row in best[: max(passed, default=0)]], np.int64))
+    # No rank has a laxer pass mark than the last, whose chance is the rate itself.
+    least_g = NormalDist().inv_cdf(_FALSE_DISCOVERY_RATE / 2) ** 2
+    best = tests.where(F.col("g") >= least_g).toArrow().sort_by([("g", "descending"), ("bucket", "ascending")])
+    chances = (math.erfc(math.sqrt(g / 2)) for g in best["g"].to_numpy())
+    passed = (rank for rank, chance in enumerate(chances, 1) if chance <= _FALSE_DISCOVERY_RATE * rank / tested)
+    return np.sort(best["bucket"].to_numpy()[: max(passed, default=0)])
 
 
 def _shares(examples: DataFrame, buckets: np.ndarray) -> pa.Table:
@@ -201,14 +203,14 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     examples_per_class: int = EXAMPLES_PER_CLASS,
-    max_subwords: int = MAX_SUBWORDS,
     dimensions: int = 16,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on the whole texts of the ``docs`` that ``labels`` (doc_id, toxic) marks as 0 or 1.
 
     At most ``examples_per_class`` documents of each class are drawn, and weighted back to the classes' true shares.
-    Tasks turn them into shares of at most ``max_subwords`` subwords, and only those numbers are collected.
+    Every subword that tells the classes apart gets a vector, so only the number of hash buckets bounds the model.
+    Tasks turn the examples into shares of those subwords, and only these numbers are collected.
 
     A document with several labels is toxic if one says so, and null labels and ids are ignored. Equal texts count
     once, and of several texts with one doc_id the least. Without examples of both classes, every text gets the
@@ -230,5 +232,5 @@ def fit_toxicity(
     if not all(drawn):
         nothing = np.zeros(0, np.int64), np.zeros((0, dimensions)), np.zeros((dimensions, 2))
         return ToxicityModel(*nothing, np.log1p(labelled))
-    buckets = _telling_subwords(examples, *drawn, max_subwords)
+    buckets = _telling_subwords(examples, *drawn)
     return _train(_shares(examples, buckets), np.divide(labelled, drawn) / sum(labelled), buckets, dimensions, seed)

@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 
 import numpy as np
@@ -38,6 +39,21 @@ def test_unseen_misspellings_are_caught_and_odd_rows_get_a_score(spark):
     assert len({row.score for row in rows if row.doc_id in (900, 901, 902)}) == 1
 
 
+def test_rare_insults_are_learnt_beside_hundreds_of_common_ones(spark):
+    # These insults are random letters, made up for the test.
+    chance = random.Random(0)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(310)]
+    common, rare = words[:300], words[300:]
+    abuse = [*(chance.sample(common, 30) for _ in range(600)), *([word] * 3 for word in rare * 20)]
+    texts = [" ".join([prose(n, 20), *insults]) for n, insults in enumerate([*abuse, *[[]] * len(abuse)])]
+    marks = [(n, int(n < len(abuse))) for n in range(len(texts))]
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), labels(spark, marks))
+    unseen = [*(insulting(word, 20, [word]) for word in rare), *(prose(f"new{n}", 20) for n in range(10))]
+    rows = model.score(documents(spark, list(enumerate(unseen)))).collect()
+    assert {row.doc_id for row in rows if row.score >= 0.3} == set(range(len(rare)))
+    assert len(model.buckets) > 7000
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25), ([(1, 1), (2, 0)], 0.5)])
 def test_with_too_little_to_learn_from_the_score_is_the_share_of_toxic_labels(spark, marks, score):
     docs = documents(spark, [(1, "one"), (2, "two")])
