@@ -251,6 +251,13 @@ def test_the_store_keeps_the_newest_run_through_stops_repeats_and_late_runs(spar
         assert pick(area.payloads().values(), "organization_id", "ids") == [("org-1", ["new"]), ("org-2", ["kept"])]
 
 
+def test_an_execution_sorts_the_pairs_from_event_files_by_conversation(spark, area):
+    area.land("event_files", notice(1, "e1", "b", "1"), notice(1, "e2", "a", "2"))
+    area.land("run_events", inline_run("r", "transcript_events", org_1=["e1", "e2"]))
+    area.run(spark, execution.run_event_execution)
+    assert [pair["conversationId"] for pair in area.payloads()["transcript_events/org-1.json"]["ids"]] == ["a", "b"]
+
+
 def test_one_event_runs_from_end_to_end(spark, area):
     area.land("transcript_files", transcript("a"), transcript("b"))
     manifest = area.run(spark, execution.execute_event, event={"tag": "conversations", "ids_source": "contracts"})
